@@ -1,0 +1,90 @@
+"""Growing forests: bootstrap in Spark, split the large nodes, shuffle the small ones to tasks."""
+
+import math
+from functools import partial
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tocsin.ml.forest.model import Forest, Layout
+from tocsin.ml.forest.schedule import Schedule
+from tocsin.ml.forest.settings import ROOT, ForestSettings, bundle_of, root_groups, row_load
+from tocsin.ml.forest.tasks import BUNDLE_SCHEMA, grow_bundle
+from tocsin.ml.forest.trunks import grow_trunks
+from tocsin.sources.scratch import materialize
+
+_POISSON_CDF = list(accumulate(1 / (math.e * math.factorial(k)) for k in range(10)))
+
+
+def bootstrap_draws(seed: int, tree: Column) -> Column:
+    """How often a tree's bootstrap sample holds the row's ``id``.
+
+    Independent Poisson counts stand in for drawing with replacement. They come from a hash, so
+    they need no coordination and a retried task draws the same sample.
+    """
+    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), tree, "id"), 11) / float(1 << 53)
+    return F.aggregate(
+        F.array(uniform),
+        F.lit(0),
+        lambda _, u: F.coalesce(
+            *[F.when(u < bound, k) for k, bound in enumerate(_POISSON_CDF)], F.lit(len(_POISSON_CDF))
+        ),
+    ).cast("tinyint")
+
+
+def grow_forest(
+    vectors: DataFrame, n_labels: int, n_terms: list[int], settings: ForestSettings
+) -> Forest:
+    """Grow one forest per *fit*, all in the same Spark jobs.
+
+    ``vectors`` is read more than once. It has ``fit`` (from 0), ``id``, ``labels`` (indices of the
+    labels that are on), ``terms`` (ascending indices) and ``levels`` (their weights, as positive
+    16-bit integers). ``n_terms`` gives the size of each fit's vocabulary.
+    """
+    schedules = [Schedule.for_vocabulary(size, settings.seed) for size in n_terms]
+    tasks_per_fit = math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / len(n_terms))
+    roots = vectors.select("fit", "id", "labels", "terms", "levels").withColumns(
+        {"node": F.lit(ROOT).cast("long"), "step": F.lit(0).cast("long")}
+    )
+    loads = _loads_in_tasks(roots, n_labels, len(n_terms), settings)
+
+    if max(loads) <= 1:
+        # Several whole trees fit a task, so they can share one copy of the examples.
+        chains, tiers = None, 0
+        bundles_per_fit = [
+            min(max(math.ceil(load * settings.trees), tasks_per_fit), settings.trees)
+            for load in loads
+        ]
+        members = roots.withColumn("trees", root_groups(settings.trees, bundles_per_fit))
+        draws = F.transform("trees", lambda tree: bootstrap_draws(settings.seed, tree))
+        members = members.withColumn("draws", draws)
+    else:
+        drawn = (
+            roots.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(settings.trees - 1))))
+            .withColumn("draws", bootstrap_draws(settings.seed, F.col("tree")))
+            .where(F.col("draws") > 0)
+        )
+        chains, tiers, members = grow_trunks(drawn, n_labels, schedules, settings)
+        # Branches are dealt by hash, so leave each task room for an unlucky deal.
+        loads = _loads_in_tasks(members, n_labels, len(n_terms), settings)
+        bundles_per_fit = [max(math.ceil(2 * load), tasks_per_fit) for load in loads]
+        members = members.withColumns({"trees": F.array("tree"), "draws": F.array("draws")})
+
+    bundle = bundle_of(F.col("trees")[0], F.col("node"), bundles_per_fit).alias("bundle")
+    task = partial(grow_bundle, n_labels, schedules, list(settings.min_splits))
+    bundles = (
+        members.select(bundle, "fit", "trees", "draws", "node", "step", "labels", "terms", "levels")
+        .repartitionById(sum(bundles_per_fit), "bundle")
+        .groupBy("bundle")
+        .applyInArrow(lambda rows: task(rows), BUNDLE_SCHEMA)
+    )
+    layout = Layout(n_labels, settings.trees, list(settings.min_splits), bundles_per_fit, tiers)
+    return Forest(layout, materialize(bundles), chains)
+
+
+def _loads_in_tasks(
+    rows: DataFrame, n_labels: int, n_fits: int, settings: ForestSettings
+) -> list[float]:
+    loads = dict(rows.groupBy("fit").agg(F.sum(row_load(n_labels))).collect())
+    return [loads.get(fit, 0) / settings.task_load for fit in range(n_fits)]
