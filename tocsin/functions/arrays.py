@@ -15,7 +15,7 @@ def constant(value: list | dict, data_type: DataType | str) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for ``body``; a lambda would otherwise redo it for each element."""
-    return F.transform(F.array(value), body)[0]
+    return F.get(F.transform(F.array(value), body), 0)
 
 
 def places_where(items: Column, test: Callable[[Column], Column]) -> Column:

@@ -72,7 +72,8 @@ def display_name(name: Column) -> Column:
 
     ``initcap`` starts a word only after a space, so it is applied to each run of letters.
     """
-    runs = F.regexp_extract_all(F.translate(name, "_", " "), F.lit(f"[{_CASED}]++|[^{_CASED}]++"), 0)
+    spaced = F.translate(name, "_", " ")
+    runs = F.regexp_extract_all(spaced, F.lit(f"[{_CASED}]++|[^{_CASED}]++"), 0)
     return F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
 
 

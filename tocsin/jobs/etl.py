@@ -70,7 +70,8 @@ def load_export(
     """Replace the stored messages, labels or both by an export ordered by ``record_no``."""
     steps = []
     if raw_messages is not None:
-        steps.append(partial(_message_rows, raw_messages.withColumnRenamed("record_no", "position")))
+        ordered = raw_messages.withColumnRenamed("record_no", "position")
+        steps.append(partial(_message_rows, ordered))
     if raw_categories is not None:
         origin = {"position": F.col("record_no"), "file_name": F.lit(None).cast("string")}
         steps.append(partial(_category_rows, raw_categories.withColumns(origin)))

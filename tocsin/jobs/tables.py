@@ -20,3 +20,4 @@ BROKEN_CORRECTIONS = "broken_correction_entries"
 CHARTS = "overview_charts"
 MESSAGE_LABELS = "message_labels"
 PREDICTIONS = "predictions"
+TRIAGE_QUEUES = "triage_queues"

@@ -3,18 +3,17 @@
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.functions.labels import display_name
 from tocsin.functions.metrics import ratio
-from tocsin.functions.sentences import treebank_tokens
-from tocsin.functions.text import Tokenizer, social_tokens, word_tokens
+from tocsin.functions.text import Tokenizer
 from tocsin.ml.features import FeatureSettings, Vectorizer
 from tocsin.ml.forest import Forest, ForestSettings, grow_forest
 from tocsin.ml.forest.model import Layout
 from tocsin.ml.training_set import TrainingSet
-from tocsin.operators.analyzer import Analyzer
+from tocsin.operators.analyzer import TOKENIZERS, Analyzer
 from tocsin.operators.labels import label_indices, name_list
 from tocsin.sources.scratch import ScratchTable, materialize
 from tocsin.sources.store import Store
@@ -22,7 +21,8 @@ from tocsin.sources.store import Store
 # A label is on when more than this share of the forest's vote is for it.
 DECISION_THRESHOLD = 0.5
 
-_BUILT_IN_TOKENIZERS = (word_tokens, treebank_tokens, social_tokens)
+# The note with which a message store points to the model version that its dictionary belongs to.
+LIVE_MODEL = "live_model"
 
 
 @dataclass(frozen=True)
@@ -149,14 +149,18 @@ class Classifier:
         version: int | None = None,
         tokenizer: Tokenizer | None = None,
     ) -> "Classifier":
-        """Read a saved model. Code is never saved, so a caller's own tokenizer is passed again."""
+        """Read the model saved at ``path``, or the live model of the message store there.
+
+        Code is never saved, so a caller's own tokenizer has to be passed again.
+        """
         store = Store(spark, path, version)
+        if LIVE_MODEL in store.notes:
+            store = Store(spark, **store.notes[LIVE_MODEL])
         if "classifier" not in store.notes:
             raise FileNotFoundError(f"no saved model in {path}")
         saved = store.notes["classifier"]
-        offered = [tokenizer] if tokenizer else _BUILT_IN_TOKENIZERS
-        matching = [each for each in offered if _tokenizer_name(each) == saved["tokenizer"]]
-        if not matching:
+        tokenizer = tokenizer or TOKENIZERS.get(saved["tokenizer"])
+        if tokenizer is None or _tokenizer_name(tokenizer) != saved["tokenizer"]:
             raise ValueError(f"the model in {path} needs the tokenizer {saved['tokenizer']}")
 
         def part(name: str) -> DataFrame | None:
@@ -164,7 +168,7 @@ class Classifier:
 
         return cls(
             saved["labels"],
-            Analyzer(part("rewrites"), matching[0]),
+            Analyzer(part("rewrites"), tokenizer),
             Vectorizer(FeatureSettings(**saved["features"]), part("vocabulary"), saved["n_terms"]),
             Forest(Layout(**saved["layout"]), part("bundles"), part("chains")),
         )

@@ -13,6 +13,7 @@ from tocsin.ml.forest.settings import of_fit
 from tocsin.operators.joins import ArrayLookup
 from tocsin.operators.ranking import number_rows
 from tocsin.operators.tfidf import doc_freqs
+from tocsin.session import spread
 
 FINEST_LEVELS = 32_767
 
@@ -72,7 +73,7 @@ class Vectorizer:
         The other columns, ``fit`` among them, must tell the rows apart.
         """
         grams = ngrams_up_to(F.col("terms"), self.settings.max_ngram)
-        keyed = documents.withColumn("terms", F.transform(grams, _scoped))
+        keyed = spread(documents).withColumn("terms", F.transform(grams, _scoped))
         known = self._lookup.rewrite(keyed, "terms", lambda _, found: found)
         entries = F.transform(
             tally(F.col("terms")),

@@ -1,12 +1,14 @@
 """Growing forests: bootstrap in Spark, split the large nodes, shuffle the small ones to tasks."""
 
 import math
+from bisect import bisect
 from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.arrays import constant
 from tocsin.ml.forest.model import Forest, Layout
 from tocsin.ml.forest.schedule import Schedule
 from tocsin.ml.forest.settings import ROOT, ForestSettings, bundle_of, root_groups, row_load
@@ -14,7 +16,10 @@ from tocsin.ml.forest.tasks import BUNDLE_SCHEMA, grow_bundle
 from tocsin.ml.forest.trunks import grow_trunks
 from tocsin.sources.scratch import materialize
 
+# The Poisson distribution of mean 1, as the counts at evenly spaced quantiles.
+_QUANTILES = 1_024
 _POISSON_CDF = list(accumulate(1 / (math.e * math.factorial(k)) for k in range(10)))
+_POISSON_COUNTS = [bisect(_POISSON_CDF, (n + 0.5) / _QUANTILES) for n in range(_QUANTILES)]
 
 
 def bootstrap_draws(seed: int, tree: Column) -> Column:
@@ -23,14 +28,8 @@ def bootstrap_draws(seed: int, tree: Column) -> Column:
     Independent Poisson counts stand in for drawing with replacement. They come from a hash, so
     they need no coordination and a retried task draws the same sample.
     """
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), tree, "id"), 11) / float(1 << 53)
-    return F.aggregate(
-        F.array(uniform),
-        F.lit(0),
-        lambda _, u: F.coalesce(
-            *[F.when(u < bound, k) for k, bound in enumerate(_POISSON_CDF)], F.lit(len(_POISSON_CDF))
-        ),
-    ).cast("tinyint")
+    quantile = F.xxhash64(F.lit(seed), tree, "id").bitwiseAND(_QUANTILES - 1).cast("int")
+    return F.get(constant(_POISSON_COUNTS, "array<tinyint>"), quantile)
 
 
 def grow_forest(

@@ -79,7 +79,8 @@ class Forest:
             parts = parts.union(self.chains.select("fit", "split_terms", "gains"))
         # Decimals add up to the same total in any order, which doubles do not.
         return (
-            parts.select("fit", F.inline(F.arrays_zip("terms", "gains")).alias("term_index", "gain"))
+            parts.select("fit", F.inline(F.arrays_zip("terms", "gains")))
+            .toDF("fit", "term_index", "gain")
             .groupBy("fit", "term_index")
             .agg(F.sum(F.col("gain").cast("decimal(28,9)")).alias("gain"))
         )

@@ -48,5 +48,5 @@ def bundle_of(tree: Column, node: Column, bundles_per_fit: list[int]) -> Column:
 def root_groups(n_trees: int, bundles_per_fit: list[int]) -> Column:
     """One row per bundle of the row's fit, listing the trees whose roots are in that bundle."""
     count = of_fit(bundles_per_fit).cast("int")
-    firsts = F.sequence(F.lit(0), count - 1)
-    return F.explode(F.transform(firsts, lambda first: F.sequence(first, F.lit(n_trees - 1), count)))
+    firsts, last = F.sequence(F.lit(0), count - 1), F.lit(n_trees - 1)
+    return F.explode(F.transform(firsts, lambda first: F.sequence(first, last, count)))

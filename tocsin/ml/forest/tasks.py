@@ -89,7 +89,7 @@ def vote_in_place(
 def vote_in_bundle(
     readings: list[Reading], n_labels: int, walkers: pa.Table, bundles: pa.Table
 ) -> pa.Table:
-    """Replace each row's vector by the votes of the branches under its ``node`` in its ``trees``."""
+    """Replace each row's vector by the votes from under its ``node`` in its ``trees``."""
     results = []
     for rows in _slices(walkers):
         votes = np.zeros((len(rows), len(readings), 1 + n_labels), np.int64)

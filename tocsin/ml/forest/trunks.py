@@ -8,7 +8,9 @@ step. Up to and including the first step that disagrees with the draft, those co
 ones and the splits are final. The later ones become the next draft.
 """
 
+import operator
 from functools import partial, reduce
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,7 +53,7 @@ def grow_trunks(
     while not nodes.isEmpty():
         drafts = _with_blocks(nodes, schedules, settings.seed)
         steps = _best_splits(members, drafts, n_labels, min(settings.min_splits))
-        chains = materialize(_settle(steps, drafts, settings.task_load))
+        chains = materialize(_settle(steps, drafts, settings))
         small, large = _route(members, chains)
         done, ahead = run_together(
             members.sparkSession, [partial(materialize, small), partial(ScratchTable, large)]
@@ -127,16 +129,20 @@ def _with_blocks(nodes: DataFrame, schedules: list[Schedule], seed: int) -> Data
     )
 
 
-def _purity(counts: Column) -> Column:
-    """Squared label counts over the weight; the more in both children, the less Gini impurity."""
-    squares = F.aggregate(counts, F.lit(0.0), lambda total, n: total + n.cast("double") * n)
-    return F.try_divide(squares, counts[0])
+def _purity(counts: list[Column]) -> Column:
+    """Squared counts over the weight; the more in both children, the less their Gini impurity."""
+    # Added in pairs, since one long sum over many labels would overflow Catalyst's stack.
+    squares = [count.cast("double") * count for count in counts]
+    while len(squares) > 1:
+        squares = [reduce(operator.add, pair) for pair in batched(squares, 2)]
+    return F.try_divide(squares[0], counts[0])
 
 
 def _best_splits(members: DataFrame, drafts: DataFrame, n_labels: int, min_split: int) -> DataFrame:
     """Per node and block: what reaches that step along the draft, and the best cut there."""
-    counts = {"weight": F.col("draws").cast("long")} | {
-        f"label_{n}": F.array_contains("labels", n).cast("long") * F.col("draws")
+    draws = F.col("draws").cast("long")
+    counts = {"weight": draws} | {
+        f"label_{n}": F.when(F.array_contains("labels", n), draws).otherwise(0)
         for n in range(n_labels)
     }
     amounts = {"size": F.lit(1), "load": row_load(n_labels)} | counts
@@ -153,85 +159,100 @@ def _best_splits(members: DataFrame, drafts: DataFrame, n_labels: int, min_split
         .withColumn("block", F.explode(F.sequence("first_block", "reach")))
         .groupBy(*NODE, "block")
         .agg(*sums, F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
-        .select(
-            *NODE, "block", "size", "load", F.array(*counts).alias("counts"), is_open.alias("is_open")
-        )
+        .select(*NODE, "block", *amounts, is_open.alias("is_open"))
     )
 
-    place = (F.col("scale") * F.col("term") + F.col("shift")) % F.col("prime")
+    # A term has at most one row per level, so these windows are small however large the node is.
     downward = Window.partitionBy(*NODE, "term").orderBy(F.desc("level"))
     at_or_above = downward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    place = (F.col("scale") * F.col("term") + F.col("shift")) % F.col("prime")
+    cell = [*NODE, "block", "place", "term", "level"]
     cuts = (
         placed.select("*", F.inline(F.arrays_zip("terms", "levels")).alias("term", "level"))
         .withColumns({"place": place, "block": F.floor(place / F.col("width")).cast("int")})
         .where(F.col("block").between(F.col("first_block"), F.col("reach")))
-        .groupBy(*NODE, "block", "place", "term", "level")
+        .groupBy(*cell)
         .agg(*sums)
         .select(
-            *NODE,
-            "block",
-            "place",
-            "term",
-            "level",
+            *cell,
             F.lead("level", default=0).over(downward).alias("next_level"),
-            F.sum("size").over(at_or_above).alias("high_size"),
-            F.sum("load").over(at_or_above).alias("high_load"),
-            F.array(*[F.sum(name).over(at_or_above) for name in counts]).alias("high"),
+            *[F.sum(name).over(at_or_above).alias(f"high_{name}") for name in amounts],
         )
     )
 
-    purity = _purity(F.col("high")) + _purity(F.zip_with("counts", "high", lambda n, h: n - h))
-    cut = F.struct(purity.alias("purity"), -F.col("place"), "level", "next_level", "term", "high_load")
+    totals, high = [F.col(name) for name in counts], [F.col(f"high_{name}") for name in counts]
+    purity = _purity(high) + _purity([total - part for total, part in zip(totals, high)])
+    preference = [purity.alias("purity"), -F.col("place"), "level"]
     best = (
         cuts.join(steps, [*NODE, "block"])
         .where(F.col("is_open") & (F.col("high_size") < F.col("size")))
+        .withColumn("cut", F.struct(*preference, "next_level", "term", "high_size", "high_load"))
         .groupBy(*NODE, "block")
-        .agg(F.max(cut).alias("cut"))
+        .agg(F.max("cut").alias("cut"))
+    )
+    gain = F.greatest(F.col("cut.purity") - _purity(totals), F.lit(0.0))
+    return steps.join(best, [*NODE, "block"], "left").withColumns(
+        {"gain": gain, "counts": F.array(*counts)}
     )
-    return steps.join(best, [*NODE, "block"], "left")
 
 
-def _settle(steps: DataFrame, drafts: DataFrame, task_load: int) -> DataFrame:
+def _settle(steps: DataFrame, drafts: DataFrame, settings: ForestSettings) -> DataFrame:
     """Per node: the splits that are now final, the children they make, and the next draft."""
+
+    def is_large(size: Column, load: Column) -> Column:
+        # Only a branch can vote differently under different minimum split sizes.
+        is_disputed = size.between(min(settings.min_splits), max(settings.min_splits) - 1)
+        return (load > settings.task_load) & ~is_disputed
+
     drafted = (F.array_position("split_blocks", F.col("block")) - 1).cast("int")
     level, next_level = F.col("cut.level").cast("int"), F.col("cut.next_level")
     as_drafted = F.get("split_terms", drafted).eqNullSafe(F.col("cut.term")) & F.coalesce(
         F.get("thresholds", drafted).between(next_level, level - 1), F.lit(True)
     )
+    high_size, high_load = F.zeroifnull("cut.high_size"), F.zeroifnull("cut.high_load")
+    low_is_large = is_large(F.col("size") - high_size, F.col("load") - high_load)
+    goes_on = as_drafted & low_is_large & (F.col("block") < F.col("last_block"))
     split = F.struct(
         "block",
         "cut.term",
         F.floor((level + next_level) / 2).cast("int").alias("threshold"),
-        F.greatest(F.col("cut.purity") - _purity(F.col("counts")), F.lit(0.0)).alias("gain"),
-        "cut.high_load",
+        "gain",
+        is_large(high_size, high_load).alias("is_large"),
+    )
+    # A root may turn out small; its chain then ends before it starts.
+    end = F.when(
+        ~is_large(F.col("size"), F.col("load")),
+        F.struct((F.col("block") - 1).alias("block"), F.lit(False).alias("is_large")),
+    )
+    end = F.coalesce(
+        F.when(F.col("block") == F.col("first_block"), end),
+        F.when(~goes_on, F.struct("block", low_is_large.alias("is_large"))),
     )
     chains = (
         steps.join(drafts, NODE)
         .groupBy(*NODE, (F.col("step") - F.col("first_block")).alias("cycle_start"))
         .agg(
-            F.min(F.when(as_drafted, F.col("last_block")).otherwise(F.col("block"))).alias("end"),
+            F.min(end).alias("end"),
             F.sort_array(F.collect_list(F.when(F.col("cut").isNotNull(), split))).alias("splits"),
-            F.min_by(F.struct("load", "counts", "is_open"), "block").alias("top"),
+            F.min_by(F.struct("counts", "is_open"), "block").alias("top"),
         )
+        .withColumn("final", F.filter("splits", lambda at: at["block"] <= F.col("end.block")))
     )
 
-    final = F.filter("splits", lambda split: split["block"] <= F.col("end"))
-    peeled = F.aggregate(final["high_load"], F.lit(0).cast("long"), lambda total, n: total + n)
-    loads = F.array_append(final["high_load"], F.col("top.load") - peeled)
-    blocks = F.array_append(final["block"], F.col("end"))
     weight = F.col("top.counts")[0]
     votes = F.transform(
         "top.counts", lambda n: F.call_function("div", n.cast("decimal(20,0)") * VOTE_UNIT, weight)
     )
+    blocks = F.array_append("final.block", F.col("end.block"))
     return chains.select(
         *NODE,
-        final["term"].alias("split_terms"),
-        final["threshold"].alias("thresholds"),
-        final["gain"].alias("gains"),
+        F.col("final.term").alias("split_terms"),
+        F.col("final.threshold").alias("thresholds"),
+        F.col("final.gain").alias("gains"),
         F.when(~F.col("top.is_open"), votes).alias("votes"),
-        F.transform(loads, lambda load: load > task_load).alias("child_is_large"),
+        F.array_append("final.is_large", F.col("end.is_large")).alias("child_is_large"),
         F.transform(blocks, lambda block: F.col("cycle_start") + block + 1).alias("child_steps"),
-        F.filter("splits", lambda split: split["block"] > F.col("end")).alias("draft"),
+        F.filter("splits", lambda at: at["block"] > F.col("end.block")).alias("draft"),
     )
 
 
@@ -249,18 +270,19 @@ def _route(members: DataFrame, chains: DataFrame) -> tuple[DataFrame, DataFrame]
 
 def _large_children(chains: DataFrame) -> DataFrame:
     """The nodes of the next pass. The end of a chain inherits the rest of its draft."""
-    draft = F.filter("draft", lambda _: F.col("exit") == F.size("split_terms"))
+    is_end = F.col("exit") == F.size("split_terms")
     return (
         chains.where(F.col("votes").isNull())
         .select("*", F.posexplode("child_is_large").alias("exit", "is_large"))
         .where("is_large")
+        .withColumn("draft", F.filter("draft", lambda _: is_end))
         .select(
             "fit",
             "tree",
             _child(F.col("exit")).alias("node"),
             F.get("child_steps", "exit").alias("step"),
-            draft["block"].alias("split_blocks"),
-            draft["term"].alias("split_terms"),
-            draft["threshold"].alias("thresholds"),
+            F.col("draft.block").alias("split_blocks"),
+            F.col("draft.term").alias("split_terms"),
+            F.col("draft.threshold").alias("thresholds"),
         )
     )

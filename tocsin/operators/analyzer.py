@@ -5,8 +5,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.functions.text import Tokenizer, clean_token, lower_case, word_tokens
+from tocsin.functions.sentences import treebank_tokens
+from tocsin.functions.text import Tokenizer, clean_token, lower_case, social_tokens, word_tokens
 from tocsin.operators.joins import ArrayLookup
+from tocsin.session import spread
+
+TOKENIZERS = {each.__name__: each for each in (word_tokens, treebank_tokens, social_tokens)}
 
 # English plural endings and the singular endings they stand for, as in WordNet's morphology.
 PLURAL_ENDINGS = {
@@ -55,7 +59,8 @@ def noun_lemmas(lexicon: DataFrame, irregular_forms: DataFrame) -> DataFrame:
 
 def stop_list(stop_words: DataFrame, language: str = "english") -> DataFrame:
     """The distinct stop words of one language, as column ``token``."""
-    return stop_words.where(F.col("lang") == language).select(F.col("word").alias("token")).distinct()
+    words = stop_words.where(F.col("lang") == language)
+    return words.select(F.col("word").alias("token")).distinct()
 
 
 class Analyzer:
@@ -84,7 +89,8 @@ class Analyzer:
 
     def analyze(self, rows: DataFrame, text: str) -> DataFrame:
         """Replace column ``text`` by ``terms``; the other columns must tell the rows apart."""
-        tokens = rows.withColumn("terms", self.tokenizer(lower_case(F.col(text)))).drop(text)
+        others = [name for name in rows.columns if name != text]
+        tokens = spread(rows).select(*others, self.tokenizer(lower_case(rows[text])).alias("terms"))
         if self.rewrites is None:
             return tokens
 

@@ -52,7 +52,8 @@ def label_report(outcomes: DataFrame, labels: DataFrame, group: Sequence[str] =
 
     ``labels`` has the group columns and ``label``. Only labels that are on are exploded.
     """
-    in_truth, in_prediction = (F.array_contains(side, F.col("label")) for side in ("truth", "predicted"))
+    in_truth = F.array_contains("truth", F.col("label"))
+    in_prediction = F.array_contains("predicted", F.col("label"))
     counts = (
         outcomes.withColumn("label", F.explode(F.array_union("truth", "predicted")))
         .groupBy(*group, "label")
@@ -78,11 +79,11 @@ def report_averages(outcomes: DataFrame, report: DataFrame, group: Sequence[str]
         .groupBy(*group)
         .agg(*[F.avg(value).alias(f"samples_{name}") for name, value in per_row.items()])
     )
-    support = F.zeroifnull(F.sum("support"))
+    weight, support = F.col("support"), F.zeroifnull(F.sum("support"))
     averages = {
         "micro": quality_measures(*map(F.sum, _COUNTS)),
         "macro": {name: F.avg(name) for name in per_row},
-        "weighted": {name: ratio(F.sum(F.col(name) * F.col("support")), support) for name in per_row},
+        "weighted": {name: ratio(F.sum(F.col(name) * weight), support) for name in per_row},
         "samples": {name: F.max(f"samples_{name}") for name in per_row},
     }
 
@@ -146,7 +147,8 @@ def f1_intervals(
         counts = np.vstack([seen, drawn])
         f1 = counts @ hits / np.maximum(counts @ (hits + table["mistakes"].to_numpy()), 1)
         low, high = np.quantile(f1[1:], [tail, 1 - tail])
-        return table[group].head(1).assign(judged=seen.sum(), micro_f1=f1[0], f1_low=low, f1_high=high)
+        key = table[group].head(1)
+        return key.assign(judged=seen.sum(), micro_f1=f1[0], f1_low=low, f1_high=high)
 
     schema = cells.select(*group, "judged").schema.toDDL()
     return cells.groupBy(*group).applyInPandas(

@@ -25,7 +25,8 @@ def matched_labels(messages: DataFrame, categories: DataFrame) -> DataFrame:
 
 def label_lists(categories: DataFrame) -> DataFrame:
     """Per id: ``labels``, its distinct names in code-point order."""
-    return categories.groupBy("id").agg(F.sort_array(F.collect_set("category_name")).alias("labels"))
+    names = F.sort_array(F.collect_set("category_name"))
+    return categories.groupBy("id").agg(names.alias("labels"))
 
 
 def labelled_messages(messages: DataFrame, categories: DataFrame) -> DataFrame:

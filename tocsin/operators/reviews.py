@@ -131,15 +131,19 @@ def compare_models(reviews: DataFrame, models: DataFrame) -> DataFrame:
         return F.size(F.array_intersect(wrong, "shared")) == 0
 
     a, b = F.col("a_right"), F.col("b_right")
-    cases = {"both_right": a & b, "only_a_right": a & ~b, "only_b_right": ~a & b, "neither_right": ~a & ~b}
+    cases = {
+        "samples": F.lit(True),
+        "both_right": a & b,
+        "only_a_right": a & ~b,
+        "only_b_right": ~a & b,
+        "neither_right": ~a & ~b,
+    }
+    sums = [F.sum(case.cast("int") * F.col("samples")).alias(name) for name, case in cases.items()]
     return (
         pairs.withColumn("shared", F.array_compact(F.array_intersect("names_a", "names_b")))
         .withColumns({"a_right": is_right("a"), "b_right": is_right("b")})
         .groupBy("model_a", "model_b", F.size("shared").cast("long").alias("shared_labels"))
-        .agg(
-            F.sum("samples").alias("samples"),
-            *[F.sum(case.cast("int") * F.col("samples")).alias(name) for name, case in cases.items()],
-        )
+        .agg(*sums)
     )
 
 

@@ -91,6 +91,7 @@ def analyzer_differences(
     for name, analyzer in analyzers.items():
         own = term_counts(analyzer.analyze(texts, text)).withColumnRenamed("term_count", name)
         counts = own if counts is None else counts.join(own, [*key, "term"], "full")
-    differing = counts.fillna(0, list(analyzers)).where(F.least(*analyzers) != F.greatest(*analyzers))
+    names = list(analyzers)
+    differing = counts.fillna(0, names).where(F.least(*names) != F.greatest(*names))
     known = lookup_join(differing, vocabulary.select("term"), ["term"], "left_semi")
     return known.select(*key, "term", *analyzers)

@@ -9,11 +9,12 @@ from tocsin.jobs.scoring import distinct_requests
 from tocsin.jobs.vocabulary import message_corpus
 from tocsin.ml.classifier import Classifier
 from tocsin.ml.training_set import TrainingSet
-from tocsin.operators.analyzer import Analyzer, noun_lemmas, stop_list
+from tocsin.operators.analyzer import Analyzer
 from tocsin.operators.cleaning import clean_messages, normalize_categories
 from tocsin.sources.inputs import read_input
 from tocsin.sources.scratch import scratch_path
 from tocsin.sources.store import Store
+from tocsin.sources.word_lists import read_lemmas, training_analyzer
 
 
 def scratch_store(spark: SparkSession) -> Store:
@@ -49,12 +50,12 @@ class DataFolder:
     @cached_property
     def lemmas(self) -> DataFrame:
         """The tokens that the folder's word lists reduce to another noun."""
-        return noun_lemmas(self.read("lexicon"), self.read("irregular_forms"))
+        return read_lemmas(self.spark, self.path)
 
     @cached_property
     def analyzer(self) -> Analyzer:
         """The training analyzer of the folder's word lists."""
-        return Analyzer.for_training(self.lemmas, stop_list(self.read("stop_words")))
+        return training_analyzer(self.spark, self.path)
 
     def corpus(self, *keep: str, analyzer: Analyzer | None = None) -> DataFrame:
         """The analyzed messages, by the training analyzer unless another is given."""

@@ -17,11 +17,11 @@ from tocsin.ml.features import EVERY_TERM
 from tocsin.ml.linear import LinearClassifier
 from tocsin.ml.training_set import TrainingSet
 from tocsin.operators import evaluation, tfidf
-from tocsin.operators.analyzer import Analyzer, stop_list
 from tocsin.operators.sampling import FOLDS
 from tocsin.plans.data_folder import DataFolder, scratch_store
 from tocsin.sources.scratch import materialize, scratch_path
 from tocsin.sources.store import Store
+from tocsin.sources.word_lists import training_analyzer
 
 log = logging.getLogger(__name__)
 
@@ -45,8 +45,7 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out report per label of a classifier built on the sentence-aware tokenizer."""
     data = DataFolder(spark, data_dir)
-    stops = stop_list(data.read("stop_words"))
-    analyzer = Analyzer.for_training(data.lemmas, stops, treebank_tokens)
+    analyzer = training_analyzer(spark, data_dir, treebank_tokens)
     examples = TrainingSet.build(data.messages, data.categories, analyzer)
     train, test = examples.shuffled().split()
     classifier = Classifier.fit(examples.on(train.rows))

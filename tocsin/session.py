@@ -1,4 +1,4 @@
-"""The Spark session that the command line runs on, and two helpers for working with one."""
+"""The Spark session that the command line runs on, and helpers for working with one."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +13,10 @@ from pyspark.sql.types import StructType
 # The streams remember every id they have seen, which outgrows the default on-heap state store.
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Inputs of this many stored bytes per core are worth spreading: less is too little work to share
+# out, and more gets enough tasks anyway.
+SPREAD_BYTES_PER_CORE = range(16 << 10, 16 << 20)
+
 
 def build_session(app_name: str = "tocsin") -> SparkSession:
     """Return the running session or start one; master and sizes come from ``spark-submit``."""
@@ -35,6 +39,20 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -
         return [action.result() for action in running]
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core some of a modest input ahead of a step that costs much per byte.
+
+    Spark sizes tasks by bytes, which would leave such a step to one or two cores. A large input is
+    returned as it is, without a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming:
+        return rows
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    stored = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+    return rows.repartition(cores) if stored // cores in SPREAD_BYTES_PER_CORE else rows
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows of a report as a local relation, which needs no Python workers to read."""
     columns = StructType.fromDDL(schema)

@@ -23,9 +23,14 @@ SCHEMAS = {
 }
 
 
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Scan Parquet files with the declared schema of table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Scan one table of a data folder."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def stream_source(data_dir: str, name: str) -> str:

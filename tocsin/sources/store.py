@@ -26,6 +26,10 @@ from tocsin.sources.files import SharedPath
 FOLDERS_PER_GENERATION = 16
 
 
+class MissingTable(LookupError):
+    """The store has no table of that name."""
+
+
 class ConcurrentChange(RuntimeError):
     """Another job changed a table between this job's read and its commit."""
 
@@ -56,7 +60,7 @@ class Store:
     def table(self, name: str) -> DataFrame:
         """Read a table. The frame keeps showing this version whatever is committed later."""
         if name not in self:
-            raise KeyError(f"no table {name!r} in {self.path}")
+            raise MissingTable(f"no table {name!r} in {self.path}")
         return self._read(self._tables[name])
 
     def sql(self, statement: str) -> DataFrame:
