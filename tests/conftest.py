@@ -14,6 +14,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
@@ -54,3 +55,20 @@ def awkward_rows(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def no_rows(spark, tmp_path_factory) -> str:
     return awkward.write_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def plain_delivery(tmp_path_factory) -> tuple[str, str]:
+    """Two CSV files with 40 made-up messages: even ids ask for water, odd ones report a fire."""
+    texts, names = ("Need water here", "Big fire here"), ("water", "fire")
+    files = {
+        "messages.csv": ["id,message,source_text,genre"],
+        "categories.csv": ["id,categories"],
+    }
+    for row_id in range(40):
+        files["messages.csv"].append(f"{row_id},{texts[row_id % 2]},,sms")
+        files["categories.csv"].append(f"{row_id},related-1;storm-0;{names[row_id % 2]}-1")
+    folder = tmp_path_factory.mktemp("delivery")
+    for name, lines in files.items():
+        (folder / name).write_text("\n".join(lines))
+    return str(folder / "messages.csv"), str(folder / "categories.csv")

@@ -69,6 +69,11 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def label_set(joined: str) -> set[str]:
+    """The names in a list such as ``food;water``."""
+    return set(joined.split(";")) if joined else set()
+
+
 def micro_f1(pairs: Iterable[tuple[set, set]]) -> float:
     """Micro F1 of (true, predicted) label sets."""
     pairs = list(pairs)

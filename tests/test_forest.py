@@ -9,29 +9,29 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import physical_plan
-from tocsin.ml.forest import ForestSettings, grow_forest, model, trunks
+from tocsin.ml.forest import ForestSettings, grow_forest, model, tasks, trunks
 from tocsin.ml.forest.growth import bootstrap_draws
 from tocsin.ml.forest.schedule import Schedule, shuffle_columns
+from tocsin.session import small_table
 
-SCHEMA = "fit int, id bigint, labels array<int>, terms array<int>, levels array<smallint>"
+SCHEMA = "id bigint, labels array<int>, terms array<int>, levels array<smallint>"
 N_LABELS = 3
-N_TERMS = [30, 7]
 SETTINGS = ForestSettings(trees=4, min_splits=(2, 5), seed=3)
 VARIANTS = [(4, 2), (4, 5), (2, 2)]
 
 
-def random_vectors(seed: int, size: int) -> list[tuple]:
-    """Labels follow the terms with some noise; a third of the rows are copies of one vector."""
-    rng, rows = random.Random(seed), []
-    for fit, n_terms in enumerate(N_TERMS):
+def random_vectors(seed: int, size: int) -> dict[int, list[tuple]]:
+    """Rows by vocabulary size. Labels follow the terms with noise; a third of the rows are copies."""
+    rng, samples = random.Random(seed), {30: [], 7: []}
+    for n_terms, rows in samples.items():
         for row_id in range(size):
             terms = sorted(rng.sample(range(n_terms), rng.randrange(6)))
             levels = [rng.randint(1, 9) for _ in terms]
             if row_id % 3 == 0:
                 terms, levels = [1, 4], [5, 5]
             labels = [n for n in range(N_LABELS) if (n in terms) != (rng.random() < 0.2)]
-            rows.append((fit, row_id, labels, terms, levels))
-    return rows
+            rows.append((row_id, labels, terms, levels))
+    return samples
 
 
 class PlainTree:
@@ -84,73 +84,82 @@ class PlainTree:
         return self.children[vector.get(self.term, 0) > self.threshold].shares(vector)
 
 
+@pytest.fixture(scope="module", params=[30, 7])
+def n_terms(request):
+    return request.param
+
+
 @pytest.fixture(scope="module")
-def train(spark):
-    return spark.createDataFrame(random_vectors(1, 150), SCHEMA).cache()
+def train(spark, n_terms):
+    return small_table(spark, random_vectors(1, 150)[n_terms], SCHEMA)
 
 
 @pytest.fixture(scope="module")
-def unseen(spark):
-    return spark.createDataFrame(random_vectors(2, 40), SCHEMA).drop("labels").cache()
+def unseen(spark, n_terms):
+    return small_table(spark, random_vectors(2, 40)[n_terms], SCHEMA).drop("labels")
 
 
 @pytest.fixture(scope="module")
-def plain_trees(train):
+def plain_trees(train, n_terms):
     trees = train.withColumn("tree", F.explode(F.lit(list(range(SETTINGS.trees)))))
     samples = defaultdict(list)
     for row in trees.withColumn("draws", bootstrap_draws(SETTINGS.seed, F.col("tree"))).collect():
         counts = row.draws * np.array([1, *[n in row.labels for n in range(N_LABELS)]])
         if row.draws:
-            samples[row.fit, row.tree].append((dict(zip(row.terms, row.levels)), counts))
+            samples[row.tree].append((dict(zip(row.terms, row.levels)), counts))
     return {
-        (fit, tree, size): PlainTree(
-            sample, Schedule.for_vocabulary(N_TERMS[fit], SETTINGS.seed), tree, size
-        )
-        for (fit, tree), sample in samples.items()
+        (tree, size): PlainTree(sample, Schedule.for_vocabulary(n_terms, SETTINGS.seed), tree, size)
+        for tree, sample in samples.items()
         for size in SETTINGS.min_splits
     }
 
 
 def assert_scores_like_plain_trees(forest, unseen, plain_trees):
-    vectors = {(row.fit, row.id): dict(zip(row.terms, row.levels)) for row in unseen.collect()}
+    vectors = {row.id: dict(zip(row.terms, row.levels)) for row in unseen.collect()}
     scored = forest.score_variants(unseen, VARIANTS).collect()
     assert len(scored) == len(vectors) * len(VARIANTS)
     for row in scored:
         n_trees, min_split = VARIANTS[row.variant]
-        trees = [plain_trees[row.fit, tree, min_split] for tree in range(n_trees)]
-        expected = np.mean([tree.shares(vectors[row.fit, row.id]) for tree in trees], axis=0)
+        trees = [plain_trees[tree, min_split] for tree in range(n_trees)]
+        expected = np.mean([tree.shares(vectors[row.id]) for tree in trees], axis=0)
         assert row.scores == pytest.approx(expected, abs=1e-8)
 
 
 def assert_gains_like_plain_trees(forest, plain_trees):
     expected = Counter()
-    for (fit, _, min_split), tree in plain_trees.items():
+    for (_, min_split), tree in plain_trees.items():
         if min_split == 2:
-            expected.update({(fit, term): gain for term, gain in tree.gains.items()})
-    found = {(row.fit, row.term_index): float(row.gain) for row in forest.gains().collect()}
+            expected.update(tree.gains)
+    found = {row.term_index: float(row.gain) for row in forest.gains().collect()}
     assert found == pytest.approx(dict(expected), abs=1e-6)
 
 
-def test_trees_that_fit_a_task_match_plain_trees(train, unseen, plain_trees):
-    forest = grow_forest(train, N_LABELS, N_TERMS, SETTINGS)
+def test_trees_that_fit_a_task_match_plain_trees(train, unseen, plain_trees, n_terms):
+    forest = grow_forest(train, N_LABELS, n_terms, SETTINGS)
     assert forest.chains is None
     assert "Exchange" not in physical_plan(forest.score(unseen))
     assert_scores_like_plain_trees(forest, unseen, plain_trees)
     assert_gains_like_plain_trees(forest, plain_trees)
 
 
-def test_forest_too_large_to_broadcast_scores_the_same(train, unseen, plain_trees, monkeypatch):
+def test_forest_too_large_to_broadcast_scores_the_same(
+    train, unseen, plain_trees, n_terms, monkeypatch
+):
     monkeypatch.setattr(model, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(model, "SHARD_LOAD", 200)
-    forest = grow_forest(train.repartition(3), N_LABELS, N_TERMS, SETTINGS)
+    forest = grow_forest(train.repartition(3), N_LABELS, n_terms, SETTINGS)
     assert "CoGroups" in physical_plan(forest.score(unseen))
     assert_scores_like_plain_trees(forest, unseen, plain_trees)
 
 
-def test_nodes_too_large_for_a_task_give_the_same_trees(train, unseen, plain_trees, monkeypatch):
+def test_nodes_too_large_for_a_task_give_the_same_trees(
+    train, unseen, plain_trees, n_terms, monkeypatch
+):
     monkeypatch.setattr(trunks, "STEPS_PER_DRAFT", 5)
-    forest = grow_forest(train, N_LABELS, N_TERMS, replace(SETTINGS, task_load=195))
+    monkeypatch.setattr(tasks, "GROUP_MEMBERS", 10)
+    forest = grow_forest(train, N_LABELS, n_terms, replace(SETTINGS, task_load=195))
     assert forest.layout.tiers > 1
+    assert forest.bundles.count() > forest.layout.n_bundles
     assert not forest.chains.where(F.col("votes").isNotNull()).isEmpty()
     assert not forest.chains.where(F.size("split_terms") > 1).isEmpty()
     assert_scores_like_plain_trees(forest, unseen, plain_trees)
@@ -160,13 +169,12 @@ def test_nodes_too_large_for_a_task_give_the_same_trees(train, unseen, plain_tre
 def test_counts_beyond_sixteen_bits_do_not_overflow(spark):
     is_odd = F.col("id") % 2 == 1
     vectors = spark.range(150_000).select(
-        F.lit(0).alias("fit"),
         "id",
         F.when(is_odd, F.lit([0, 1])).otherwise(F.lit([1])).alias("labels"),
         F.lit([0]).alias("terms"),
         F.array(is_odd.cast("int") + 1).cast("array<smallint>").alias("levels"),
     )
-    forest = grow_forest(vectors, 2, [1], ForestSettings(trees=1))
+    forest = grow_forest(vectors, 2, 1, ForestSettings(trees=1))
     scored = forest.score(vectors.where("id < 2").drop("labels")).collect()
     assert {row.id: row.scores for row in scored} == {0: [0, 1], 1: [1, 1]}
 
@@ -174,17 +182,18 @@ def test_counts_beyond_sixteen_bits_do_not_overflow(spark):
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
 def test_one_example_and_no_examples(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(model, "BROADCAST_BYTES", broadcast_bytes)
-    rows = spark.createDataFrame([(0, 1, [1], [], []), (1, 1, [1], [], [])], SCHEMA)
-    forest = grow_forest(rows.where("fit = 0"), 2, [0, 0], ForestSettings(trees=20))
-    scored = forest.score(rows.drop("labels")).collect()
-    assert {row.fit: row.scores for row in scored} == {0: [0, 1], 1: [0, 0]}
+    rows = small_table(spark, [(1, [1], [], [])], SCHEMA)
+    for examples, scores in [(rows, [0, 1]), (rows.limit(0), [0, 0])]:
+        forest = grow_forest(examples, 2, 0, ForestSettings(trees=20))
+        assert forest.score(rows.drop("labels")).collect() == [(1, scores)]
 
 
-def test_bootstrap_draws_follow_the_poisson_distribution(spark):
-    draws = [bootstrap_draws(0, F.lit(tree)).alias(name) for tree, name in enumerate("ab")]
+@pytest.mark.parametrize("rate", [1.0, 0.1])
+def test_bootstrap_draws_follow_the_poisson_distribution(spark, rate):
+    draws = [bootstrap_draws(0, F.lit(tree), rate).alias(name) for tree, name in enumerate("ab")]
     summary = spark.range(200_000).select(*draws)
     row = summary.agg(F.avg("a"), F.var_pop("a"), F.avg(F.signum("a")), F.corr("a", "b")).first()
-    assert list(row) == pytest.approx([1, 1, 1 - 1 / np.e, 0], abs=0.015)
+    assert list(row) == pytest.approx([rate, rate, 1 - np.exp(-rate), 0], abs=0.015)
 
 
 def test_spark_and_python_shuffle_the_terms_alike(spark):

@@ -15,6 +15,7 @@ from tocsin.ml.features import FeatureSettings
 from tocsin.ml.forest import ForestSettings
 from tocsin.ml.selection import FULL_GRID
 from tocsin.operators.analyzer import TOKENIZERS, Analyzer
+from tocsin.plans.catalog import PLANS
 from tocsin.session import build_session, small_table
 from tocsin.sources.inputs import read_parquet
 from tocsin.sources.store import MissingTable, Store
@@ -38,11 +39,15 @@ ARGUMENTS = {
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "statement": {"help": "SQL over the stored tables"},
     "text": {"help": "a message to classify"},
+    "name": {"choices": list(PLANS), "metavar": "name", "help": "a plan that 'plans' lists"},
+    "data": {"help": "folder with one <table>.parquet per input table"},
+    "--save": {"help": "folder of a store that receives the result as a table of the plan's name"},
     "--strict": {"action": "store_true", "help": "fail on bad input instead of quarantining it"},
     "--word-lists": {"help": "folder with the tables stop_words, lexicon and irregular_forms"},
     "--tokenizer": {"choices": list(TOKENIZERS), "default": "word_tokens"},
     "--trees": {"type": int, "default": ForestSettings.trees},
     "--min-split": {"type": int, "default": 2, "help": "fewest examples a node needs to be split"},
+    "--sample-rate": {"type": float, "default": 1.0, "help": "share of the examples per tree"},
     "--max-ngram": {"type": int, "default": FeatureSettings.max_ngram},
     "--max-terms": {"type": int, "default": FeatureSettings.max_terms},
     "--full-grid": {"action": "store_true", "help": "search 18 settings instead of the given one"},
@@ -52,7 +57,7 @@ ARGUMENTS = {
     "--files-per-batch": {"type": int},
 }
 _ANALYZER = "--word-lists --tokenizer"
-_MODEL = f"{_ANALYZER} --trees --min-split --max-ngram --max-terms"
+_MODEL = f"{_ANALYZER} --trees --min-split --sample-rate --max-ngram --max-terms"
 _STREAM = "output checkpoint --interval --files-per-batch"
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -100,7 +105,7 @@ def _analyzer(spark: SparkSession, args: Namespace) -> Analyzer:
 def _settings(args: Namespace) -> ModelSettings:
     return ModelSettings(
         FeatureSettings(max_ngram=args.max_ngram, max_terms=args.max_terms),
-        ForestSettings(trees=args.trees, min_splits=(args.min_split,)),
+        ForestSettings(args.trees, min_splits=(args.min_split,), sample_rate=args.sample_rate),
     )
 
 
@@ -232,6 +237,23 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     _show(refresh.refresh_summary(store).orderBy("label_no"), args)
 
 
+@_command("plans", "")
+def _plans(spark: SparkSession, args: Namespace) -> None:
+    """List the ready-made reports and experiments."""
+    for name, plan in PLANS.items():
+        print(f"{name:26} {plan.__doc__}")
+
+
+@_command("plan", "name data --save")
+def _plan(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made report or experiment over a data folder."""
+    result = PLANS[args.name](spark, args.data)
+    if args.save:
+        Store(spark, args.save).commit(replace={args.name: result})
+    else:
+        _show(result, args)
+
+
 @_command("stream-load", f"messages categories {_STREAM}")
 def _stream_load(spark: SparkSession, args: Namespace) -> None:
     """Load CSV files as they land."""

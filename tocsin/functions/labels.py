@@ -8,7 +8,7 @@ FLAG_SEPARATOR = "-"
 
 # At most 18 digits, so that every well-formed flag fits a 64-bit integer.
 _ENTRY = r"[^;-]*+- *+\+?[0-9]{1,18}+ *+"
-_POSITIVE_ENTRY = r"(?:\A|;)([^;-]*+)- *+\+?0{0,17}1 *+(?=;|\z)"
+_POSITIVE_ENTRY = r"\A[^-]*+- *+\+?0{0,17}1 *+\z"
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 
 
@@ -46,20 +46,36 @@ def entry_problem(entry: Column) -> Column:
     )
 
 
-def has_broken_entry(packed: Column) -> Column:
-    """Test a whole string in one scan, so that sound strings need not be split at all."""
-    return packed.isNull() | ~packed.rlike(rf"\A{_ENTRY}(?:;{_ENTRY})*+\z")
+def is_positive(entry: Column) -> Column:
+    """Whether an entry is well-formed and its flag has the value 1."""
+    # Most entries are off, and their last character shows it far sooner than the pattern would.
+    return ~entry.endswith("0") & entry.rlike(_POSITIVE_ENTRY)
 
 
-def count_broken_entries(packed: Column) -> Column:
-    """The number of broken entries; a null string counts as one."""
-    broken = F.filter(split_entries(packed), lambda entry: ~is_well_formed(entry))
-    return F.when(packed.isNull(), 1).when(has_broken_entry(packed), F.size(broken)).otherwise(0)
+def positive_names(packed: Column) -> Column:
+    """The names of the positive entries of a packed string, repeats included."""
+    entries = split_entries(F.coalesce(packed, F.lit("")))
+    return F.transform(F.filter(entries, is_positive), entry_name)
 
 
-def positive_names(packed: Column) -> Column:
-    """The names of the well-formed entries whose flag has the value 1, repeats included."""
-    return F.regexp_extract_all(F.coalesce(packed, F.lit("")), F.lit(_POSITIVE_ENTRY), 1)
+def broken_entries(packed: Column) -> Column:
+    """The broken entries as structs of ``entry_no``, ``entry`` and ``reason``; null if none is.
+
+    A null string counts as one missing entry. Sound strings take one scan and are never split.
+    """
+
+    def describe(entry: Column, index: Column) -> Column:
+        entry_no = (index + 1).cast("long").alias("entry_no")
+        return F.struct(entry_no, entry.alias("entry"), entry_problem(entry).alias("reason"))
+
+    entries = F.transform(F.coalesce(split_entries(packed), F.array(packed)), describe)
+    is_broken = packed.isNull() | ~packed.rlike(rf"\A{_ENTRY}(?:;{_ENTRY})*+\z")
+    return F.when(is_broken, F.filter(entries, lambda entry: entry["reason"].isNotNull()))
+
+
+def count_broken_entries(packed: Column) -> Column:
+    """The number of broken entries; a null string counts as one."""
+    return F.coalesce(F.array_size(broken_entries(packed)), F.lit(0))
 
 
 def join_names(names: Column) -> Column:

@@ -17,8 +17,10 @@ WHITE_SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
 # Repeats are possessive because Java otherwise spends a stack frame on each part of a long word.
+# The first alternative is only a shortcut past the slow Unicode classes for plain English words.
 WORD_TOKEN = "|".join(
     [
+        "[a-z]++(?= )",
         "n't",
         rf"{WORD_CHARACTER}++(?:[-./]{WORD_CHARACTER}++|[,:]\p{{N}}++)*+",
         rf"'(?:s|m|d|ll|re|ve)(?!{WORD_CHARACTER})",

@@ -68,18 +68,16 @@ def load_export(
     strict: bool = False,
 ) -> Store:
     """Replace the stored messages, labels or both by an export ordered by ``record_no``."""
-    steps = []
+    replaced, outdated = {}, ()
     if raw_messages is not None:
-        ordered = raw_messages.withColumnRenamed("record_no", "position")
-        steps.append(partial(_message_rows, ordered))
+        replaced |= _message_rows(raw_messages.withColumnRenamed("record_no", "position"))
     if raw_categories is not None:
         origin = {"position": F.col("record_no"), "file_name": F.lit(None).cast("string")}
-        steps.append(partial(_category_rows, raw_categories.withColumns(origin)))
-    replaced = reduce(operator.or_, run_together(store.spark, steps), {})
-    has_labels = tables.CATEGORIES in replaced
-    if strict and has_labels:
-        _refuse_any(replaced[tables.BROKEN_ENTRIES], "broken label entries")
-    return _reported(store.commit(replace=replaced, drop=_CORRECTION_STATE if has_labels else ()))
+        replaced |= _category_rows(raw_categories.withColumns(origin))
+        outdated = _CORRECTION_STATE
+        if strict:
+            _refuse_any(replaced[tables.BROKEN_ENTRIES], "broken label entries")
+    return _reported(store.commit(replace=replaced, drop=outdated))
 
 
 def scan_files(path: str, layout: CsvLayout, quarantine: Store) -> DataFrame:
@@ -141,18 +139,19 @@ def _message_rows(records: DataFrame, known: Store | None = None) -> dict[str, D
 
 
 def _category_rows(records: DataFrame, known: Store | None = None) -> dict[str, DataFrame]:
-    first = _first_unseen(records, known, tables.CATEGORY_IDS)
-    located = first.select("file_name", "record_no", "id", "categories")
+    first = _first_unseen(cleaning.unpack_labels(records), known, tables.CATEGORY_IDS)
     return {
         tables.CATEGORY_IDS: first.select("id"),
         tables.CATEGORIES: cleaning.positive_labels(first),
-        tables.BROKEN_ENTRIES: cleaning.broken_entries(located),
+        tables.BROKEN_ENTRIES: cleaning.broken_entries(first, "file_name", "record_no", "id"),
     }
 
 
 def _first_unseen(records: DataFrame, known: Store | None, ids_table: str) -> DataFrame:
+    """The first record of each new id. Several tables come of it, so the known ids are read once."""
     first = cleaning.first_records(records, "position").drop("position")
-    return materialize(_unseen(first, known, ids_table))
+    unseen = _unseen(first, known, ids_table)
+    return first if unseen is first else materialize(unseen)
 
 
 def _unseen(rows: DataFrame, known: Store | None, name: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """The message classifier: analyzer, TF-IDF and forest, saved and loaded as one thing."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from tocsin.functions.metrics import ratio
 from tocsin.functions.text import Tokenizer
 from tocsin.ml.features import FeatureSettings, Vectorizer
 from tocsin.ml.forest import Forest, ForestSettings, grow_forest
-from tocsin.ml.forest.model import Layout
+from tocsin.ml.forest.model import Layout, Variant
 from tocsin.ml.training_set import TrainingSet
 from tocsin.operators.analyzer import TOKENIZERS, Analyzer
 from tocsin.operators.labels import label_indices, name_list
@@ -36,24 +38,6 @@ class ModelSettings:
 DEFAULT_SETTINGS = ModelSettings()
 
 
-def fit_forests(
-    examples: DataFrame, n_fits: int, labels: list[str], settings: ModelSettings
-) -> tuple[Vectorizer, Forest]:
-    """Fit vocabulary, weights and forest for each ``fit`` on that fit's examples alone."""
-    vectorizer = Vectorizer.fit(examples, n_fits, settings.features)
-    indices = label_indices(F.col("labels"), labels).alias("labels")
-    vectors = ScratchTable(vectorizer.transform(examples.select("fit", "id", indices, "terms")))
-    forest = grow_forest(vectors.rows, len(labels), vectorizer.n_terms, settings.forest)
-    vectors.release()
-    return vectorizer, forest
-
-
-def with_predictions(scored: DataFrame, labels: list[str]) -> DataFrame:
-    """Replace ``scores`` by ``predicted``: the labels they turn on, in dictionary order."""
-    names = F.filter(name_list(labels), lambda _, at: F.get("scores", at) > DECISION_THRESHOLD)
-    return scored.withColumn("predicted", names).drop("scores")
-
-
 @dataclass
 class Classifier:
     """A fitted model. It always analyzes text the way its examples were analyzed.
@@ -67,15 +51,19 @@ class Classifier:
     forest: Forest
 
     @classmethod
-    def fit(cls, data: TrainingSet, settings: ModelSettings = DEFAULT_SETTINGS) -> "Classifier":
-        """Fit on all examples of ``data``."""
-        examples = data.examples.withColumn("fit", F.lit(0))
-        return cls(data.labels, data.analyzer, *fit_forests(examples, 1, data.labels, settings))
+    def fit(cls, data: TrainingSet, settings: ModelSettings = DEFAULT_SETTINGS) -> Self:
+        """Fit the vocabulary, its weights and the forest on the examples of ``data`` alone."""
+        vectorizer = Vectorizer.fit(data.examples, settings.features)
+        n_terms = vectorizer.vocabulary.count()
+        indices = label_indices(F.col("labels"), data.labels).alias("labels")
+        vectors = ScratchTable(vectorizer.transform(data.examples.select("id", indices, "terms")))
+        forest = grow_forest(vectors.rows, len(data.labels), n_terms, settings.forest)
+        vectors.release()
+        return cls(data.labels, data.analyzer, vectorizer, forest)
 
     def score_terms(self, documents: DataFrame) -> DataFrame:
         """Replace analyzed ``terms`` by ``scores``: a probability for each of ``labels``."""
-        vectors = self.vectorizer.transform(documents.withColumn("fit", F.lit(0)))
-        return self.forest.score(vectors).drop("fit")
+        return self.forest.score(self.vectorizer.transform(documents))
 
     def score(self, texts: DataFrame, text: str) -> DataFrame:
         """Replace column ``text`` by ``scores``. Null text is scored as empty text."""
@@ -83,12 +71,18 @@ class Classifier:
 
     def predict(self, texts: DataFrame, text: str) -> DataFrame:
         """Replace column ``text`` by ``predicted``: the names of the labels that are on."""
-        return with_predictions(self.score(texts, text), self.labels)
+        return self._decide(self.score(texts, text))
 
-    def outcomes(self, examples: DataFrame) -> DataFrame:
-        """``id``, ``truth`` and ``predicted`` of analyzed examples, ready for evaluation."""
-        scored = self.score_terms(examples.select("id", F.col("labels").alias("truth"), "terms"))
-        return with_predictions(scored, self.labels)
+    def outcomes(self, data: TrainingSet, variants: Sequence[Variant] | None = None) -> DataFrame:
+        """``id``, ``truth`` and ``predicted`` of analyzed examples, ready for evaluation.
+
+        With ``variants`` of the forest there is a row per example and ``variant``.
+        """
+        examples = data.examples.select("id", F.col("labels").alias("truth"), "terms")
+        if variants is None:
+            return self._decide(self.score_terms(examples))
+        vectors = self.vectorizer.transform(examples)
+        return self._decide(self.forest.score_variants(vectors, variants))
 
     def by_label(self, scored: DataFrame) -> DataFrame:
         """One row per scored row and label: its names, ``score`` and flag ``predicted``."""
@@ -117,7 +111,7 @@ class Classifier:
         gains = materialize(self.forest.gains())
         total = float(gains.agg(F.sum("gain")).first()[0] or 0)
         share = ratio(F.col("gain").cast("double"), F.lit(total))
-        named = self.vectorizer.vocabulary.join(gains, ["fit", "term_index"])
+        named = self.vectorizer.vocabulary.join(gains, "term_index")
         return named.select("term", share.alias("importance"))
 
     def save(self, path: str, **reports: DataFrame) -> Store:
@@ -135,7 +129,6 @@ class Classifier:
             "labels": self.labels,
             "tokenizer": _tokenizer_name(self.analyzer.tokenizer),
             "features": asdict(self.vectorizer.settings),
-            "n_terms": self.vectorizer.n_terms,
             "layout": asdict(self.forest.layout),
         }
         outdated = store.notes.get("classifier", {}).get("tables", [])
@@ -148,7 +141,7 @@ class Classifier:
         path: str,
         version: int | None = None,
         tokenizer: Tokenizer | None = None,
-    ) -> "Classifier":
+    ) -> Self:
         """Read the model saved at ``path``, or the live model of the message store there.
 
         Code is never saved, so a caller's own tokenizer has to be passed again.
@@ -169,10 +162,16 @@ class Classifier:
         return cls(
             saved["labels"],
             Analyzer(part("rewrites"), tokenizer),
-            Vectorizer(FeatureSettings(**saved["features"]), part("vocabulary"), saved["n_terms"]),
+            Vectorizer(FeatureSettings(**saved["features"]), part("vocabulary")),
             Forest(Layout(**saved["layout"]), part("bundles"), part("chains")),
         )
 
+    def _decide(self, scored: DataFrame) -> DataFrame:
+        """Replace ``scores`` by ``predicted``: the labels they turn on, in dictionary order."""
+        labels = name_list(self.labels)
+        names = F.filter(labels, lambda _, index: F.get("scores", index) > DECISION_THRESHOLD)
+        return scored.withColumn("predicted", names).drop("scores")
+
     @property
     def _spark(self) -> SparkSession:
         return self.forest.bundles.sparkSession

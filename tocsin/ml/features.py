@@ -1,7 +1,8 @@
-"""TF-IDF vectors for the forest, fitted for several training sets (*fits*) in the same jobs."""
+"""TF-IDF vectors in the compact form that the forest learns from."""
 
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +10,8 @@ from pyspark.sql import functions as F
 from tocsin.functions.arrays import let, tally
 from tocsin.functions.metrics import smoothed_idf
 from tocsin.functions.text import ngrams_up_to
-from tocsin.ml.forest.settings import of_fit
 from tocsin.operators.joins import ArrayLookup
-from tocsin.operators.ranking import number_rows
-from tocsin.operators.tfidf import doc_freqs
-from tocsin.session import spread
+from tocsin.operators.tfidf import doc_freqs, prune_vocabulary
 
 FINEST_LEVELS = 32_767
 
@@ -23,7 +21,13 @@ class FeatureSettings:
     """Which terms become features, and how finely their weights are told apart.
 
     Rare terms mostly crowd the useful ones out of the random draws, so dropping them makes the
-    forest both better and smaller. Weights from 0 to 1 are stored as ``levels`` equal steps.
+    forest both better and smaller.
+
+    Attributes:
+        max_ngram: 1 for single terms, 2 to add pairs of neighbours, and so on.
+        min_doc_freq: the fewest examples that must hold a term.
+        max_terms: how many of the most widespread terms to keep; ``None`` keeps all.
+        levels: weights from 0 to 1 are stored as this many equal steps.
     """
 
     max_ngram: int = 1
@@ -41,40 +45,26 @@ EVERY_TERM = FeatureSettings(min_doc_freq=1, max_terms=None, levels=FINEST_LEVEL
 
 @dataclass
 class Vectorizer:
-    """A ``vocabulary`` of ``fit``, ``term``, ``term_index`` and ``idf``, with its size per fit."""
+    """A fitted ``vocabulary`` of ``term``, ``term_index`` and ``idf``."""
 
     settings: FeatureSettings
     vocabulary: DataFrame
-    n_terms: list[int]
 
     @classmethod
-    def fit(cls, documents: DataFrame, n_fits: int, settings: FeatureSettings) -> "Vectorizer":
-        """Learn each fit's vocabulary and weights from its own rows of ``fit`` and ``terms``."""
-        grams = documents.withColumn("terms", ngrams_up_to(F.col("terms"), settings.max_ngram))
-        frequent = doc_freqs(grams, "fit").where(F.col("doc_freq") >= settings.min_doc_freq)
-        ranked = number_rows(frequent, ["fit", F.desc("doc_freq"), "term"], "rank")
-
-        def rows_per_fit(rows: DataFrame) -> list[int]:
-            counts = dict(rows.groupBy("fit").count().collect())
-            return [counts.get(fit, 0) for fit in range(n_fits)]
-
-        found = rows_per_fit(ranked)
-        n_terms = [min(size, settings.max_terms or size) for size in found]
-        index = F.col("rank") - of_fit([sum(found[:fit]) for fit in range(n_fits)])
-        idf = smoothed_idf(F.col("doc_freq"), of_fit(rows_per_fit(documents)))
-        vocabulary = ranked.where(index < of_fit(n_terms)).select(
-            "fit", "term", index.cast("int").alias("term_index"), idf.alias("idf")
-        )
-        return cls(settings, vocabulary, n_terms)
+    def fit(cls, documents: DataFrame, settings: FeatureSettings) -> Self:
+        """Learn the vocabulary and its weights from column ``terms``."""
+        frequencies = doc_freqs(_with_ngrams(documents, settings))
+        kept = prune_vocabulary(frequencies, settings.min_doc_freq, settings.max_terms)
+        idf = smoothed_idf(F.col("doc_freq"), documents.count()).alias("idf")
+        return cls(settings, kept.select("term", F.col("term_index").cast("int"), idf))
 
     def transform(self, documents: DataFrame) -> DataFrame:
         """Turn ``terms`` into ascending indices and add the ``levels`` of their TF-IDF weights.
 
-        The other columns, ``fit`` among them, must tell the rows apart.
+        Unknown terms are ignored. The other columns must tell the rows apart.
         """
-        grams = ngrams_up_to(F.col("terms"), self.settings.max_ngram)
-        keyed = spread(documents).withColumn("terms", F.transform(grams, _scoped))
-        known = self._lookup.rewrite(keyed, "terms", lambda _, found: found)
+        grams = _with_ngrams(documents, self.settings)
+        known = self._lookup.rewrite(grams, "terms", lambda _, found: found)
         entries = F.transform(
             tally(F.col("terms")),
             lambda run: F.struct(
@@ -98,8 +88,8 @@ class Vectorizer:
     @cached_property
     def _lookup(self) -> ArrayLookup:
         value = F.struct("term_index", "idf").alias("value")
-        return ArrayLookup(self.vocabulary.select(_scoped(F.col("term")).alias("key"), value))
+        return ArrayLookup(self.vocabulary.select(F.col("term").alias("key"), value))
 
 
-def _scoped(term: Column) -> Column:
-    return F.concat(F.col("fit").cast("string"), F.lit(" "), term)
+def _with_ngrams(documents: DataFrame, settings: FeatureSettings) -> DataFrame:
+    return documents.withColumn("terms", ngrams_up_to(F.col("terms"), settings.max_ngram))

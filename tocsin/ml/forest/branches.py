@@ -19,7 +19,7 @@ TOP_LEVEL = np.iinfo(np.int16).max
 
 def unpack(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """A list column as two flat arrays: the row of each element, and the element."""
-    lists = lists.combine_chunks()
+    lists = lists.chunk(0) if lists.num_chunks == 1 else lists.combine_chunks()
     lengths = lists.value_lengths().to_numpy()
     return np.repeat(np.arange(len(lists)), lengths), lists.flatten().to_numpy()
 
@@ -33,7 +33,7 @@ def _squared_norms(counts: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", counts, counts)
 
 
-class Bundle(NamedTuple):
+class Branches(NamedTuple):
     """Branches as flat arrays. Node ``n`` is the top of branch ``n``; children come later."""
 
     trees: np.ndarray  # per branch: the tree it belongs to
@@ -175,7 +175,7 @@ class BranchGrower:
         going = np.arange(moved.sum()) + np.repeat(cut + 1 - np.cumsum(moved), moved)
         self.filed[member[going]] = np.repeat(children + 1, moved)
 
-    def bundle(self, trees: np.ndarray, tops: np.ndarray, min_splits: list[int]) -> Bundle:
+    def finish(self, trees: np.ndarray, tops: np.ndarray, min_splits: list[int]) -> Branches:
         """Pack the branches, with the vote of each leaf under each minimum split size.
 
         A larger minimum gives the same tree with its smallest nodes unsplit, so the leaf then
@@ -200,7 +200,7 @@ class BranchGrower:
         feature[~is_leaf] = used
         gains = np.bincount(used, self.gain[nodes[~is_leaf]].clip(min=0))
         votes = totals * VOTE_UNIT // totals[:, :1]
-        return Bundle(
+        return Branches(
             trees, tops, terms, gains, feature, self.threshold[nodes], self.low[nodes],
             ballots.ravel(), votes.ravel(),
         )

@@ -1,4 +1,4 @@
-"""Growing forests: bootstrap in Spark, split the large nodes, shuffle the small ones to tasks."""
+"""Growing a forest: bootstrap in Spark, split the large nodes, shuffle the small ones to tasks."""
 
 import math
 from bisect import bisect
@@ -16,74 +16,65 @@ from tocsin.ml.forest.tasks import BUNDLE_SCHEMA, grow_bundle
 from tocsin.ml.forest.trunks import grow_trunks
 from tocsin.sources.scratch import materialize
 
-# The Poisson distribution of mean 1, as the counts at evenly spaced quantiles.
 _QUANTILES = 1_024
-_POISSON_CDF = list(accumulate(1 / (math.e * math.factorial(k)) for k in range(10)))
-_POISSON_COUNTS = [bisect(_POISSON_CDF, (n + 0.5) / _QUANTILES) for n in range(_QUANTILES)]
 
 
-def bootstrap_draws(seed: int, tree: Column) -> Column:
-    """How often a tree's bootstrap sample holds the row's ``id``.
+def bootstrap_draws(seed: int, tree: Column, rate: float = 1.0) -> Column:
+    """How often a tree's bootstrap sample holds the row's ``id``; ``rate`` times on average.
 
     Independent Poisson counts stand in for drawing with replacement. They come from a hash, so
     they need no coordination and a retried task draws the same sample.
     """
+    at_most = list(accumulate(math.exp(-rate) * rate**k / math.factorial(k) for k in range(10)))
+    counts = [bisect(at_most, (n + 0.5) / _QUANTILES) for n in range(_QUANTILES)]
     quantile = F.xxhash64(F.lit(seed), tree, "id").bitwiseAND(_QUANTILES - 1).cast("int")
-    return F.get(constant(_POISSON_COUNTS, "array<tinyint>"), quantile)
+    return F.get(constant(counts, "array<tinyint>"), quantile)
 
 
 def grow_forest(
-    vectors: DataFrame, n_labels: int, n_terms: list[int], settings: ForestSettings
+    vectors: DataFrame, n_labels: int, n_terms: int, settings: ForestSettings
 ) -> Forest:
-    """Grow one forest per *fit*, all in the same Spark jobs.
+    """Grow a forest over a vocabulary of ``n_terms`` terms.
 
-    ``vectors`` is read more than once. It has ``fit`` (from 0), ``id``, ``labels`` (indices of the
-    labels that are on), ``terms`` (ascending indices) and ``levels`` (their weights, as positive
-    16-bit integers). ``n_terms`` gives the size of each fit's vocabulary.
+    ``vectors`` is read more than once. It has ``id``, ``labels`` (indices of the labels that are
+    on), ``terms`` (ascending indices) and ``levels`` (their weights, as positive 16-bit integers).
     """
-    schedules = [Schedule.for_vocabulary(size, settings.seed) for size in n_terms]
-    tasks_per_fit = math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / len(n_terms))
-    roots = vectors.select("fit", "id", "labels", "terms", "levels").withColumns(
+
+    def load_in_tasks(rows: DataFrame) -> float:
+        return (rows.agg(F.sum(row_load(n_labels))).first()[0] or 0) / settings.task_load
+
+    def draws(tree: Column) -> Column:
+        return bootstrap_draws(settings.seed, tree, settings.sample_rate)
+
+    schedule = Schedule.for_vocabulary(n_terms, settings.seed)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    roots = vectors.select("id", "labels", "terms", "levels").withColumns(
         {"node": F.lit(ROOT).cast("long"), "step": F.lit(0).cast("long")}
     )
-    loads = _loads_in_tasks(roots, n_labels, len(n_terms), settings)
-
-    if max(loads) <= 1:
-        # Several whole trees fit a task, so they can share one copy of the examples.
-        chains, tiers = None, 0
-        bundles_per_fit = [
-            min(max(math.ceil(load * settings.trees), tasks_per_fit), settings.trees)
-            for load in loads
-        ]
-        members = roots.withColumn("trees", root_groups(settings.trees, bundles_per_fit))
-        draws = F.transform("trees", lambda tree: bootstrap_draws(settings.seed, tree))
-        members = members.withColumn("draws", draws)
+    if load_in_tasks(roots) <= 1:
+        # Each tree is a single branch, and the trees of a bundle share one copy of the examples.
+        chains, tiers, n_bundles = None, 0, min(cores, settings.trees)
+        members = roots.withColumn("trees", root_groups(settings.trees, n_bundles))
+        members = members.withColumn("draws", F.transform("trees", draws))
     else:
         drawn = (
             roots.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(settings.trees - 1))))
-            .withColumn("draws", bootstrap_draws(settings.seed, F.col("tree")))
+            .withColumn("draws", draws(F.col("tree")))
             .where(F.col("draws") > 0)
+            .drop("id")
         )
-        chains, tiers, members = grow_trunks(drawn, n_labels, schedules, settings)
+        chains, tiers, members = grow_trunks(drawn, n_labels, schedule, settings)
         # Branches are dealt by hash, so leave each task room for an unlucky deal.
-        loads = _loads_in_tasks(members, n_labels, len(n_terms), settings)
-        bundles_per_fit = [max(math.ceil(2 * load), tasks_per_fit) for load in loads]
+        n_bundles = max(math.ceil(2 * load_in_tasks(members)), cores)
         members = members.withColumns({"trees": F.array("tree"), "draws": F.array("draws")})
 
-    bundle = bundle_of(F.col("trees")[0], F.col("node"), bundles_per_fit).alias("bundle")
-    task = partial(grow_bundle, n_labels, schedules, list(settings.min_splits))
+    bundle = bundle_of(F.col("trees")[0], F.col("node"), n_bundles).alias("bundle")
+    task = partial(grow_bundle, n_labels, schedule, list(settings.min_splits))
     bundles = (
-        members.select(bundle, "fit", "trees", "draws", "node", "step", "labels", "terms", "levels")
-        .repartitionById(sum(bundles_per_fit), "bundle")
+        members.select(bundle, "trees", "draws", "node", "step", "labels", "terms", "levels")
+        .repartitionById(n_bundles, "bundle")
         .groupBy("bundle")
         .applyInArrow(lambda rows: task(rows), BUNDLE_SCHEMA)
     )
-    layout = Layout(n_labels, settings.trees, list(settings.min_splits), bundles_per_fit, tiers)
+    layout = Layout(n_labels, settings.trees, list(settings.min_splits), n_bundles, tiers)
     return Forest(layout, materialize(bundles), chains)
-
-
-def _loads_in_tasks(
-    rows: DataFrame, n_labels: int, n_fits: int, settings: ForestSettings
-) -> list[float]:
-    loads = dict(rows.groupBy("fit").agg(F.sum(row_load(n_labels))).collect())
-    return [loads.get(fit, 0) / settings.task_load for fit in range(n_fits)]

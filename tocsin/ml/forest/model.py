@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,13 @@ SHARD_LOAD = 2_000_000
 _VECTOR = ["terms", "levels"]
 
 
+class Variant(NamedTuple):
+    """A smaller forest within a grown one: its first ``trees``, cut back to a ``min_split``."""
+
+    trees: int
+    min_split: int
+
+
 @dataclass(frozen=True)
 class Layout:
     """The few numbers needed to read a forest's tables."""
@@ -27,13 +35,13 @@ class Layout:
     n_labels: int
     trees: int
     min_splits: list[int]
-    bundles_per_fit: list[int]
+    n_bundles: int
     tiers: int
 
 
 @dataclass
 class Forest:
-    """The forests of one or more fits: ``bundles`` of branches under the ``chains`` of the trunks.
+    """A forest as two tables: ``bundles`` of branches under the ``chains`` of the trunks.
 
     ``chains`` is ``None`` when every tree was small enough to be a single branch.
     """
@@ -45,13 +53,13 @@ class Forest:
     def score(self, vectors: DataFrame) -> DataFrame:
         """Replace ``terms`` and ``levels`` by ``scores``: each label's mean share of the leaves.
 
-        The other columns, ``fit`` among them, must tell the rows apart.
+        The other columns must tell the rows apart.
         """
-        whole = (self.layout.trees, min(self.layout.min_splits))
+        whole = Variant(self.layout.trees, min(self.layout.min_splits))
         return self.score_variants(vectors, [whole]).drop("variant")
 
-    def score_variants(self, vectors: DataFrame, variants: Sequence[tuple[int, int]]) -> DataFrame:
-        """Score as each (trees, minimum split size) of ``variants`` would, in a single walk.
+    def score_variants(self, vectors: DataFrame, variants: Sequence[Variant]) -> DataFrame:
+        """Score as each of ``variants`` would, in a single walk.
 
         Gives a row per input row and ``variant``, the index into ``variants``.
         """
@@ -73,15 +81,15 @@ class Forest:
         return voted.select("*", F.posexplode(scores).alias("variant", "scores")).drop("votes")
 
     def gains(self) -> DataFrame:
-        """Per ``fit`` and ``term_index``: the weighted Gini impurity that its splits remove."""
-        parts = self.bundles.select("fit", "terms", "gains")
+        """Per ``term_index``: the weighted Gini impurity that its splits remove."""
+        parts = self.bundles.select("terms", "gains")
         if self.chains is not None:
-            parts = parts.union(self.chains.select("fit", "split_terms", "gains"))
+            parts = parts.union(self.chains.select("split_terms", "gains"))
         # Decimals add up to the same total in any order, which doubles do not.
         return (
-            parts.select("fit", F.inline(F.arrays_zip("terms", "gains")))
-            .toDF("fit", "term_index", "gain")
-            .groupBy("fit", "term_index")
+            parts.select(F.inline(F.arrays_zip("terms", "gains")))
+            .toDF("term_index", "gain")
+            .groupBy("term_index")
             .agg(F.sum(F.col("gain").cast("decimal(28,9)")).alias("gain"))
         )
 
@@ -109,7 +117,7 @@ class Forest:
         walkers = vectors.withColumn("node", F.lit(ROOT).cast("long"))
         if self.chains is None:
             from_trunks = None
-            walkers = walkers.withColumn("trees", root_groups(layout.trees, layout.bundles_per_fit))
+            walkers = walkers.withColumn("trees", root_groups(layout.trees, layout.n_bundles))
         else:
             tree = F.explode(F.sequence(F.lit(0), F.lit(layout.trees - 1)))
             walkers = descend_trunks(walkers.withColumn("tree", tree), self.chains, layout.tiers)
@@ -119,7 +127,7 @@ class Forest:
             from_trunks = at_leaf.select(*others, F.concat(*cast).alias("votes"))
             walkers = walkers.where(F.col("votes").isNull()).withColumn("trees", F.array("tree"))
 
-        bundle = bundle_of(F.col("trees")[0], F.col("node"), layout.bundles_per_fit)
+        bundle = bundle_of(F.col("trees")[0], F.col("node"), layout.n_bundles)
         walkers = walkers.select(*others, *_VECTOR, "trees", "node", bundle.alias("bundle"))
         load = F.size("terms") + F.size("trees") + n_votes
         shards = walkers.groupBy("bundle").agg(F.ceil(F.sum(load) / SHARD_LOAD).alias("shards"))

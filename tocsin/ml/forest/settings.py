@@ -14,19 +14,27 @@ ROOT = 0
 class ForestSettings:
     """Settings of a forest.
 
-    ``min_splits`` lists the minimum split sizes the forest can answer for; it is grown once, to
-    the smallest. ``task_load`` is roughly the number of stored weights one task may hold, at about
-    100 bytes each. It decides where the work happens and never changes the trees.
+    Attributes:
+        trees: the number of trees, which all labels share.
+        min_splits: the minimum split sizes that the forest can answer for. It is grown once, to
+            the smallest of them.
+        sample_rate: the size of each tree's bootstrap sample, as a share of the examples.
+        seed: decides the bootstrap samples and the terms that each split may choose from.
+        task_load: roughly the number of stored weights that one task may hold, at about 60 bytes
+            each. It decides where the work happens and never changes the trees.
     """
 
     trees: int = 50
     min_splits: tuple[int, ...] = (2,)
+    sample_rate: float = 1.0
     seed: int = 0
-    task_load: int = 8_000_000
+    task_load: int = 16_000_000
 
     def __post_init__(self) -> None:
         if self.trees < 1 or min(self.min_splits) < 2:
             raise ValueError("a forest needs a tree, and a split needs two examples")
+        if not 0.01 <= self.sample_rate <= 1:
+            raise ValueError(f"sample_rate must be from 0.01 to 1, not {self.sample_rate}")
 
 
 def row_load(n_labels: int) -> Column:
@@ -34,19 +42,12 @@ def row_load(n_labels: int) -> Column:
     return (F.size("terms") + 4 + n_labels // 8).cast("long")
 
 
-def of_fit(values: list[int]) -> Column:
-    """The value that belongs to the row's fit; fits are numbered from 0."""
-    return F.get(constant(values, "array<bigint>"), F.col("fit"))
+def bundle_of(tree: Column, node: Column, n_bundles: int) -> Column:
+    """The bundle that holds the branch under ``node``."""
+    return F.pmod(node.bitwiseXOR(tree), F.lit(n_bundles)).cast("int")
 
 
-def bundle_of(tree: Column, node: Column, bundles_per_fit: list[int]) -> Column:
-    """The bundle, numbered across all fits, that holds the branch under ``node``."""
-    firsts = [sum(bundles_per_fit[:fit]) for fit in range(len(bundles_per_fit))]
-    return (of_fit(firsts) + F.pmod(node.bitwiseXOR(tree), of_fit(bundles_per_fit))).cast("int")
-
-
-def root_groups(n_trees: int, bundles_per_fit: list[int]) -> Column:
-    """One row per bundle of the row's fit, listing the trees whose roots are in that bundle."""
-    count = of_fit(bundles_per_fit).cast("int")
-    firsts, last = F.sequence(F.lit(0), count - 1), F.lit(n_trees - 1)
-    return F.explode(F.transform(firsts, lambda first: F.sequence(first, last, count)))
+def root_groups(n_trees: int, n_bundles: int) -> Column:
+    """One row per bundle, listing the trees whose roots are in that bundle."""
+    groups = [list(range(first, n_trees, n_bundles)) for first in range(n_bundles)]
+    return F.explode(constant(groups, "array<array<int>>"))

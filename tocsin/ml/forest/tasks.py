@@ -1,7 +1,6 @@
 """The functions that Spark runs on Arrow batches, and the table format of a bundle."""
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,21 +8,26 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tocsin.ml.forest import branches, schedule
-from tocsin.ml.forest.branches import BranchGrower, Bundle, unpack
+from tocsin.ml.forest.branches import Branches, BranchGrower, unpack
 from tocsin.ml.forest.schedule import Schedule
 
 # Tasks carry this code with them, so executors need not have the package installed.
-for module in (branches, schedule, sys.modules[__name__]):
-    cloudpickle.register_pickle_by_value(module)
+for module in (Branches.__module__, Schedule.__module__, __name__):
+    cloudpickle.register_pickle_by_value(sys.modules[module])
 
-_ELEMENT_TYPES = {"tops": pa.int64(), "gains": pa.float64(), "threshold": pa.int16()}
+# Spark never looks inside the per-node arrays, and moves them far faster as bytes than as lists.
+_PACKED = {"feature": "<i4", "threshold": "<i2", "low": "<i4", "ballots": "<i4", "votes": "<i4"}
+_LISTED = {"trees": pa.int32(), "tops": pa.int64(), "terms": pa.int32(), "gains": pa.float64()}
 _BUNDLE_COLUMNS = pa.schema(
-    [("bundle", pa.int32()), ("fit", pa.int32()), ("n_bytes", pa.int64())]
-    + [(name, pa.list_(_ELEMENT_TYPES.get(name, pa.int32()))) for name in Bundle._fields]
+    {"bundle": pa.int32(), "n_bytes": pa.int64()}
+    | {name: pa.list_(element) for name, element in _LISTED.items()}
+    | dict.fromkeys(_PACKED, pa.binary())
 )
 BUNDLE_SCHEMA = from_arrow_schema(_BUNDLE_COLUMNS)
 
+# Branches are grown in groups of about this many members, which bounds the working arrays.
+GROUP_MEMBERS = 100_000
+
 # Rows are walked in slices whose dense form, rows by distinct terms, stays a few megabytes.
 _SLICE_LOAD = 65_536
 _SLICE_ROW_LOAD = 16
@@ -33,72 +37,74 @@ Reading = tuple[int, int]
 
 
 def grow_bundle(
-    n_labels: int, schedules: list[Schedule], min_splits: list[int], rows: pa.Table
+    n_labels: int, schedule: Schedule, min_splits: list[int], rows: pa.Table
 ) -> pa.Table:
-    """Grow the branches whose examples are in ``rows`` and return them as one bundle row."""
+    """Grow the branches whose examples are in ``rows``; each group of them gives a table row."""
+    rows = rows.combine_chunks()
     row, tree = unpack(rows["trees"])
     draws = unpack(rows["draws"])[1]
     row, tree, draws = row[draws > 0], tree[draws > 0], draws[draws > 0]
-    if not row.size:
-        return _BUNDLE_COLUMNS.empty_table()
-    node = rows["node"].to_numpy()[row]
-    _, sample, branch = np.unique(node ^ tree, return_index=True, return_inverse=True)
-
+    node, step = rows["node"].to_numpy()[row], rows["step"].to_numpy()[row]
     flags = np.zeros((len(rows), 1 + n_labels), np.int8)
     labelled_row, label = unpack(rows["labels"])
     flags[:, 0] = flags[labelled_row, 1 + label] = 1
-    fit = rows["fit"][0].as_py()
-    grower = BranchGrower(branch, flags[row] * draws[:, None], min(min_splits))
-    grower.grow(rows, row, tree[sample], rows["step"].to_numpy()[row[sample]], schedules[fit])
 
-    bundle = grower.bundle(tree[sample], node[sample], min_splits)
-    lists = [
-        pa.ListArray.from_arrays([0, len(values)], values).cast(_BUNDLE_COLUMNS.field(name).type)
-        for name, values in bundle._asdict().items()
-    ]
-    head = [[rows["bundle"][0].as_py()], [fit], [sum(column.nbytes for column in lists)]]
-    return pa.table(head + lists, schema=_BUNDLE_COLUMNS)
+    _, branch, sizes = np.unique(node ^ tree, return_inverse=True, return_counts=True)
+    group = ((np.cumsum(sizes) - sizes) // GROUP_MEMBERS)[branch]
+    records = []
+    for number in np.unique(group):
+        own = np.flatnonzero(group == number)
+        _, first, own_branch = np.unique(branch[own], return_index=True, return_inverse=True)
+        tops = own[first]
+        grower = BranchGrower(own_branch, flags[row[own]] * draws[own, None], min(min_splits))
+        grower.grow(rows, row[own], tree[tops], step[tops], schedule)
+        grown = grower.finish(tree[tops], node[tops], min_splits)
+        records.append(_as_record(grown) | {"bundle": rows["bundle"][0].as_py()})
+    return pa.Table.from_pylist(records, _BUNDLE_COLUMNS)
+
+
+def _as_record(grown: Branches) -> dict:
+    arrays = grown._asdict()
+    packed = {name: arrays[name].astype(element) for name, element in _PACKED.items()}
+    size = {"n_bytes": sum(values.nbytes for values in (arrays | packed).values())}
+    return size | arrays | {name: values.tobytes() for name, values in packed.items()}
 
 
-def read_bundles(table: pa.Table) -> list[Bundle]:
-    """The bundles in some rows of a forest's bundle table."""
-    return [
-        Bundle(*[table[name][n].values.to_numpy() for name in Bundle._fields])
-        for n in range(len(table))
-    ]
+def _read_branches(table: pa.Table) -> Iterator[Branches]:
+    for n in range(len(table)):
+        yield Branches(
+            **{name: table[name][n].values.to_numpy() for name in _LISTED},
+            **{name: np.frombuffer(table[name][n].as_py(), kind) for name, kind in _PACKED.items()},
+        )
 
 
 def vote_in_place(
     bundles: pa.Table, readings: list[Reading], n_labels: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each row's vector by the votes of its whole forest, which has no trunks."""
-    bundles_by_fit = defaultdict(list)
-    for fit, bundle in zip(bundles["fit"].to_pylist(), read_bundles(bundles)):
-        bundles_by_fit[fit].append(bundle)
+    """Replace each row's vector by the votes of a whole forest that has no trunks."""
+    forest = list(_read_branches(bundles))
     for batch in batches:
-        fits = batch["fit"].to_numpy()
-        for fit in np.unique(fits):
-            for rows in _slices(pa.Table.from_batches([batch.filter(fits == fit)])):
-                votes = np.zeros((len(rows), len(readings), 1 + n_labels), np.int64)
-                for bundle in bundles_by_fit[fit]:
-                    row, branch = np.indices((len(rows), len(bundle.trees))).reshape(2, -1)
-                    _add_votes(votes, bundle, rows, row, branch, readings)
-                yield from _with_votes(rows, votes).to_batches()
+        for rows in _slices(pa.Table.from_batches([batch])):
+            votes = np.zeros((len(rows), len(readings), 1 + n_labels), np.int64)
+            for grown in forest:
+                row, branch = np.indices((len(rows), len(grown.trees))).reshape(2, -1)
+                _add_votes(votes, grown, rows, row, branch, readings)
+            yield from _with_votes(rows, votes).to_batches()
 
 
 def vote_in_bundle(
     readings: list[Reading], n_labels: int, walkers: pa.Table, bundles: pa.Table
 ) -> pa.Table:
     """Replace each row's vector by the votes from under its ``node`` in its ``trees``."""
-    results = []
+    bundle, results = list(_read_branches(bundles)), []
     for rows in _slices(walkers):
         votes = np.zeros((len(rows), len(readings), 1 + n_labels), np.int64)
-        for bundle in read_bundles(bundles):
-            row, tree = unpack(rows["trees"])
-            wanted, held = rows["node"].to_numpy()[row] ^ tree, bundle.tops ^ bundle.trees
-            # A tree whose bootstrap sample came out empty has no branch and does not vote.
+        row, tree = unpack(rows["trees"])
+        wanted = rows["node"].to_numpy()[row] ^ tree
+        for grown in bundle:
+            held = grown.tops ^ grown.trees
             found = np.isin(wanted, held)
-            _add_votes(votes, bundle, rows, row[found], held.searchsorted(wanted[found]), readings)
+            _add_votes(votes, grown, rows, row[found], held.searchsorted(wanted[found]), readings)
         results.append(_with_votes(rows, votes))
     return pa.concat_tables(results).drop_columns(["trees", "node", "bundle", "shard"])
 
@@ -112,16 +118,16 @@ def _slices(rows: pa.Table) -> Iterator[pa.Table]:
 
 def _add_votes(
     votes: np.ndarray,
-    bundle: Bundle,
+    grown: Branches,
     rows: pa.Table,
     row: np.ndarray,
     branch: np.ndarray,
     readings: list[Reading],
 ) -> None:
-    ballots = bundle.ballots.reshape(len(bundle.low), -1)[bundle.leaves(rows, row, branch)]
-    choices = bundle.votes.reshape(-1, votes.shape[2]).astype(np.int64)
+    ballots = grown.ballots.reshape(len(grown.low), -1)[grown.leaves(rows, row, branch)]
+    choices = grown.votes.reshape(-1, votes.shape[2]).astype(np.int64)
     for reading, (n_trees, min_split) in enumerate(readings):
-        counted = bundle.trees[branch] < n_trees
+        counted = grown.trees[branch] < n_trees
         if counted.any():
             voters, starts = np.unique(row[counted], return_index=True)
             cast = choices.take(ballots[counted, min_split], axis=0)

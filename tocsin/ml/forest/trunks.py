@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from tocsin.ml.forest.branches import VOTE_UNIT
 from tocsin.ml.forest.schedule import Schedule, shuffle_columns
-from tocsin.ml.forest.settings import ForestSettings, of_fit, row_load
+from tocsin.ml.forest.settings import ForestSettings, row_load
 from tocsin.operators.joins import fits_broadcast, lookup_join
 from tocsin.session import run_together
 from tocsin.sources.scratch import ScratchTable, materialize
 
-NODE = ["fit", "tree", "node"]
+NODE = ["tree", "node"]
 STEPS_PER_DRAFT = 256
 TIERS_PER_STAGE = 8
 
@@ -37,12 +37,12 @@ class Trunks(NamedTuple):
 
 
 def grow_trunks(
-    members: DataFrame, n_labels: int, schedules: list[Schedule], settings: ForestSettings
+    members: DataFrame, n_labels: int, schedule: Schedule, settings: ForestSettings
 ) -> Trunks:
     """Split until every open node fits a task.
 
-    ``members`` has a row per tree and drawn example: ``fit``, ``tree``, ``node``, ``step``,
-    ``id``, ``draws``, ``labels``, ``terms`` and ``levels``.
+    ``members`` has a row per tree and drawn example: ``tree``, ``node``, ``step``, ``draws``,
+    ``labels``, ``terms`` and ``levels``.
     """
     no_draft = F.array().cast("array<int>")
     nodes = members.select(*NODE, "step").distinct()
@@ -51,8 +51,8 @@ def grow_trunks(
     )
     tiers, finished, frontier = [], [], None
     while not nodes.isEmpty():
-        drafts = _with_blocks(nodes, schedules, settings.seed)
-        steps = _best_splits(members, drafts, n_labels, min(settings.min_splits))
+        drafts = _with_blocks(nodes, schedule)
+        steps = _best_splits(members, drafts, n_labels, schedule, min(settings.min_splits))
         chains = materialize(_settle(steps, drafts, settings))
         small, large = _route(members, chains)
         done, ahead = run_together(
@@ -65,7 +65,7 @@ def grow_trunks(
         tier = F.lit(len(tiers)).alias("tier")
         tiers.append(chains.select(tier, *NODE, "split_terms", "thresholds", "gains", "votes"))
     return Trunks(
-        materialize(reduce(DataFrame.union, tiers).repartition("tier", "fit", "tree")),
+        materialize(reduce(DataFrame.union, tiers).repartition("tier", "tree")),
         len(tiers),
         reduce(DataFrame.union, finished),
     )
@@ -111,16 +111,13 @@ def _child(exit_index: Column) -> Column:
     return F.xxhash64("node", exit_index)
 
 
-def _with_blocks(nodes: DataFrame, schedules: list[Schedule], seed: int) -> DataFrame:
+def _with_blocks(nodes: DataFrame, schedule: Schedule) -> DataFrame:
     """Add each node's shuffle and the blocks of the current cycle that its draft may cover."""
-    steps = of_fit([schedule.steps for schedule in schedules])
-    prime = of_fit([schedule.prime for schedule in schedules])
-    scale, shift = shuffle_columns(seed, F.col("tree"), F.floor(F.col("step") / steps), prime)
-    first_block = F.col("step") % steps
+    steps = F.lit(schedule.steps)
+    cycle, first_block = F.floor(F.col("step") / steps), F.col("step") % steps
+    scale, shift = shuffle_columns(schedule.seed, F.col("tree"), cycle, F.lit(schedule.prime))
     return nodes.withColumns(
         {
-            "prime": prime,
-            "width": of_fit([schedule.width for schedule in schedules]),
             "scale": scale,
             "shift": shift,
             "first_block": first_block.cast("int"),
@@ -138,7 +135,9 @@ def _purity(counts: list[Column]) -> Column:
     return F.try_divide(squares[0], counts[0])
 
 
-def _best_splits(members: DataFrame, drafts: DataFrame, n_labels: int, min_split: int) -> DataFrame:
+def _best_splits(
+    members: DataFrame, drafts: DataFrame, n_labels: int, schedule: Schedule, min_split: int
+) -> DataFrame:
     """Per node and block: what reaches that step along the draft, and the best cut there."""
     draws = F.col("draws").cast("long")
     counts = {"weight": draws} | {
@@ -165,11 +164,11 @@ def _best_splits(members: DataFrame, drafts: DataFrame, n_labels: int, min_split
     # A term has at most one row per level, so these windows are small however large the node is.
     downward = Window.partitionBy(*NODE, "term").orderBy(F.desc("level"))
     at_or_above = downward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    place = (F.col("scale") * F.col("term") + F.col("shift")) % F.col("prime")
+    place = (F.col("scale") * F.col("term") + F.col("shift")) % schedule.prime
     cell = [*NODE, "block", "place", "term", "level"]
     cuts = (
         placed.select("*", F.inline(F.arrays_zip("terms", "levels")).alias("term", "level"))
-        .withColumns({"place": place, "block": F.floor(place / F.col("width")).cast("int")})
+        .withColumns({"place": place, "block": F.floor(place / schedule.width).cast("int")})
         .where(F.col("block").between(F.col("first_block"), F.col("reach")))
         .groupBy(*cell)
         .agg(*sums)
@@ -277,7 +276,6 @@ def _large_children(chains: DataFrame) -> DataFrame:
         .where("is_large")
         .withColumn("draft", F.filter("draft", lambda _: is_end))
         .select(
-            "fit",
             "tree",
             _child(F.col("exit")).alias("node"),
             F.get("child_steps", "exit").alias("step"),

@@ -1,26 +1,34 @@
 """The analyzed examples that every fit and experiment starts from."""
 
 from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.operators.analyzer import Analyzer
 from tocsin.operators.labels import collect_names, labelled_messages
-from tocsin.operators.sampling import DEFAULT_SEED, Shuffled, shuffle
+from tocsin.operators.sampling import DEFAULT_SEED, hold_out, shuffle
 from tocsin.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``examples`` with ``id``, ``genre``, ``labels`` and ``terms``; the names; their analyzer."""
+    """Labelled messages, ready to learn from.
+
+    Attributes:
+        examples: ``id``, ``genre``, ``labels`` and ``terms`` of each message.
+        labels: every label name, in dictionary order.
+        analyzer: what turned the texts into terms; a model fitted here keeps using it.
+    """
 
     examples: DataFrame
     labels: list[str]
     analyzer: Analyzer
 
     @classmethod
-    def build(cls, messages: DataFrame, categories: DataFrame, analyzer: Analyzer) -> "TrainingSet":
+    def build(cls, messages: DataFrame, categories: DataFrame, analyzer: Analyzer) -> Self:
         """Join and analyze the stored tables once, however many models are fitted afterwards.
 
         A label that occurs only on messages without text is in ``labels`` all the same.
@@ -31,10 +39,25 @@ class TrainingSet:
         names = analyzed.select(F.explode("labels").alias("category_name")).distinct()
         return cls(analyzed.where("has_text").drop("has_text"), collect_names(names), analyzer)
 
-    def shuffled(self, seed: int = DEFAULT_SEED) -> Shuffled:
-        """The examples in the random order that decides hold-outs and folds."""
-        return shuffle(self.examples, seed)
+    @cached_property
+    def size(self) -> int:
+        """The number of examples."""
+        return self.examples.count()
+
+    def where(self, condition: Column) -> Self:
+        """The same labels and analyzer with the examples that meet ``condition``."""
+        return replace(self, examples=self.examples.where(condition))
+
+    def without(self, other: Self) -> Self:
+        """The examples whose id is not in ``other``."""
+        return replace(self, examples=self.examples.join(other.examples, "id", "left_anti"))
+
+    def shuffled(self, seed: int = DEFAULT_SEED) -> Self:
+        """The examples with the random ``place`` that decides folds and nested samples."""
+        return replace(self, examples=shuffle(self.examples, seed))
 
-    def on(self, examples: DataFrame) -> "TrainingSet":
-        """The same labels and analyzer with some of the examples."""
-        return replace(self, examples=examples)
+    def split(self, seed: int = DEFAULT_SEED) -> tuple[Self, Self]:
+        """The examples to fit on and the held-out fifth, both shuffled."""
+        marked, is_test = hold_out(self.examples, seed), F.col("is_test")
+        train, test = (marked.where(side).drop("is_test") for side in (~is_test, is_test))
+        return replace(self, examples=train), replace(self, examples=test)

@@ -1,10 +1,12 @@
 """From text to terms: lower-case, tokenize, drop stop words, reduce to noun lemmas."""
 
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.arrays import constant
 from tocsin.functions.sentences import treebank_tokens
 from tocsin.functions.text import Tokenizer, clean_token, lower_case, social_tokens, word_tokens
 from tocsin.operators.joins import ArrayLookup
@@ -34,27 +36,24 @@ def noun_lemmas(lexicon: DataFrame, irregular_forms: DataFrame) -> DataFrame:
     in advance, so lemmatizing is one lookup per token and never depends on the corpus.
     """
     is_noun = F.col("word_class") == "noun"
+    token, lemma, is_irregular = F.col("token"), F.col("lemma"), F.col("is_irregular")
     nouns = lexicon.where(is_noun).select(F.col("word").alias("lemma"))
-    irregular = irregular_forms.where(is_noun).select(
-        F.col("inflected").alias("token"), F.col("base_word").alias("lemma")
+    irregular = (
+        irregular_forms.where(is_noun)
+        .join(nouns, F.col("base_word") == lemma, "left")
+        .select(F.col("inflected").alias("token"), lemma, F.lit(True).alias("is_irregular"))
     )
-    token, lemma = F.col("token"), F.col("lemma")
-    plurals = [
-        F.when(
-            lemma.endswith(singular),
-            F.concat(F.left(lemma, F.length(lemma) - len(singular)), F.lit(plural)),
-        )
-        for plural, singular in PLURAL_ENDINGS.items()
-    ]
-    regular = nouns.withColumn("token", F.explode(F.array_compact(F.array(*plurals))))
-    return (
-        regular.join(irregular, "token", "left_anti")
-        .unionByName(irregular.join(nouns, "lemma", "left_semi"))
-        .unionByName(nouns.withColumn("token", lemma))
-        .groupBy("token")
-        .agg(F.min_by(lemma, F.struct(F.length(lemma), lemma != token, lemma)).alias("lemma"))
-        .where(token != lemma)
+    endings = F.explode(constant({"": ""} | PLURAL_ENDINGS, "map<string, string>"))
+    stem = F.left(lemma, F.length(lemma) - F.length("singular"))
+    regular = (
+        nouns.select(lemma, endings.alias("plural", "singular"))
+        .where(lemma.endswith(F.col("singular")))
+        .select(F.concat(stem, "plural").alias("token"), lemma, F.lit(False).alias("is_irregular"))
     )
+    rank = F.when(lemma.isNotNull(), F.struct(F.length(lemma), lemma != token, lemma))
+    without_endings = F.min_by(lemma, F.when(is_irregular | (lemma == token), rank))
+    best = F.when(F.bool_or(is_irregular), without_endings).otherwise(F.min_by(lemma, rank))
+    return regular.union(irregular).groupBy(token).agg(best.alias("lemma")).where(token != lemma)
 
 
 def stop_list(stop_words: DataFrame, language: str = "english") -> DataFrame:
@@ -77,27 +76,35 @@ class Analyzer:
     @classmethod
     def for_training(
         cls, lemmas: DataFrame, stops: DataFrame, tokenizer: Tokenizer = word_tokens
-    ) -> "Analyzer":
+    ) -> Self:
         """Drop stop words, then lemmatize; a lemma that is itself a stop word stays."""
-        kept = lemmas.join(stops, "token", "left_anti").withColumnRenamed("lemma", "term")
-        return cls(kept.unionByName(stops, allowMissingColumns=True), tokenizer)
+        both = lemmas.join(stops.withColumn("is_stop", F.lit(True)), "token", "full")
+        term = F.when(F.col("is_stop").isNull(), F.col("lemma"))
+        return cls(both.select("token", term.alias("term")), tokenizer)
 
     @classmethod
-    def for_serving(cls, lemmas: DataFrame, tokenizer: Tokenizer = word_tokens) -> "Analyzer":
+    def for_serving(cls, lemmas: DataFrame, tokenizer: Tokenizer = word_tokens) -> Self:
         """Lemmatize and keep every token."""
         return cls(lemmas.select("token", clean_token(F.col("lemma")).alias("term")), tokenizer)
 
     def analyze(self, rows: DataFrame, text: str) -> DataFrame:
         """Replace column ``text`` by ``terms``; the other columns must tell the rows apart."""
-        others = [name for name in rows.columns if name != text]
-        tokens = spread(rows).select(*others, self.tokenizer(lower_case(rows[text])).alias("terms"))
+        return self.rewrite(self.tokenize(rows, text), "terms")
+
+    def tokenize(self, rows: DataFrame, text: str) -> DataFrame:
+        """The first half of :meth:`analyze`: ``terms`` holds the tokens as they are."""
+        tokens = self.tokenizer(lower_case(rows[text])).alias("terms")
+        return spread(rows).select(*rows.drop(text).columns, tokens)
+
+    def rewrite(self, rows: DataFrame, tokens: str) -> DataFrame:
+        """The second half of :meth:`analyze`: turn the array column ``tokens`` into terms."""
         if self.rewrites is None:
-            return tokens
+            return rows
 
         def rewritten(token: Column, found: Column) -> Column:
             return F.coalesce(found, F.struct(token.alias("term")))["term"]
 
-        return self._lookup.rewrite(tokens, "terms", rewritten)
+        return self._lookup.rewrite(rows, tokens, rewritten)
 
     @cached_property
     def _lookup(self) -> ArrayLookup:

@@ -1,6 +1,10 @@
-"""From raw message and label records to the rows of the two stored tables."""
+"""From raw message and label records to the rows of the two stored tables.
 
-from pyspark.sql import DataFrame
+Records are judged and unpacked before the shuffle that picks the first of each id. That shuffle then
+carries only what a job goes on to use, which for many jobs is no text at all.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions import labels as packed
@@ -20,7 +24,17 @@ def drop_blank_messages(messages: DataFrame) -> DataFrame:
 
 def clean_messages(records: DataFrame, order: str = "record_no") -> DataFrame:
     """The rows of table ``messages``. An id whose first text is blank is lost for good."""
-    return drop_blank_messages(first_records(records, order)).drop(order)
+    return _first_unless_blank(records, F.col("message"), order)
+
+
+def measured_messages(records: DataFrame, order: str = "record_no") -> DataFrame:
+    """Like :func:`clean_messages`, but ``message`` is only the length of the text, or null."""
+    return _first_unless_blank(records, F.length("message"), order)
+
+
+def _first_unless_blank(records: DataFrame, message: Column, order: str) -> DataFrame:
+    judged = records.withColumns({"message": message, "_is_blank": is_blank(F.col("message"))})
+    return first_records(judged, order).where(~F.col("_is_blank")).drop(order, "_is_blank")
 
 
 def label_entries(records: DataFrame) -> DataFrame:
@@ -33,21 +47,23 @@ def label_entries(records: DataFrame) -> DataFrame:
     )
 
 
-def positive_labels(records: DataFrame) -> DataFrame:
-    """One row of ``id`` and ``category_name`` per entry that is on; broken entries are skipped."""
-    names = packed.positive_names(F.col("categories"))
-    return records.select("id", F.explode(names).alias("category_name"))
+def unpack_labels(records: DataFrame) -> DataFrame:
+    """Replace ``categories`` by the ``names`` that it turns on and its ``broken`` entries."""
+    string = F.col("categories")
+    parts = {"names": packed.positive_names(string), "broken": packed.broken_entries(string)}
+    return records.withColumns(parts).drop("categories")
 
 
-def normalize_categories(records: DataFrame, order: str = "record_no") -> DataFrame:
-    """The rows of table ``categories``."""
-    return positive_labels(first_records(records, order))
+def positive_labels(unpacked: DataFrame) -> DataFrame:
+    """One row of ``id`` and ``category_name`` per entry that is on."""
+    return unpacked.select("id", F.explode("names").alias("category_name"))
 
 
-def broken_entries(records: DataFrame) -> DataFrame:
-    """The entries that a strict load refuses, each with its ``reason``."""
-    return (
-        label_entries(records.where(packed.has_broken_entry(F.col("categories"))))
-        .withColumn("reason", packed.entry_problem(F.col("entry")))
-        .where(F.col("reason").isNotNull())
-    )
+def broken_entries(unpacked: DataFrame, *origin: str) -> DataFrame:
+    """The entries that a strict load refuses, after the columns that say where they came from."""
+    return unpacked.select(*origin, F.inline("broken"))
+
+
+def normalize_categories(records: DataFrame, order: str = "record_no") -> DataFrame:
+    """The rows of table ``categories``."""
+    return positive_labels(first_records(unpack_labels(records), order))

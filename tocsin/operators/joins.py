@@ -109,17 +109,22 @@ class ArrayLookup:
         if self.is_inline:
             replaced = F.transform(column, lambda item: replace(item, self._value_of(item)))
             return rows.withColumn(column, F.array_compact(replaced))
-        others = [name for name in rows.columns if name != column]
-        elements = rows.repartition(*others).select(
-            *others, F.posexplode_outer(column).alias("_place", "_element")
+        # The other columns ride on a row's first element only, and a digest of them regroups it.
+        others = F.struct(*rows.drop(column).columns)
+        digest = F.unhex(F.sha2(F.to_json(others), 256))
+        elements = (
+            rows.select(digest.alias("row"), others.alias("others"), F.col(column).alias("keys"))
+            .repartition("row")
+            .select("row", "others", F.posexplode_outer("keys").alias("place", "key"))
+            .withColumn("others", F.when(F.zeroifnull("place") == 0, F.col("others")))
         )
-        table = self._table.select(F.col("key").alias("_element"), F.col("value").alias("_value"))
-        item = replace(F.col("_element"), F.col("_value"))
-        kept = F.collect_list(F.when(item.isNotNull(), F.struct("_place", item.alias("item"))))
+        item = replace(F.col("key"), F.col("value"))
+        kept = F.collect_list(F.when(item.isNotNull(), F.struct("place", item.alias("item"))))
         return (
-            lookup_join(elements, table, ["_element"], "left")
-            .groupBy(*others)
-            .agg(F.sort_array(kept)["item"].alias(column))
+            lookup_join(elements, self._table, ["key"], "left")
+            .groupBy("row")
+            .agg(F.any_value("others", True).alias("others"), F.sort_array(kept).alias("items"))
+            .select("others.*", F.col("items.item").alias(column))
             .select(*rows.columns)
         )
 

@@ -5,7 +5,6 @@ seed and the ids, and hold-outs, folds and nested samples are all ranges or stri
 """
 
 import math
-from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -18,32 +17,21 @@ TEST_SHARE = Fraction(1, 5)
 FOLDS = 5
 
 
-@dataclass(frozen=True)
-class Shuffled:
-    """``size`` rows whose column ``place`` numbers them from 0 in random order."""
+def shuffle(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add ``place``, which numbers rows with distinct ids from 0 in random order."""
+    return number_rows(rows, [F.xxhash64(F.lit(f"shuffle {seed}"), "id"), "id"], "place")
 
-    rows: DataFrame
-    size: int
 
-    def share_size(self, share: Fraction) -> int:
-        """The fewest rows that make up at least ``share``."""
-        return math.ceil(self.size * share)
-
-    def is_among_first(self, share: Fraction) -> Column:
-        """Marks a random ``share`` of the rows; a smaller share lies within a larger one."""
-        return F.col("place") < self.share_size(share)
-
-    def split(self, test_share: Fraction = TEST_SHARE) -> tuple["Shuffled", "Shuffled"]:
-        """The rows to fit on, and the held-out ones."""
-        is_test, test_size = self.is_among_first(test_share), self.share_size(test_share)
-        train = self.rows.where(~is_test).withColumn("place", F.col("place") - test_size)
-        return Shuffled(train, self.size - test_size), Shuffled(self.rows.where(is_test), test_size)
-
-
-def shuffle(rows: DataFrame, seed: int = DEFAULT_SEED) -> Shuffled:
-    """Put rows with distinct ids in random order."""
-    numbered = number_rows(rows, [F.xxhash64(F.lit(f"shuffle {seed}"), "id"), "id"], "place")
-    return Shuffled(numbered, numbered.count())
+def hold_out(
+    rows: DataFrame, seed: int = DEFAULT_SEED, test_share: Fraction = TEST_SHARE
+) -> DataFrame:
+    """Mark ``test_share`` of the rows, rounded up, as ``is_test``; each side is also shuffled."""
+    shuffled, place = shuffle(rows, seed), F.col("place")
+    test_size = math.ceil(shuffled.count() * test_share)
+    is_test = place < test_size
+    return shuffled.withColumns(
+        {"is_test": is_test, "place": F.when(is_test, place).otherwise(place - test_size)}
+    )
 
 
 def fold_of_place(folds: int = FOLDS) -> Column:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.arrays import after
 from tocsin.functions.text import ngrams
 from tocsin.sources.scratch import materialize
 
@@ -21,17 +22,17 @@ MERGE_GROUPS = 64
 
 def vocabulary_sizes(corpus: DataFrame, group: str) -> DataFrame:
     """Estimated distinct terms and term pairs per non-null group; the null group is the whole."""
-    terms = F.col("terms")
-    words = corpus.select(group, "terms", F.posexplode_outer(terms).alias("index", "term"))
-    following = F.get(terms, F.col("index") + 1)
+    following = after(F.col("terms"), F.lit(0))
+    pairs = F.arrays_zip(F.col("terms").alias("term"), following.alias("following"))
+    words = corpus.select(group, F.posexplode_outer(pairs).alias("index", "pair"))
 
     def sketch(*parts: Column) -> Column:
         return F.hll_sketch_agg(F.when(parts[-1].isNotNull(), F.xxhash64(*parts)), HLL_PRECISION)
 
     sketches = words.groupBy(group).agg(
         F.count_if(F.zeroifnull("index") == 0).alias("messages"),
-        sketch(F.col("term")).alias("terms"),
-        sketch(F.col("term"), following).alias("pairs"),
+        sketch(F.col("pair.term")).alias("terms"),
+        sketch(F.col("pair.term"), F.col("pair.following")).alias("pairs"),
     )
     sketches = materialize(sketches)
     whole = sketches.agg(
@@ -74,13 +75,13 @@ def frequent_ngrams(corpus: DataFrame, n: int, share: float) -> DataFrame:
     )
 
 
-def length_percentiles(messages: DataFrame, percentiles: Sequence[int]) -> DataFrame:
-    """Per non-null genre and percentile: a text length, in code points, that stands about there."""
+def length_percentiles(messages: DataFrame, length: Column, percentiles: Sequence[int]) -> DataFrame:
+    """Per non-null genre and percentile: a non-null ``length`` that stands about there."""
     fractions = [percentile / 100 for percentile in percentiles]
-    lengths = F.percentile_approx(F.length("message").cast("long"), fractions, QUANTILE_ACCURACY)
+    lengths = F.percentile_approx(length.cast("long"), fractions, QUANTILE_ACCURACY)
     asked = F.lit(list(percentiles)).cast("array<bigint>").alias("percentile")
     return (
-        messages.dropna(subset=["genre", "message"])
+        messages.where(F.col("genre").isNotNull() & length.isNotNull())
         .groupBy("genre")
         .agg(F.count("*").alias("messages"), lengths.alias("message_length"))
         .select("genre", "messages", F.inline(F.arrays_zip(asked, "message_length")))

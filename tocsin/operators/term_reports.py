@@ -80,18 +80,24 @@ def unknown_term_rates(
 
 
 def analyzer_differences(
-    texts: DataFrame, text: str, analyzers: dict[str, Analyzer], vocabulary: DataFrame
+    texts: DataFrame, text: str, training: Analyzer, serving: Analyzer, vocabulary: DataFrame
 ) -> DataFrame:
-    """The known terms of each text that the analyzers do not all count equally often.
+    """The known terms of each text that two analyzers with one tokenizer count differently.
 
-    ``analyzers`` maps the name of an output column to the analyzer whose counts it holds.
+    The counts are compared inside the row, so only the differences are ever exploded.
     """
     key = texts.drop(text).columns
-    counts = None
-    for name, analyzer in analyzers.items():
-        own = term_counts(analyzer.analyze(texts, text)).withColumnRenamed("term_count", name)
-        counts = own if counts is None else counts.join(own, [*key, "term"], "full")
-    names = list(analyzers)
-    differing = counts.fillna(0, names).where(F.least(*names) != F.greatest(*names))
-    known = lookup_join(differing, vocabulary.select("term"), ["term"], "left_semi")
-    return known.select(*key, "term", *analyzers)
+    tokens = training.tokenize(texts, text).withColumn("served", F.col("terms"))
+    analyzed = serving.rewrite(training.rewrite(tokens, "terms"), "served")
+    counts = F.map_zip_with(
+        F.map_from_entries(tally(F.col("terms"))),
+        F.map_from_entries(tally(F.col("served"))),
+        lambda _, trained, served: F.struct(
+            F.zeroifnull(trained).alias("training_count"),
+            F.zeroifnull(served).alias("serving_count"),
+        ),
+    )
+    differing = F.map_filter(counts, lambda _, n: n["training_count"] != n["serving_count"])
+    rows = analyzed.select(*key, F.explode(differing).alias("term", "counts"))
+    known = lookup_join(rows, vocabulary.select("term"), ["term"], "left_semi")
+    return known.select(*key, "term", "counts.*")

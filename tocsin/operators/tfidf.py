@@ -4,7 +4,7 @@ A *corpus* has a key column and ``terms``. A sparse matrix has one row per store
 """
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from tocsin.functions.metrics import smoothed_idf
 from tocsin.functions.text import ngrams
 from tocsin.operators.joins import lookup_join
 from tocsin.operators.ranking import number_rows
+from tocsin.session import run_together
 from tocsin.sources.scratch import materialize
 
 HASH_BUCKETS = 1 << 20
@@ -42,11 +43,11 @@ def hashed_counts(corpus: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:
     return term_counts(corpus.withColumn("terms", hashed)).withColumnRenamed("term", "bucket")
 
 
-def doc_freqs(corpus: DataFrame, *group: str) -> DataFrame:
-    """Per ``term``, within each group if any is named: the documents that hold it."""
+def doc_freqs(corpus: DataFrame) -> DataFrame:
+    """Per ``term``: the number of documents that hold it."""
     return (
-        corpus.select(*group, F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy(*group, "term")
+        corpus.select(F.explode(F.array_distinct("terms")).alias("term"))
+        .groupBy("term")
         .agg(F.count("*").alias("doc_freq"))
     )
 
@@ -84,10 +85,11 @@ def extend_vocabulary(vocabulary: DataFrame, added: DataFrame, documents: int) -
     return extended.select("term", "term_index", "old_index", "doc_freq", "idf")
 
 
-def prune_vocabulary(frequencies: DataFrame, min_doc_freq: int, max_terms: int) -> DataFrame:
+def prune_vocabulary(frequencies: DataFrame, min_doc_freq: int, max_terms: int | None) -> DataFrame:
     """The most widespread terms, ties by term, numbered in code-point order."""
-    frequent = frequencies.where(F.col("doc_freq") >= min_doc_freq)
-    kept = frequent.orderBy(F.desc("doc_freq"), "term").limit(max_terms)
+    kept = frequencies.where(F.col("doc_freq") >= min_doc_freq)
+    if max_terms is not None:
+        kept = kept.orderBy(F.desc("doc_freq"), "term").limit(max_terms)
     return number_rows(kept, ["term"], "term_index").select("term", "term_index", "doc_freq")
 
 
@@ -124,12 +126,12 @@ def feature_union(corpus: DataFrame, branches: Mapping[str, Column]) -> DataFram
     """
     corpus = materialize(corpus)
     key = corpus.drop("terms").columns
+    corpora = [corpus.withColumn("terms", terms) for terms in branches.values()]
+    fitted = run_together(corpus.sparkSession, [partial(fit_vocabulary, each) for each in corpora])
     matrices, first_index = [], 0
-    for name, terms in branches.items():
-        branch = corpus.withColumn("terms", terms)
-        vocabulary = fit_vocabulary(branch).drop("doc_freq")
+    for name, branch, vocabulary in zip(branches, corpora, fitted):
         matrices.append(
-            vectorize(branch, vocabulary).select(
+            vectorize(branch, vocabulary.drop("doc_freq")).select(
                 *key,
                 (F.col("term_index") + first_index).alias("feature_index"),
                 F.lit(name).alias("branch"),

@@ -1,8 +1,10 @@
 """The inputs in a data folder, and the frames that most plans start from."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tocsin.jobs import tables
 from tocsin.jobs.scoring import distinct_requests
@@ -10,7 +12,7 @@ from tocsin.jobs.vocabulary import message_corpus
 from tocsin.ml.classifier import Classifier
 from tocsin.ml.training_set import TrainingSet
 from tocsin.operators.analyzer import Analyzer
-from tocsin.operators.cleaning import clean_messages, normalize_categories
+from tocsin.operators.cleaning import clean_messages, measured_messages, normalize_categories
 from tocsin.sources.inputs import read_input
 from tocsin.sources.scratch import scratch_path
 from tocsin.sources.store import Store
@@ -22,6 +24,13 @@ def scratch_store(spark: SparkSession) -> Store:
     return Store(spark, scratch_path(spark, "store"))
 
 
+def catch_up(spark: SparkSession, start: Callable[[Store, str], StreamingQuery]) -> Store:
+    """Run a stream into a scratch store until it has read all there is, and return that store."""
+    output = scratch_store(spark)
+    start(output, scratch_path(spark, "checkpoint")).awaitTermination()
+    return output.latest()
+
+
 class DataFolder:
     """A folder that holds the tables of :mod:`tocsin.sources.inputs`."""
 
@@ -42,6 +51,11 @@ class DataFolder:
         """The messages of the export as they would be stored."""
         return clean_messages(self.read("raw_messages"))
 
+    @cached_property
+    def measured_messages(self) -> DataFrame:
+        """The same messages with lengths for texts, for plans that only count them."""
+        return measured_messages(self.read("raw_messages"))
+
     @cached_property
     def categories(self) -> DataFrame:
         """The labels of the export as they would be stored."""
@@ -76,7 +90,5 @@ class DataFolder:
 
     def saved_model(self) -> str:
         """Save the model that the training job would, without its reports, and return the path."""
-        data, path = self.training_set(), scratch_path(self.spark, "model")
-        training, _ = data.shuffled().split()
-        Classifier.fit(data.on(training.rows)).save(path)
-        return path
+        training, _ = self.training_set().split()
+        return Classifier.fit(training).save(scratch_path(self.spark, "model")).path

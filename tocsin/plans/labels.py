@@ -25,8 +25,9 @@ def _comma_list(numbers: Column) -> Column:
     return F.array_join(numbers.cast("array<string>"), ",")
 
 
-def _shuffled_ids(spark: SparkSession, data_dir: str) -> sampling.Shuffled:
-    return sampling.shuffle(labels.training_examples(*_tables(spark, data_dir)).select("id"))
+def _example_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = DataFolder(spark, data_dir)
+    return labels.training_examples(data.measured_messages, data.categories).select("id", "labels")
 
 
 def join_messages_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,18 +83,18 @@ def order_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which examples make up the held-out fifth."""
-    shuffled = _shuffled_ids(spark, data_dir)
-    return shuffled.rows.select("id", shuffled.is_among_first(sampling.TEST_SHARE).alias("is_test"))
+    return sampling.hold_out(_example_labels(spark, data_dir).select("id")).select("id", "is_test")
 
 
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fold of every example, in five folds of equal size."""
-    return _shuffled_ids(spark, data_dir).rows.select("id", sampling.fold_of_place().alias("fold"))
+    shuffled = sampling.shuffle(_example_labels(spark, data_dir).select("id"))
+    return shuffled.select("id", sampling.fold_of_place().alias("fold"))
 
 
 def genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages with a text in each genre."""
-    return distributions.genre_counts(DataFolder(spark, data_dir).messages)
+    return distributions.genre_counts(DataFolder(spark, data_dir).measured_messages)
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +125,7 @@ def label_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_set_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of examples with each whole combination of labels."""
-    return distributions.label_set_shares(labels.training_examples(*_tables(spark, data_dir)))
+    return distributions.label_set_shares(_example_labels(spark, data_dir))
 
 
 def stale_dictionary_check(spark: SparkSession, data_dir: str) -> DataFrame:

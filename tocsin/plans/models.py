@@ -11,13 +11,12 @@ from tocsin.functions.sentences import treebank_tokens
 from tocsin.jobs import scoring, tables, training
 from tocsin.jobs.corrections import apply_corrections
 from tocsin.jobs.etl import load_export
-from tocsin.ml import selection
+from tocsin.ml import experiments, selection
 from tocsin.ml.classifier import Classifier, ModelSettings
 from tocsin.ml.features import EVERY_TERM
 from tocsin.ml.linear import LinearClassifier
 from tocsin.ml.training_set import TrainingSet
 from tocsin.operators import evaluation, tfidf
-from tocsin.operators.sampling import FOLDS
 from tocsin.plans.data_folder import DataFolder, scratch_store
 from tocsin.sources.scratch import materialize, scratch_path
 from tocsin.sources.store import Store
@@ -46,11 +45,10 @@ def text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out report per label of a classifier built on the sentence-aware tokenizer."""
     data = DataFolder(spark, data_dir)
     analyzer = training_analyzer(spark, data_dir, treebank_tokens)
-    examples = TrainingSet.build(data.messages, data.categories, analyzer)
-    train, test = examples.shuffled().split()
-    classifier = Classifier.fit(examples.on(train.rows))
+    train, test = TrainingSet.build(data.messages, data.categories, analyzer).split()
+    classifier = Classifier.fit(train)
     labels = classifier.dictionary().select(F.col("category_name").alias("label"))
-    report = evaluation.label_report(classifier.outcomes(test.rows), labels)
+    report = evaluation.label_report(classifier.outcomes(test), labels)
     return report.withColumnRenamed("label", "category_name")
 
 
@@ -67,31 +65,28 @@ def multilabel_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each example's prediction by the model fitted on the other four folds."""
     data = DataFolder(spark, data_dir).training_set()
-    outcomes = materialize(selection.cross_validate(data.shuffled(), data.labels))
-    accuracies = [float(value) for value in selection.fold_accuracies(outcomes, FOLDS)[0]]
+    outcomes = selection.cross_validate(data.shuffled())
+    accuracies = [float(value) for value in selection.fold_accuracies(outcomes)[0]]
     log.info("subset accuracy by fold %s, mean %.4f", accuracies, statistics.mean(accuracies))
     return _with_label_strings(outcomes, "fold")
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate the 18 candidates of the full grid, then refit and save the best."""
-    data = DataFolder(spark, data_dir).training_set()
-    train, _ = data.shuffled().split()
-    search = selection.grid_search(train, data.labels, selection.FULL_GRID)
-    best = Classifier.fit(data.on(train.rows), search.best)
+    train, _ = DataFolder(spark, data_dir).training_set().split()
+    search = selection.grid_search(train, selection.FULL_GRID)
+    best = Classifier.fit(train, search.best)
     return best.save(scratch_path(spark, "model"), candidates=search.candidates).table("candidates")
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out quality with 10, 25, 50 and 100 percent of the training examples."""
-    data = DataFolder(spark, data_dir).training_set()
-    return selection.learning_curve(data.shuffled(), data.labels)
+    return experiments.learning_curve(*DataFolder(spark, data_dir).training_set().split())
 
 
 def genre_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality on each large genre of a model trained on all the others."""
-    data = DataFolder(spark, data_dir).training_set()
-    return selection.genre_holdout(data.examples, data.labels)
+    return experiments.genre_holdout(DataFolder(spark, data_dir).training_set())
 
 
 def term_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +106,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a trained model and read back, as a plain table, the terms and weights it keeps."""
     model = Store(spark, DataFolder(spark, data_dir).saved_model())
-    return model.table("vocabulary").drop("fit")
+    return model.table("vocabulary")
 
 
 def model_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from tocsin.functions.text import clean_token, lower_case, word_tokens
 from tocsin.operators import sketches, term_reports, tfidf
 from tocsin.operators.analyzer import Analyzer, stop_list
 from tocsin.plans.data_folder import DataFolder
+from tocsin.session import spread
 from tocsin.sources.scratch import materialize
 
 FREQUENT_PAIR_SHARE = 0.001
@@ -45,7 +46,7 @@ def sentence_aware_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sentence of each message, numbered from 1, as Treebank-style tokens."""
     sentences = F.posexplode(split_sentences(lower_case(F.col("message"))))
     tokenized = (
-        _texts(spark, data_dir)
+        spread(_texts(spark, data_dir))
         .select("id", sentences.alias("index", "sentence"))
         .select(
             "id",
@@ -102,9 +103,8 @@ def analyzer_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of submitted texts that would change if they skipped stop word removal."""
     data = DataFolder(spark, data_dir)
     serving = Analyzer.for_serving(data.lemmas)
-    analyzers = {"training_count": data.analyzer, "serving_count": serving}
     return term_reports.analyzer_differences(
-        data.requests(), "query_text", analyzers, _known_terms(data)
+        data.requests(), "query_text", data.analyzer, serving, _known_terms(data)
     )
 
 
@@ -140,4 +140,5 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_message_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile of message length in each genre."""
-    return sketches.length_percentiles(DataFolder(spark, data_dir).messages, LENGTH_PERCENTILES)
+    messages = DataFolder(spark, data_dir).measured_messages
+    return sketches.length_percentiles(messages, F.col("message"), LENGTH_PERCENTILES)

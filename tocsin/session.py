@@ -15,7 +15,7 @@ ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStor
 
 # Inputs of this many stored bytes per core are worth spreading: less is too little work to share
 # out, and more gets enough tasks anyway.
-SPREAD_BYTES_PER_CORE = range(16 << 10, 16 << 20)
+SPREAD_BYTES_PER_CORE = range(16 << 10, 2 << 20)
 
 
 def build_session(app_name: str = "tocsin") -> SparkSession:
@@ -23,6 +23,7 @@ def build_session(app_name: str = "tocsin") -> SparkSession:
     return SparkSession.getActiveSession() or (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
         .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .getOrCreate()

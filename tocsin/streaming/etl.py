@@ -1,18 +1,10 @@
 """Loading CSV files into a store as they land."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tocsin.jobs.etl import delivery_rows
-from tocsin.sources.csv_files import (
-    CATEGORY_FILES,
-    MESSAGE_FILES,
-    CsvLayout,
-    batch_records,
-    stream_files,
-)
-from tocsin.sources.scratch import materialize
+from tocsin.sources.csv_files import CATEGORY_FILES, MESSAGE_FILES, batch_records, stream_files
 from tocsin.sources.store import Store
 from tocsin.streaming.sink import CATCH_UP, Pace, write_to_store
 
@@ -26,19 +18,9 @@ def load_arriving_files(
     over a store that batch jobs filled, and hand it back.
     """
     paths = {MESSAGE_FILES: messages_path, CATEGORY_FILES: categories_path}
-    messages, categories = (
-        stream_files(store.spark, str(path), layout, pace.files_per_batch).withColumn(
-            "dataset", F.lit(layout.dataset)
-        )
-        for layout, path in paths.items()
-    )
 
     def merge(current: Store, batch: DataFrame) -> dict:
-        def records(layout: CsvLayout) -> DataFrame:
-            own = batch.where(F.col("dataset") == layout.dataset)
-            return materialize(batch_records(own, layout))
+        return {"append": delivery_rows(batch_records(batch, paths), known=current)}
 
-        return {"append": delivery_rows({layout: records(layout) for layout in paths}, current)}
-
-    both = messages.unionByName(categories, allowMissingColumns=True)
-    return write_to_store(both, store, checkpoint, merge, pace)
+    files = stream_files(store.spark, paths, pace.files_per_batch)
+    return write_to_store(files, store, checkpoint, merge, pace)
