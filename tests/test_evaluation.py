@@ -5,8 +5,7 @@ import pytest
 
 from tests.support import assert_rows, sql_rows
 from tocsin.operators import evaluation
-from tocsin.plans import reviews
-from tocsin.plans.common_sql import REVIEWS
+from tocsin.plans import reviews, reviews_sql
 from tocsin.session import small_table
 
 
@@ -34,8 +33,8 @@ def test_a_hand_worked_report(spark):
 @pytest.mark.parametrize("folder", ["sample", "awkward_rows"])
 def test_f1_intervals_agree_with_drawing_whole_reviews(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    statement = f"""WITH {REVIEWS} SELECT model_id, list([2 * tp, 2 * tp + fp + fn] ORDER BY review_id)
-                    FROM usable GROUP BY model_id"""
+    statement = f"""SELECT model_id, list_sort(list([2 * tp, 2 * tp + fp + fn]))
+                    FROM ({reviews_sql.REVIEW_COUNTS}) GROUP BY model_id"""
     counts = {model: np.array(rows) for model, rows in sql_rows(data_dir, statement)}
     found = reviews.f1_intervals(spark, data_dir).collect()
     assert sorted(row.model_id for row in found) == sorted(counts)

@@ -3,6 +3,8 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from tests import awkward
@@ -10,10 +12,12 @@ from tests.support import assert_rows
 from tocsin.jobs import etl, refresh, tables, training
 from tocsin.jobs.corrections import apply_corrections
 from tocsin.ml.classifier import Classifier, ModelSettings
+from tocsin.ml.estimator import MessageClassifier
 from tocsin.ml.forest import ForestSettings
 from tocsin.ml.training_set import TrainingSet
 from tocsin.operators import joins
 from tocsin.operators.analyzer import Analyzer
+from tocsin.operators.labels import training_examples
 from tocsin.session import small_table
 from tocsin.sources.inputs import SCHEMAS
 from tocsin.sources.store import Store
@@ -58,6 +62,25 @@ def test_a_callers_tokenizer_must_be_passed_again(spark, store, texts, tmp_path,
         )
 
 
+def test_the_classifier_is_saved_and_loaded_as_a_stage_of_a_pipeline(spark, store, texts, tmp_path):
+    rename = SQLTransformer(statement="SELECT *, query_text AS text FROM __THIS__")
+    stage = MessageClassifier(inputCol="text", predictionCol="on")
+    Pipeline(stages=[rename, stage]).save(str(tmp_path / "unfitted"))
+    unfitted = Pipeline.load(str(tmp_path / "unfitted"))
+    examples = training_examples(store.table(tables.MESSAGES), store.table(tables.CATEGORIES))
+    fewer_trees = {unfitted.getStages()[1].numTrees: 3}
+    unfitted.fit(examples.withColumnRenamed("message", "query_text"), fewer_trees).save(
+        str(tmp_path / "fitted")
+    )
+
+    loaded = PipelineModel.load(str(tmp_path / "fitted"))
+    assert loaded.stages[1].classifier.forest.layout.trees == 3
+    assert_rows(
+        loaded.transform(texts.limit(2)).select("request_id", "text", "on"),
+        [(1, "water", ["related", "water"]), (2, "fire", ["fire", "related"])],
+    )
+
+
 def test_model_and_dictionary_switch_together_or_not_at_all(spark, store, tmp_path, monkeypatch):
     def assert_live_labels(*names: str) -> None:
         assert Classifier.load(spark, store.path).labels == list(names)

@@ -9,9 +9,12 @@ import pytest
 from tests.support import assert_rows, label_set, majority_f1, micro_f1, sql_rows
 from tocsin.ml import experiments, selection
 from tocsin.ml.classifier import DEFAULT_SETTINGS
+from tocsin.ml.training_set import TrainingSet
+from tocsin.operators.analyzer import Analyzer
 from tocsin.plans import features_sql, labels, labels_sql, models, text_sql
 from tocsin.plans.common_sql import STORED
 from tocsin.plans.data_folder import DataFolder
+from tocsin.session import small_table
 
 
 @pytest.fixture(scope="module")
@@ -106,6 +109,23 @@ def test_the_only_genre_cannot_be_held_out(spark, awkward_rows):
     assert experiments.genre_holdout(data.where(data.examples.genre == "news")).isEmpty()
 
 
+def test_planted_slips_are_doubted_and_nothing_else_is(spark):
+    # Made-up messages; the seventh reports a fire but was labelled as asking for water.
+    texts, names = ("need water", "big fire"), ("water", "fire")
+    rows = [(n, texts[n % 2], [names[n % 2 and n != 7]]) for n in range(60)]
+    labelled = small_table(spark, rows, "id bigint, message string, labels array<string>")
+    doubted = experiments.doubtful_labels(TrainingSet.of(labelled, Analyzer()).shuffled())
+    assert_rows(doubted.drop("score"), [(7, "water", 1), (7, "fire", 0)])
+
+
+def test_few_stored_flags_are_doubted(spark, sample, truth):
+    rows = models.doubtful_labels(spark, sample).collect()
+    assert 0 < len({row[:2] for row in rows}) == len(rows) < len(truth) / 2
+    for row in rows:
+        assert row.actual == (row.category_name in truth[row.id])
+        assert abs(row.actual - row.score) >= experiments.MIN_DOUBT
+
+
 def test_the_terms_that_mark_labels_are_the_important_ones(spark, sample, terms):
     rows = models.term_importance(spark, sample).collect()
     frequencies = Counter(term for own in terms.values() for term in set(own))

@@ -98,6 +98,15 @@ def test_late_and_repeated_requests_count_once(run_with_a_stop, data, rocksdb_st
     assert_matches_sql(volume, data.path, streams_sql.STREAM_REQUEST_VOLUME)
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
+    source = land(tmp_path / "in", "classify_requests", [awkward.CLASSIFY_REQUESTS * 1_000])
+    output = Store(spark, tmp_path / "output")
+    query = requests.request_volume(source, output, tmp_path / "checkpoint")
+    query.awaitTermination()
+    dedupe = next(op for op in query.lastProgress.stateOperators if op.operatorName == "dedupe")
+    assert (dedupe.numRowsUpdated, dedupe.customMetrics["numDroppedDuplicateRows"]) == (6, 0)
+
+
 def test_late_reviews_update_their_own_day(run_with_a_stop, data):
     start = partial(quality.daily_quality, models=data.read("past_models"))
     store = run_with_a_stop(start, model_reviews=out_of_order_and_repeated(awkward.MODEL_REVIEWS))

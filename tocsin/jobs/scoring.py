@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tocsin.functions.labels import join_names
 from tocsin.jobs import tables
 from tocsin.ml.classifier import Classifier
+from tocsin.operators.dedup import drop_copies
 from tocsin.operators.labels import label_lists
 from tocsin.operators.ranking import top_per_group
 from tocsin.sources.scratch import materialize
@@ -16,7 +17,7 @@ QUEUE_LENGTH = 100
 
 def distinct_requests(requests: DataFrame, *columns: str) -> DataFrame:
     """``request_id`` and ``columns`` of each request, once; rows with the same id are copies."""
-    return requests.select("request_id", *columns).dropDuplicates(["request_id"])
+    return drop_copies(requests.select("request_id", *columns), "request_id")
 
 
 def request_flags(classifier: Classifier, requests: DataFrame) -> DataFrame:

@@ -84,6 +84,12 @@ class Classifier:
         vectors = self.vectorizer.transform(examples)
         return self._decide(self.forest.score_variants(vectors, variants))
 
+    def label_scores(self, data: TrainingSet) -> DataFrame:
+        """Per example and label: the flag ``actual`` beside the ``score`` and ``predicted``."""
+        scores = self.by_label(self.score_terms(data.examples.select("id", "labels", "terms")))
+        actual = F.array_contains("labels", F.col("category_name")).cast("int").alias("actual")
+        return scores.select("id", "category_name", actual, "score", "predicted")
+
     def by_label(self, scored: DataFrame) -> DataFrame:
         """One row per scored row and label: its names, ``score`` and flag ``predicted``."""
         return (

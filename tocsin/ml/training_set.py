@@ -18,7 +18,7 @@ class TrainingSet:
     """Labelled messages, ready to learn from.
 
     Attributes:
-        examples: ``id``, ``genre``, ``labels`` and ``terms`` of each message.
+        examples: ``id``, ``labels`` and ``terms`` of each message, and its other columns.
         labels: every label name, in dictionary order.
         analyzer: what turned the texts into terms; a model fitted here keeps using it.
     """
@@ -29,11 +29,16 @@ class TrainingSet:
 
     @classmethod
     def build(cls, messages: DataFrame, categories: DataFrame, analyzer: Analyzer) -> Self:
-        """Join and analyze the stored tables once, however many models are fitted afterwards.
+        """The training set of the two stored tables."""
+        texts = messages.select("id", "genre", "message")
+        return cls.of(labelled_messages(texts, categories), analyzer)
+
+    @classmethod
+    def of(cls, labelled: DataFrame, analyzer: Analyzer) -> Self:
+        """Analyze rows of ``id``, ``message`` and ``labels`` once, for any number of models.
 
         A label that occurs only on messages without text is in ``labels`` all the same.
         """
-        labelled = labelled_messages(messages.select("id", "genre", "message"), categories)
         marked = labelled.withColumn("has_text", F.col("message").isNotNull())
         analyzed = materialize(analyzer.analyze(marked, "message"))
         names = analyzed.select(F.explode("labels").alias("category_name")).distinct()

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.labels import positive_names
 from tocsin.operators.dedup import last_per_key
+from tocsin.operators.evaluation import label_counts
 
 
 def _is_usable() -> Column:
@@ -33,6 +35,20 @@ def newer_corrections(latest: DataFrame, applied: DataFrame) -> DataFrame:
     )
 
 
+def label_changes(records: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Per label: on how many corrected messages it was ``confirmed``, ``removed`` or ``added``.
+
+    ``records`` holds the label string that each id was loaded with.
+    """
+
+    def label_sets(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("id", F.array_distinct(positive_names(F.col("categories"))).alias(name))
+
+    corrected = label_sets(latest_corrections(corrections), "truth")
+    counts = label_counts(label_sets(records, "predicted").join(corrected, "id"))
+    return counts.toDF("category_name", "confirmed", "removed", "added")
+
+
 def replace_rows(table: DataFrame, ids: DataFrame, rows: DataFrame) -> DataFrame:
     """``table`` with all rows of ``ids`` taken out and ``rows`` put in."""
     return table.join(ids.select("id"), "id", "left_anti").unionByName(rows)

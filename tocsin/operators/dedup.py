@@ -1,11 +1,13 @@
 """Choosing one row per key.
 
-Both choices are aggregates, so each task reduces its own rows before the shuffle and a key that
-holds a large share of the table costs no more than any other. Null keys form one group.
+Each task reduces its own rows before the shuffle, so a key that holds a large share of the table
+costs no more than any other. Null keys form one group.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,19 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> Da
     return _pick(rows, key, order, F.max_by)
 
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Any one row per ``key``, for a table or stream whose rows with equal keys are copies."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    # On a stream Spark would send every copy to the one task that keeps the state of its key.
+    if rows.isStreaming:
+        rows = rows.mapInArrow(thin_out, rows.schema)
+    return rows.dropDuplicates([key])
+
+
 def _pick(rows: DataFrame, key: Sequence[str], order: Column | str, by: Callable) -> DataFrame:
     """Rows that tie on ``order`` must be copies.
 

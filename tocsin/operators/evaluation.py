@@ -47,14 +47,11 @@ def overall_quality(outcomes: DataFrame, group: Sequence[str] = ()) -> DataFrame
     )
 
 
-def label_report(outcomes: DataFrame, labels: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """Counts, precision, recall, F1 and support for each row of ``labels``, judged or not.
-
-    ``labels`` has the group columns and ``label``. Only labels that are on are exploded.
-    """
+def label_counts(outcomes: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """``tp``, ``fp`` and ``fn`` per group and ``label``. Only labels that are on are exploded."""
     in_truth = F.array_contains("truth", F.col("label"))
     in_prediction = F.array_contains("predicted", F.col("label"))
-    counts = (
+    return (
         outcomes.withColumn("label", F.explode(F.array_union("truth", "predicted")))
         .groupBy(*group, "label")
         .agg(
@@ -63,9 +60,16 @@ def label_report(outcomes: DataFrame, labels: DataFrame, group: Sequence[str] =
             F.count_if(~in_prediction).alias("fn"),
         )
     )
+
+
+def label_report(outcomes: DataFrame, labels: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Counts, precision, recall, F1 and support for each row of ``labels``, judged or not.
+
+    ``labels`` has the group columns and ``label``.
+    """
     tp, fp, fn = map(F.col, _COUNTS)
     return (
-        labels.join(counts, [*group, "label"], "left")
+        labels.join(label_counts(outcomes, group), [*group, "label"], "left")
         .fillna(0, list(_COUNTS))
         .withColumns(quality_measures(tp, fp, fn) | {"support": tp + fn})
     )

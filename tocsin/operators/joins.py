@@ -70,7 +70,7 @@ def without_known_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) ->
     ``known`` is first narrowed to the keys of ``rows``. When those are few, Spark broadcasts them
     and only scans the large table, where a direct anti-join would have to shuffle it.
     """
-    wanted = rows.select(F.struct(*key).alias("_key"))
+    wanted = rows.select(F.struct(*key).alias("_key")).distinct()
     matches = known.select(F.struct(*key).alias("_key")).join(wanted, "_key", "left_semi")
     return rows.join(matches, F.struct(*key) == F.col("_key"), "left_anti")
 

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from tocsin.functions.arrays import after, places_where
 from tocsin.functions.labels import display_name, is_on
 from tocsin.functions.metrics import f1_score
-from tocsin.operators.dedup import last_per_key
+from tocsin.operators.dedup import drop_copies, last_per_key
 from tocsin.operators.joins import lookup_join
 from tocsin.operators.ranking import running_totals
 from tocsin.sources.scratch import materialize
 
+SCORE_BANDS = 10
+
 
 def model_labels(models: DataFrame) -> DataFrame:
     """One row per model and ``label``, the place from 1 of its ``category_name``."""
@@ -25,11 +27,8 @@ def model_widths(models: DataFrame) -> DataFrame:
 
 def distinct_reviews(reviews: DataFrame, judged: str = "predicted_flags") -> DataFrame:
     """Each review once, if its true flags and its ``judged`` array have one length, ``n_flags``."""
-    return (
-        reviews.where(F.array_size("true_flags") == F.array_size(judged))
-        .dropDuplicates(["review_id"])
-        .withColumn("n_flags", F.size("true_flags"))
-    )
+    aligned = reviews.where(F.array_size("true_flags") == F.array_size(judged))
+    return drop_copies(aligned, "review_id").withColumn("n_flags", F.size("true_flags"))
 
 
 def usable_reviews(
@@ -87,7 +86,7 @@ def subset_accuracy(reviews: DataFrame, models: DataFrame) -> DataFrame:
 def named_predictions(reviews: DataFrame, models: DataFrame) -> DataFrame:
     """One row per review and predicted flag that its model has a name for."""
     flags = (
-        reviews.dropDuplicates(["review_id"])
+        drop_copies(reviews, "review_id")
         .select("review_id", "model_id", F.posexplode("predicted_flags").alias("label", "flag"))
         .withColumn("label", F.col("label") + 1)
     )
@@ -147,22 +146,35 @@ def compare_models(reviews: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
-def score_counts(reviews: DataFrame, models: DataFrame) -> DataFrame:
-    """Per model, label and distinct valid score: how often the label truly is on and off."""
+def judged_scores(reviews: DataFrame, models: DataFrame) -> DataFrame:
+    """One row per usable review and label with a valid ``score``, and whether it truly ``is_on``."""
     places = F.posexplode("scores").alias("index", "score")
-    truth = is_on(F.get("true_flags", F.col("index")))
+    truth = is_on(F.get("true_flags", F.col("index"))).alias("is_on")
     return (
         usable_reviews(reviews, models, judged="scores")
         .select("model_id", "true_flags", places)
         .where(F.col("score").between(0, 1))
-        .groupBy("model_id", (F.col("index") + 1).alias("label"), "score")
-        .agg(F.count_if(truth).alias("on"), F.count_if(~truth).alias("off"))
+        .select("model_id", (F.col("index") + 1).alias("label"), "score", truth)
+    )
+
+
+def calibration(scores: DataFrame, group: list[str], bands: int = SCORE_BANDS) -> DataFrame:
+    """Per group of :func:`judged_scores` and band of scores: how often the label really is on.
+
+    Scores can be read as probabilities where ``true_share`` is close to ``mean_score``.
+    """
+    band = F.least(F.floor(F.col("score") * bands), F.lit(bands - 1)).alias("score_band")
+    return scores.groupBy(*group, band).agg(
+        F.count("*").alias("reviews"),
+        F.avg("score").alias("mean_score"),
+        F.avg(F.col("is_on").cast("int")).alias("true_share"),
     )
 
 
-def best_thresholds(counts: DataFrame, group: list[str]) -> DataFrame:
-    """Per group of :func:`score_counts`: the cut-off with the best F1, the highest on ties."""
-    counts = materialize(counts)
+def best_thresholds(scores: DataFrame, group: list[str]) -> DataFrame:
+    """Per group of :func:`judged_scores`: the cut-off with the best F1, the highest on ties."""
+    tallies = [F.count_if("is_on").alias("on"), F.count_if(~F.col("is_on")).alias("off")]
+    counts = materialize(scores.groupBy(*group, "score").agg(*tallies))
     on, off = F.col("on"), F.col("off")
     above_half = (F.col("score") > 0.5).cast("int")
     totals = counts.groupBy(*group).agg(

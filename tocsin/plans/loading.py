@@ -8,6 +8,7 @@ from tocsin.jobs import tables
 from tocsin.jobs.corrections import apply_corrections, labels_with_origin
 from tocsin.jobs.etl import load_export
 from tocsin.operators import audits, cleaning
+from tocsin.operators.corrections import label_changes
 from tocsin.operators.ranking import number_rows
 from tocsin.plans.data_folder import DataFolder, scratch_store
 from tocsin.sources.inputs import read_input
@@ -103,9 +104,10 @@ def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored messages that were translated, read with the filter and columns pushed down."""
-    translated = clean_messages(spark, data_dir).where(F.col("source_text").isNotNull())
-    return translated.select("id", "genre", "source_text")
+    """Open the store afresh and read every text of table ``messages`` with its genre."""
+    records = read_input(spark, data_dir, "raw_messages")
+    path = load_export(scratch_store(spark), raw_messages=records).path
+    return Store(spark, path).table(tables.MESSAGES).select("id", "message", "genre")
 
 
 def sql_over_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,3 +140,9 @@ def upsert_label_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the correction log to the stored labels; return them with the correction of each."""
     corrections = read_input(spark, data_dir, "label_corrections")
     return labels_with_origin(apply_corrections(_stored_labels(spark, data_dir), corrections))
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per label: how often corrections confirm, remove or add it, to show where annotators slip."""
+    corrections = read_input(spark, data_dir, "label_corrections")
+    return label_changes(_label_records(spark, data_dir), corrections)

@@ -37,9 +37,7 @@ SELECT record_no, entry_no, id, entry, problem AS reason FROM entries WHERE prob
 
 TABLE_OVERWRITE = CLEAN_MESSAGES
 
-TABLE_SCAN = f"""
-WITH {STORED} SELECT id, genre, source_text FROM messages WHERE source_text IS NOT NULL
-"""
+TABLE_SCAN = f"WITH {STORED} SELECT id, message, genre FROM messages"
 
 SQL_OVER_TABLES = f"""
 WITH {STORED}
@@ -105,3 +103,15 @@ FROM corrected
 UNION ALL
 SELECT id, category_name, NULL FROM categories ANTI JOIN winners USING (id)
 """
+
+CORRECTION_IMPACT = f"""
+WITH {STORED}, {LATEST_CORRECTIONS},
+loaded AS (SELECT DISTINCT *, true AS was_on FROM categories SEMI JOIN winners USING (id)),
+latest AS (
+    SELECT DISTINCT id, category_name, true AS is_on
+    FROM corrected SEMI JOIN raw_categories USING (id)
+)
+SELECT category_name, count(*) FILTER (was_on AND is_on) AS confirmed,
+       count(*) FILTER (is_on IS NULL) AS removed, count(*) FILTER (was_on IS NULL) AS added
+FROM loaded FULL JOIN latest USING (id, category_name) GROUP BY category_name
+"""

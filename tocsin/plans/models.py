@@ -7,20 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.functions.labels import join_names
-from tocsin.functions.sentences import treebank_tokens
 from tocsin.jobs import scoring, tables, training
 from tocsin.jobs.corrections import apply_corrections
 from tocsin.jobs.etl import load_export
 from tocsin.ml import experiments, selection
 from tocsin.ml.classifier import Classifier, ModelSettings
+from tocsin.ml.estimator import MessageClassifier
 from tocsin.ml.features import EVERY_TERM
 from tocsin.ml.linear import LinearClassifier
-from tocsin.ml.training_set import TrainingSet
 from tocsin.operators import evaluation, tfidf
+from tocsin.operators.labels import training_examples
+from tocsin.operators.sampling import hold_out
 from tocsin.plans.data_folder import DataFolder, scratch_store
 from tocsin.sources.scratch import materialize, scratch_path
 from tocsin.sources.store import Store
-from tocsin.sources.word_lists import training_analyzer
 
 log = logging.getLogger(__name__)
 
@@ -42,13 +42,14 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out report per label of a classifier built on the sentence-aware tokenizer."""
-    data = DataFolder(spark, data_dir)
-    analyzer = training_analyzer(spark, data_dir, treebank_tokens)
-    train, test = TrainingSet.build(data.messages, data.categories, analyzer).split()
-    classifier = Classifier.fit(train)
-    labels = classifier.dictionary().select(F.col("category_name").alias("label"))
-    report = evaluation.label_report(classifier.outcomes(test), labels)
+    """The held-out report of the ``pyspark.ml`` stage, here with the sentence-aware tokenizer."""
+    data, is_test = DataFolder(spark, data_dir), F.col("is_test")
+    examples = hold_out(training_examples(data.messages.select("id", "message"), data.categories))
+    stage = MessageClassifier(wordLists=data_dir, tokenizer="treebank_tokens")
+    model = stage.fit(examples.where(~is_test))
+    outcomes = model.transform(examples.where(is_test)).select("labels", "prediction")
+    labels = model.classifier.dictionary().select(F.col("category_name").alias("label"))
+    report = evaluation.label_report(outcomes.toDF("truth", "predicted"), labels)
     return report.withColumnRenamed("label", "category_name")
 
 
@@ -56,10 +57,7 @@ def multilabel_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the forest on every example and term, save and reload it, and score the examples."""
     data, path = DataFolder(spark, data_dir).training_set(), scratch_path(spark, "model")
     Classifier.fit(data, ModelSettings(features=EVERY_TERM)).save(path)
-    classifier = Classifier.load(spark, path)
-    scores = classifier.by_label(classifier.score_terms(data.examples.drop("genre")))
-    actual = F.array_contains("labels", F.col("category_name")).cast("int").alias("actual")
-    return scores.select("id", "category_name", actual, "score", "predicted")
+    return Classifier.load(spark, path).label_scores(data)
 
 
 def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +87,11 @@ def genre_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.genre_holdout(DataFolder(spark, data_dir).training_set())
 
 
+def doubtful_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flags to annotate again, because a model that never saw them firmly disagrees."""
+    return experiments.doubtful_labels(DataFolder(spark, data_dir).training_set().shuffled())
+
+
 def term_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term of the examples with its share of the impurity that the forest removes."""
     data = DataFolder(spark, data_dir).training_set()

@@ -10,6 +10,7 @@ from tocsin.sources.inputs import read_input
 from tocsin.sources.scratch import materialize
 
 _MODEL = ["model_id"]
+_LABEL = ["model_id", "label"]
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -97,12 +98,18 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and label: the score cut-off with the best F1, and the F1 at one half."""
-    key = ["model_id", "label"]
-    best = reviews.best_thresholds(reviews.score_counts(*_inputs(spark, data_dir)), key)
-    named = best.join(_labels(spark, data_dir), key)
+    best = reviews.best_thresholds(reviews.judged_scores(*_inputs(spark, data_dir)), _LABEL)
+    named = best.join(_labels(spark, data_dir), _LABEL)
     return _by_label_no(named, "threshold", "best_f1", "default_f1")
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, label and tenth of the score range: how often the label really is on."""
+    bands = reviews.calibration(reviews.judged_scores(*_inputs(spark, data_dir)), _LABEL)
+    named = bands.join(_labels(spark, data_dir), _LABEL)
+    return _by_label_no(named, "score_band", "reviews", "mean_score", "true_share")
+
+
 def f1_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model: micro F1 with its 95% bootstrap interval."""
     intervals = evaluation.f1_intervals(_outcomes(spark, data_dir), _MODEL)

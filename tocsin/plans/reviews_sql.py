@@ -102,14 +102,23 @@ SELECT model_a, model_b, shared_labels, count(*) AS samples,
 FROM pairs GROUP BY ALL
 """
 
-TUNE_THRESHOLDS = f"""
-WITH {REVIEWS},
+_SCORED = f"""{REVIEWS},
 scored AS (
     SELECT model_id, label_no, category_name, scores[label_no] AS score,
            coalesce(true_flags[label_no] = 1, false)::INT AS truth
     FROM reviews JOIN model_labels USING (model_id)
     WHERE len(true_flags) = width AND len(scores) = width AND scores[label_no] BETWEEN 0 AND 1
-),
+)"""
+
+SCORE_CALIBRATION = f"""
+WITH {_SCORED}
+SELECT model_id, label_no, category_name, least(floor(score * 10), 9)::BIGINT AS score_band,
+       count(*) AS reviews, avg(score) AS mean_score, avg(truth) AS true_share
+FROM scored GROUP BY ALL
+"""
+
+TUNE_THRESHOLDS = f"""
+WITH {_SCORED},
 cutoffs AS (
     SELECT DISTINCT model_id, label_no, category_name, score AS threshold,
            2 * sum(truth) OVER above / (count(*) OVER above + sum(truth) OVER whole) AS best_f1,
