@@ -42,7 +42,8 @@ def test_keeping_an_export_up_to_date(tocsin, awkward_rows, tmp_path):
     tocsin("correct", f"{awkward_rows}/label_corrections.parquet", tmp_path)
     tocsin("vocabulary", tmp_path, "--word-lists", awkward_rows)
     assert "|77|unknown_id|" in tocsin("sql", tmp_path, "SELECT * FROM categories")
-    assert "|child|1|" in tocsin("sql", tmp_path, "SELECT term, doc_freq FROM vocabulary WHERE term > 'b'")
+    frequencies = "SELECT term, doc_freq FROM vocabulary WHERE term > 'b'"
+    assert "|child|1|" in tocsin("sql", tmp_path, frequencies)
 
 
 def test_a_plan_is_printed_or_saved(spark, tocsin, awkward_rows, tmp_path):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import physical_plan
 from tocsin.ml.forest import ForestSettings, grow_forest, model, tasks, trunks
-from tocsin.ml.forest.growth import bootstrap_draws
+from tocsin.ml.forest.fitting import bootstrap_draws
 from tocsin.ml.forest.schedule import Schedule, shuffle_columns
 from tocsin.session import small_table
 
@@ -21,7 +21,7 @@ VARIANTS = [(4, 2), (4, 5), (2, 2)]
 
 
 def random_vectors(seed: int, size: int) -> dict[int, list[tuple]]:
-    """Rows by vocabulary size. Labels follow the terms with noise; a third of the rows are copies."""
+    """Rows by vocabulary size. Labels follow the terms with noise; a third are copies."""
     rng, samples = random.Random(seed), {30: [], 7: []}
     for n_terms, rows in samples.items():
         for row_id in range(size):
@@ -159,7 +159,7 @@ def test_nodes_too_large_for_a_task_give_the_same_trees(
     monkeypatch.setattr(tasks, "GROUP_MEMBERS", 10)
     forest = grow_forest(train, N_LABELS, n_terms, replace(SETTINGS, task_load=195))
     assert forest.layout.tiers > 1
-    assert forest.bundles.count() > forest.layout.n_bundles
+    assert forest.bundles.count() > forest.bundles.select("bundle").distinct().count()
     assert not forest.chains.where(F.col("votes").isNotNull()).isEmpty()
     assert not forest.chains.where(F.size("split_terms") > 1).isEmpty()
     assert_scores_like_plain_trees(forest, unseen, plain_trees)

@@ -31,14 +31,16 @@ def exact_probabilities(x: np.ndarray, y: np.ndarray, unseen: np.ndarray) -> np.
     return 1 / (1 + np.exp(-unseen @ values))
 
 
-@pytest.mark.parametrize(("folder", "group_bytes"), [("small_sample", 1 << 25), ("awkward_rows", 2_000)])
+@pytest.mark.parametrize(
+    ("folder", "group_bytes"), [("small_sample", 1 << 25), ("awkward_rows", 2_000)]
+)
 def test_probabilities_are_those_of_the_exact_minimiser(
     spark, request, monkeypatch, folder, group_bytes
 ):
     monkeypatch.setattr(linear, "GROUP_BYTES", group_bytes)
     data_dir = request.getfixturevalue(folder)
     truth = dict(sql_rows(data_dir, f"WITH {STORED} SELECT id, labels FROM examples"))
-    ids = [row[0] for row in sql_rows(data_dir, "SELECT DISTINCT request_id FROM classify_requests")]
+    ids = [n for (n,) in sql_rows(data_dir, "SELECT DISTINCT request_id FROM classify_requests")]
     terms = {row[0]: row[1] for row in sql_rows(data_dir, features_sql.BUILD_VOCABULARY)}
     x = dense(list(truth), terms, sql_rows(data_dir, features_sql.TFIDF_VECTORS))
     unseen = dense(ids, terms, sql_rows(data_dir, features_sql.VECTORIZE_REQUESTS))

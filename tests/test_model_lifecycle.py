@@ -110,7 +110,7 @@ def test_a_worse_candidate_does_not_go_live(spark, store, tmp_path):
     assert Classifier.load(spark, store.path).labels == ["fire", "related", "water"]
 
 
-def test_a_stopped_refresh_resumes_where_it_was(spark, plain_delivery, texts, tmp_path, monkeypatch):
+def test_a_refresh_resumes_where_it_stopped(spark, plain_delivery, texts, tmp_path, monkeypatch):
     def run(run_id: str) -> Store:
         store, model = Store(spark, tmp_path / "store"), tmp_path / "model"
         return refresh.full_refresh(*plain_delivery, texts, store, model, Analyzer(), run_id, SMALL)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests import awkward
 from tests.support import assert_matches_sql, assert_rows, write_parquet
 from tocsin.ml.classifier import Classifier
-from tocsin.plans import streams_sql
+from tocsin.plans import streams, streams_sql
 from tocsin.plans.data_folder import DataFolder
 from tocsin.session import ROCKSDB_STATE
 from tocsin.sources.inputs import SCHEMAS
@@ -107,6 +107,13 @@ def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
     assert (dedupe.numRowsUpdated, dedupe.customMetrics["numDroppedDuplicateRows"]) == (6, 0)
 
 
+def test_an_input_table_may_be_a_folder_of_files(spark, data, tmp_path):
+    files = out_of_order_and_repeated(awkward.CLASSIFY_REQUESTS)
+    land(tmp_path / "classify_requests.parquet", "classify_requests", files)
+    volume = streams.stream_request_volume(spark, str(tmp_path))
+    assert_matches_sql(volume, data.path, streams_sql.STREAM_REQUEST_VOLUME)
+
+
 def test_late_reviews_update_their_own_day(run_with_a_stop, data):
     start = partial(quality.daily_quality, models=data.read("past_models"))
     store = run_with_a_stop(start, model_reviews=out_of_order_and_repeated(awkward.MODEL_REVIEWS))

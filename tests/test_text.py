@@ -50,7 +50,9 @@ def test_word_tokens(spark):
 def test_treebank_tokens(spark):
     cases = {
         "Dr. Lee lives at St. Mary. We cannot go.": "dr. lee lives at st. mary . we can not go .",
-        'He said "send tents." Then ("now") left': "he said `` send tents . '' then ( `` now '' ) left",
+        'He said "send tents." Then ("now") left': (
+            "he said `` send tents . '' then ( `` now '' ) left"
+        ),
         "Gonna wanna, gotta; lemme gimme!": "gon na wan na , got ta ; lem me gim me !",
         "cannoted scannot nothing nap": "cannoted scannot nothing nap",
         "The U.S. sent $3.88, e.g. to J. Doe. ": "the u.s. sent $ 3.88 , e.g. to j. doe .",

@@ -41,8 +41,9 @@ def entry_problem(entry: Column) -> Column:
     """Why an entry is broken: ``missing``, ``hyphens`` or ``flag``; null if it is not."""
     return (
         F.when(entry.isNull(), "missing")
+        .when(is_well_formed(entry), None)
         .when(F.size(F.split(entry, FLAG_SEPARATOR)) != 2, "hyphens")
-        .when(~is_well_formed(entry), "flag")
+        .otherwise("flag")
     )
 
 

@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tocsin.functions.text import WHITE_SPACE, WORD_CHARACTER
+from tocsin.functions.text import PLAIN_WORD, WHITE_SPACE, WORD_CHARACTER
 
 # Common English abbreviations, without their dot. A single letter before a dot always is one.
 ABBREVIATIONS = (
@@ -41,7 +41,11 @@ _FUSED_PART = "|".join(
     f"{first}(?={second}{_END})|{second}{_END}(?<={_START}{first}{second})"
     for first, second in map(str.split, FUSED_WORDS)
 )
-_TOKEN = rf"``|''|\.\.++|--|{_CLITIC}|{_FUSED_PART}|(?:{_WORD_PART})++|[^{WHITE_SPACE}]"
+_WORD = f"{_FUSED_PART}|{PLAIN_WORD}|(?:{_WORD_PART})++"
+_TOKEN = rf"``|''|\.\.++|--|{_CLITIC}|{_WORD}|[^{WHITE_SPACE}]"
+
+# No cut falls on a visible ASCII character or between plain words, and that is quick to rule out.
+_MAY_BE_CUT = "(?![!-~]| (?<=[a-z] )[a-z])"
 
 
 def split_sentences(text: Column, abbreviations: Iterable[str] = ABBREVIATIONS) -> Column:
@@ -52,7 +56,7 @@ def split_sentences(text: Column, abbreviations: Iterable[str] = ABBREVIATIONS)
         rf"(?<!{_START}(?<!{WORD_CHARACTER}['’])(?:{short_form})\.){_SPACE}++"
     )
     margin = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
-    return F.array_remove(F.split(text, f"{boundary}|{margin}"), "")
+    return F.array_remove(F.split(text, f"{_MAY_BE_CUT}(?:{boundary}|{margin})"), "")
 
 
 def sentence_tokens(sentence: Column) -> Column:

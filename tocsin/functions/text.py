@@ -16,11 +16,13 @@ Tokenizer = Callable[[Column], Column]
 WHITE_SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
+# A shortcut past the slow Unicode classes for most English words; it changes no result.
+PLAIN_WORD = "[a-z]++(?= )"
+
 # Repeats are possessive because Java otherwise spends a stack frame on each part of a long word.
-# The first alternative is only a shortcut past the slow Unicode classes for plain English words.
 WORD_TOKEN = "|".join(
     [
-        "[a-z]++(?= )",
+        PLAIN_WORD,
         "n't",
         rf"{WORD_CHARACTER}++(?:[-./]{WORD_CHARACTER}++|[,:]\p{{N}}++)*+",
         rf"'(?:s|m|d|ll|re|ve)(?!{WORD_CHARACTER})",
@@ -66,11 +68,11 @@ def ngrams(terms: Column, n: int) -> Column:
         return terms
 
     def grams(items: Column) -> Column:
-        firsts = F.slice(items, 1, F.greatest(F.size(items) - (n - 1), F.lit(0)))
-        return F.transform(
-            firsts,
-            lambda first, at: F.concat_ws(" ", first, *[F.get(items, at + k) for k in range(1, n)]),
-        )
+        def gram(first: Column, at: Column) -> Column:
+            rest = [part for k in range(1, n) for part in (F.lit(" "), F.get(items, at + k))]
+            return F.concat(first, *rest)
+
+        return F.transform(F.slice(items, 1, F.greatest(F.size(items) - (n - 1), F.lit(0))), gram)
 
     return let(terms, grams)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tocsin.jobs import tables
-from tocsin.operators.cleaning import broken_entries, positive_labels, unpack_labels
+from tocsin.operators.cleaning import broken_entries, positive_labels
 from tocsin.operators.corrections import (
     ignored_corrections,
     latest_corrections,
@@ -28,18 +28,18 @@ def apply_corrections(store: Store, corrections: DataFrame) -> Store:
     winners = latest_corrections(corrections)
     if tables.APPLIED_CORRECTIONS in store:
         winners = newer_corrections(winners, store.table(tables.APPLIED_CORRECTIONS))
-    winners = materialize(unpack_labels(winners).drop("broken"))
+    winners = materialize(winners)
 
     categories, ids = store.table(tables.CATEGORIES), winners.select("id")
     first_corrected = unseen(ids, tables.APPLIED_CORRECTIONS, "id")
-    broken = broken_entries(unpack_labels(corrections.dropna()), "correction_id", "id")
+    broken = broken_entries(corrections.dropna(), "correction_id", "id")
     quarantine = {
         tables.IGNORED_CORRECTIONS: ignored_corrections(corrections),
         tables.BROKEN_CORRECTIONS: broken.distinct(),
     }
     return store.commit(
         replace={tables.CATEGORIES: replace_rows(categories, ids, positive_labels(winners))},
-        upsert={tables.APPLIED_CORRECTIONS: (winners.drop("names"), ["id"])},
+        upsert={tables.APPLIED_CORRECTIONS: (winners.drop("categories"), ["id"])},
         append={
             tables.OVERRULED_LABELS: categories.join(first_corrected, "id", "left_semi"),
             tables.CATEGORY_IDS: unseen(ids, tables.CATEGORY_IDS, "id"),

@@ -139,7 +139,7 @@ def _message_rows(records: DataFrame, known: Store | None = None) -> dict[str, D
 
 
 def _category_rows(records: DataFrame, known: Store | None = None) -> dict[str, DataFrame]:
-    first = _first_unseen(cleaning.unpack_labels(records), known, tables.CATEGORY_IDS)
+    first = _first_unseen(records, known, tables.CATEGORY_IDS)
     return {
         tables.CATEGORY_IDS: first.select("id"),
         tables.CATEGORIES: cleaning.positive_labels(first),
@@ -148,7 +148,7 @@ def _category_rows(records: DataFrame, known: Store | None = None) -> dict[str,
 
 
 def _first_unseen(records: DataFrame, known: Store | None, ids_table: str) -> DataFrame:
-    """The first record of each new id. Several tables come of it, so the known ids are read once."""
+    """The first record of each new id; stored, if that saves reading the known ids again."""
     first = cleaning.first_records(records, "position").drop("position")
     unseen = _unseen(first, known, ids_table)
     return first if unseen is first else materialize(unseen)

@@ -1,7 +1,7 @@
-"""The array work inside one task: finishing small nodes, and walking rows down the result.
+"""Grown branches as flat arrays, and walking rows down them inside a task.
 
-A *branch* is the subtree under a node whose examples fit one task. A task handles a *bundle* of
-branches at once, so that every numpy call covers many nodes.
+A *branch* is the subtree under a node whose examples fit one task. Many branches share their
+arrays, so that every numpy call covers many nodes.
 """
 
 from typing import NamedTuple
@@ -9,12 +9,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tocsin.ml.forest.schedule import Schedule
-
 # A leaf's vote is a whole number of these units, so sums over trees are exact in any order. It is
 # the least common multiple of 1 to 22, which makes the shares of small leaves exact too.
 VOTE_UNIT = 232_792_560
-TOP_LEVEL = np.iinfo(np.int16).max
+
+# Walkers take this many steps between two checks for those that have reached a leaf.
+_STRIDE = 8
 
 
 def unpack(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -24,15 +24,6 @@ def unpack(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(lists)), lengths), lists.flatten().to_numpy()
 
 
-def _run_starts(ordered: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
-
-
-def _squared_norms(counts: np.ndarray) -> np.ndarray:
-    counts = counts.astype(np.float64)
-    return np.einsum("ij,ij->i", counts, counts)
-
-
 class Branches(NamedTuple):
     """Branches as flat arrays. Node ``n`` is the top of branch ``n``; children come later."""
 
@@ -48,18 +39,11 @@ class Branches(NamedTuple):
 
     def leaves(self, vectors: pa.Table, row: np.ndarray, node: np.ndarray) -> np.ndarray:
         """Walk each ``row`` of ``vectors`` down from its ``node``; return the leaf numbers."""
-        entry_row, term = unpack(vectors["terms"])
-        used = np.isin(term, self.terms)
-        present, column = np.unique(np.searchsorted(self.terms, term[used]), return_inverse=True)
-        column_of = np.zeros(len(self.terms) + 1, np.int64)
-        column_of[present] = np.arange(1, len(present) + 1)
-        levels = np.zeros((len(vectors), len(present) + 1), np.int16)
-        levels[entry_row[used], column + 1] = unpack(vectors["levels"])[1][used]
-
+        levels, column_of = self._dense(vectors)
         reached = np.empty(len(row), np.int64)
         walking, offset = np.arange(len(row)), row * levels.shape[1]
         while walking.size:
-            for _ in range(8):
+            for _ in range(_STRIDE):
                 level = levels.take(offset + column_of.take(self.feature.take(node)))
                 node = self.low.take(node) + (level > self.threshold.take(node)).astype(np.int64)
             reached[walking] = node
@@ -67,140 +51,16 @@ class Branches(NamedTuple):
             walking, offset, node = walking[inner], offset[inner], node[inner]
         return reached
 
+    def _dense(self, vectors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The rows' levels as a matrix, and the column of each of ``terms`` in it.
 
-class BranchGrower:
-    """Grows branches to full depth, one step of the schedule at a time for all their nodes.
-
-    A *member* is one example in one branch. ``counts`` holds, per member, how often the bootstrap
-    drew it, followed by that number again for each of its labels and 0 for the others.
-    """
-
-    def __init__(self, branch: np.ndarray, counts: np.ndarray, min_split: int):
-        self.branch, self.min_split = branch, min_split
-        self.n_nodes = n_branches = branch.max() + 1
-        lane = np.uint16 if np.bincount(branch, counts[:, 0]).max() < 1 << 16 else np.uint32
-        self.n_counts = counts.shape[1]
-        self.counts = np.pad(counts.astype(lane), ((0, 0), (0, -self.n_counts % 4)))
-
-        capacity = 2 * len(branch)
-        self.low, self.parent = np.arange(capacity), np.arange(capacity)
-        self.term, self.gain = np.full(capacity, -1), np.zeros(capacity)
-        self.threshold = np.full(capacity, TOP_LEVEL)
-        self.size, self.is_open = np.zeros(capacity, np.int64), np.zeros(capacity, bool)
-        self.totals = np.zeros((capacity, self.counts.shape[1]), lane)
-        # Members are filed under the last high child they entered, and ``tip`` says how far down
-        # its low side has got. A split then only has to touch the few members that go high.
-        self.filed, self.tip = branch.copy(), np.arange(capacity)
-
-        totals = np.column_stack([np.bincount(branch, column) for column in self.counts.T])
-        self._describe(np.arange(n_branches), np.bincount(branch), totals)
-
-    def grow(
-        self, vectors: pa.Table, row: np.ndarray, trees: np.ndarray, steps: np.ndarray,
-        schedule: Schedule,
-    ) -> None:
-        """Split until no node can be. Members have a ``row``; branches a tree and a first step."""
-        entry_row, terms = unpack(vectors["terms"])
-        levels = unpack(vectors["levels"])[1]
-        offsets = np.searchsorted(entry_row, np.arange(len(vectors) + 1))
-        cycles, first_block = np.divmod(steps, schedule.steps)
-        live = np.flatnonzero(self.is_open[self.branch])
-        while live.size:
-            lengths = np.diff(offsets)[row[live]]
-            member = np.repeat(live, lengths)
-            skipped = offsets[row[live]] - (np.cumsum(lengths) - lengths)
-            entry = np.arange(len(member)) + np.repeat(skipped, lengths)
-            scale, shift = np.array([schedule.shuffle(*at) for at in zip(trees, cycles)]).T
-            branch, term, level = self.branch[member], terms[entry], levels[entry]
-            shuffled = (scale[branch] * term + shift[branch]) % schedule.prime
-            block, place = np.divmod(shuffled, schedule.width)
-
-            # A node that sits through a whole cycle unsplit holds copies of one vector.
-            newer = 0 if first_block.any() else self.n_nodes
-            due = np.flatnonzero(block >= first_block[branch])
-            due = due[np.argsort(block[due].astype(np.uint16), kind="stable")]
-            for at in np.split(due, _run_starts(block[due])[1:]):
-                at = at[self.is_open[self.tip[self.filed[member[at]]]]]
-                if at.size:
-                    self._split(member[at], term[at], place[at], level[at])
-            node = self.tip[self.filed[live]]
-            live = live[self.is_open[node] & (node >= newer)]
-            cycles, first_block = cycles + 1, np.zeros_like(first_block)
-
-    def _describe(self, nodes: np.ndarray, size: np.ndarray, totals: np.ndarray) -> None:
-        self.size[nodes], self.totals[nodes] = size, totals
-        mixed = ((totals > 0) & (totals < totals[:, :1])).any(axis=1)
-        self.is_open[nodes] = mixed & (size >= self.min_split)
-
-    def _split(
-        self, member: np.ndarray, term: np.ndarray, place: np.ndarray, level: np.ndarray
-    ) -> None:
-        """Split every node at the cut with the least Gini impurity among these stored weights."""
-        key = self.tip[self.filed[member]] << 32 | place << 16 | TOP_LEVEL - level
-        order = np.argsort(key)
-        key, member, level = key[order], member[order], level[order].astype(np.int64)
-        run_start = _run_starts(key >> 16)
-        first = np.repeat(run_start, np.diff(run_start, append=len(key)))
-
-        # Several counts share a 64-bit word, so one running sum serves them all. Carries between
-        # them cancel in the difference, because every count within a node fits its lane.
-        words = self.counts.view(np.uint64)
-        running = np.zeros((len(key) + 1, words.shape[1]), np.uint64)
-        np.cumsum(words.take(member, axis=0), axis=0, out=running[1:])
-        cut = np.append(_run_starts(key)[1:], len(key)) - 1
-        cut = cut[cut - first[cut] + 1 < self.size[key[cut] >> 32]]
-        if not cut.size:
-            return
-        node = key[cut] >> 32
-        high = running.take(cut + 1, axis=0) - running.take(first[cut], axis=0)
-        high = high.view(self.counts.dtype)
-        low = self.totals.take(node, axis=0) - high
-        purity = _squared_norms(high) / high[:, 0] + _squared_norms(low) / low[:, 0]
-
-        node_start = _run_starts(node)
-        highest = np.maximum.reduceat(purity, node_start)
-        best = np.flatnonzero(purity == np.repeat(highest, np.diff(node_start, append=len(node))))
-        best = best[_run_starts(node[best])]
-        node, cut, moved = node[best], cut[best], cut[best] - first[cut[best]] + 1
-        following = np.append(np.where(first[1:] == first[:-1], level[1:], 0), 0)
-
-        children = self.n_nodes + 2 * np.arange(len(node))
-        self.n_nodes += 2 * len(node)
-        self.low[node], self.parent[children], self.parent[children + 1] = children, node, node
-        self.term[node], self.threshold[node] = term[order[cut]], (level[cut] + following[cut]) // 2
-        self.gain[node] = highest - _squared_norms(self.totals[node]) / self.totals[node, 0]
-        self._describe(children, self.size[node] - moved, low[best])
-        self._describe(children + 1, moved, high[best])
-        self.tip[self.filed[member[cut]]] = children
-        going = np.arange(moved.sum()) + np.repeat(cut + 1 - np.cumsum(moved), moved)
-        self.filed[member[going]] = np.repeat(children + 1, moved)
-
-    def finish(self, trees: np.ndarray, tops: np.ndarray, min_splits: list[int]) -> Branches:
-        """Pack the branches, with the vote of each leaf under each minimum split size.
-
-        A larger minimum gives the same tree with its smallest nodes unsplit, so the leaf then
-        votes as its highest ancestor that is too small to split.
+        Terms that no row holds share column 0, which is all zeros.
         """
-        nodes = np.arange(self.n_nodes)
-        is_leaf = self.low[nodes] == nodes
-        voters = np.repeat(nodes[is_leaf, None], len(min_splits), axis=1)
-        for _ in range(max(min_splits) - self.min_split + 1):
-            above = self.parent[voters]
-            voters = np.where(self.size[above] < min_splits, above, voters)
-        # Most leaves are alike; a random projection finds the distinct ones without sorting rows.
-        words = self.totals[: self.n_nodes]
-        probe = np.random.default_rng(0).integers(1 << 64, size=words.shape[1], dtype=np.uint64)
-        _, sample, kind = np.unique((words @ probe)[voters], return_index=True, return_inverse=True)
-        totals = self.totals[voters.ravel()[sample], : self.n_counts].astype(np.int64)
-        ballots = np.zeros((self.n_nodes, len(min_splits)), np.int64)
-        ballots[is_leaf] = kind.reshape(voters.shape)
-
-        terms, used = np.unique(self.term[nodes[~is_leaf]], return_inverse=True)
-        feature = np.zeros(self.n_nodes, np.int64)
-        feature[~is_leaf] = used
-        gains = np.bincount(used, self.gain[nodes[~is_leaf]].clip(min=0))
-        votes = totals * VOTE_UNIT // totals[:, :1]
-        return Branches(
-            trees, tops, terms, gains, feature, self.threshold[nodes], self.low[nodes],
-            ballots.ravel(), votes.ravel(),
-        )
+        entry_row, term = unpack(vectors["terms"])
+        used = np.isin(term, self.terms)
+        present, column = np.unique(np.searchsorted(self.terms, term[used]), return_inverse=True)
+        column_of = np.zeros(len(self.terms) + 1, np.int64)
+        column_of[present] = np.arange(1, len(present) + 1)
+        levels = np.zeros((len(vectors), len(present) + 1), np.int16)
+        levels[entry_row[used], column + 1] = unpack(vectors["levels"])[1][used]
+        return levels, column_of

@@ -14,9 +14,13 @@ from tocsin.ml.forest.settings import ROOT, bundle_of, root_groups
 from tocsin.ml.forest.tasks import Reading, vote_in_bundle, vote_in_place
 from tocsin.ml.forest.trunks import descend_trunks
 from tocsin.operators.joins import lookup_join
+from tocsin.sources.scratch import materialize
 
+# A forest up to this size is copied to every executor; rows travel to a larger one.
 BROADCAST_BYTES = 256 << 20
-SHARD_LOAD = 2_000_000
+
+# The number of array elements that the rows sent to one bundle may bring into one task.
+SHARD_LOAD = 16_000_000
 
 _VECTOR = ["terms", "levels"]
 
@@ -110,42 +114,47 @@ class Forest:
         )
 
     def _vote_by_shuffle(self, vectors: DataFrame, readings: list[Reading]) -> DataFrame:
-        """Send the rows to the bundles they reach, a bounded shard to a task, and add the votes."""
+        """Take each row down the trunks, if any, and on to its branches; add up all its votes."""
         layout = self.layout
         others = vectors.drop(*_VECTOR).columns
-        n_votes = len(readings) * (1 + layout.n_labels)
         walkers = vectors.withColumn("node", F.lit(ROOT).cast("long"))
         if self.chains is None:
-            from_trunks = None
-            walkers = walkers.withColumn("trees", root_groups(layout.trees, layout.n_bundles))
+            trees = root_groups(layout.trees, layout.n_bundles)
+            votes = self._branch_votes(materialize(walkers).withColumn("trees", trees), readings)
         else:
             tree = F.explode(F.sequence(F.lit(0), F.lit(layout.trees - 1)))
             walkers = descend_trunks(walkers.withColumn("tree", tree), self.chains, layout.tiers)
             none = F.array_repeat(F.lit(0).cast("long"), 1 + layout.n_labels)
             cast = [F.when(F.col("tree") < n, F.col("votes")).otherwise(none) for n, _ in readings]
-            at_leaf = walkers.where(F.col("votes").isNotNull())
-            from_trunks = at_leaf.select(*others, F.concat(*cast).alias("votes"))
-            walkers = walkers.where(F.col("votes").isNull()).withColumn("trees", F.array("tree"))
+            is_at_leaf = F.col("votes").isNotNull()
+            from_trunks = walkers.where(is_at_leaf).select(*others, F.concat(*cast).alias("votes"))
+            onward = walkers.where(~is_at_leaf).withColumn("trees", F.array("tree"))
+            votes = self._branch_votes(onward.drop("tree", "votes"), readings).union(from_trunks)
+        n_votes = len(readings) * (1 + layout.n_labels)
+        totals = F.array(*[F.sum(F.col("votes")[n]) for n in range(n_votes)])
+        return votes.groupBy(*others).agg(totals.alias("votes"))
 
+    def _branch_votes(self, walkers: DataFrame, readings: list[Reading]) -> DataFrame:
+        """Shuffle stored rows to the bundle under their ``node``, a bounded shard to a task."""
+        layout = self.layout
+        voted = _voted(walkers.drop("trees", "node"))
+        others = voted.drop("votes").columns
         bundle = bundle_of(F.col("trees")[0], F.col("node"), layout.n_bundles)
-        walkers = walkers.select(*others, *_VECTOR, "trees", "node", bundle.alias("bundle"))
-        load = F.size("terms") + F.size("trees") + n_votes
-        shards = walkers.groupBy("bundle").agg(F.ceil(F.sum(load) / SHARD_LOAD).alias("shards"))
+        walkers = walkers.withColumn("bundle", bundle)
+        load = F.sum(F.size("terms") + F.size("trees") + len(readings) * (1 + layout.n_labels))
+        needed = F.ceil(load / SHARD_LOAD).alias("shards")
+        shards = materialize(walkers.groupBy("bundle").agg(needed))
 
         def sharded(rows: DataFrame, shard: Column):
             rows = lookup_join(rows, shards, ["bundle"]).select(*rows.columns, shard.alias("shard"))
             return rows.groupBy("bundle", "shard")
 
         task = partial(vote_in_bundle, readings, layout.n_labels)
-        votes = (
+        return (
             sharded(walkers, F.pmod(F.xxhash64(*others), F.col("shards")))
             .cogroup(sharded(self.bundles, F.explode(F.sequence(F.lit(0), F.col("shards") - 1))))
-            .applyInArrow(lambda rows, bundles: task(rows, bundles), _voted(vectors).schema)
+            .applyInArrow(lambda rows, bundles: task(rows, bundles), voted.schema)
         )
-        if from_trunks is not None:
-            votes = votes.unionByName(from_trunks)
-        totals = F.array(*[F.sum(F.col("votes")[n]) for n in range(n_votes)])
-        return votes.groupBy(*others).agg(totals.alias("votes"))
 
 
 def _voted(vectors: DataFrame) -> DataFrame:

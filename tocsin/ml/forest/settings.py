@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tocsin.functions.arrays import constant
 
+# The columns that identify a node, and the id of every tree's first one.
+NODE = ["tree", "node"]
 ROOT = 0
 
 

@@ -8,11 +8,12 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tocsin.ml.forest.branches import Branches, BranchGrower, unpack
+from tocsin.ml.forest.branches import Branches, unpack
+from tocsin.ml.forest.grower import BranchGrower
 from tocsin.ml.forest.schedule import Schedule
 
 # Tasks carry this code with them, so executors need not have the package installed.
-for module in (Branches.__module__, Schedule.__module__, __name__):
+for module in (Branches.__module__, BranchGrower.__module__, Schedule.__module__, __name__):
     cloudpickle.register_pickle_by_value(sys.modules[module])
 
 # Spark never looks inside the per-node arrays, and moves them far faster as bytes than as lists.

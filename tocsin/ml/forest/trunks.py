@@ -8,25 +8,26 @@ step. Up to and including the first step that disagrees with the draft, those co
 ones and the splits are final. The later ones become the next draft.
 """
 
-import operator
-from functools import partial, reduce
-from itertools import batched
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.ml.forest.branches import VOTE_UNIT
+from tocsin.ml.forest.histograms import best_splits
 from tocsin.ml.forest.schedule import Schedule, shuffle_columns
-from tocsin.ml.forest.settings import ForestSettings, row_load
+from tocsin.ml.forest.settings import NODE, ForestSettings
 from tocsin.operators.joins import fits_broadcast, lookup_join
-from tocsin.session import run_together
 from tocsin.sources.scratch import ScratchTable, materialize
 
-NODE = ["tree", "node"]
 STEPS_PER_DRAFT = 256
+
+# Rows that descend the trunks are stored after this many joins, which keeps the plans short.
 TIERS_PER_STAGE = 8
 
+_DRAFT = ["split_blocks", "split_terms", "thresholds"]
+
 
 class Trunks(NamedTuple):
     """The chains made in ``tiers`` passes, and the examples of the small nodes they lead to."""
@@ -44,24 +45,21 @@ def grow_trunks(
     ``members`` has a row per tree and drawn example: ``tree``, ``node``, ``step``, ``draws``,
     ``labels``, ``terms`` and ``levels``.
     """
-    no_draft = F.array().cast("array<int>")
-    nodes = members.select(*NODE, "step").distinct()
-    nodes = materialize(
-        nodes.withColumns(dict.fromkeys(["split_blocks", "split_terms", "thresholds"], no_draft))
-    )
-    tiers, finished, frontier = [], [], None
-    while not nodes.isEmpty():
-        drafts = _with_blocks(nodes, schedule)
-        steps = _best_splits(members, drafts, n_labels, schedule, min(settings.min_splits))
+    columns, no_draft = members.columns, F.array().cast("array<int>")
+    roots = members.select(*NODE, "step").distinct().withColumns(dict.fromkeys(_DRAFT, no_draft))
+    drafts = _with_blocks(materialize(roots), schedule)
+    members = _with_reach(members, drafts)
+    tiers, finished, stored = [], [], None
+    while not drafts.isEmpty():
+        steps = best_splits(members, n_labels, schedule, min(settings.min_splits))
         chains = materialize(_settle(steps, drafts, settings))
-        small, large = _route(members, chains)
-        done, ahead = run_together(
-            members.sparkSession, [partial(materialize, small), partial(ScratchTable, large)]
-        )
-        if frontier:
-            frontier.release()
-        frontier, members, nodes = ahead, ahead.rows, _large_children(chains)
-        finished.append(done)
+        drafts = _with_blocks(_large_children(chains), schedule)
+        moved = ScratchTable(_with_reach(_route(members.select(columns), chains), drafts))
+        if stored:
+            stored.release()
+        is_large = F.col("reach").isNotNull()
+        stored, members = moved, moved.rows.where(is_large)
+        finished.append(materialize(moved.rows.where(~is_large).select(columns)))
         tier = F.lit(len(tiers)).alias("tier")
         tiers.append(chains.select(tier, *NODE, "split_terms", "thresholds", "gains", "votes"))
     return Trunks(
@@ -126,112 +124,52 @@ def _with_blocks(nodes: DataFrame, schedule: Schedule) -> DataFrame:
     )
 
 
-def _purity(counts: list[Column]) -> Column:
-    """Squared counts over the weight; the more in both children, the less their Gini impurity."""
-    # Added in pairs, since one long sum over many labels would overflow Catalyst's stack.
-    squares = [count.cast("double") * count for count in counts]
-    while len(squares) > 1:
-        squares = [reduce(operator.add, pair) for pair in batched(squares, 2)]
-    return F.try_divide(squares[0], counts[0])
-
-
-def _best_splits(
-    members: DataFrame, drafts: DataFrame, n_labels: int, schedule: Schedule, min_split: int
-) -> DataFrame:
-    """Per node and block: what reaches that step along the draft, and the best cut there."""
-    draws = F.col("draws").cast("long")
-    counts = {"weight": draws} | {
-        f"label_{n}": F.when(F.array_contains("labels", n), draws).otherwise(0)
-        for n in range(n_labels)
-    }
-    amounts = {"size": F.lit(1), "load": row_load(n_labels)} | counts
-    sums = [F.sum(name).alias(name) for name in amounts]
-    reach = F.coalesce(F.get("split_blocks", _exit()), "last_block")
-    placed = lookup_join(members.drop("step"), drafts, NODE).withColumns(amounts | {"reach": reach})
-
-    vector = F.xxhash64("terms", "levels")
-    is_mixed = F.exists(F.array(*counts), lambda n: (n > 0) & (n < F.col("weight")))
-    is_open = is_mixed & (F.col("size") >= min_split) & (F.col("lowest") != F.col("highest"))
-    steps = materialize(
-        placed.groupBy(*NODE, "first_block", "reach")
-        .agg(*sums, F.min(vector).alias("lowest"), F.max(vector).alias("highest"))
-        .withColumn("block", F.explode(F.sequence("first_block", "reach")))
-        .groupBy(*NODE, "block")
-        .agg(*sums, F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
-        .select(*NODE, "block", *amounts, is_open.alias("is_open"))
-    )
+def _with_reach(members: DataFrame, drafts: DataFrame) -> DataFrame:
+    """Add ``reach``: the block at which a member would leave its node's draft, if that has one."""
+    reach = F.coalesce(F.get("split_blocks", _exit()), "last_block").alias("reach")
+    placed = lookup_join(members, drafts.drop("step"), NODE, "left")
+    return placed.select(*members.columns, "scale", "shift", "first_block", reach)
 
-    # A term has at most one row per level, so these windows are small however large the node is.
-    downward = Window.partitionBy(*NODE, "term").orderBy(F.desc("level"))
-    at_or_above = downward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    place = (F.col("scale") * F.col("term") + F.col("shift")) % schedule.prime
-    cell = [*NODE, "block", "place", "term", "level"]
-    cuts = (
-        placed.select("*", F.inline(F.arrays_zip("terms", "levels")).alias("term", "level"))
-        .withColumns({"place": place, "block": F.floor(place / schedule.width).cast("int")})
-        .where(F.col("block").between(F.col("first_block"), F.col("reach")))
-        .groupBy(*cell)
-        .agg(*sums)
-        .select(
-            *cell,
-            F.lead("level", default=0).over(downward).alias("next_level"),
-            *[F.sum(name).over(at_or_above).alias(f"high_{name}") for name in amounts],
-        )
-    )
 
-    totals, high = [F.col(name) for name in counts], [F.col(f"high_{name}") for name in counts]
-    purity = _purity(high) + _purity([total - part for total, part in zip(totals, high)])
-    preference = [purity.alias("purity"), -F.col("place"), "level"]
-    best = (
-        cuts.join(steps, [*NODE, "block"])
-        .where(F.col("is_open") & (F.col("high_size") < F.col("size")))
-        .withColumn("cut", F.struct(*preference, "next_level", "term", "high_size", "high_load"))
-        .groupBy(*NODE, "block")
-        .agg(F.max("cut").alias("cut"))
-    )
-    gain = F.greatest(F.col("cut.purity") - _purity(totals), F.lit(0.0))
-    return steps.join(best, [*NODE, "block"], "left").withColumns(
-        {"gain": gain, "counts": F.array(*counts)}
+def _is_large(size: Column, load: Column, settings: ForestSettings) -> Column:
+    # Only a branch can vote differently under different minimum split sizes.
+    is_disputed = size.between(min(settings.min_splits), max(settings.min_splits) - 1)
+    return (load > settings.task_load) & ~is_disputed
+
+
+def _chain_end(settings: ForestSettings) -> Column:
+    """Null at a step that the chain may pass; else its ``block`` and whether the rest is large."""
+    size, load, block = F.col("size"), F.col("load"), F.col("block")
+    drafted = (F.array_position("split_blocks", block) - 1).cast("int")
+    same_term = F.get("split_terms", drafted).eqNullSafe(F.col("cut.term"))
+    same_cut = F.get("thresholds", drafted).between(F.col("cut.next_level"), F.col("cut.level") - 1)
+    low_is_large = _is_large(
+        size - F.zeroifnull("cut.high_size"), load - F.zeroifnull("cut.high_load"), settings
     )
+    as_drafted = same_term & F.coalesce(same_cut, F.lit(True))
+    goes_on = as_drafted & low_is_large & (block < F.col("last_block"))
+    # A root may turn out small; its chain then ends before it starts.
+    is_small_root = (block == F.col("first_block")) & ~_is_large(size, load, settings)
+    return F.when(
+        is_small_root, F.struct((block - 1).alias("block"), F.lit(False).alias("is_large"))
+    ).when(~goes_on, F.struct(block, low_is_large.alias("is_large")))
 
 
 def _settle(steps: DataFrame, drafts: DataFrame, settings: ForestSettings) -> DataFrame:
     """Per node: the splits that are now final, the children they make, and the next draft."""
-
-    def is_large(size: Column, load: Column) -> Column:
-        # Only a branch can vote differently under different minimum split sizes.
-        is_disputed = size.between(min(settings.min_splits), max(settings.min_splits) - 1)
-        return (load > settings.task_load) & ~is_disputed
-
-    drafted = (F.array_position("split_blocks", F.col("block")) - 1).cast("int")
-    level, next_level = F.col("cut.level").cast("int"), F.col("cut.next_level")
-    as_drafted = F.get("split_terms", drafted).eqNullSafe(F.col("cut.term")) & F.coalesce(
-        F.get("thresholds", drafted).between(next_level, level - 1), F.lit(True)
-    )
-    high_size, high_load = F.zeroifnull("cut.high_size"), F.zeroifnull("cut.high_load")
-    low_is_large = is_large(F.col("size") - high_size, F.col("load") - high_load)
-    goes_on = as_drafted & low_is_large & (F.col("block") < F.col("last_block"))
+    midway = F.floor((F.col("cut.level").cast("int") + F.col("cut.next_level")) / 2)
     split = F.struct(
         "block",
         "cut.term",
-        F.floor((level + next_level) / 2).cast("int").alias("threshold"),
+        midway.cast("int").alias("threshold"),
         "gain",
-        is_large(high_size, high_load).alias("is_large"),
-    )
-    # A root may turn out small; its chain then ends before it starts.
-    end = F.when(
-        ~is_large(F.col("size"), F.col("load")),
-        F.struct((F.col("block") - 1).alias("block"), F.lit(False).alias("is_large")),
-    )
-    end = F.coalesce(
-        F.when(F.col("block") == F.col("first_block"), end),
-        F.when(~goes_on, F.struct("block", low_is_large.alias("is_large"))),
+        _is_large(F.col("cut.high_size"), F.col("cut.high_load"), settings).alias("is_large"),
     )
     chains = (
         steps.join(drafts, NODE)
         .groupBy(*NODE, (F.col("step") - F.col("first_block")).alias("cycle_start"))
         .agg(
-            F.min(end).alias("end"),
+            F.min(_chain_end(settings)).alias("end"),
             F.sort_array(F.collect_list(F.when(F.col("cut").isNotNull(), split))).alias("splits"),
             F.min_by(F.struct("counts", "is_open"), "block").alias("top"),
         )
@@ -255,16 +193,16 @@ def _settle(steps: DataFrame, drafts: DataFrame, settings: ForestSettings) -> Da
     )
 
 
-def _route(members: DataFrame, chains: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Move the members to the chains' children: those of small nodes, those of large ones."""
-    growing = chains.where(F.col("votes").isNull()).drop("gains", "votes", "draft")
-    moved = (
-        lookup_join(members, growing, NODE)
+def _route(members: DataFrame, chains: DataFrame) -> DataFrame:
+    """Move the members to the chains' children; the members of leaves are done with."""
+    growing = chains.where(F.col("votes").isNull())
+    exits = growing.select(*NODE, "split_terms", "thresholds", "child_steps")
+    return (
+        lookup_join(members, exits, NODE)
         .withColumn("exit", _exit())
         .withColumns({"node": _child(F.col("exit")), "step": F.get("child_steps", "exit")})
+        .select(members.columns)
     )
-    is_large = F.get("child_is_large", "exit")
-    return tuple(moved.where(side).select(*members.columns) for side in (~is_large, is_large))
 
 
 def _large_children(chains: DataFrame) -> DataFrame:

@@ -4,17 +4,20 @@ MLlib would fit the labels one by one and rescale the features, which slows conv
 terms. Here one pass over the examples gives the gradients of all labels.
 """
 
-from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.ml.forest.branches import unpack
+from tocsin.ml.lbfgs import minimize
+from tocsin.ml.training_set import TrainingSet
 from tocsin.operators.joins import lookup_join
 from tocsin.operators.labels import label_indices, name_list
 from tocsin.operators.ranking import number_rows
@@ -29,10 +32,6 @@ PENALTY = 0.0005
 # terms that stay has a bound that does not grow with the corpus.
 NEGLIGIBLE_COEFFICIENT = 0.001
 
-# Fitting ends when the coefficients are about this close to the optimum.
-TOLERANCE = 0.005
-MAX_PASSES = 200
-
 # Labels are fitted in groups whose coefficients stay within this size, since they are broadcast.
 GROUP_BYTES = 32 << 20
 
@@ -50,20 +49,18 @@ class LinearClassifier:
     coefficients: DataFrame
 
     @classmethod
-    def fit(
-        cls, examples: DataFrame, labels: list[str], vocabulary: DataFrame, penalty: float = PENALTY
-    ) -> "LinearClassifier":
+    def fit(cls, data: TrainingSet, vocabulary: DataFrame, penalty: float = PENALTY) -> Self:
         """Minimise mean log loss plus ``penalty`` times the squared term coefficients.
 
-        ``examples`` has ``id``, ``labels`` and ``terms``; ``vocabulary`` has ``term`` and ``idf``.
+        ``vocabulary`` is a stored table of ``term`` and ``idf``.
         """
-        spark, n = examples.sparkSession, examples.count()
+        spark, examples, n = data.examples.sparkSession, data.examples, data.size
         weights = materialize(vectorize(examples.select("id", "terms"), vocabulary))
         masses = weights.groupBy("term").agg(F.sum("weight").alias("mass"))
         relevant = masses.where(F.col("mass") >= n * 2 * penalty * NEGLIGIBLE_COEFFICIENT)
         features = number_rows(relevant.select("term"), ["term"], "feature", start=_INTERCEPT + 1)
         n_features = features.count() + 1
-        targets = examples.select("id", label_indices(F.col("labels"), labels).alias("labels"))
+        targets = examples.select("id", label_indices(F.col("labels"), data.labels).alias("labels"))
         rows = materialize(
             _design(examples.select("id"), weights, features)
             .groupBy("id")
@@ -74,16 +71,11 @@ class LinearClassifier:
         supports = dict(rows.select(F.explode("labels")).groupBy("col").count().collect())
 
         parts = [small_table(spark, [], _COEFFICIENTS)]
-        group_size = max(GROUP_BYTES // (8 * n_features), 1)
-        for first in range(0, len(labels), group_size):
-            group = range(first, min(first + group_size, len(labels)))
+        for group in batched(range(len(data.labels)), max(GROUP_BYTES // (8 * n_features), 1)):
             shares = np.array([supports.get(label, 0) / max(n, 1) for label in group])
             values = _fit_group(rows, n, n_features, np.array(group), shares, penalty)
-            lists = pa.ListArray.from_arrays(np.arange(n_features + 1) * len(group), values.ravel())
-            columns = [np.arange(n_features), np.full(n_features, first), lists]
-            table = pa.table(columns, names=["feature", "first_label", "values"])
-            parts.append(materialize(spark.createDataFrame(table, _COEFFICIENTS)))
-        return cls(labels, vocabulary, features, reduce(DataFrame.union, parts))
+            parts.append(_store_coefficients(spark, values, first_label=group[0]))
+        return cls(data.labels, vocabulary, features, reduce(DataFrame.union, parts))
 
     def probabilities(self, documents: DataFrame) -> DataFrame:
         """One row per analyzed document and ``category_name``, with its ``probability``."""
@@ -110,6 +102,16 @@ def _design(keys: DataFrame, weights: DataFrame, features: DataFrame) -> DataFra
     return terms.union(intercepts)
 
 
+def _store_coefficients(spark: SparkSession, values: np.ndarray, first_label: int) -> DataFrame:
+    n_features, n_labels = values.shape
+    columns = {
+        "feature": np.arange(n_features),
+        "first_label": np.full(n_features, first_label),
+        "values": pa.ListArray.from_arrays(np.arange(n_features + 1) * n_labels, values.ravel()),
+    }
+    return materialize(spark.createDataFrame(pa.table(columns), _COEFFICIENTS))
+
+
 def _fit_group(
     rows: DataFrame, n: int, n_features: int, labels: np.ndarray, shares: np.ndarray, penalty: float
 ) -> np.ndarray:
@@ -128,7 +130,7 @@ def _fit_group(
             loss, gradient = _log_loss(rows, labels[varies], point)
             return loss / n + (ridge * point**2).sum(axis=0) / 2, gradient / n + ridge * point
 
-        values[:, varies] = _minimize(objective, values[:, varies], curvature)
+        values[:, varies] = minimize(objective, values[:, varies], curvature)
     return values
 
 
@@ -161,39 +163,3 @@ def _log_loss(
     sums = np.zeros((len(point) + 1, len(labels)))
     sums[totals["slot"].to_numpy()] = np.column_stack(totals.columns[1:])
     return sums[-1], sums[:-1]
-
-
-def _minimize(objective: Callable, point: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-    """L-BFGS with backtracking, run independently on every column of ``point``.
-
-    ``curvature`` is a low estimate of each coordinate's second derivative; it scales the steps and
-    turns the gradient into a distance from the optimum.
-    """
-
-    def dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return np.einsum("ij,ij->j", left, right)
-
-    loss, gradient = objective(point)
-    history, step = deque(maxlen=8), np.ones(len(loss))
-    scale = np.full(len(loss), 0.25)
-    for _ in range(MAX_PASSES):
-        is_active = np.linalg.norm(gradient / curvature, axis=0) > TOLERANCE
-        if not is_active.any():
-            return point
-        direction, weights = -gradient, []
-        for move, change, inverse in reversed(history):
-            weights.append(inverse * dot(move, direction))
-            direction -= weights[-1] * change
-        direction *= scale / curvature
-        for move, change, inverse in history:
-            direction += move * (weights.pop() - inverse * dot(change, direction))
-
-        move = direction * step * is_active
-        new_loss, new_gradient = objective(point + move)
-        is_better = is_active & (new_loss <= loss + 1e-4 * dot(gradient, move))
-        move, change = move * is_better, (new_gradient - gradient) * is_better
-        point, gradient, loss = point + move, gradient + change, np.where(is_better, new_loss, loss)
-        step, bend = np.where(is_better, 1, step / 4), dot(move, change)
-        history.append((move, change, np.divide(1, bend, out=np.zeros(len(loss)), where=bend > 0)))
-        np.divide(bend, dot(change, change / curvature), out=scale, where=bend > 0)
-    raise RuntimeError(f"the linear model did not converge in {MAX_PASSES} passes")

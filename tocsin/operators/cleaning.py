@@ -1,8 +1,4 @@
-"""From raw message and label records to the rows of the two stored tables.
-
-Records are judged and unpacked before the shuffle that picks the first of each id. That shuffle then
-carries only what a job goes on to use, which for many jobs is no text at all.
-"""
+"""From raw message and label records to the rows of the two stored tables."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +29,7 @@ def measured_messages(records: DataFrame, order: str = "record_no") -> DataFrame
 
 
 def _first_unless_blank(records: DataFrame, message: Column, order: str) -> DataFrame:
+    """Texts are judged before the shuffle, so it carries them only for jobs that use them."""
     judged = records.withColumns({"message": message, "_is_blank": is_blank(F.col("message"))})
     return first_records(judged, order).where(~F.col("_is_blank")).drop(order, "_is_blank")
 
@@ -47,23 +44,18 @@ def label_entries(records: DataFrame) -> DataFrame:
     )
 
 
-def unpack_labels(records: DataFrame) -> DataFrame:
-    """Replace ``categories`` by the ``names`` that it turns on and its ``broken`` entries."""
-    string = F.col("categories")
-    parts = {"names": packed.positive_names(string), "broken": packed.broken_entries(string)}
-    return records.withColumns(parts).drop("categories")
+def positive_labels(records: DataFrame) -> DataFrame:
+    """One row of ``id`` and ``category_name`` per entry that is on; broken entries are skipped."""
+    entry = F.col("entry")
+    positive = label_entries(records).where(packed.is_positive(entry))
+    return positive.select("id", packed.entry_name(entry).alias("category_name"))
 
 
-def positive_labels(unpacked: DataFrame) -> DataFrame:
-    """One row of ``id`` and ``category_name`` per entry that is on."""
-    return unpacked.select("id", F.explode("names").alias("category_name"))
+def normalize_categories(records: DataFrame, order: str = "record_no") -> DataFrame:
+    """The rows of table ``categories``."""
+    return positive_labels(first_records(records, order))
 
 
-def broken_entries(unpacked: DataFrame, *origin: str) -> DataFrame:
+def broken_entries(records: DataFrame, *origin: str) -> DataFrame:
     """The entries that a strict load refuses, after the columns that say where they came from."""
-    return unpacked.select(*origin, F.inline("broken"))
-
-
-def normalize_categories(records: DataFrame, order: str = "record_no") -> DataFrame:
-    """The rows of table ``categories``."""
-    return positive_labels(first_records(unpack_labels(records), order))
+    return records.select(*origin, F.inline(packed.broken_entries(F.col("categories"))))

@@ -59,11 +59,6 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str)
     return spread.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
-def same_key(left: DataFrame, right: DataFrame, key: Sequence[str]) -> list[Column]:
-    """A join condition under which null is a key like any other."""
-    return [left[name].eqNullSafe(right[name]) for name in key]
-
-
 def without_known_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``known``, a table that is usually far larger.
 

@@ -147,7 +147,7 @@ def compare_models(reviews: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def judged_scores(reviews: DataFrame, models: DataFrame) -> DataFrame:
-    """One row per usable review and label with a valid ``score``, and whether it truly ``is_on``."""
+    """One row per usable review and label with a valid ``score``, and its true flag ``is_on``."""
     places = F.posexplode("scores").alias("index", "score")
     truth = is_on(F.get("true_flags", F.col("index"))).alias("is_on")
     return (

@@ -75,7 +75,9 @@ def frequent_ngrams(corpus: DataFrame, n: int, share: float) -> DataFrame:
     )
 
 
-def length_percentiles(messages: DataFrame, length: Column, percentiles: Sequence[int]) -> DataFrame:
+def length_percentiles(
+    messages: DataFrame, length: Column, percentiles: Sequence[int]
+) -> DataFrame:
     """Per non-null genre and percentile: a non-null ``length`` that stands about there."""
     fractions = [percentile / 100 for percentile in percentiles]
     lengths = F.percentile_approx(length.cast("long"), fractions, QUANTILE_ACCURACY)

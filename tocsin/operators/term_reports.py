@@ -8,7 +8,6 @@ from tocsin.functions.metrics import ratio
 from tocsin.operators.analyzer import Analyzer
 from tocsin.operators.joins import lookup_join
 from tocsin.operators.ranking import top_per_group
-from tocsin.operators.tfidf import term_counts
 from tocsin.sources.scratch import materialize
 
 TERMS_PER_LABEL = 20

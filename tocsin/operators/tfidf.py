@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tocsin.functions.arrays import tally
 from tocsin.functions.metrics import smoothed_idf
 from tocsin.functions.text import ngrams
-from tocsin.operators.joins import lookup_join
+from tocsin.operators.joins import fits_broadcast, lookup_join, salted_join
 from tocsin.operators.ranking import number_rows
 from tocsin.session import run_together
 from tocsin.sources.scratch import materialize
@@ -108,8 +108,11 @@ def vectorize(corpus: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .orderBy("term")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    # Whole documents shuffle far more cheaply than their exploded terms would for the window.
-    counts = index_counts(corpus.repartition(*key), vocabulary)
+    if fits_broadcast(vocabulary):
+        # Whole documents shuffle far more cheaply than their exploded terms would for the window.
+        counts = term_counts(corpus.repartition(*key)).join(F.broadcast(vocabulary), "term")
+    else:
+        counts = salted_join(term_counts(corpus), vocabulary, ["term"], "inner")
     return counts.withColumn("weight", value / F.sqrt(F.sum(value * value).over(document)))
 
 

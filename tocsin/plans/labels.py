@@ -10,6 +10,7 @@ from tocsin.operators import distributions, labels, sampling
 from tocsin.operators.cleaning import first_records
 from tocsin.operators.ranking import number_rows
 from tocsin.plans.data_folder import DataFolder, scratch_store
+from tocsin.sources.scratch import materialize
 
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -17,8 +18,10 @@ def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return data.messages, data.categories
 
 
-def _names(spark: SparkSession, data_dir: str) -> list[str]:
-    return labels.collect_names(distinct_labels(spark, data_dir))
+def _tables_and_names(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, list[str]]:
+    messages, categories = _tables(spark, data_dir)
+    categories = materialize(categories)
+    return messages, categories, labels.collect_names(labels.distinct_labels(messages, categories))
 
 
 def _comma_list(numbers: Column) -> Column:
@@ -55,8 +58,9 @@ def label_display_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message and label with ``indicators``: a 0 or 1 for every label of the dictionary."""
-    indicators = labels.one_hot(F.col("category_name"), _names(spark, data_dir))
-    return join_messages_labels(spark, data_dir).withColumn("indicators", _comma_list(indicators))
+    messages, categories, names = _tables_and_names(spark, data_dir)
+    indicators = _comma_list(labels.one_hot(F.col("category_name"), names))
+    return labels.join_labels(messages, categories).withColumn("indicators", indicators)
 
 
 def one_hot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +70,7 @@ def one_hot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_hot_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled message with how often each label of the dictionary is stored for it."""
-    matrix = labels.multi_hot(*_tables(spark, data_dir), _names(spark, data_dir))
+    matrix = labels.multi_hot(*_tables_and_names(spark, data_dir))
     return matrix.withColumn("label_counts", _comma_list(F.col("label_counts")))
 
 
@@ -131,4 +135,4 @@ def label_set_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_dictionary_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where today's dictionary would give the flags of an earlier model the wrong name."""
     models = DataFolder(spark, data_dir).read("past_models")
-    return labels.dictionary_drift(models, _names(spark, data_dir))
+    return labels.dictionary_drift(models, labels.collect_names(distinct_labels(spark, data_dir)))

@@ -79,7 +79,7 @@ def cast_label_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_positive_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that are on, with the record and place that each stored label comes from."""
-    positive = cast_label_flag(spark, data_dir).where(F.col("flag") == 1)
+    positive = explode_labels(spark, data_dir).where(packed.is_positive(F.col("entry")))
     name = packed.entry_name(F.col("entry")).alias("category_name")
     return positive.select("record_no", "id", "entry_no", name)
 

@@ -144,5 +144,5 @@ def linear_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's probability for every submitted text under ridge logistic regression."""
     data = DataFolder(spark, data_dir)
     examples, weights = data.training_set(), materialize(tfidf.idf_weights(data.corpus()))
-    model = LinearClassifier.fit(examples.examples, examples.labels, weights)
+    model = LinearClassifier.fit(examples, weights)
     return model.probabilities(data.analyzer.analyze(data.requests(), "query_text"))

@@ -143,5 +143,6 @@ class Store:
             youngest = [folder for folder in folders if folder["generation"] == generation]
             if len(youngest) < FOLDERS_PER_GENERATION:
                 return table | {"folders": folders}
-            merged = self._write(name, self._read(table | {"folders": youngest}), generation + 1)
+            well_sized = self._read(table | {"folders": youngest}).hint("rebalance")
+            merged = self._write(name, well_sized, generation + 1)
             folders = folders[: -len(youngest)] + merged["folders"]
