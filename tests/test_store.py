@@ -1,5 +1,6 @@
 """Stores and scratch tables."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
+from tocsin.session import run_together
 from tocsin.sources import scratch
 from tocsin.sources import store as store_module
 from tocsin.sources.store import ConcurrentChange, MissingTable, Store
@@ -60,6 +62,17 @@ def test_jobs_conflict_only_over_the_same_table(spark, store):
         store.commit(append={"a": spark.range(1)})
 
 
+def test_jobs_that_commit_at_once_lose_nothing(spark, store):
+    run_together(spark, [partial(store.commit, notes={name: 1}) for name in "abcdefgh"])
+    assert store.latest().notes == dict.fromkeys("abcdefgh", 1)
+
+
+def test_a_keyed_table_cannot_be_appended_to(spark, store):
+    store = store.commit(upsert={"numbers": (spark.range(1), ["id"])})
+    with pytest.raises(ValueError, match="takes only upserts"):
+        store.commit(append={"numbers": spark.range(1)})
+
+
 def test_the_latest_of_many_versions_is_found(store):
     for number in range(1, 21):
         store = store.commit(notes={"number": number})

@@ -68,6 +68,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     parser = argparse.ArgumentParser(prog="tocsin", description="Message analytics on Spark.")
     parser.add_argument("--rows", type=int, default=100, help="the most rows to print per table")
+    parser.add_argument("--web-ui", action="store_true", help="serve Spark's web pages meanwhile")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -79,7 +80,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tocsin").setLevel(logging.INFO)
     try:
-        args.run(build_session(), args)
+        args.run(build_session(web_ui=args.web_ui), args)
     except (etl.InvalidInput, MissingTable, FileNotFoundError) as error:
         print(f"tocsin: {error}", file=sys.stderr)
         return 1

@@ -18,10 +18,11 @@ ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStor
 SPREAD_BYTES_PER_CORE = range(16 << 10, 2 << 20)
 
 
-def build_session(app_name: str = "tocsin") -> SparkSession:
+def build_session(app_name: str = "tocsin", web_ui: bool = False) -> SparkSession:
     """Return the running session or start one; master and sizes come from ``spark-submit``."""
     return SparkSession.getActiveSession() or (
         SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", web_ui)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)

@@ -1,9 +1,13 @@
 """Small files and folders on whatever file system the session can reach."""
 
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Not every file system's rename refuses to replace a file, so the jobs of one process take turns.
+_PUBLISHING = Lock()
+
 
 class SharedPath:
     """A path on HDFS, an object store or a mounted disk, reached through Hadoop."""
@@ -28,16 +32,19 @@ class SharedPath:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
-        """Create the file so that readers see all of it or none; never replace one."""
+    def publish_text(self, text: str) -> bool:
+        """Create the file so that readers see all of it or none; false if one is there already."""
         pending = self._path.suffix(f".{uuid4().hex}.pending")
         stream = self._fs.create(pending, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(pending, self._path):
-            raise FileExistsError(self.qualified())
+        with _PUBLISHING:
+            is_published = not self.exists() and self._fs.rename(pending, self._path)
+        if not self.exists():
+            raise OSError(f"could not create {self.qualified()}")
+        return is_published
 
     def remove(self) -> None:
         """Delete the folder now."""

@@ -90,15 +90,17 @@ class Store:
             writes[name] = partial(self._extend, name, rows, list(key))
         written = dict(zip(writes, run_together(self.spark, writes.values())))
 
-        latest = self.latest()
         touched = {*written, *drop}
-        for name in touched:
-            if latest._tables.get(name) != self._tables.get(name):
-                raise ConcurrentChange(f"table {name!r} in {self.path} was changed by another job")
-        untouched = {name: table for name, table in latest._tables.items() if name not in touched}
-        state = {"tables": untouched | written, "notes": {**latest.notes, **(notes or {})}}
-        self._version_file(latest.version + 1).publish_text(json.dumps(state, indent=1))
-        return Store(self.spark, self.path, latest.version + 1)
+        while True:
+            latest = self.latest()
+            for name in touched:
+                if latest._tables.get(name) != self._tables.get(name):
+                    raise ConcurrentChange(f"another job changed table {name!r} in {self.path}")
+            kept = {name: table for name, table in latest._tables.items() if name not in touched}
+            state = {"tables": kept | written, "notes": {**latest.notes, **(notes or {})}}
+            # If another job takes this number first, build on its version instead.
+            if self._version_file(latest.version + 1).publish_text(json.dumps(state, indent=1)):
+                return Store(self.spark, self.path, latest.version + 1)
 
     def _version_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/versions/{version:010d}.json")
@@ -133,6 +135,8 @@ class Store:
     def _extend(self, name: str, rows: DataFrame, key: list[str]) -> dict:
         if name not in self:
             return self._write(name, rows) | {"key": key}
+        if self._tables[name]["key"] not in ([], key):
+            raise ValueError(f"table {name!r} takes only upserts by {self._tables[name]['key']}")
         table = self._tables[name] | {"key": key}
         stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(table["schema"])}
         if dict(rows.dtypes) != stored:
