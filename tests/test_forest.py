@@ -142,6 +142,19 @@ def test_trees_that_fit_a_task_match_plain_trees(train, unseen, plain_trees, n_t
     assert_gains_like_plain_trees(forest, plain_trees)
 
 
+def test_samples_that_fit_a_task_need_no_trunks(train, unseen, plain_trees, n_terms):
+    forest = grow_forest(train, N_LABELS, n_terms, replace(SETTINGS, task_load=700))
+    assert forest.chains is None
+    assert_scores_like_plain_trees(forest, unseen, plain_trees)
+
+
+def test_trees_that_share_a_task_are_the_same_trees(spark, train, unseen, plain_trees, n_terms):
+    many = SETTINGS.trees * spark.sparkContext.defaultParallelism
+    forest = grow_forest(train, N_LABELS, n_terms, replace(SETTINGS, trees=many))
+    assert forest.layout.n_bundles < many
+    assert_scores_like_plain_trees(forest, unseen, plain_trees)
+
+
 def test_forest_too_large_to_broadcast_scores_the_same(
     train, unseen, plain_trees, n_terms, monkeypatch
 ):
@@ -185,7 +198,7 @@ def test_one_example_and_no_examples(spark, monkeypatch, broadcast_bytes):
     rows = small_table(spark, [(1, [1], [], [])], SCHEMA)
     for examples, scores in [(rows, [0, 1]), (rows.limit(0), [0, 0])]:
         forest = grow_forest(examples, 2, 0, ForestSettings(trees=20))
-        assert forest.score(rows.drop("labels")).collect() == [(1, scores)]
+        assert forest.score(rows.union(rows).drop("labels")).collect() == [(1, scores)] * 2
 
 
 @pytest.mark.parametrize("rate", [1.0, 0.1])

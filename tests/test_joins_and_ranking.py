@@ -67,13 +67,13 @@ def test_array_lookups_keep_order_and_repeats(spark, long_key, is_inline):
     entries = [("a", "x"), ('é"\\\n', "y"), ("", "z"), ("🙏", "drop"), (long_key, "w")]
     lookup = joins.ArrayLookup(spark.createDataFrame(entries, "key string, value string"))
     assert lookup.is_inline == is_inline
-    rows = [(1, ["b", "a", "🙏", 'é"\\\n', "a", "", long_key]), (2, []), (None, ["🙏"])]
+    rows = [(1, ["b", "a", "🙏", 'é"\\\n', "a", "", long_key]), (2, []), *[(None, ["🙏"])] * 2]
     rewritten = lookup.rewrite(
         spark.createDataFrame(rows, "id int, items array<string>"),
         "items",
         lambda item, value: F.when(~value.eqNullSafe("drop"), F.coalesce(value, item)),
     )
-    assert_rows(rewritten, [(1, ["b", "x", "y", "x", "z", "w"]), (2, []), (None, [])])
+    assert_rows(rewritten, [(1, ["b", "x", "y", "x", "z", "w"]), (2, []), (None, []), (None, [])])
 
 
 @pytest.mark.parametrize(

@@ -42,7 +42,7 @@ DEFAULT_SETTINGS = ModelSettings()
 class Classifier:
     """A fitted model. It always analyzes text the way its examples were analyzed.
 
-    In every scoring method, the columns besides the text must tell the rows apart; they are kept.
+    The scoring methods keep every column besides the text.
     """
 
     labels: list[str]

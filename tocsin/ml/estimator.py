@@ -25,7 +25,7 @@ from tocsin.sources.word_lists import training_analyzer
 
 
 class MessageClassifierModel(Model, HasInputCol, HasPredictionCol, MLReadable, MLWritable):
-    """Adds ``predictionCol`` to distinct rows: the labels that are on for their ``inputCol``."""
+    """Adds ``predictionCol``: the labels that are on for the text in ``inputCol``."""
 
     def __init__(self, classifier: Classifier | None = None):
         super().__init__()

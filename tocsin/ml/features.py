@@ -61,7 +61,7 @@ class Vectorizer:
     def transform(self, documents: DataFrame) -> DataFrame:
         """Turn ``terms`` into ascending indices and add the ``levels`` of their TF-IDF weights.
 
-        Unknown terms are ignored. The other columns must tell the rows apart.
+        Unknown terms are ignored.
         """
         grams = _with_ngrams(documents, self.settings)
         known = self._lookup.rewrite(grams, "terms", lambda _, found: found)

@@ -51,21 +51,25 @@ def grow_forest(
     roots = vectors.select("id", "labels", "terms", "levels").withColumns(
         {"node": F.lit(ROOT).cast("long"), "step": F.lit(0).cast("long")}
     )
-    if load_in_tasks(roots) <= 1:
+    chains, tiers, load = None, 0, load_in_tasks(roots)
+    if load <= 1 and cores < settings.trees:
         # Each tree is a single branch, and the trees of a bundle share one copy of the examples.
-        chains, tiers, n_bundles = None, 0, min(cores, settings.trees)
+        n_bundles = cores
         members = roots.withColumn("trees", root_groups(settings.trees, n_bundles))
         members = members.withColumn("draws", F.transform("trees", draws))
     else:
-        drawn = (
+        n_bundles = settings.trees
+        members = (
             roots.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(settings.trees - 1))))
             .withColumn("draws", draws(F.col("tree")))
             .where(F.col("draws") > 0)
             .drop("id")
         )
-        chains, tiers, members = grow_trunks(drawn, n_labels, schedule, settings)
-        # Branches are dealt by hash, so leave each task room for an unlucky deal.
-        n_bundles = max(math.ceil(2 * load_in_tasks(members)), cores)
+        share_drawn = 1 - math.exp(-settings.sample_rate)
+        if load * share_drawn > 1:
+            chains, tiers, members = grow_trunks(members, n_labels, schedule, settings)
+            # Branches are dealt by hash, so leave each task room for an unlucky deal.
+            n_bundles = max(math.ceil(2 * load_in_tasks(members)), cores)
         members = members.withColumns({"trees": F.array("tree"), "draws": F.array("draws")})
 
     bundle = bundle_of(F.col("trees")[0], F.col("node"), n_bundles).alias("bundle")

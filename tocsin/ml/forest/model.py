@@ -6,7 +6,7 @@ from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tocsin.functions.arrays import let
@@ -23,6 +23,7 @@ BROADCAST_BYTES = 256 << 20
 SHARD_LOAD = 16_000_000
 
 _VECTOR = ["terms", "levels"]
+_PARTIAL_VOTES = "_row bigint, votes array<bigint>"
 
 
 class Variant(NamedTuple):
@@ -55,10 +56,7 @@ class Forest:
     chains: DataFrame | None
 
     def score(self, vectors: DataFrame) -> DataFrame:
-        """Replace ``terms`` and ``levels`` by ``scores``: each label's mean share of the leaves.
-
-        The other columns must tell the rows apart.
-        """
+        """Replace ``terms`` and ``levels`` by ``scores``: each label's mean share of the leaves."""
         whole = Variant(self.layout.trees, min(self.layout.min_splits))
         return self.score_variants(vectors, [whole]).drop("variant")
 
@@ -108,54 +106,48 @@ class Forest:
 
     def _vote_in_place(self, vectors: DataFrame, readings: list[Reading]) -> DataFrame:
         copy, n_labels = self._shared_copy, self.layout.n_labels
+        voted = vectors.drop(*_VECTOR).withColumn("votes", F.lit(None).cast("array<bigint>"))
         return vectors.mapInArrow(
-            lambda batches: vote_in_place(copy.value, readings, n_labels, batches),
-            _voted(vectors).schema,
+            lambda batches: vote_in_place(copy.value, readings, n_labels, batches), voted.schema
         )
 
     def _vote_by_shuffle(self, vectors: DataFrame, readings: list[Reading]) -> DataFrame:
         """Take each row down the trunks, if any, and on to its branches; add up all its votes."""
         layout = self.layout
-        others = vectors.drop(*_VECTOR).columns
-        walkers = vectors.withColumn("node", F.lit(ROOT).cast("long"))
+        rows = materialize(vectors.withColumn("_row", F.monotonically_increasing_id()))
+        walkers = rows.select("_row", *_VECTOR, F.lit(ROOT).cast("long").alias("node"))
         if self.chains is None:
             trees = root_groups(layout.trees, layout.n_bundles)
-            votes = self._branch_votes(materialize(walkers).withColumn("trees", trees), readings)
+            votes = self._branch_votes(walkers.withColumn("trees", trees), readings)
         else:
             tree = F.explode(F.sequence(F.lit(0), F.lit(layout.trees - 1)))
             walkers = descend_trunks(walkers.withColumn("tree", tree), self.chains, layout.tiers)
             none = F.array_repeat(F.lit(0).cast("long"), 1 + layout.n_labels)
             cast = [F.when(F.col("tree") < n, F.col("votes")).otherwise(none) for n, _ in readings]
             is_at_leaf = F.col("votes").isNotNull()
-            from_trunks = walkers.where(is_at_leaf).select(*others, F.concat(*cast).alias("votes"))
+            from_trunks = walkers.where(is_at_leaf).select("_row", F.concat(*cast))
             onward = walkers.where(~is_at_leaf).withColumn("trees", F.array("tree"))
             votes = self._branch_votes(onward.drop("tree", "votes"), readings).union(from_trunks)
         n_votes = len(readings) * (1 + layout.n_labels)
-        totals = F.array(*[F.sum(F.col("votes")[n]) for n in range(n_votes)])
-        return votes.groupBy(*others).agg(totals.alias("votes"))
+        totals = F.array(*[F.sum(F.col("votes")[n]) for n in range(n_votes)]).alias("votes")
+        return rows.join(votes.groupBy("_row").agg(totals), "_row").drop("_row", *_VECTOR)
 
     def _branch_votes(self, walkers: DataFrame, readings: list[Reading]) -> DataFrame:
         """Shuffle stored rows to the bundle under their ``node``, a bounded shard to a task."""
         layout = self.layout
-        voted = _voted(walkers.drop("trees", "node"))
-        others = voted.drop("votes").columns
         bundle = bundle_of(F.col("trees")[0], F.col("node"), layout.n_bundles)
         walkers = walkers.withColumn("bundle", bundle)
         load = F.sum(F.size("terms") + F.size("trees") + len(readings) * (1 + layout.n_labels))
         needed = F.ceil(load / SHARD_LOAD).alias("shards")
         shards = materialize(walkers.groupBy("bundle").agg(needed))
 
-        def sharded(rows: DataFrame, shard: Column):
+        def sharded(rows: DataFrame, shard: Column) -> GroupedData:
             rows = lookup_join(rows, shards, ["bundle"]).select(*rows.columns, shard.alias("shard"))
             return rows.groupBy("bundle", "shard")
 
         task = partial(vote_in_bundle, readings, layout.n_labels)
         return (
-            sharded(walkers, F.pmod(F.xxhash64(*others), F.col("shards")))
+            sharded(walkers, F.pmod(F.xxhash64("_row"), F.col("shards")))
             .cogroup(sharded(self.bundles, F.explode(F.sequence(F.lit(0), F.col("shards") - 1))))
-            .applyInArrow(lambda rows, bundles: task(rows, bundles), voted.schema)
+            .applyInArrow(lambda rows, bundles: task(rows, bundles), _PARTIAL_VOTES)
         )
-
-
-def _voted(vectors: DataFrame) -> DataFrame:
-    return vectors.drop(*_VECTOR).withColumn("votes", F.lit(None).cast("array<bigint>"))

@@ -22,7 +22,7 @@ class ForestSettings:
             the smallest of them.
         sample_rate: the size of each tree's bootstrap sample, as a share of the examples.
         seed: decides the bootstrap samples and the terms that each split may choose from.
-        task_load: roughly the number of stored weights that one task may hold, at about 60 bytes
+        task_load: roughly the number of stored weights that one task may hold, at about 100 bytes
             each. It decides where the work happens and never changes the trees.
     """
 
@@ -30,7 +30,7 @@ class ForestSettings:
     min_splits: tuple[int, ...] = (2,)
     sample_rate: float = 1.0
     seed: int = 0
-    task_load: int = 16_000_000
+    task_load: int = 10_000_000
 
     def __post_init__(self) -> None:
         if self.trees < 1 or min(self.min_splits) < 2:

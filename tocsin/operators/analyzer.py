@@ -88,7 +88,7 @@ class Analyzer:
         return cls(lemmas.select("token", clean_token(F.col("lemma")).alias("term")), tokenizer)
 
     def analyze(self, rows: DataFrame, text: str) -> DataFrame:
-        """Replace column ``text`` by ``terms``; the other columns must tell the rows apart."""
+        """Replace column ``text`` by ``terms``; null text has none."""
         return self.rewrite(self.tokenize(rows, text), "terms")
 
     def tokenize(self, rows: DataFrame, text: str) -> DataFrame:

@@ -98,30 +98,25 @@ class ArrayLookup:
     ) -> DataFrame:
         """Turn each element into ``replace(element, value)``, in order, leaving out nulls.
 
-        ``value`` is null for an element that the table lacks. The other columns of ``rows`` must
-        tell the rows apart.
+        ``value`` is null for an element that the table lacks.
         """
         if self.is_inline:
             replaced = F.transform(column, lambda item: replace(item, self._value_of(item)))
             return rows.withColumn(column, F.array_compact(replaced))
-        # The other columns ride on a row's first element only, and a digest of them regroups it.
-        others = F.struct(*rows.drop(column).columns)
-        digest = F.unhex(F.sha2(F.to_json(others), 256))
-        elements = (
-            rows.select(digest.alias("row"), others.alias("others"), F.col(column).alias("keys"))
-            .repartition("row")
-            .select("row", "others", F.posexplode_outer("keys").alias("place", "key"))
-            .withColumn("others", F.when(F.zeroifnull("place") == 0, F.col("others")))
-        )
-        item = replace(F.col("key"), F.col("value"))
+        return self._rewrite_by_join(rows, column, replace(F.col("key"), F.col("value")))
+
+    def _rewrite_by_join(self, rows: DataFrame, column: str, item: Column) -> DataFrame:
+        """Explode, join and regroup. Storing the rows first gives each a number that stays put."""
+        numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+        arrays = numbered.select("_row", column).repartition("_row")
+        elements = arrays.select("_row", F.posexplode_outer(column).alias("place", "key"))
         kept = F.collect_list(F.when(item.isNotNull(), F.struct("place", item.alias("item"))))
-        return (
+        rewritten = (
             lookup_join(elements, self._table, ["key"], "left")
-            .groupBy("row")
-            .agg(F.any_value("others", True).alias("others"), F.sort_array(kept).alias("items"))
-            .select("others.*", F.col("items.item").alias(column))
-            .select(*rows.columns)
+            .groupBy("_row")
+            .agg(F.sort_array(kept)["item"].alias(column))
         )
+        return numbered.drop(column).join(rewritten, "_row").select(*rows.columns)
 
     def _value_of(self, item: Column) -> Column:
         bucket = F.get(self._buckets, (F.crc32(item) % self._bucket_count).cast("int"))
