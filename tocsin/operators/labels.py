@@ -1,4 +1,8 @@
-"""Putting stored messages and their labels together, in the shapes that training needs."""
+"""Putting stored messages and their labels together, in the shapes that training needs.
+
+A stored id has one message and the labels of one record, however often it was delivered, so the
+joins and lists by id here meet no skew.
+"""
 
 from collections.abc import Sequence
 

@@ -22,7 +22,8 @@ def marking_terms(examples: DataFrame, limit: int = TERMS_PER_LABEL) -> DataFram
     n = examples.count()
     by_label = examples.select("terms", F.posexplode("labels").alias("index", "category_name"))
     label_totals = by_label.groupBy("category_name").agg(F.count("*").alias("with_label"))
-    # Every example has exactly one first label, so one aggregate yields the term totals too.
+    # Every example has exactly one first label, so one aggregate yields the term totals too. The
+    # window then sees only one row per label, however common its term is.
     cells = (
         by_label.select("index", "category_name", F.explode("terms").alias("term"))
         .groupBy("category_name", "term")
