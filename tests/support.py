@@ -2,14 +2,14 @@
 
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -64,6 +64,14 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
     assert_rows(frame, rows)
 
 
+def evaluate(
+    spark: SparkSession, expression: Callable, values: Iterable, data_type: str = "string"
+) -> list:
+    """What a function of a column gives for each of ``values``."""
+    frame = spark.createDataFrame([(value,) for value in values], f"value {data_type}")
+    return [row[0] for row in frame.select(expression(frame.value)).collect()]
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The plan that Spark would start running."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, sql_rows
+from tests.support import assert_rows, evaluate, sql_rows
 from tocsin.functions.arrays import tally
 from tocsin.functions.labels import display_name
 from tocsin.functions.sentences import split_sentences, treebank_tokens
@@ -20,11 +20,6 @@ from tocsin.plans.data_folder import DataFolder
 from tocsin.sources.word_lists import training_analyzer
 
 
-def evaluate(spark, expression, values, data_type="string") -> list:
-    frame = spark.createDataFrame([(value,) for value in values], f"value {data_type}")
-    return [row[0] for row in frame.select(expression(F.col("value"))).collect()]
-
-
 def assert_tokens(spark, tokenizer, cases: dict[str | None, str]) -> None:
     found = evaluate(spark, lambda value: tokenizer(lower_case(value)), cases)
     assert dict(zip(cases, map(" ".join, found))) == cases

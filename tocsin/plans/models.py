@@ -16,7 +16,12 @@ from tocsin.ml.estimator import MessageClassifier
 from tocsin.ml.features import EVERY_TERM
 from tocsin.ml.linear import LinearClassifier
 from tocsin.operators import evaluation, tfidf
-from tocsin.operators.labels import training_examples
+from tocsin.operators.labels import (
+    collect_names,
+    distinct_labels,
+    labelled_messages,
+    training_examples,
+)
 from tocsin.operators.sampling import hold_out
 from tocsin.plans.data_folder import DataFolder, scratch_store
 from tocsin.sources.scratch import materialize, scratch_path
@@ -143,6 +148,9 @@ def backfill_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's probability for every submitted text under ridge logistic regression."""
     data = DataFolder(spark, data_dir)
-    examples, weights = data.training_set(), materialize(tfidf.idf_weights(data.corpus()))
-    model = LinearClassifier.fit(examples, weights)
+    # The weights come from all messages, labelled or not, so those are analyzed just once.
+    corpus, categories = materialize(data.corpus()), materialize(data.categories)
+    names = collect_names(distinct_labels(data.messages, categories))
+    examples = TrainingSet(materialize(labelled_messages(corpus, categories)), names, data.analyzer)
+    model = LinearClassifier.fit(examples, materialize(tfidf.idf_weights(corpus)))
     return model.probabilities(data.analyzer.analyze(data.requests(), "query_text"))
