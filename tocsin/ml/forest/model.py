@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark import Broadcast
@@ -22,6 +23,9 @@ BROADCAST_BYTES = 256 << 20
 # The number of array elements that the rows sent to one bundle may bring into one task.
 SHARD_LOAD = 16_000_000
 
+# Forests that are fitted side by side are fetched in turn, so that their sizes never add up.
+_FETCHING = Lock()
+
 _VECTOR = ["terms", "levels"]
 _PARTIAL_VOTES = "_row bigint, votes array<bigint>"
 
@@ -102,7 +106,8 @@ class Forest:
             return None
         if (self.bundles.agg(F.sum("n_bytes")).first()[0] or 0) > BROADCAST_BYTES:
             return None
-        return self.bundles.sparkSession.sparkContext.broadcast(self.bundles.toArrow())
+        with _FETCHING:
+            return self.bundles.sparkSession.sparkContext.broadcast(self.bundles.toArrow())
 
     def _vote_in_place(self, vectors: DataFrame, readings: list[Reading]) -> DataFrame:
         copy, n_labels = self._shared_copy, self.layout.n_labels
