@@ -5,10 +5,9 @@ by that number again for each of its labels and 0 for the others. A split sends
 weight for a term exceeds a threshold to the *high* child, and all others to the *low* one.
 """
 
-from typing import NamedTuple, Self
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tocsin.ml.forest.branches import VOTE_UNIT, Branches, unpack
 from tocsin.ml.forest.schedule import Schedule
@@ -16,18 +15,6 @@ from tocsin.ml.forest.schedule import Schedule
 _TOP_LEVEL = np.iinfo(np.int16).max
 
 
-class _Weights(NamedTuple):
-    """Stored weights: whose they are, of which term, at which place of its block, and how large."""
-
-    member: np.ndarray
-    term: np.ndarray
-    place: np.ndarray
-    level: np.ndarray
-
-    def take(self, indices: np.ndarray) -> Self:
-        return self._make(values.take(indices) for values in self)
-
-
 class BranchGrower:
     """Splits all open nodes of many branches together, one step of the schedule at a time."""
 
@@ -67,15 +54,18 @@ class BranchGrower:
         while live.size:
             held = vectors.take(row[live])
             owner, term = unpack(held["terms"])
-            branch = self.branch[live][owner]
+            member, level = live.take(owner), pc.list_flatten(held["levels"]).to_numpy()
+            branch = self.branch.take(member)
             scale, shift = np.array([schedule.shuffle(*at) for at in zip(trees, cycles)]).T
-            shuffled = (scale[branch] * term + shift[branch]) % schedule.prime
-            block, place = np.divmod(shuffled, schedule.width)
-            weights = _Weights(live[owner], term, place, unpack(held["levels"])[1])
+            block, place = schedule.locate(term, scale.take(branch), shift.take(branch))
+            if first_block.any():
+                block[block < first_block.take(branch)] = schedule.steps
 
             # A node that sits through a whole cycle unsplit holds copies of one vector.
             first_new = 0 if first_block.any() else self.n_nodes
-            self._run_cycle(weights, block, np.flatnonzero(block >= first_block[branch]))
+            rank = place << 16 | _TOP_LEVEL - level
+            for offered in _group_indices(block, schedule.steps):
+                self._split(member.take(offered), term.take(offered), rank.take(offered))
             node = self._node_of(live)
             live = live[self.is_open[node] & (node >= first_new)]
             cycles, first_block = cycles + 1, np.zeros_like(first_block)
@@ -109,23 +99,20 @@ class BranchGrower:
         is_mixed = ((totals > 0) & (totals < totals[:, :1])).any(axis=1)
         self.is_open[nodes] = is_mixed & (size >= self.min_split)
 
-    def _run_cycle(self, weights: _Weights, block: np.ndarray, due: np.ndarray) -> None:
-        """Offer the ``due`` weights, block by block, to the nodes that are open at that step."""
-        due = due[np.argsort(block[due].astype(np.uint16), kind="stable")]
-        for offered in np.split(due, _run_starts(block[due])[1:]):
-            offered = offered[self.is_open[self._node_of(weights.member[offered])]]
-            if offered.size:
-                self._split(weights.take(offered))
+    def _split(self, member: np.ndarray, term: np.ndarray, rank: np.ndarray) -> None:
+        """Split each open node at the cut with the least Gini impurity among one block's weights.
 
-    def _split(self, weights: _Weights) -> None:
-        """Split every node at the cut with the least Gini impurity among these stored weights.
-
-        Sorted by node, term and falling level, the weights form one run per node and term. A cut
-        sends the weights from the ``first`` of a run to some ``last`` one to the high child.
+        ``rank`` orders the weights by term and then, in its last 16 bits, by falling level. Sorted,
+        they form one run per node and term. A cut sends the weights from the ``first`` of a run to
+        some ``last`` one to the high child.
         """
-        key = self._node_of(weights.member) << 32 | weights.place << 16 | _TOP_LEVEL - weights.level
-        order = np.argsort(key)
-        key, weights = key[order], weights.take(order)
+        node = self._node_of(member)
+        order = np.flatnonzero(self.is_open.take(node))
+        if not order.size:
+            return
+        key = node << 32 | rank
+        order = order.take(np.argsort(key.take(order)))
+        key, member = key.take(order), member.take(order)
         run_first = np.repeat(*_runs(key >> 16))
         last = np.append(_run_starts(key)[1:], len(key)) - 1
         leaves_some_low = last - run_first[last] + 1 < self.size[key[last] >> 32]
@@ -134,19 +121,19 @@ class BranchGrower:
             return
 
         node, first = key[last] >> 32, run_first[last]
-        high = self._sum_counts(weights.member, first, last)
+        high = self._sum_counts(member, first, last)
         purity = _purity(high) + _purity(self.totals.take(node, axis=0) - high)
         best = _first_maximum(purity, node)
         node, first, last = node[best], first[best], last[best]
 
-        level = weights.level.astype(np.int64)
-        next_level = np.append(np.where(run_first[1:] == run_first[:-1], level[1:], 0), 0)
-        self.term[node] = weights.term[last]
-        self.threshold[node] = (level[last] + next_level[last]) // 2
+        following = np.minimum(last + 1, len(key) - 1)
+        level, next_level = (_TOP_LEVEL - (key[at] & _TOP_LEVEL) for at in (last, following))
+        next_level[(following == last) | (run_first[following] != first)] = 0
+        self.term[node], self.threshold[node] = term[order[last]], (level + next_level) // 2
         self.gain[node] = purity[best] - _purity(self.totals[node])
         n_high = last - first + 1
         going_high = np.arange(n_high.sum()) + np.repeat(last + 1 - np.cumsum(n_high), n_high)
-        self._add_children(node, high[best], n_high, weights.member[going_high])
+        self._add_children(node, high[best], n_high, member[going_high])
 
     def _sum_counts(self, member: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """The summed counts of each stretch of ``member`` from ``first`` to ``last``."""
@@ -188,6 +175,12 @@ class BranchGrower:
         return kind.reshape(voters.shape), distinct * VOTE_UNIT // distinct[:, :1]
 
 
+def _group_indices(group: np.ndarray, n_groups: int) -> list[np.ndarray]:
+    """For each number below ``n_groups``, the indices at which ``group`` holds it."""
+    order = np.argsort(group.astype(np.min_scalar_type(n_groups)), kind="stable")
+    return np.split(order, np.cumsum(np.bincount(group)))[:n_groups]
+
+
 def _run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
 

@@ -15,6 +15,7 @@ import itertools
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +45,16 @@ class Schedule:
         digest = hashlib.sha256(f"{self.seed}:{tree}:{cycle}".encode()).hexdigest()
         return 1 + int(digest[:12], 16) % (self.prime - 1), int(digest[12:24], 16) % self.prime
 
+    def locate(
+        self, term: np.ndarray, scale: np.ndarray, shift: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The block of each term under its shuffle, and its place within that block."""
+        # numpy divides by a constant several times faster than it takes the remainder.
+        shuffled = scale * term + shift
+        shuffled -= shuffled // self.prime * self.prime
+        block = shuffled // self.width
+        return block, shuffled - block * self.width
+
 
 def shuffle_columns(seed: int, tree: Column, cycle: Column, prime: Column) -> tuple[Column, Column]:
     """:meth:`Schedule.shuffle` as Spark expressions."""
