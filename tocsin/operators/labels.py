@@ -90,15 +90,17 @@ def multi_hot(messages: DataFrame, categories: DataFrame, names: Sequence[str])
     return messages.join(stored, "id").select("id", "message", counts.alias("label_counts"))
 
 
-def dictionary_drift(models: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Compare each model's ``category_names`` with today's ``names``, place by place."""
-    pairs = F.arrays_zip(F.col("category_names").alias("old"), name_list(names).alias("new"))
-    old, new = F.col("pair.old"), F.col("pair.new")
-    return models.select("model_id", F.posexplode(pairs).alias("index", "pair")).select(
-        "model_id",
-        (F.col("index") + 1).cast("long").alias("label_no"),
-        old.alias("model_name"),
-        new.alias("dictionary_name"),
-        F.coalesce(old == new, F.lit(False)).alias("agrees"),
-        F.nullifzero(F.array_position(name_list(names), old)).alias("moved_to"),
+def dictionary_drift(models: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Compare each model's ``category_names`` with today's stored dictionary, place by place."""
+    longer = F.greatest(F.size("category_names"), F.lit(dictionary.count())).cast("long")
+    places = F.explode(F.when(longer > 0, F.sequence(F.lit(1), longer)))
+    old, new = F.col("model_name"), F.col("dictionary_name")
+    current = dictionary.select("category_name", "id")
+    return (
+        models.withColumn("label_no", places)
+        .withColumn("model_name", F.try_element_at("category_names", F.col("label_no").cast("int")))
+        .join(current.toDF("dictionary_name", "label_no"), "label_no", "left")
+        .join(current.toDF("model_name", "moved_to"), "model_name", "left")
+        .withColumn("agrees", F.coalesce(old == new, F.lit(False)))
+        .select("model_id", "label_no", old, new, "agrees", "moved_to")
     )

@@ -135,4 +135,5 @@ def label_set_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_dictionary_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where today's dictionary would give the flags of an earlier model the wrong name."""
     models = DataFolder(spark, data_dir).read("past_models")
-    return labels.dictionary_drift(models, labels.collect_names(distinct_labels(spark, data_dir)))
+    dictionary = labels.label_dictionary(distinct_labels(spark, data_dir))
+    return labels.dictionary_drift(models, dictionary)
