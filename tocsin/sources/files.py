@@ -20,6 +20,10 @@ class SharedPath:
         """The absolute form of the path, with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """The absolute form of the path, escaped for libraries other than Hadoop."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path)
