@@ -54,7 +54,9 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str)
         return marked.select(*side.columns, salt.alias("_salt"))
 
     salts = F.coalesce("_salts", F.lit(1))
-    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    # Spark refuses to hash maps.
+    values = [F.col(name).cast("string") if "map<" in kind else name for name, kind in rows.dtypes]
+    spread = salted(rows, F.pmod(F.xxhash64(*values), salts))
     copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copies, [*key, "_salt"], how).drop("_salt")
 

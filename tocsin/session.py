@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -10,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tocsin.sources.files import SharedPath
+
 # The streams remember every id they have seen, which outgrows the default on-heap state store.
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Inputs of this many stored bytes per core are worth spreading: less is too little work to share
 # out, and more gets enough tasks anyway.
 SPREAD_BYTES_PER_CORE = range(16 << 10, 2 << 20)
+SPREAD_FILES_PER_CORE = 8
 
 
 def build_session(app_name: str = "tocsin", web_ui: bool = False) -> SparkSession:
@@ -48,10 +52,10 @@ def spread(rows: DataFrame) -> DataFrame:
     returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming:
+    files = [] if rows.isStreaming else rows.inputFiles()
+    if len(files) > SPREAD_FILES_PER_CORE * cores:
         return rows
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    stored = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+    stored = sum(SharedPath(rows.sparkSession, unquote(uri)).size() for uri in files)
     return rows.repartition(cores) if stored // cores in SPREAD_BYTES_PER_CORE else rows
 
 

@@ -28,6 +28,10 @@ class SharedPath:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of the file."""
+        return self._fs.getFileStatus(self._path).getLen()
+
     def read_text(self) -> str:
         """The whole file, decoded as UTF-8."""
         stream = self._fs.open(self._path)
