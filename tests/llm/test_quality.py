@@ -35,7 +35,8 @@ def test_the_risk_of_the_negatives_does_not_run_below_zero():
     random = np.random.default_rng(1)
     positives, unlabelled = random.normal(size=(15, 40)), random.normal(size=(25, 40))
     model = quality.minimize_risk(positives, unlabelled, prior=0.5)
-    as_bad = [np.logaddexp(0, x @ model.weights + model.bias).mean() for x in (unlabelled, positives)]
+    margins = [x @ model.weights + model.bias for x in (unlabelled, positives)]
+    as_bad = [np.mean(1 / (1 + np.exp(-margin))) for margin in margins]
     assert as_bad[0] - 0.5 * as_bad[1] > -0.05
 
 

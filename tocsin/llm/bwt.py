@@ -18,6 +18,7 @@ END = 0
 # Two ranks and a position share one 64-bit sort key.
 MAX_SHARD_SUFFIXES = (1 << 21) - 1
 MAX_STRING_BYTES = (1 << 16) - 1
+EXACT_FLOAT_BITS = 53
 
 
 @dataclass(frozen=True)
@@ -119,7 +120,7 @@ class _Heads:
         codes = np.cumsum(np.bincount(first_symbols) > 0, dtype=np.uint64) - np.uint64(1)
         self.place_bits = len(one_on).bit_length()
         self._symbol_bits = max(int(codes[-1]).bit_length(), 1)
-        self.count = (64 - self.place_bits) // self._symbol_bits
+        self.count = min(64 - self.place_bits, EXACT_FLOAT_BITS) // self._symbol_bits
         first = codes[first_symbols] << (self.count - 1) * self._symbol_bits
         ends = np.flatnonzero(first_symbols == END)
         self.keys, self.after = first, one_on
@@ -134,11 +135,13 @@ class _Heads:
 
     def shared(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """With how many equal bytes pairs of heads begin."""
-        difference, lowest_bit = a ^ b, a & -a
-        count = np.zeros(len(a), np.uint16)
-        for shift in range(0, self.count * self._symbol_bits, self._symbol_bits):
-            count += (difference < 1 << shift) & (lowest_bit < 1 << shift + self._symbol_bits)
-        return count * (a != 0)
+        bits = np.arange(EXACT_FLOAT_BITS + 1)
+        symbols_above = (self.count + -bits // self._symbol_bits).astype(np.uint16)
+        count = symbols_above.take(np.frexp((a ^ b).view(np.int64))[1])
+        equal = np.flatnonzero(a == b)
+        lowest_bit = a[equal] & -a[equal]
+        count[equal] = (symbols_above[np.frexp(lowest_bit)[1]] + 1) * (lowest_bit > 0)
+        return count
 
     def sort(self, keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Both arrays, ordered by key and then by place."""

@@ -37,7 +37,7 @@ def near_duplicate_vectors(
 
     Rows link if their labels are equal, they meet in a lattice cell and their cosine in double
     precision reaches ``threshold``; without a ``label_column`` all rows are compared. The default
-    family finds about 999 in 1,000 pairs that lie just at the threshold, and more of the closer
+    family finds over 999 in 1,000 pairs that lie just at the threshold, and more of the closer
     ones. ``component_id`` is the smallest id that links lead to, and ``kept`` marks that id.
 
     A row with a null label, or a vector that is null, empty, zero or holds a null or non-finite

@@ -37,9 +37,9 @@ class LatticeHash:
     threshold land. Less spread raises recall; more lattices make chance meetings rarer.
     """
 
-    tables: int = 12
+    tables: int = 10
     lattices: int = 2
-    probes: int = 4
+    probes: int = 3
     spread: float = 0.15
     seed: int = 42
 

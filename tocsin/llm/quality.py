@@ -22,10 +22,13 @@ from tocsin.llm.frames import TextFunction, bytes_of, map_texts
 
 # The kinds of ASCII characters whose shares of a text are features. Two more kinds are all other
 # ASCII characters, and everything beyond ASCII.
-CHARACTER_KINDS = (ascii_lowercase, ascii_uppercase, digits, " \t", "\r\n", ".", ",;:", "!?", "'\"-()")
+CHARACTER_KINDS = (
+    ascii_lowercase, ascii_uppercase, digits, " \t", "\r\n", ".", ",;:", "!?", "'\"-()",
+)
 FEATURES = len(CHARACTER_KINDS) + 2 + 7
 
-STEPS, LEARNING_RATE, WEIGHT_DECAY = 400, 0.05, 1e-3
+STEPS, BALANCED_STEPS = 300, 100
+LEARNING_RATE, WEIGHT_DECAY = 0.05, 1e-3
 SCORE_BINS = 200
 # The chance that the prior's confidence bound fails.
 PRIOR_RISK = 0.1
@@ -50,6 +53,17 @@ class QualityModel:
         return featured.withColumn("score", self.probability(F.col("features")))
 
 
+@dataclass(frozen=True)
+class _Sample:
+    features: np.ndarray
+    half: np.ndarray
+
+    def outside(self, half: bool) -> np.ndarray:
+        """The rows of the other half, or all of them if that has none."""
+        others = self.features[self.half != half]
+        return others if len(others) else self.features
+
+
 def with_features(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Add ``features``: the mix of characters, the lengths and the repetition of the whole text."""
     return map_texts(docs, bytes_of(text_column), _start_measuring, "features array<float>")
@@ -62,30 +76,38 @@ def fit_quality(featured: DataFrame, is_trusted: Column, sample_rows: int = 20_0
     ``sample_rows`` rows of either kind, chosen by a hash of the row; the prior counts every row,
     repeated ones again. Without positives or without rows, every text scores one half.
     """
+    row_hash = F.xxhash64(F.struct("*").cast("string"))
     rows = featured.select(
         "features",
         F.coalesce(is_trusted, F.lit(False)).alias("is_trusted"),
-        (F.xxhash64(F.struct("*").cast("string")) / 2.0**64 + 0.5).alias("draw"),
+        (row_hash / 2.0**64 + 0.5).alias("draw"),
+        (row_hash % 2 == 0).alias("half"),
     )
     n_trusted, n_all = rows.agg(F.count_if("is_trusted"), F.count("*")).first()
     if not n_trusted:
         return QualityModel((0.0,) * FEATURES, 0.0, 0.5)
-    positives = _sample(rows.where("is_trusted"), n_trusted, sample_rows)
-    unlabelled = _sample(rows, n_all, sample_rows)
-    # Under too low a prior the scores are off, but they rank the documents well enough to find it.
-    ranking = minimize_risk(positives, unlabelled, prior=0.5)
-    return minimize_risk(positives, unlabelled, _estimate_prior(rows, ranking))
+    samples = [
+        _sample(rows.where("is_trusted"), n_trusted, sample_rows),
+        _sample(rows, n_all, sample_rows),
+    ]
+    positives, unlabelled = (sample.features for sample in samples)
+    return minimize_risk(positives, unlabelled, _estimate_prior(rows, samples))
 
 
 def minimize_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
-    """Minimize the non-negative unbiased logistic risk by Adam, on standardized features."""
+    """Minimize the non-negative unbiased sigmoid risk by Adam, on standardized features.
+
+    The first steps take the prior to be one half, which weighs both classes alike and keeps the
+    bounded loss from settling on the larger class for everything.
+    """
     mean, scale = unlabelled.mean(axis=0), np.maximum(unlabelled.std(axis=0), 0.01)
     good, mixed = (np.insert((x - mean) / scale, 0, 1, axis=1) for x in (positives, unlabelled))
     theta, momentum, energy = np.zeros((3, good.shape[1]))
     for step in range(1, STEPS + 1):
-        good_as_good = _loss(good, theta, 1)
-        as_bad = _loss(mixed, theta, -1) - prior * _loss(good, theta, -1)
-        gradient = (prior * good_as_good + as_bad if as_bad[0] >= 0 else -as_bad)[1:]
+        share = 0.5 if step <= BALANCED_STEPS else prior
+        on_positives = share * _loss(good, theta, 1)
+        on_negatives = _loss(mixed, theta, -1) - share * _loss(good, theta, -1)
+        gradient = (on_positives + on_negatives if on_negatives[0] >= 0 else -on_negatives)[1:]
         gradient[1:] += WEIGHT_DECAY * theta[1:]
         momentum += 0.1 * (gradient - momentum)
         energy += 0.01 * (gradient**2 - energy)
@@ -109,21 +131,31 @@ def best_bin_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
 
 
 def _loss(rows: np.ndarray, theta: np.ndarray, label: int) -> np.ndarray:
-    """The mean logistic loss of calling all ``rows`` by ``label``, followed by its gradient."""
-    losses = np.logaddexp(0, -label * (rows @ theta))
-    return np.append(losses.sum(), label * np.expm1(-losses) @ rows) / len(rows)
+    """The mean sigmoid loss of calling all ``rows`` by ``label``, followed by its gradient."""
+    losses = 0.5 - 0.5 * np.tanh(label * (rows @ theta) / 2)
+    return np.append(losses.sum(), label * (losses * (losses - 1)) @ rows) / len(rows)
 
 
-def _sample(rows: DataFrame, count: int, limit: int) -> np.ndarray:
+def _sample(rows: DataFrame, count: int, limit: int) -> _Sample:
     """The features of the ``limit`` rows with the lowest draws; few others leave their task."""
     likely = rows.where(F.col("draw") <= 2 * limit / count)
     drawn = (rows if likely.isEmpty() else likely).orderBy("draw").limit(limit)
-    features = drawn.select("features").toArrow()[0].combine_chunks().flatten()
-    return features.to_numpy().reshape(-1, FEATURES).astype(np.float64)
+    features, half = drawn.select("features", "half").toArrow().columns
+    matrix = features.combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
+    return _Sample(matrix.astype(np.float64), half.to_numpy())
 
 
-def _estimate_prior(rows: DataFrame, ranking: QualityModel) -> float:
-    score_bin = F.floor(ranking.probability(F.col("features")) * SCORE_BINS)
+def _estimate_prior(rows: DataFrame, samples: list[_Sample]) -> float:
+    """Rank each half of the corpus by a model of the other half, fitted under even odds."""
+    first, second = (
+        minimize_risk(*[sample.outside(half) for sample in samples], prior=0.5)
+        for half in (True, False)
+    )
+    features = F.col("features")
+    score = F.when(F.col("half"), first.probability(features)).otherwise(
+        second.probability(features)
+    )
+    score_bin = F.floor(score * SCORE_BINS)
     counts = rows.groupBy(score_bin).agg(F.count_if("is_trusted"), F.count("*")).collect()
     _, trusted, unlabelled = np.array(sorted(counts, reverse=True)).T
     return best_bin_prior(trusted, unlabelled)
