@@ -12,7 +12,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.llm.frames import attach, digest, let, store, text_of
+from tocsin.functions.arrays import let
+from tocsin.llm.frames import attach, digest, store, text_of
 from tocsin.llm.spans import merge_spans, or_no_spans, outside
 from tocsin.operators.joins import lookup_join
 

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -14,6 +14,7 @@ from tocsin.operators.joins import lookup_join
 from tocsin.sources.scratch import ScratchTable
 
 SLICE_BYTES = 2 << 20
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 TextFunction = Callable[[pa.Array], list]
@@ -34,18 +35,23 @@ def digest(value: Column) -> Column:
     return F.unhex(F.substring(F.sha2(value, 256), 1, 32))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, even if ``body`` uses it in an array lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def free_name() -> str:
     """A column name that no input has."""
     return f"_{uuid4().hex}"
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few slices at a time, unless the session has its own limit.
+
+    A batch is buffered on both sides, and both keep that memory once they have had it.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, 2 * SLICE_BYTES)
+
+
 def store(rows: DataFrame) -> ScratchTable:
     """Write a step's result to shared storage and free the shuffle files that led to it."""
+    use_small_batches(rows.sparkSession)
     settings = rows.sparkSession.conf
     before = settings.get(SHUFFLE_CLEANUP)
     settings.set(SHUFFLE_CLEANUP, "true")
@@ -66,6 +72,7 @@ def map_texts(
 
     Each task calls ``start`` once for a function that turns a slice of texts into those columns.
     """
+    use_small_batches(docs.sparkSession)
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
 

@@ -23,9 +23,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.arrays import let
 from tocsin.llm import bwt, winnowing
 from tocsin.llm.batches import bounded_ranges, raw_bytes, run_starts, text_slices, to_list
-from tocsin.llm.frames import SLICE_BYTES, attach, bytes_of, digest, let, store
+from tocsin.llm.frames import SLICE_BYTES, attach, bytes_of, digest, store
 from tocsin.llm.spans import merge_spans, or_no_spans, outside
 from tocsin.operators.joins import lookup_join
 
