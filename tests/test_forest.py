@@ -13,6 +13,7 @@ from tocsin.ml.forest import ForestSettings, grow_forest, model, tasks, trunks
 from tocsin.ml.forest.fitting import bootstrap_draws
 from tocsin.ml.forest.schedule import Schedule, shuffle_columns
 from tocsin.session import small_table
+from tocsin.sources.scratch import ScratchTable
 
 SCHEMA = "id bigint, labels array<int>, terms array<int>, levels array<smallint>"
 N_LABELS = 3
@@ -161,8 +162,11 @@ def test_forest_too_large_to_broadcast_scores_the_same(
     monkeypatch.setattr(model, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(model, "SHARD_LOAD", 200)
     forest = grow_forest(train.repartition(3), N_LABELS, n_terms, SETTINGS)
-    assert "CoGroups" in physical_plan(forest.score(unseen))
+    assert "Exchange" not in physical_plan(forest.score(unseen))
     assert_scores_like_plain_trees(forest, unseen, plain_trees)
+    monkeypatch.setattr(model, "STREAMED_BYTES", 0)
+    assert "CoGroups" in physical_plan(replace(forest).score(unseen))
+    assert_scores_like_plain_trees(replace(forest), unseen, plain_trees)
 
 
 def test_nodes_too_large_for_a_task_give_the_same_trees(
@@ -170,13 +174,24 @@ def test_nodes_too_large_for_a_task_give_the_same_trees(
 ):
     monkeypatch.setattr(trunks, "STEPS_PER_DRAFT", 5)
     monkeypatch.setattr(tasks, "GROUP_MEMBERS", 10)
+    stored_rows = []
+
+    def counted(rows):
+        table = ScratchTable(rows)
+        stored_rows.append(table.rows.count())
+        return table
+
+    monkeypatch.setattr(trunks, "ScratchTable", counted)
     forest = grow_forest(train, N_LABELS, n_terms, replace(SETTINGS, task_load=195))
-    assert forest.layout.tiers > 1
+    assert forest.layout.tiers == len(stored_rows) > 1 and max(stored_rows) <= train.count()
+    assert "Exchange" not in physical_plan(forest.score(unseen))
     assert forest.bundles.count() > forest.bundles.select("bundle").distinct().count()
     assert not forest.chains.where(F.col("votes").isNotNull()).isEmpty()
     assert not forest.chains.where(F.size("split_terms") > 1).isEmpty()
     assert_scores_like_plain_trees(forest, unseen, plain_trees)
     assert_gains_like_plain_trees(forest, plain_trees)
+    monkeypatch.setattr(model, "fits_broadcast", lambda chains: False)
+    assert_scores_like_plain_trees(replace(forest), unseen, plain_trees)
 
 
 def test_counts_beyond_sixteen_bits_do_not_overflow(spark):

@@ -63,7 +63,6 @@ def grow_forest(
             roots.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(settings.trees - 1))))
             .withColumn("draws", draws(F.col("tree")))
             .where(F.col("draws") > 0)
-            .drop("id")
         )
         share_drawn = 1 - math.exp(-settings.sample_rate)
         if load * share_drawn > 1:

@@ -1,24 +1,29 @@
-"""A grown forest, kept as tables, and the two ways of scoring with it."""
+"""A grown forest, kept as tables, and scoring with it where the rows lie."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from threading import Lock
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tocsin.functions.arrays import let
+from tocsin.ml.forest.branches import Branches
 from tocsin.ml.forest.settings import ROOT, bundle_of, root_groups
-from tocsin.ml.forest.tasks import Reading, vote_in_bundle, vote_in_place
-from tocsin.ml.forest.trunks import descend_trunks
-from tocsin.operators.joins import lookup_join
+from tocsin.ml.forest.tasks import Crown, Reading, read_bundles, vote_in_bundle, vote_in_place
+from tocsin.ml.forest.trunks import descend_trunks, with_children
+from tocsin.operators.joins import fits_broadcast, lookup_join
 from tocsin.sources.scratch import materialize
 
-# A forest up to this size is copied to every executor; rows travel to a larger one.
+# A forest up to the first size is broadcast, and up to the second tasks read it from storage piece
+# by piece. Only beyond that, or on storage that pyarrow cannot read, do rows travel to the forest.
 BROADCAST_BYTES = 256 << 20
+STREAMED_BYTES = 32 << 30
+_READABLE = ("file:", "hdfs:", "s3:", "s3a:", "gs:", "abfs:", "abfss:")
 
 # The number of array elements that the rows sent to one bundle may bring into one task.
 SHARD_LOAD = 16_000_000
@@ -101,20 +106,32 @@ class Forest:
 
     @cached_property
     def _shared_copy(self) -> Broadcast | None:
-        """The bundle table on every executor, if it measures small enough for that."""
-        if self.chains is not None:
+        """What tasks need to score in place: the trunks, and the bundles or else their files."""
+        size, files = self.bundles.agg(F.sum("n_bytes")).first()[0] or 0, self.bundles.inputFiles()
+        is_streamable = size <= STREAMED_BYTES and all(uri.startswith(_READABLE) for uri in files)
+        if size > BROADCAST_BYTES and not is_streamable:
             return None
-        if (self.bundles.agg(F.sum("n_bytes")).first()[0] or 0) > BROADCAST_BYTES:
+        chains = None if self.chains is None else with_children(self.chains).drop("gains")
+        if chains is not None and not fits_broadcast(chains):
             return None
         with _FETCHING:
-            return self.bundles.sparkSession.sparkContext.broadcast(self.bundles.toArrow())
+            listed = [] if chains is None else chains.toArrow().to_pylist()
+            crown = Crown.of(listed, self.layout.trees, self.layout.n_labels)
+            bundles = self.bundles.toArrow() if size <= BROADCAST_BYTES else files
+            # Plain tuples, because a broadcast does not carry the code of classes with it.
+            parts = tuple(crown.splits), crown.exits, crown.votes, bundles
+            return self.bundles.sparkSession.sparkContext.broadcast(parts)
 
     def _vote_in_place(self, vectors: DataFrame, readings: list[Reading]) -> DataFrame:
-        copy, n_labels = self._shared_copy, self.layout.n_labels
+        copy = self._shared_copy
+
+        def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            splits, exits, votes, held = copy.value
+            bundles = partial(read_bundles, held) if isinstance(held, list) else lambda: [held]
+            return vote_in_place(Crown(Branches(*splits), exits, votes), bundles, readings, batches)
+
         voted = vectors.drop(*_VECTOR).withColumn("votes", F.lit(None).cast("array<bigint>"))
-        return vectors.mapInArrow(
-            lambda batches: vote_in_place(copy.value, readings, n_labels, batches), voted.schema
-        )
+        return vectors.mapInArrow(vote, voted.schema)
 
     def _vote_by_shuffle(self, vectors: DataFrame, readings: list[Reading]) -> DataFrame:
         """Take each row down the trunks, if any, and on to its branches; add up all its votes."""

@@ -1,16 +1,21 @@
 """The functions that Spark runs on Arrow batches, and the table format of a bundle."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tocsin.ml.forest.branches import Branches, unpack
 from tocsin.ml.forest.grower import BranchGrower
 from tocsin.ml.forest.schedule import Schedule
+from tocsin.ml.forest.settings import ROOT
 
 # Tasks carry this code with them, so executors need not have the package installed.
 for module in (Branches.__module__, BranchGrower.__module__, Schedule.__module__, __name__):
@@ -32,6 +37,8 @@ GROUP_MEMBERS = 100_000
 # Rows are walked in slices whose dense form, rows by distinct terms, stays a few megabytes.
 _SLICE_LOAD = 65_536
 _SLICE_ROW_LOAD = 16
+# The rows that wait while the bundles pass by take at most about this much memory.
+_BLOCK_BYTES = 256 << 20
 
 # A number of leading trees, and the index of a minimum split size.
 Reading = tuple[int, int]
@@ -79,17 +86,73 @@ def _read_branches(table: pa.Table) -> Iterator[Branches]:
         )
 
 
+class Crown(NamedTuple):
+    """The trunks of all trees as ``splits``. A leaf is an exit, to a node or with a vote."""
+
+    splits: Branches
+    exits: np.ndarray
+    votes: np.ndarray
+
+    @classmethod
+    def of(cls, chains: list[dict], n_trees: int, n_labels: int) -> "Crown":
+        """Unroll the chains into single splits; without any, each tree exits at its root."""
+        chain_at = {(chain["tree"], chain["node"]): chain for chain in chains}
+        pending, nodes, leaves = [(tree, ROOT, 0) for tree in range(n_trees)], [], {}
+        for number, (tree, node, at) in enumerate(pending):
+            chain = chain_at.get((tree, node))
+            while chain and not chain["votes"] and at == len(chain["split_terms"]):
+                node, at = chain["children"][at], 0
+                chain = chain_at.get((tree, node))
+            if chain and not chain["votes"]:
+                split = chain["split_terms"][at], chain["thresholds"][at]
+                nodes.append((*split, len(pending), node))
+                pending += (tree, node, at + 1), (tree, chain["children"][at], 0)
+                continue
+            nodes.append((-1, np.iinfo(np.int16).max, number, node))
+            if chain:
+                leaves[number] = chain["votes"]
+        term, threshold, low, exits = np.array(nodes).T.copy()
+        terms, feature = np.unique(term, return_inverse=True)
+        votes = np.zeros((len(nodes), 1 + n_labels), np.int32)
+        for number, vote in leaves.items():
+            votes[number] = vote
+        trees = np.arange(n_trees)
+        splits = Branches(trees, None, terms, None, feature, threshold, low, None, None)
+        return cls(splits, exits, votes)
+
+
+def read_bundles(uris: list[str]) -> Iterator[pa.Table]:
+    """The rows of a stored bundle table, one at a time."""
+    for uri in uris:
+        with pq.ParquetFile(_open(uri)) as file:
+            yield from map(pa.table, file.iter_batches(batch_size=1))
+
+
+def _open(uri: str) -> pa.NativeFile:
+    files, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return files.open_input_file(path)
+
+
 def vote_in_place(
-    bundles: pa.Table, readings: list[Reading], n_labels: int, batches: Iterator[pa.RecordBatch]
+    crown: Crown,
+    bundles: Callable[[], Iterable[pa.Table]],
+    readings: list[Reading],
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each row's vector by the votes of a whole forest that has no trunks."""
-    forest = list(_read_branches(bundles))
-    for batch in batches:
-        for rows in _slices(pa.Table.from_batches([batch])):
-            votes = np.zeros((len(rows), len(readings), 1 + n_labels), np.int64)
-            for grown in forest:
-                row, branch = np.indices((len(rows), len(grown.trees))).reshape(2, -1)
-                _add_votes(votes, grown, rows, row, branch, readings)
+    """Replace each row's vector by the votes of the whole forest.
+
+    A bounded block of rows stays in memory with its running votes while the bundles pass by.
+    """
+    n_trees, width = len(crown.splits.trees), crown.votes.shape[1]
+    slices = (rows for batch in batches for rows in _slices(pa.table(batch)))
+    slice_bytes = 8 * (3 * n_trees + len(readings) * width) * _SLICE_LOAD // _SLICE_ROW_LOAD
+    for block in batched(slices, max(_BLOCK_BYTES // slice_bytes, 1)):
+        walkers = [_descend(crown, rows, readings) for rows in block]
+        for table in bundles():
+            for grown in _read_branches(table):
+                for walking in walkers:
+                    _add_branch_votes(grown, readings, *walking)
+        for rows, votes, _, _ in walkers:
             yield from _with_votes(rows, votes).to_batches()
 
 
@@ -103,13 +166,37 @@ def vote_in_bundle(
         row, tree = unpack(rows["trees"])
         wanted = rows["node"].to_numpy()[row] ^ tree
         for grown in bundle:
-            held = grown.tops ^ grown.trees
-            found = np.isin(wanted, held)
-            _add_votes(votes, grown, rows, row[found], held.searchsorted(wanted[found]), readings)
+            _add_branch_votes(grown, readings, rows, votes, row, wanted)
         results.append(_with_votes(rows, votes))
     return pa.concat_tables(results).drop_columns(["trees", "node", "bundle", "shard"])
 
 
+def _descend(crown: Crown, rows: pa.Table, readings: list[Reading]) -> tuple:
+    """The rows, their votes from trunk leaves, and the branch each row wants in each tree."""
+    shape = len(rows), len(crown.splits.trees)
+    row, tree = np.indices(shape).reshape(2, -1)
+    leaf = crown.splits.leaves(rows, row, tree) if len(crown.exits) > shape[1] else tree
+    votes = np.zeros((len(rows), len(readings), crown.votes.shape[1]), np.int64)
+    ended = np.flatnonzero(crown.votes[leaf, 0])
+    for reading, (n_trees, _) in enumerate(readings):
+        counted = ended[tree[ended] < n_trees]
+        np.add.at(votes[:, reading], row[counted], crown.votes[leaf[counted]])
+    return rows, votes, row, crown.exits[leaf] ^ tree
+
+
+def _add_branch_votes(
+    grown: Branches,
+    readings: list[Reading],
+    rows: pa.Table,
+    votes: np.ndarray,
+    row: np.ndarray,
+    wanted: np.ndarray,
+) -> None:
+    held = grown.tops ^ grown.trees
+    found = np.isin(wanted, held)
+    _add_votes(votes, grown, rows, row[found], held.searchsorted(wanted[found]), readings)
+
+
 def _slices(rows: pa.Table) -> Iterator[pa.Table]:
     sizes = rows["terms"].combine_chunks().value_lengths().to_numpy()
     slice_no = np.cumsum(sizes + _SLICE_ROW_LOAD) // _SLICE_LOAD

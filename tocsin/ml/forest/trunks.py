@@ -26,6 +26,7 @@ STEPS_PER_DRAFT = 256
 # Rows that descend the trunks are stored after this many joins, which keeps the plans short.
 TIERS_PER_STAGE = 8
 
+_EXAMPLE = ["id", "labels", "terms", "levels"]
 _DRAFT = ["split_blocks", "split_terms", "thresholds"]
 
 
@@ -42,33 +43,41 @@ def grow_trunks(
 ) -> Trunks:
     """Split until every open node fits a task.
 
-    ``members`` has a row per tree and drawn example: ``tree``, ``node``, ``step``, ``draws``,
-    ``labels``, ``terms`` and ``levels``.
+    ``members`` has a row per tree and drawn example: ``tree``, ``node``, ``step`` and ``draws``
+    beside the example's columns. Those rows exist only inside tasks. What is stored after each
+    pass is one row per example, which lists its *seat* in every tree.
     """
     columns, no_draft = members.columns, F.array().cast("array<int>")
     roots = members.select(*NODE, "step").distinct().withColumns(dict.fromkeys(_DRAFT, no_draft))
     drafts = _with_blocks(materialize(roots), schedule)
     members = _with_reach(members, drafts)
-    tiers, finished, stored = [], [], None
+    seats = F.collect_list(F.struct(*members.drop(*_EXAMPLE).columns)).alias("seats")
+    tiers, stored = [], None
     while not drafts.isEmpty():
-        steps = best_splits(members, n_labels, schedule, min(settings.min_splits))
+        in_large_nodes = members.where(F.col("reach").isNotNull())
+        steps = best_splits(in_large_nodes, n_labels, schedule, min(settings.min_splits))
         chains = materialize(_settle(steps, drafts, settings))
         drafts = _with_blocks(_large_children(chains), schedule)
-        moved = ScratchTable(_with_reach(_route(members.select(columns), chains), drafts))
+        routed = _with_reach(_route(members.select(columns), chains), drafts)
+        moved = ScratchTable(routed.groupBy(_EXAMPLE).agg(seats))
         if stored:
             stored.release()
-        is_large = F.col("reach").isNotNull()
-        stored, members = moved, moved.rows.where(is_large)
-        finished.append(materialize(moved.rows.where(~is_large).select(columns)))
+        stored, members = moved, moved.rows.select(*_EXAMPLE, F.inline("seats"))
         tier = F.lit(len(tiers)).alias("tier")
         tiers.append(chains.select(tier, *NODE, "split_terms", "thresholds", "gains", "votes"))
     return Trunks(
         materialize(reduce(DataFrame.union, tiers).repartition("tier", "tree")),
         len(tiers),
-        reduce(DataFrame.union, finished),
+        members.select(columns),
     )
 
 
+def with_children(chains: DataFrame) -> DataFrame:
+    """Add ``children``: the node above each split of a chain, and then the one below its end."""
+    exits = F.sequence(F.lit(0), F.size("split_terms"))
+    return chains.withColumn("children", F.transform(exits, _child))
+
+
 def descend_trunks(walkers: DataFrame, chains: DataFrame, tiers: int) -> DataFrame:
     """Move each row's ``node`` down to a branch, or set ``votes`` where a trunk ends in a leaf."""
     is_small = fits_broadcast(chains)
@@ -194,13 +203,14 @@ def _settle(steps: DataFrame, drafts: DataFrame, settings: ForestSettings) -> Da
 
 
 def _route(members: DataFrame, chains: DataFrame) -> DataFrame:
-    """Move the members to the chains' children; the members of leaves are done with."""
-    growing = chains.where(F.col("votes").isNull())
-    exits = growing.select(*NODE, "split_terms", "thresholds", "child_steps")
+    """Move the members of chains to their children; those of leaves are done, and others stay."""
+    exits = chains.select(*NODE, "split_terms", "thresholds", "child_steps", "votes")
+    node = F.when(F.col("child_steps").isNull(), F.col("node")).otherwise(_child(F.col("exit")))
     return (
-        lookup_join(members, exits, NODE)
+        lookup_join(members, exits, NODE, "left")
+        .where(F.col("votes").isNull())
         .withColumn("exit", _exit())
-        .withColumns({"node": _child(F.col("exit")), "step": F.get("child_steps", "exit")})
+        .withColumns({"node": node, "step": F.coalesce(F.get("child_steps", "exit"), "step")})
         .select(members.columns)
     )
 
