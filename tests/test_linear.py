@@ -32,11 +32,17 @@ def exact_probabilities(x: np.ndarray, y: np.ndarray, unseen: np.ndarray) -> np.
 
 
 @pytest.mark.parametrize(
-    ("folder", "group_bytes"), [("small_sample", 1 << 25), ("awkward_rows", 2_000)]
+    ("folder", "group_bytes", "shared"),
+    [
+        ("small_sample", 1 << 25, 10**6),
+        ("awkward_rows", 2_000, 10**6),
+        ("small_sample", 1 << 25, 900),
+    ],
 )
 def test_probabilities_are_those_of_the_exact_minimiser(
-    spark, request, monkeypatch, folder, group_bytes
+    spark, request, monkeypatch, folder, group_bytes, shared
 ):
+    monkeypatch.setattr(linear, "SHARED_FEATURES", shared)
     monkeypatch.setattr(linear, "GROUP_BYTES", group_bytes)
     data_dir = request.getfixturevalue(folder)
     truth = dict(sql_rows(data_dir, f"WITH {STORED} SELECT id, labels FROM examples"))

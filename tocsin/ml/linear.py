@@ -2,21 +2,24 @@
 
 MLlib would fit the labels one by one and rescale the features, which slows convergence on rare
 terms. Here one pass over the examples gives the gradients of all labels.
+
+Every term is fitted. The coefficients of the weightiest ones are broadcast for those passes. If the
+vocabulary has more, theirs stay in a table, and the two sets are improved in turn until they agree.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tocsin.ml.forest.branches import unpack
-from tocsin.ml.lbfgs import minimize
+from tocsin.ml.lbfgs import MAX_PASSES, TOLERANCE, minimize
 from tocsin.ml.training_set import TrainingSet
 from tocsin.operators.joins import lookup_join
 from tocsin.operators.labels import label_indices, name_list
@@ -27,10 +30,8 @@ from tocsin.sources.scratch import materialize
 
 PENALTY = 0.0005
 
-# At the optimum a term's coefficient is at most its mean weight over twice the penalty. Terms that
-# cannot reach this value are left out. Mean weights add up to only a few units, so the number of
-# terms that stay has a bound that does not grow with the corpus.
-NEGLIGIBLE_COEFFICIENT = 0.001
+# The most coefficients of one label that are broadcast. This changes the plan, not the optimum.
+SHARED_FEATURES = 1 << 20
 
 # Labels are fitted in groups whose coefficients stay within this size, since they are broadcast.
 GROUP_BYTES = 32 << 20
@@ -57,42 +58,102 @@ class LinearClassifier:
         spark, examples, n = data.examples.sparkSession, data.examples, data.size
         weights = materialize(vectorize(examples.select("id", "terms"), vocabulary))
         masses = weights.groupBy("term").agg(F.sum("weight").alias("mass"))
-        relevant = masses.where(F.col("mass") >= n * 2 * penalty * NEGLIGIBLE_COEFFICIENT)
-        features = number_rows(relevant.select("term"), ["term"], "feature", start=_INTERCEPT + 1)
+        order = [F.desc("mass"), "term"]
+        features = number_rows(masses, order, "feature", start=_INTERCEPT + 1).drop("mass")
         n_features = features.count() + 1
+        n_shared = min(n_features, SHARED_FEATURES)
         targets = examples.select("id", label_indices(F.col("labels"), data.labels).alias("labels"))
+        design = _design(examples.select("id"), weights, features)
         rows = materialize(
-            _design(examples.select("id"), weights, features)
+            design.where(F.col("feature") < n_shared)
             .groupBy("id")
             .agg(F.collect_list(F.struct("feature", "weight")).alias("entries"))
             .join(targets, "id")
-            .select("labels", "entries.feature", "entries.weight")
+            .select("id", "labels", "entries.feature", "entries.weight")
         )
         supports = dict(rows.select(F.explode("labels")).groupBy("col").count().collect())
 
         parts = [small_table(spark, [], _COEFFICIENTS)]
-        for group in batched(range(len(data.labels)), max(GROUP_BYTES // (8 * n_features), 1)):
+        for group in batched(range(len(data.labels)), max(GROUP_BYTES // (8 * n_shared), 1)):
             shares = np.array([supports.get(label, 0) / max(n, 1) for label in group])
-            values = _fit_group(rows, n, n_features, np.array(group), shares, penalty)
-            parts.append(_store_coefficients(spark, values, first_label=group[0]))
+            problem = _Problem(rows, n, n_shared, np.array(group), shares, penalty)
+            if n_shared < n_features:
+                parts.append(_fit_in_turns(problem, materialize(design)))
+            else:
+                parts.append(_store_coefficients(spark, _fit_shared(problem), group[0]))
         return cls(data.labels, vocabulary, features, reduce(DataFrame.union, parts))
 
     def probabilities(self, documents: DataFrame) -> DataFrame:
         """One row per analyzed document and ``category_name``, with its ``probability``."""
         keys = documents.drop("terms")
         design = _design(keys, vectorize(documents, self.vocabulary), self.features)
-        label = (F.col("first_label") + F.col("at")).cast("int").alias("label")
-        return (
-            lookup_join(design, self.coefficients, ["feature"])
-            .select("*", F.posexplode("values").alias("at", "value"))
-            .groupBy(*keys.columns, label)
-            .agg(F.sum(F.col("weight") * F.col("value")).alias("margin"))
-            .select(
-                *keys.columns,
-                F.get(name_list(self.labels), "label").alias("category_name"),
-                (1 / (1 + F.exp(-F.col("margin")))).alias("probability"),
-            )
+        return _margins(design, self.coefficients).select(
+            *keys.columns,
+            F.get(name_list(self.labels), "label").alias("category_name"),
+            _probability().alias("probability"),
+        )
+
+
+class _Problem(NamedTuple):
+    """``n`` examples as ``rows`` of their shared features, and the group of labels to fit."""
+
+    rows: DataFrame
+    n: int
+    n_shared: int
+    labels: np.ndarray
+    shares: np.ndarray
+    penalty: float
+
+
+def _margins(design: DataFrame, coefficients: DataFrame) -> DataFrame:
+    """Per document and ``label``, the ``margin`` that these coefficients give it."""
+    label = (F.col("first_label") + F.col("at")).cast("int").alias("label")
+    return (
+        lookup_join(design, coefficients, ["feature"])
+        .select("*", F.posexplode("values").alias("at", "value"))
+        .groupBy(*design.drop("feature", "weight").columns, label)
+        .agg(F.sum(F.col("weight") * F.col("value")).alias("margin"))
+    )
+
+
+def _probability() -> Column:
+    return 1 / (1 + F.exp(-F.col("margin")))
+
+
+def _fit_in_turns(problem: _Problem, design: DataFrame) -> DataFrame:
+    """Solve for the shared coefficients, step those in the table, and repeat until nothing moves.
+
+    A step divides the gradient by an upper bound on the curvature, so it cannot overshoot. For rare
+    terms the penalty is nearly all of that curvature, and few turns are needed.
+    """
+    spark, n, ridge = design.sparkSession, problem.n, 2 * problem.penalty
+    rare, weight = design.where(F.col("feature") >= problem.n_shared), F.col("weight")
+    bends = rare.withColumn("bend", weight * F.sum(weight).over(Window.partitionBy("id")) / 4)
+    residual = _probability() - F.array_contains("labels", F.col("label")).cast("int")
+    table, current, shared = small_table(spark, [], _COEFFICIENTS), problem, None
+    for _ in range(MAX_PASSES):
+        shared = _fit_shared(current, shared)
+        fitted = _store_coefficients(spark, shared, int(problem.labels[0])).union(table)
+        value = F.zeroifnull(F.get("values", 0))
+        gradient = F.col("pull") / n + ridge * value
+        stepped = materialize(
+            _margins(design, fitted)
+            .join(problem.rows.select("id", "labels"), "id")
+            .join(bends, "id")
+            .groupBy("feature", F.col("label").cast("long").alias("first_label"))
+            .agg(F.sum(weight * residual).alias("pull"), F.sum("bend").alias("bend"))
+            .join(table, ["feature", "first_label"], "left")
+            .withColumn("distance", gradient / ridge)
+            .withColumn("values", F.array(value - gradient / (F.col("bend") / n + ridge)))
         )
+        squares = stepped.groupBy("first_label").agg(F.sum(F.col("distance") ** 2).alias("sum"))
+        if squares.where(F.col("sum") > TOLERANCE**2).isEmpty():
+            return fitted
+        table = stepped.select(table.columns)
+        by_label = F.sort_array(F.collect_list(F.struct("label", "margin")))["margin"]
+        offsets = _margins(rare, table).groupBy("id").agg(by_label.alias("offsets"))
+        current = problem._replace(rows=materialize(problem.rows.join(offsets, "id", "left")))
+    raise RuntimeError(f"the linear model did not converge in {MAX_PASSES} turns")
 
 
 def _design(keys: DataFrame, weights: DataFrame, features: DataFrame) -> DataFrame:
@@ -112,10 +173,9 @@ def _store_coefficients(spark: SparkSession, values: np.ndarray, first_label: in
     return materialize(spark.createDataFrame(pa.table(columns), _COEFFICIENTS))
 
 
-def _fit_group(
-    rows: DataFrame, n: int, n_features: int, labels: np.ndarray, shares: np.ndarray, penalty: float
-) -> np.ndarray:
+def _fit_shared(problem: _Problem, start: np.ndarray | None = None) -> np.ndarray:
     """Coefficients by feature and label. A constant label just gets an infinite intercept."""
+    rows, n, n_features, labels, shares, penalty = problem
     values = np.zeros((n_features, len(labels)))
     with np.errstate(divide="ignore"):
         values[_INTERCEPT] = np.log(shares) - np.log(1 - shares)
@@ -130,7 +190,8 @@ def _fit_group(
             loss, gradient = _log_loss(rows, labels[varies], point)
             return loss / n + (ridge * point**2).sum(axis=0) / 2, gradient / n + ridge * point
 
-        values[:, varies] = minimize(objective, values[:, varies], curvature)
+        start = values if start is None else start
+        values[:, varies] = minimize(objective, start[:, varies], curvature)
     return values
 
 
@@ -148,8 +209,12 @@ def _log_loss(
             table = pa.table(batch)
             (row, feature), weight = unpack(table["feature"]), unpack(table["weight"])[1]
             labelled_row, label = unpack(table["labels"])
-            for total, values, wanted in zip(sums, coefficients, labels):
-                margin = np.bincount(row, values[feature] * weight)
+            offsets = np.zeros((len(table), len(labels)))
+            if "offsets" in table.column_names:
+                offset_row, offset = unpack(table["offsets"].fill_null([]))
+                offsets[offset_row, np.arange(len(offset)) % len(labels)] = offset
+            for total, values, wanted, offset in zip(sums, coefficients, labels, offsets.T):
+                margin = np.bincount(row, values[feature] * weight) + offset
                 target = np.bincount(labelled_row[label == wanted], minlength=len(table))
                 softplus = np.logaddexp(0, margin)
                 np.add.at(total, feature, (np.exp(margin - softplus) - target)[row] * weight)
