@@ -45,7 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with an item of the folder's benchmark."""
+    """Drop the documents that share ten consecutive words with an item of the benchmark."""
     return decontamination.drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
 
 
