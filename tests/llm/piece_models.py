@@ -26,7 +26,7 @@ def write_model(folder: Path, kind: str, byte_fallback: bool, normalizes: bool)
         model.pieces.add(piece=f"<0x{byte:02X}>", type="BYTE")
 
     draw = random.Random(4)
-    longer = ["".join(letters) for size in (2, 3) for letters in product(f"ab.{MARKER}", repeat=size)]
+    longer = ["".join(some) for size in (2, 3) for some in product(f"ab.{MARKER}", repeat=size)]
     pieces = draw.sample(longer, 40) + list(f"ab.{MARKER}") + ["ac", "cb"] * (kind == "UNIGRAM")
     for rank, piece in enumerate(pieces):
         score = -rank if kind == "BPE" else -draw.randint(len(piece), len(piece) + 1)

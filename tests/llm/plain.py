@@ -59,7 +59,8 @@ def assert_keeps_columns(rows: list) -> None:
 
 def table_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
     """Some columns of a sample table."""
-    return list(zip(*pq.read_table(f"{data_dir}/{name}.parquet").select(columns).to_pydict().values()))
+    table = pq.read_table(f"{data_dir}/{name}.parquet").select(columns)
+    return list(zip(*table.to_pydict().values()))
 
 
 def components(count: int, links) -> list[int]:

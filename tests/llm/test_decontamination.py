@@ -44,7 +44,8 @@ def test_odd_rows(spark, broadcast_hashes):
 
 
 def test_spans_or_documents_go(spark):
-    rows = [(1, f"* Quiz: {QUESTION} Then One, two! End."), (2, "one, Two"), (3, "Clean."), (4, None)]
+    rows = [(1, f"* Quiz: {QUESTION} Then One, two! End."), (2, "one, Two")]
+    rows += [(3, "Clean."), (4, None)]
     docs, items = plain.documents(spark, rows), small_table(spark, ITEMS, SCHEMA)
     cut = decontamination.remove_leaked_spans(docs, items).select("doc_id", "text")
     assert_rows(cut, [(1, "* Quiz: Then End."), (2, ""), *rows[2:]])

@@ -64,7 +64,8 @@ def test_crowded_cells_count_each_link_once(spark, many_partitions):
 def test_a_chain_links_only_its_neighbours(spark):
     angles = np.arange(12) * np.arccos(0.99)
     rows = [(n, [np.cos(angle), np.sin(angle), 0.0], 1) for n, angle in enumerate(angles)]
-    found = near_duplicate_vectors(small_table(spark, rows, SCHEMA).drop("label"), label_column=None)
+    unlabelled = small_table(spark, rows, SCHEMA).drop("label")
+    found = near_duplicate_vectors(unlabelled, label_column=None)
     assert_rows(found, [(n, 1 if n in (0, 11) else 2, 0, n == 0) for n in range(12)])
 
 

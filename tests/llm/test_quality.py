@@ -45,7 +45,8 @@ def test_odd_rows(spark):
     docs = plain.documents(spark, rows)
     model = quality.fit_quality(quality.with_features(docs), F.col("doc_id") > 6)
     found = model.score(docs).collect()
-    assert len(found) == len(rows) and all(0 <= row.score <= 1 and row.key == "key" for row in found)
+    assert len(found) == len(rows)
+    assert all(0 <= row.score <= 1 and row.key == "key" for row in found)
     assert len({row.score for row in found if not row.text}) == 1
 
 

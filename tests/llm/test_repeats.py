@@ -15,7 +15,8 @@ from tocsin.llm import bwt, queries, repeats, winnowing
 from tocsin.llm.batches import raw_bytes
 from tocsin.llm.spans import SPANS
 
-STRINGS = st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"ab" * 9]), max_size=12).map(b"".join)
+PARTS = st.sampled_from([b"a", b"b", b"\0", b"\xff", b"ab" * 9])
+STRINGS = st.lists(PARTS, max_size=12).map(b"".join)
 
 
 def raw(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -54,7 +55,8 @@ def test_each_window_lies_in_one_piece_whose_anchor_it_decides(length, choices):
 
 def test_a_passage_in_most_texts_is_cut_finer_and_stays_exact(spark, many_partitions):
     passage = plain.prose(0, 9)
-    texts = [f"{plain.prose(n, 9, 'ab')}{passage[n % 9 :]}{plain.prose(-n, 9, 'ab')}" for n in range(150)]
+    around = [plain.prose(n, 9, "ab") for n in range(150)]
+    texts = [words + passage[n % 9 :] + words for n, words in enumerate(around)]
     settings = repeats.Repeats(length=30, group_bytes=300)
     found = repeats.with_repeated_spans(plain.documents(spark, list(enumerate(texts))), settings)
     spans = {row.doc_id: list(map(tuple, row.repeated_spans)) for row in found.collect()}
@@ -98,4 +100,5 @@ def test_the_sample_corpus(spark, small_sample):
 
 def test_kept_bytes_need_not_be_valid_text(spark):
     rows = spark.createDataFrame([("é🙂é".encode(), [(1, 4)])], f"raw binary, spans {SPANS}")
-    assert rows.select(repeats.kept_bytes(rows.raw, rows.spans)).first()[0] == b"\xc3\x99\x82\xc3\xa9"
+    kept = rows.select(repeats.kept_bytes(rows.raw, rows.spans)).first()[0]
+    assert kept == b"\xc3\x99\x82\xc3\xa9"

@@ -29,7 +29,8 @@ def signed(fingerprint: int) -> int:
 
 def expected_groups(rows: list[tuple]) -> list[tuple]:
     ids, fingerprints = [row[0] for row in rows], [plain.simhash(row[1]) for row in rows]
-    return list(zip(ids, fingerprints, plain.smallest_ids(ids, plain.hamming_links(fingerprints, 3))))
+    links = plain.hamming_links(fingerprints, 3)
+    return list(zip(ids, fingerprints, plain.smallest_ids(ids, links)))
 
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 3, 4, 7, 8, 33])
@@ -54,7 +55,8 @@ def test_crowded_buckets_lose_no_link(spark, many_partitions):
     values = wandering_fingerprints(500)
     members = small_table(spark, zip(map(signed, values), range(500)), "node long, value long")
     found = simhash.group_fingerprints(members, simhash.SimHash(slice_rows=8))
-    assert_rows(found, zip(map(signed, values), plain.components(500, plain.hamming_links(values, 3))))
+    expected = plain.components(500, plain.hamming_links(values, 3))
+    assert_rows(found, zip(map(signed, values), expected))
 
 
 def test_odd_rows(spark):
@@ -77,4 +79,5 @@ def test_no_rows(spark):
 
 def test_the_sample_corpus(spark, sample):
     expected = expected_groups(plain.table_rows(sample, "documents", "doc_id", "text"))
-    assert_rows(queries.simhash_groups(spark, sample), [(i, f"{f:016x}", c) for i, f, c in expected])
+    found = queries.simhash_groups(spark, sample)
+    assert_rows(found, [(i, f"{f:016x}", c) for i, f, c in expected])

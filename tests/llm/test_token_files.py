@@ -57,7 +57,8 @@ def test_words_are_the_greedy_ones_and_any_range_decodes(ids, inline_bits, block
 
 
 def test_damaged_shards_are_refused():
-    content = token_files.shard_bytes(np.array([0, 9]), simple8b.pack(np.arange(9, dtype=np.uint32)))
+    packed = simple8b.pack(np.arange(9, dtype=np.uint32))
+    content = token_files.shard_bytes(np.array([0, 9]), packed)
     for damaged in (content[:-1], b"X" + content[1:]):
         with pytest.raises(ValueError, match="token shard"):
             token_files.parse_shard(damaged)
@@ -70,9 +71,9 @@ def test_damaged_shards_are_refused():
 def test_odd_rows(spark, tmp_path, many_partitions, name, special_as_text):
     rows = [(5 - n, text) for n, text in enumerate(plain.ODD_TEXTS)]
     rows += [(None, "nameless"), (70, plain.prose(1, 30_000)), (60, "twice"), (60, "twice")]
-    path = str(tmp_path / "token files")
+    docs, path = plain.documents(spark, rows), str(tmp_path / "token files")
     settings = token_files.TokenFormat(end_id=2, shard_ids=10, special_as_text=special_as_text)
-    token_files.write_token_files(plain.documents(spark, rows), path, tokenizer_file(name), settings)
+    token_files.write_token_files(docs, path, tokenizer_file(name), settings)
     expected = expected_stream(rows, name, special_as_text)
     assert_rows(token_files.read_token_files(spark, path), expected)
 

@@ -128,10 +128,11 @@ def audit_formatted(
     A digest is sequential, so the parts of a long conversation stream through one task in order.
     """
     parts = formatted.drop("turns")
-    split = parts.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    split = parts.where("n_parts > 1").repartition("conv_id")
+    in_order = split.sortWithinPartitions("conv_id", "part")
     schema = _with_id(formatted, AUDIT)
     audit = partial(_as_batches, partial(_digest_parts, parse, unescape), schema)
-    return parts.where("n_parts = 1").union(split).mapInArrow(audit, schema)
+    return parts.where("n_parts = 1").union(in_order).mapInArrow(audit, schema)
 
 
 def _deal_into_parts(turns: DataFrame, order: list, part_turns: int) -> DataFrame:
@@ -226,5 +227,6 @@ def _shared_start(a: str, b: str) -> int:
 def _cut_off(turn: tuple, limit: int) -> tuple:
     """A turn's bounds when only the first ``limit`` characters still stand."""
     begin, end, text_begin, text_end = turn
-    survives = text_end is not None and text_end <= limit
-    return min(begin, limit), min(end, limit), *((text_begin, text_end) if survives else (None,) * 2)
+    if text_end is None or text_end > limit:
+        text_begin = text_end = None
+    return min(begin, limit), min(end, limit), text_begin, text_end

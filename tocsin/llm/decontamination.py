@@ -46,7 +46,7 @@ def with_contamination(
 ) -> DataFrame:
     """Add ``leaked_spans``, the maximal ranges of words inside windows, and ``leaked_items``.
 
-    ``benchmark`` has ``item_id`` and ``text``; its other columns are ignored. ``leaked_items`` holds
+    ``benchmark`` has ``item_id`` and ``text``; other columns are ignored. ``leaked_items`` holds
     the distinct ids whose windows occur, sorted; an item with a null id marks words but is not
     listed. Null and wordless texts have no words on either side. Repeated rows get equal results,
     an empty benchmark leaves every document clean, and no documents give no rows.

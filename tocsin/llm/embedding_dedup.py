@@ -158,7 +158,7 @@ def _compare(
 
 
 def _first_meeting(cells: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each pair, the first cell in which one resides and which the other resides in or probes."""
+    """For each pair, the first cell where one resides and the other resides or probes."""
     first, pending = np.zeros(len(a), np.int64), np.arange(len(a))
     for table in cells.transpose(1, 0, 2):
         for resident, visitor in ((a, b), (b, a)):

@@ -52,7 +52,7 @@ class LanguageModel:
         """Add ``lang_pred``, its ``score`` and ``lang_spans``, whose bounds count code points.
 
         ``score`` is the share of the letters that lie in spans of that language, each span weighted
-        by how sure it is. A text that is null or has no letter is ``und`` with score 0 and no spans,
+        by how sure it is. A null text or one without letters is ``und`` with score 0 and no spans,
         as is every text if no language was learned. Ties go to the first language by name. Repeated
         rows get equal results and no rows give no rows.
         """
@@ -70,8 +70,8 @@ class LanguageModel:
         """The unchanged rows that reach ``min_score`` in one of ``languages``, by default any."""
         row = free_name()
         packed = docs.select(F.struct("*").alias(row), F.col(text_column).alias("text"))
-        is_wanted = F.col("lang_pred").isin(list(self.languages if languages is None else languages))
-        is_kept = is_wanted & (F.col("score") >= min_score)
+        wanted = list(self.languages if languages is None else languages)
+        is_kept = F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)
         return self.identify(packed).where(is_kept).select(f"{row}.*")
 
 

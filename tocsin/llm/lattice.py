@@ -32,7 +32,7 @@ def neighbour_steps() -> np.ndarray:
 class LatticeHash:
     """A family of hash tables. Each projects a vector at random into ``lattices`` copies of E8.
 
-    A vector resides in one cell per table and also probes the ``probes`` nearest neighbouring cells.
+    A vector resides in one cell per table and probes the ``probes`` nearest neighbouring cells.
     ``spread`` is how far apart, per coordinate and in lattice units, two vectors just at the cosine
     threshold land. Less spread raises recall; more lattices make chance meetings rarer.
     """
@@ -75,7 +75,7 @@ class CellFinder:
 
 
 def _nearest_even(points: np.ndarray) -> np.ndarray:
-    """The closest integer points with an even sum: if need be, round the worst one the other way."""
+    """The closest integer points of even sum; an odd sum moves the worst coordinate."""
     rounded = np.rint(points)
     error = points - rounded
     is_worst = np.arange(RANK) == np.abs(error).argmax(axis=-1, keepdims=True)

@@ -12,7 +12,6 @@ from math import log, log1p
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
-import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -50,7 +50,7 @@ def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word windows of the benchmark, and of which items."""
+    """How many words of each document lie in ten-word windows of which benchmark items."""
     benchmark = read_table(spark, data_dir, "benchmark")
     marked = decontamination.with_contamination(_documents(spark, data_dir), benchmark)
     items = F.sort_array(F.col("leaked_items").cast("array<string>"))

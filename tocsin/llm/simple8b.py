@@ -25,7 +25,7 @@ INLINE_BITS = 20
 
 @dataclass(frozen=True)
 class Packed:
-    """Words and escaped ids. ``offsets`` has each block's first id, word and escape, then totals."""
+    """Words and escapes. ``offsets`` has each block's first id, word and escape, then totals."""
 
     words: np.ndarray
     escapes: np.ndarray

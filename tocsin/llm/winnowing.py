@@ -32,7 +32,7 @@ class Pieces:
 
 
 def cut(data: np.ndarray, offsets: np.ndarray, length: int, choices: int) -> Pieces:
-    """Cut the texts that lie end to end in ``data``; each ``length`` bytes are in just one piece."""
+    """Cut the texts that lie end to end in ``data``; each ``length`` bytes are in one piece."""
     changes, places, anchors = _anchor_changes(data, length, choices)
     stops = np.maximum(offsets[1:] - length + 1, offsets[:-1])
     bounds = np.sort(np.concatenate([changes, offsets, stops]))

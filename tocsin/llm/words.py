@@ -21,7 +21,7 @@ WORDS_AT_ONCE = 2_048
 
 @dataclass(frozen=True)
 class Words:
-    """Texts as numbers into a list of ``distinct`` words; ``offsets`` says where each text starts."""
+    """Texts as numbers into a list of ``distinct`` words; each text starts at its offset."""
 
     distinct: list[str]
     numbers: np.ndarray
