@@ -63,7 +63,9 @@ def test_null_is_a_known_key_like_any_other(spark):
 
 
 @pytest.mark.parametrize(("long_key", "is_inline"), [("k", True), ("k" * 5_000, False)])
-def test_array_lookups_keep_order_and_repeats(spark, long_key, is_inline):
+@pytest.mark.parametrize("limit", [1 << 20, -1])
+def test_array_lookups_keep_order_and_repeats(spark, monkeypatch, limit, long_key, is_inline):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
     entries = [("a", "x"), ('é"\\\n', "y"), ("", "z"), ("🙏", "drop"), (long_key, "w")]
     lookup = joins.ArrayLookup(spark.createDataFrame(entries, "key string, value string"))
     assert lookup.is_inline == is_inline

@@ -4,6 +4,7 @@ import os
 from itertools import batched
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.support import assert_matches_sql, assert_rows
@@ -97,6 +98,26 @@ def test_streaming_with_a_restart_equals_one_load(store, tmp_path):
     assert_holds_everything(store.latest())
 
 
+def test_streamed_files_count_in_name_order_whatever_their_times(store, tmp_path):
+    paths = deliver(tmp_path, 0, 1, 2)
+    for path in tmp_path.glob("*/*.csv"):
+        os.utime(path, (1e9, 1e9 - int(path.stem)))
+    pace = Pace(files_per_batch=1)
+    load_arriving_files(*paths, store, tmp_path / "progress", pace).awaitTermination()
+    assert_holds_everything(store.latest())
+
+
+def test_a_correction_rewrites_only_the_files_that_hold_its_id(spark, store):
+    loaded = spark.range(0, 8, numPartitions=4).withColumn("category_name", F.lit("water"))
+    before = store.commit(replace={tables.CATEGORIES: loaded})
+    correction = small_table(spark, [(1, 7, awkward.at(0), "fire-1")], SCHEMAS["label_corrections"])
+    after = apply_corrections(before, correction)
+    assert_rows(after.table(tables.CATEGORIES), [*((n, "water") for n in range(7)), (7, "fire")])
+    old, new = ({*each.table(tables.CATEGORIES).inputFiles()} for each in (before, after))
+    unused = [os.path.basename(row.path) for row in after.unused_files().collect()]
+    assert len(old & new) == 3 and unused == [*map(os.path.basename, old - new)]
+
+
 def test_validation_reports_every_file(spark, tmp_path):
     assert_rows(
         etl.validate_files(spark, *deliver(tmp_path, 0, 1, 2)),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.support import assert_rows
-from tocsin.jobs import etl, refresh, tables, training
+from tocsin.jobs import acceptance, etl, refresh, scoring, tables, training, vocabulary
 from tocsin.jobs.corrections import apply_corrections
 from tocsin.ml.classifier import Classifier, ModelSettings
 from tocsin.ml.estimator import MessageClassifier
@@ -118,6 +118,7 @@ def test_a_refresh_resumes_where_it_stopped(spark, plain_delivery, texts, tmp_pa
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
         patch.setattr(refresh, "refresh_charts", fail)
         run("monday")
+    assert Store(spark, tmp_path / "store").version == 2
     monkeypatch.setattr(refresh, "load_files", fail)
     monkeypatch.setattr(refresh, "train", fail)
     assert_rows(
@@ -126,3 +127,27 @@ def test_a_refresh_resumes_where_it_stopped(spark, plain_delivery, texts, tmp_pa
     )
     with pytest.raises(OSError, match="power cut"):
         run("tuesday")
+
+
+def test_a_new_delivery_is_evaluated_and_a_reload_leaves_nothing_stale(spark, store, tmp_path):
+    model = Classifier.fit(training_set(store, Analyzer()), SMALL).save(tmp_path / "model").path
+    paths = tmp_path / "messages.csv", tmp_path / "categories.csv"
+    paths[0].write_text("id,message\n1,known id\n50,Need water here\n51,Big fire here\n")
+    paths[1].write_text("id,categories\n1,fire-1\n50,related-1;water-1\n51,related-1;smoke-1\n")
+    output = acceptance.evaluate_delivery(model, store, *paths, Store(spark, tmp_path / "output"))
+    assert_rows(
+        output.table(tables.DELIVERY_REPORT),
+        [
+            ("fire", True, 2, 0, 0, 1, 0, 0.0, 0.0, 0.0, 0.5),
+            ("related", True, 2, 2, 2, 0, 0, 1.0, 1.0, 1.0, 0.5),
+            ("smoke", False, 2, 1, 0, 0, 1, 0.0, 0.0, 0.0, 0.5),
+            ("water", True, 2, 1, 1, 0, 0, 1.0, 1.0, 1.0, 0.5),
+        ],
+    )
+
+    for messages in (40, 3):
+        store = scoring.backfill_labels(store, model)
+        store = vocabulary.update_vocabulary(store, store.table(tables.MESSAGES), Analyzer())
+        assert store.table(tables.MESSAGE_LABELS).count() == messages
+        assert store.table(tables.VOCABULARY).where(F.col("doc_freq") > messages).isEmpty()
+        store = etl.load_files(*paths, store)

@@ -9,7 +9,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tocsin.jobs import corrections, dashboard, etl, refresh, scoring, tables, training, vocabulary
+from tocsin.jobs import (
+    acceptance,
+    corrections,
+    dashboard,
+    etl,
+    publishing,
+    refresh,
+    scoring,
+    tables,
+    training,
+    vocabulary,
+)
 from tocsin.ml.classifier import Classifier, ModelSettings
 from tocsin.ml.features import FeatureSettings
 from tocsin.ml.forest import ForestSettings
@@ -37,6 +48,7 @@ ARGUMENTS = {
     "reviews": {"help": "Parquet folder of spot checks"},
     "past_models": {"help": "Parquet file or folder with the labels of each checked model"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
+    "namespace": {"help": "database of the catalog that receives the tables"},
     "statement": {"help": "SQL over the stored tables"},
     "text": {"help": "a message to classify"},
     "name": {"choices": list(PLANS), "metavar": "name", "help": "a plan that 'plans' lists"},
@@ -49,7 +61,17 @@ ARGUMENTS = {
     "--min-split": {"type": int, "default": 2, "help": "fewest examples a node needs to be split"},
     "--sample-rate": {"type": float, "default": 1.0, "help": "share of the examples per tree"},
     "--max-ngram": {"type": int, "default": FeatureSettings.max_ngram},
-    "--max-terms": {"type": int, "default": FeatureSettings.max_terms},
+    "--max-terms": {"type": int, "help": "keep only this many terms; by default all are kept"},
+    "--min-doc-freq": {"type": int, "default": FeatureSettings.min_doc_freq},
+    "--branch": {
+        "type": int,
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("SHORTEST", "LONGEST"),
+        "help": "the n-gram range of a feature branch; give it once per branch",
+    },
+    "--id-column": {"help": "find the columns by their header names, with this one as the id"},
     "--full-grid": {"action": "store_true", "help": "search 18 settings instead of the given one"},
     "--update": {"action": "store_true", "help": "count only the messages added since last time"},
     "--run-id": {"required": True, "help": "pass the same id again to resume a stopped run"},
@@ -57,7 +79,8 @@ ARGUMENTS = {
     "--files-per-batch": {"type": int},
 }
 _ANALYZER = "--word-lists --tokenizer"
-_MODEL = f"{_ANALYZER} --trees --min-split --sample-rate --max-ngram --max-terms"
+_FEATURES = "--max-ngram --min-doc-freq --max-terms --branch"
+_MODEL = f"{_ANALYZER} {_FEATURES} --trees --min-split --sample-rate"
 _STREAM = "output checkpoint --interval --files-per-batch"
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -105,7 +128,7 @@ def _analyzer(spark: SparkSession, args: Namespace) -> Analyzer:
 
 def _settings(args: Namespace) -> ModelSettings:
     return ModelSettings(
-        FeatureSettings(max_ngram=args.max_ngram, max_terms=args.max_terms),
+        FeatureSettings(args.max_ngram, args.min_doc_freq, args.max_terms, branches=args.branch),
         ForestSettings(args.trees, min_splits=(args.min_split,), sample_rate=args.sample_rate),
     )
 
@@ -128,10 +151,11 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
     _show(report.orderBy("passed", "dataset", "file_name"), args)
 
 
-@_command("load", "messages categories store --strict")
+@_command("load", "messages categories store --strict --id-column")
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Replace the stored messages and labels by CSV files."""
-    etl.load_files(args.messages, args.categories, Store(spark, args.store), args.strict)
+    store = Store(spark, args.store)
+    etl.load_files(args.messages, args.categories, store, args.strict, args.id_column)
 
 
 @_command("load-export", "messages categories store --strict")
@@ -161,6 +185,27 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _show(Store(spark, args.store).sql(args.statement), args)
 
 
+@_command("publish", "store namespace")
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Copy the messages, labels and dictionary into the session's catalog."""
+    publishing.publish(Store(spark, args.store), args.namespace)
+
+
+@_command("unused", "store")
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """Print the data files that the latest version of a store no longer reads."""
+    for row in Store(spark, args.store).unused_files().toLocalIterator():
+        print(row.path)
+
+
+@_command("evaluate", "model store messages categories output")
+def _evaluate(spark: SparkSession, args: Namespace) -> None:
+    """Test a saved model on the new examples in delivered CSV files."""
+    store, output = Store(spark, args.store), Store(spark, args.output)
+    output = acceptance.evaluate_delivery(args.model, store, args.messages, args.categories, output)
+    _show(output.table(tables.DELIVERY_REPORT).orderBy("category_name"), args)
+
+
 @_command("dashboard", "store")
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Store and print the messages per genre and the top categories."""

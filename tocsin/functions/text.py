@@ -77,6 +77,6 @@ def ngrams(terms: Column, n: int) -> Column:
     return let(terms, grams)
 
 
-def ngrams_up_to(terms: Column, max_ngram: int) -> Column:
-    """The n-grams of every length from 1 to ``max_ngram``, shortest first."""
-    return F.concat(*[ngrams(terms, n) for n in range(1, max_ngram + 1)])
+def ngrams_up_to(terms: Column, max_ngram: int, min_ngram: int = 1) -> Column:
+    """The n-grams of every length from ``min_ngram`` to ``max_ngram``, shortest first."""
+    return F.concat(*[ngrams(terms, n) for n in range(min_ngram, max_ngram + 1)])

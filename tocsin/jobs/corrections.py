@@ -11,7 +11,7 @@ from tocsin.operators.corrections import (
     replace_rows,
 )
 from tocsin.operators.joins import without_known_keys
-from tocsin.sources.scratch import materialize
+from tocsin.sources.scratch import materialize, scratch_scope
 from tocsin.sources.store import Store
 
 
@@ -19,9 +19,14 @@ def apply_corrections(store: Store, corrections: DataFrame) -> Store:
     """Give each corrected id the labels of its latest correction, in one commit.
 
     The store remembers which correction is in force for an id, even one that left it no labels, so
-    batches may be applied in any order and any number of times.
+    batches may be applied in any order and any number of times. Only the files that hold a
+    corrected id are rewritten; further columns of the labels are null on the corrected rows.
     """
+    with scratch_scope(store.spark):
+        return _apply(store, corrections)
 
+
+def _apply(store: Store, corrections: DataFrame) -> Store:
     def unseen(rows: DataFrame, name: str, key: str) -> DataFrame:
         return without_known_keys(rows, store.table(name), [key]) if name in store else rows
 
@@ -31,6 +36,7 @@ def apply_corrections(store: Store, corrections: DataFrame) -> Store:
     winners = materialize(winners)
 
     categories, ids = store.table(tables.CATEGORIES), winners.select("id")
+    corrected = positive_labels(winners).unionByName(categories.limit(0), allowMissingColumns=True)
     first_corrected = unseen(ids, tables.APPLIED_CORRECTIONS, "id")
     broken = broken_entries(corrections.dropna(), "correction_id", "id")
     quarantine = {
@@ -38,7 +44,7 @@ def apply_corrections(store: Store, corrections: DataFrame) -> Store:
         tables.BROKEN_CORRECTIONS: broken.distinct(),
     }
     return store.commit(
-        replace={tables.CATEGORIES: replace_rows(categories, ids, positive_labels(winners))},
+        patch={tables.CATEGORIES: (ids, corrected)},
         upsert={tables.APPLIED_CORRECTIONS: (winners.drop("categories"), ["id"])},
         append={
             tables.OVERRULED_LABELS: categories.join(first_corrected, "id", "left_semi"),

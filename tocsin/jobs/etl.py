@@ -15,8 +15,8 @@ from tocsin.operators.joins import without_known_keys
 from tocsin.operators.ranking import number_rows_within
 from tocsin.session import run_together
 from tocsin.sources import csv_files
-from tocsin.sources.csv_files import CATEGORY_FILES, MESSAGE_FILES, CsvLayout
-from tocsin.sources.scratch import materialize
+from tocsin.sources.csv_files import CATEGORY_FILES, MESSAGE_FILES, CsvLayout, InvalidInput
+from tocsin.sources.scratch import materialize, scratch_scope
 from tocsin.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -24,11 +24,12 @@ log = logging.getLogger(__name__)
 # The CSV records of each kind of file that was delivered.
 Delivery = dict[CsvLayout, DataFrame]
 
-_CORRECTION_STATE = (tables.APPLIED_CORRECTIONS, tables.OVERRULED_LABELS)
-
-
-class InvalidInput(ValueError):
-    """A strict job found bad input and wrote nothing."""
+# Tables that jobs extend bit by bit, and that no longer hold once their source is replaced.
+_DERIVED = {
+    tables.MESSAGES: (tables.MESSAGE_LABELS, tables.VOCABULARY, tables.COUNTED_IDS),
+    tables.CATEGORIES: (tables.APPLIED_CORRECTIONS, tables.OVERRULED_LABELS),
+}
+_COUNTED = (tables.MESSAGE_IDS, tables.CATEGORY_IDS, tables.CATEGORIES)
 
 
 class LoadTotals(NamedTuple):
@@ -40,14 +41,21 @@ class LoadTotals(NamedTuple):
 
 
 def load_files(
-    messages_path: str, categories_path: str, store: Store, strict: bool = False
+    messages_path: str,
+    categories_path: str,
+    store: Store,
+    strict: bool = False,
+    id_column: str | None = None,
 ) -> Store:
-    """Replace the stored tables by a delivery of CSV files and log the totals.
+    """Replace the stored tables by a delivery of CSV files and store its totals.
 
     Rejected records and broken entries go to quarantine tables; with ``strict`` they fail the job.
+    Fields are taken by position, unless ``id_column`` names the id: then each file's header says
+    where they are, that column is stored as ``id`` and all further ones are stored too, as text.
     """
-    delivery = _read_delivery(store.spark, _sources(messages_path, categories_path), strict)
-    return _reported(store.commit(replace=delivery_rows(delivery), drop=_CORRECTION_STATE))
+    with scratch_scope(store.spark):
+        delivery = read_delivery(store.spark, messages_path, categories_path, strict, id_column)
+        return _replace(store, delivery_rows(delivery))
 
 
 def merge_files(
@@ -57,8 +65,10 @@ def merge_files(
 
     Messages and labels need not arrive together, so either path may be ``None``.
     """
-    delivery = _read_delivery(store.spark, _sources(messages_path, categories_path), strict)
-    return _reported(store.commit(append=delivery_rows(delivery, known=store)))
+    with scratch_scope(store.spark):
+        delivery = read_delivery(store.spark, messages_path, categories_path, strict)
+        added = delivery_rows(delivery, known=store)
+        return _reported(store.commit(append=added, replace=_totals(added)))
 
 
 def load_export(
@@ -68,16 +78,36 @@ def load_export(
     strict: bool = False,
 ) -> Store:
     """Replace the stored messages, labels or both by an export ordered by ``record_no``."""
-    replaced, outdated = {}, ()
-    if raw_messages is not None:
-        replaced |= _message_rows(raw_messages.withColumnRenamed("record_no", "position"))
-    if raw_categories is not None:
-        origin = {"position": F.col("record_no"), "file_name": F.lit(None).cast("string")}
-        replaced |= _category_rows(raw_categories.withColumns(origin))
-        outdated = _CORRECTION_STATE
-        if strict:
-            _refuse_any(replaced[tables.BROKEN_ENTRIES], "broken label entries")
-    return _reported(store.commit(replace=replaced, drop=outdated))
+    with scratch_scope(store.spark):
+        replaced = {}
+        if raw_messages is not None:
+            replaced |= _message_rows(raw_messages.withColumnRenamed("record_no", "position"))
+        if raw_categories is not None:
+            origin = {"position": F.col("record_no"), "file_name": F.lit(None).cast("string")}
+            replaced |= _category_rows(raw_categories.withColumns(origin))
+            if strict:
+                _refuse_any(replaced[tables.BROKEN_ENTRIES], "broken label entries")
+        return _replace(store, replaced)
+
+
+def read_delivery(
+    spark: SparkSession,
+    messages_path: str | None,
+    categories_path: str | None,
+    strict: bool = False,
+    id_column: str | None = None,
+) -> Delivery:
+    """Parse all files once, before anything is written to a store."""
+    sources = _sources(messages_path, categories_path)
+    if id_column is not None:
+        named = partial(csv_files.by_header, spark, id_column=id_column)
+        sources = {named(path, layout): path for layout, path in sources.items()}
+    scans = _scan(spark, sources)
+    parsed = run_together(spark, [partial(materialize, scan) for scan in scans.values()])
+    delivery = dict(zip(scans, parsed))
+    if strict:
+        _check_files(spark, sources, delivery, strict)
+    return delivery
 
 
 def scan_files(path: str, layout: CsvLayout, quarantine: Store) -> DataFrame:
@@ -106,8 +136,7 @@ def load_totals(store: Store) -> LoadTotals:
     def count(name: str) -> int:
         return store.table(name).count() if name in store else 0
 
-    counted = (tables.MESSAGE_IDS, tables.CATEGORY_IDS, tables.CATEGORIES)
-    return LoadTotals(*run_together(store.spark, [partial(count, name) for name in counted]))
+    return LoadTotals(*run_together(store.spark, [partial(count, name) for name in _COUNTED]))
 
 
 def delivery_rows(delivery: Delivery, known: Store | None = None) -> dict[str, DataFrame]:
@@ -115,15 +144,43 @@ def delivery_rows(delivery: Delivery, known: Store | None = None) -> dict[str, D
 
     def rows_from(layout: CsvLayout) -> dict[str, DataFrame]:
         accepted = csv_files.accepted_records(delivery[layout])
-        if layout is MESSAGE_FILES:
-            return _message_rows(accepted.drop("file_name"), known)
-        return _category_rows(accepted.withColumn("record_no", F.lit(None).cast("long")), known)
+        if layout.dataset == MESSAGE_FILES.dataset:
+            rows = _message_rows(accepted.drop("file_name"), known)
+        else:
+            rows = _category_rows(accepted.withColumn("record_no", F.lit(None).cast("long")), known)
+        return rows | {layout.dataset: _with_further_columns(rows[layout.dataset], layout)}
 
     spark = next(iter(delivery.values())).sparkSession
     parts = run_together(spark, [partial(rows_from, layout) for layout in delivery])
     return reduce(operator.or_, parts, _rejections(delivery, known))
 
 
+def _with_further_columns(rows: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Unpack ``further``. A name that is empty or taken, in any case, gets underscores added."""
+    columns = rows.drop("further").columns
+    taken = {"", *columns}
+    for place, name in enumerate(layout.further):
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        columns.append(F.col("further")[place].alias(name))
+    return rows.select(columns)
+
+
+def _replace(store: Store, rows: dict[str, DataFrame]) -> Store:
+    outdated = [name for source in rows for name in _DERIVED.get(source, ())]
+    outdated.append(tables.STREAMED_FILES)
+    return _reported(store.commit(replace=rows | _totals(rows), drop=outdated))
+
+
+def _totals(rows: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The table with the :class:`LoadTotals` of the rows that one job stores."""
+    marks = [rows[name].select(F.lit(name).alias("table")) for name in _COUNTED if name in rows]
+    counts = [F.count_if(F.col("table") == name) for name in _COUNTED]
+    totals = reduce(DataFrame.union, marks).agg(*counts)
+    return {tables.LOAD_TOTALS: totals.toDF(*LoadTotals._fields)}
+
+
 def _rejections(delivery: Delivery, known: Store | None) -> dict[str, DataFrame]:
     parts = [csv_files.rejected_records(records, layout) for layout, records in delivery.items()]
     name = tables.REJECTED_RECORDS
@@ -142,14 +199,14 @@ def _category_rows(records: DataFrame, known: Store | None = None) -> dict[str,
     first = _first_unseen(records, known, tables.CATEGORY_IDS)
     return {
         tables.CATEGORY_IDS: first.select("id"),
-        tables.CATEGORIES: cleaning.positive_labels(first),
+        tables.CATEGORIES: cleaning.positive_labels(first, *{"further"} & {*first.columns}),
         tables.BROKEN_ENTRIES: cleaning.broken_entries(first, "file_name", "record_no", "id"),
     }
 
 
 def _first_unseen(records: DataFrame, known: Store | None, ids_table: str) -> DataFrame:
-    """The first record of each new id; stored, if that saves reading the known ids again."""
-    first = cleaning.first_records(records, "position").drop("position")
+    """The first record of each new id, stored because several tables are made from it."""
+    first = materialize(cleaning.first_records(records, "position").drop("position"))
     unseen = _unseen(first, known, ids_table)
     return first if unseen is first else materialize(unseen)
 
@@ -172,16 +229,6 @@ def _scan(spark: SparkSession, sources: dict[CsvLayout, str]) -> Delivery:
     return {layout: csv_files.read_records(spark, path, layout) for layout, path in sources.items()}
 
 
-def _read_delivery(spark: SparkSession, sources: dict[CsvLayout, str], strict: bool) -> Delivery:
-    """Parse all files once, before anything is written to the store."""
-    scans = _scan(spark, sources)
-    parsed = run_together(spark, [partial(materialize, scan) for scan in scans.values()])
-    delivery = dict(zip(scans, parsed))
-    if strict:
-        _check_files(spark, sources, delivery, strict)
-    return delivery
-
-
 def _check_files(
     spark: SparkSession, sources: dict[CsvLayout, str], delivery: Delivery, strict: bool
 ) -> DataFrame:
@@ -206,5 +253,5 @@ def _refuse_any(problems: DataFrame, what: str) -> None:
 
 def _reported(store: Store) -> Store:
     if log.isEnabledFor(logging.INFO):
-        log.info("%s now holds %s", store.path, load_totals(store))
+        log.info("%s took in %s", store.path, store.table(tables.LOAD_TOTALS).first().asDict())
     return store

@@ -46,7 +46,8 @@ def triage_queues(model_path: str, requests: DataFrame, length: int = QUEUE_LENG
 def backfill_labels(store: Store, model_path: str) -> Store:
     """Give every stored message its labels: the annotators' if they saw it, else the model's.
 
-    Only rows that are new or have changed are written, so a rerun adds none.
+    Only rows that are new or have changed are written, so a rerun adds none. A replacing load
+    discards the table, so it never keeps a message that is gone.
     """
     classifier = Classifier.load(store.spark, model_path)
     messages = store.table(tables.MESSAGES).where(F.col("id").isNotNull())

@@ -8,6 +8,10 @@ DICTIONARY = "categories_labels"
 MESSAGE_IDS = "message_ids"
 CATEGORY_IDS = "category_ids"
 
+# What the last load or merge took in, and the files that the loading stream has read.
+LOAD_TOTALS = "load_totals"
+STREAMED_FILES = "streamed_files"
+
 REJECTED_RECORDS = "rejected_records"
 BROKEN_ENTRIES = "broken_entries"
 
@@ -17,6 +21,13 @@ OVERRULED_LABELS = "overruled_labels"
 IGNORED_CORRECTIONS = "ignored_corrections"
 BROKEN_CORRECTIONS = "broken_correction_entries"
 
+VOCABULARY = "vocabulary"
+COUNTED_IDS = "vocabulary_ids"
+
+FOLD_ACCURACY = "fold_accuracy"
+OUT_OF_FOLD = "out_of_fold"
+DELIVERY_REPORT = "delivery_report"
+
 CHARTS = "overview_charts"
 MESSAGE_LABELS = "message_labels"
 PREDICTIONS = "predictions"

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from tocsin.jobs.tables import COUNTED_IDS, VOCABULARY
 from tocsin.operators.analyzer import Analyzer
 from tocsin.operators.tfidf import doc_freqs, extend_vocabulary, index_vocabulary
 from tocsin.sources.scratch import materialize
 from tocsin.sources.store import Store
 
-VOCABULARY = "vocabulary"
-COUNTED_IDS = "vocabulary_ids"
 _DOCUMENTS = "vocabulary_documents"
 
 
@@ -36,7 +35,10 @@ def update_vocabulary(store: Store, messages: DataFrame, analyzer: Analyzer) ->
     """Count those of ``messages`` that the saved vocabulary has not, and analyze no others.
 
     The result equals a fresh fit, provided ``analyzer`` is the one the vocabulary was built with.
+    A replacing load discards the vocabulary, so after one it is built anew.
     """
+    if VOCABULARY not in store:
+        return build_vocabulary(store, messages, analyzer)
     new_ids = messages.select("id").join(store.table(COUNTED_IDS), "id", "left_anti")
     new_messages = messages.join(materialize(new_ids), "id", "left_semi")
     added = materialize(message_corpus(new_messages, analyzer))

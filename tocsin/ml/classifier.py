@@ -69,6 +69,10 @@ class Classifier:
         """Replace column ``text`` by ``scores``. Null text is scored as empty text."""
         return self.score_terms(self.analyzer.analyze(texts, text))
 
+    def predict_terms(self, documents: DataFrame) -> DataFrame:
+        """Replace analyzed ``terms`` by ``predicted``: the names of the labels that are on."""
+        return self._decide(self.score_terms(documents))
+
     def predict(self, texts: DataFrame, text: str) -> DataFrame:
         """Replace column ``text`` by ``predicted``: the names of the labels that are on."""
         return self._decide(self.score(texts, text))

@@ -60,6 +60,8 @@ class MessageClassifier(
     wordLists = Param(Params._dummy(), "wordLists", "folder of stop words, lexicon and forms")
     tokenizer = Param(Params._dummy(), "tokenizer", f"one of {', '.join(TOKENIZERS)}")
     maxNgram = Param(Params._dummy(), "maxNgram", "length of the longest n-grams")
+    minNgram = Param(Params._dummy(), "minNgram", "length of the shortest n-grams")
+    minDocFreq = Param(Params._dummy(), "minDocFreq", "fewest examples that must hold a term")
     numTrees = Param(Params._dummy(), "numTrees", "number of trees")
     minSplit = Param(Params._dummy(), "minSplit", "fewest examples a node needs to be split")
 
@@ -72,6 +74,8 @@ class MessageClassifier(
             wordLists=None,
             tokenizer="word_tokens",
             maxNgram=FeatureSettings.max_ngram,
+            minNgram=1,
+            minDocFreq=FeatureSettings.min_doc_freq,
             numTrees=ForestSettings.trees,
             minSplit=min(ForestSettings.min_splits),
         )
@@ -83,8 +87,9 @@ class MessageClassifier(
         analyzer = training_analyzer(dataset.sparkSession, value("wordLists"), tokenizer)
         labelled = dataset.select(value("idCol"), self.getInputCol(), self.getLabelCol())
         data = TrainingSet.of(labelled.toDF("id", "message", "labels").dropna(), analyzer)
+        ngram_range = value("minNgram"), value("maxNgram")
         settings = ModelSettings(
-            FeatureSettings(max_ngram=value("maxNgram")),
+            FeatureSettings(min_doc_freq=value("minDocFreq"), branches=[ngram_range]),
             ForestSettings(trees=value("numTrees"), min_splits=(value("minSplit"),)),
         )
         return self._copyValues(MessageClassifierModel(Classifier.fit(data, settings)))

@@ -1,7 +1,8 @@
 """TF-IDF vectors in the compact form that the forest learns from."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -28,24 +29,34 @@ class FeatureSettings:
         min_doc_freq: the fewest examples that must hold a term.
         max_terms: how many of the most widespread terms to keep; ``None`` keeps all.
         levels: weights from 0 to 1 are stored as this many equal steps.
+        branches: in place of ``max_ngram``, the shortest and longest n-grams of several feature
+            branches. Each has a vocabulary of its own and is scaled to unit length by itself.
     """
 
     max_ngram: int = 1
     min_doc_freq: int = 2
-    max_terms: int | None = 10_000
-    levels: int = 255
+    max_terms: int | None = None
+    levels: int = FINEST_LEVELS
+    branches: Sequence[tuple[int, int]] = ()
 
     def __post_init__(self) -> None:
         if not 1 <= self.levels <= FINEST_LEVELS:
             raise ValueError(f"levels must be from 1 to {FINEST_LEVELS}")
+        if not all(1 <= shortest <= longest for shortest, longest in self.ngram_ranges):
+            raise ValueError("n-gram ranges must ascend and start at 1 or more")
 
+    @property
+    def ngram_ranges(self) -> Sequence[tuple[int, int]]:
+        """The range of each branch."""
+        return self.branches or [(1, self.max_ngram)]
 
-EVERY_TERM = FeatureSettings(min_doc_freq=1, max_terms=None, levels=FINEST_LEVELS)
+
+EVERY_TERM = FeatureSettings(min_doc_freq=1)
 
 
 @dataclass
 class Vectorizer:
-    """A fitted ``vocabulary`` of ``term``, ``term_index`` and ``idf``."""
+    """A fitted ``vocabulary`` of ``term``, ``term_index``, ``idf`` and ``branch``."""
 
     settings: FeatureSettings
     vocabulary: DataFrame
@@ -53,43 +64,62 @@ class Vectorizer:
     @classmethod
     def fit(cls, documents: DataFrame, settings: FeatureSettings) -> Self:
         """Learn the vocabulary and its weights from column ``terms``."""
-        frequencies = doc_freqs(_with_ngrams(documents, settings))
-        kept = prune_vocabulary(frequencies, settings.min_doc_freq, settings.max_terms)
-        idf = smoothed_idf(F.col("doc_freq"), documents.count()).alias("idf")
-        return cls(settings, kept.select("term", F.col("term_index").cast("int"), idf))
+        idf, parts = smoothed_idf(F.col("doc_freq"), documents.count()).alias("idf"), []
+        for branch, grams in enumerate(_branch_grams(settings)):
+            frequencies = doc_freqs(documents.withColumn("terms", grams))
+            kept = prune_vocabulary(frequencies, settings.min_doc_freq, settings.max_terms)
+            index = (F.col("term_index") + sum(part.count() for part in parts)).cast("int")
+            numbered = kept.select("term", index.alias("term_index"), idf)
+            parts.append(numbered.withColumn("branch", F.lit(branch)))
+        return cls(settings, reduce(DataFrame.union, parts))
 
     def transform(self, documents: DataFrame) -> DataFrame:
         """Turn ``terms`` into ascending indices and add the ``levels`` of their TF-IDF weights.
 
         Unknown terms are ignored.
         """
-        grams = _with_ngrams(documents, self.settings)
-        known = self._lookup.rewrite(grams, "terms", lambda _, found: found)
-        entries = F.transform(
-            tally(F.col("terms")),
-            lambda run: F.struct(
-                run["item"]["term_index"].alias("index"),
-                (run["occurrences"] * run["item"]["idf"]).alias("value"),
-            ),
+        documents, branches = self._with_entries(documents)
+        levels = F.concat(*[self._levels(F.col(name)["value"]) for name in branches])
+        return (
+            documents.withColumn("terms", F.concat(*[F.col(name)["index"] for name in branches]))
+            .withColumn("levels", levels.cast("array<smallint>"))
+            .drop(*branches)
         )
-        values, top = F.col("_entries.value"), self.settings.levels
-        length = F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value))
 
-        def levels(norm: Column) -> Column:
-            return F.transform(values, lambda v: F.least(F.ceil(v / norm * top), F.lit(top)))
+    def coverage(self, documents: DataFrame) -> DataFrame:
+        """Add ``known``: for each branch, how many different grams of the document it knows."""
+        documents, branches = self._with_entries(documents)
+        known = F.array(*map(F.size, branches)).cast("array<bigint>")
+        return documents.withColumn("known", known).drop(*branches)
 
-        return (
-            known.withColumn("_entries", entries)
-            .withColumn("terms", F.col("_entries.index"))
-            .withColumn("levels", let(length, levels).cast("array<smallint>"))
-            .drop("_entries")
+    def _with_entries(self, documents: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Add a column per branch with the ``index`` and unscaled ``value`` of each known gram."""
+
+        def entry(run: Column) -> Column:
+            value = run["occurrences"] * run["item"]["idf"]
+            return F.struct(run["item"]["term_index"].alias("index"), value.alias("value"))
+
+        names = [f"_branch_{number}" for number in range(len(self._lookups))]
+        for name, grams, lookup in zip(names, _branch_grams(self.settings), self._lookups):
+            known = lookup.rewrite(documents.withColumn(name, grams), name, lambda _, found: found)
+            documents = known.withColumn(name, F.transform(tally(F.col(name)), entry))
+        return documents, names
+
+    def _levels(self, values: Column) -> Column:
+        top = F.lit(self.settings.levels)
+        length = F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value))
+        return let(
+            length, lambda norm: F.transform(values, lambda v: F.least(F.ceil(v / norm * top), top))
         )
 
     @cached_property
-    def _lookup(self) -> ArrayLookup:
-        value = F.struct("term_index", "idf").alias("value")
-        return ArrayLookup(self.vocabulary.select(F.col("term").alias("key"), value))
+    def _lookups(self) -> list[ArrayLookup]:
+        entries = F.col("term").alias("key"), F.struct("term_index", "idf").alias("value")
+        return [
+            ArrayLookup(self.vocabulary.where(F.col("branch") == branch).select(*entries))
+            for branch in range(len(self.settings.ngram_ranges))
+        ]
 
 
-def _with_ngrams(documents: DataFrame, settings: FeatureSettings) -> DataFrame:
-    return documents.withColumn("terms", ngrams_up_to(F.col("terms"), settings.max_ngram))
+def _branch_grams(settings: FeatureSettings) -> list[Column]:
+    return [ngrams_up_to(F.col("terms"), high, low) for low, high in settings.ngram_ranges]

@@ -44,11 +44,11 @@ def label_entries(records: DataFrame) -> DataFrame:
     )
 
 
-def positive_labels(records: DataFrame) -> DataFrame:
+def positive_labels(records: DataFrame, *keep: str) -> DataFrame:
     """One row of ``id`` and ``category_name`` per entry that is on; broken entries are skipped."""
     entry = F.col("entry")
     positive = label_entries(records).where(packed.is_positive(entry))
-    return positive.select("id", packed.entry_name(entry).alias("category_name"))
+    return positive.select("id", packed.entry_name(entry).alias("category_name"), *keep)
 
 
 def normalize_categories(records: DataFrame, order: str = "record_no") -> DataFrame:

@@ -3,6 +3,8 @@
 import zlib
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
@@ -76,7 +78,8 @@ class ArrayLookup:
     """Rewrites the elements of an array column through a table of ``key`` and ``value``.
 
     Keys are distinct strings. A small table is read once and becomes a literal hash table, which
-    makes the rewrite a plain projection. A larger one is joined to the exploded elements.
+    makes the rewrite a plain projection. One that still measures small enough to broadcast is
+    searched in Arrow batches, and only a larger one is joined to the exploded elements.
     """
 
     def __init__(self, table: DataFrame):
@@ -85,6 +88,7 @@ class ArrayLookup:
         self.is_inline = len(entries) <= INLINE_ROWS and None not in entries
         if not self.is_inline:
             self._table = materialize(table)
+            self._search = _broadcast_search(self._table) if fits_broadcast(self._table) else None
             return
         # Spark searches a map literal from end to end, so use an array of tiny maps instead.
         buckets = [{} for _ in range(len(entries) // 4 + 1)]
@@ -104,8 +108,11 @@ class ArrayLookup:
         """
         if self.is_inline:
             replaced = F.transform(column, lambda item: replace(item, self._value_of(item)))
-            return rows.withColumn(column, F.array_compact(replaced))
-        return self._rewrite_by_join(rows, column, replace(F.col("key"), F.col("value")))
+        elif self._search:
+            replaced = F.zip_with(column, self._search(column), replace)
+        else:
+            return self._rewrite_by_join(rows, column, replace(F.col("key"), F.col("value")))
+        return rows.withColumn(column, F.array_compact(replaced))
 
     def _rewrite_by_join(self, rows: DataFrame, column: str, item: Column) -> DataFrame:
         """Explode, join and regroup. Storing the rows first gives each a number that stays put."""
@@ -123,3 +130,16 @@ class ArrayLookup:
     def _value_of(self, item: Column) -> Column:
         bucket = F.get(self._buckets, (F.crc32(item) % self._bucket_count).cast("int"))
         return F.try_element_at(bucket, item)
+
+
+def _broadcast_search(table: DataFrame) -> Callable[[str], Column]:
+    """A function from an array column of keys to the array of their values in ``table``."""
+    shared = table.sparkSession.sparkContext.broadcast(table.toArrow().combine_chunks())
+
+    @F.arrow_udf(ArrayType(table.schema["value"].dataType))
+    def search(lists: pa.Array) -> pa.Array:
+        places = pc.index_in(lists.flatten(), shared.value["key"])
+        values = shared.value["value"].take(places).combine_chunks()
+        return pa.ListArray.from_arrays(pc.subtract(lists.offsets, lists.offsets[0]), values)
+
+    return search

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from tocsin.functions.arrays import constant
 from tocsin.functions.labels import display_name
+from tocsin.operators.joins import lookup_join
 from tocsin.operators.ranking import number_rows
 
-# A model or matrix has one output per label, so more than this points to damaged label strings.
-MAX_LABELS = 10_000
+# A model has one output per label, so very many point to damaged label strings. The session
+# setting of this name raises the limit; tables and matrices have none.
+MODEL_LABELS_SETTING, MODEL_LABELS = "spark.tocsin.maxModelLabels", 10_000
 
 
 def join_labels(messages: DataFrame, categories: DataFrame) -> DataFrame:
@@ -55,10 +57,11 @@ def label_dictionary(names: DataFrame) -> DataFrame:
 
 
 def collect_names(names: DataFrame) -> list[str]:
-    """Distinct names as a list in dictionary order, refusing more than ``MAX_LABELS``."""
-    rows = names.select("category_name").limit(MAX_LABELS + 1).collect()
-    if len(rows) > MAX_LABELS:
-        raise ValueError(f"more than {MAX_LABELS} different labels; check the label strings")
+    """The distinct names that a model is to learn, as a list in dictionary order."""
+    most = int(names.sparkSession.conf.get(MODEL_LABELS_SETTING, str(MODEL_LABELS)))
+    rows = names.select("category_name").limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError(f"over {most} labels; check them or raise {MODEL_LABELS_SETTING}")
     return sorted(row.category_name for row in rows)
 
 
@@ -73,23 +76,33 @@ def label_indices(labels: Column, names: Sequence[str]) -> Column:
     return places.cast("array<int>")
 
 
-def one_hot(name: Column, names: Sequence[str]) -> Column:
-    """An array with a 1 at the place of ``name`` and 0 elsewhere.
+def one_hot(labelled: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Add ``indicators``: a 1 at the place of ``category_name`` in a stored dictionary, else 0.
 
     Label names are data and could clash with any column name, so they never become columns.
     """
-    return F.transform(name_list(names), lambda label: (label == name).cast("int"))
+    place, zero = F.col("_place"), F.lit(0)
+    after = F.array_repeat(zero, dictionary.count() - place)
+    indicators = F.concat(F.array_repeat(zero, place - 1), F.array(F.lit(1)), after)
+    return _with_place(labelled, dictionary).withColumn("indicators", indicators).drop("_place")
 
 
-def multi_hot(messages: DataFrame, categories: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per labelled message, ``label_counts``: how often each of ``names`` is stored for it."""
-    stored = categories.groupBy("id").agg(F.collect_list("category_name").alias("stored"))
+def multi_hot(messages: DataFrame, categories: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Per labelled message, ``label_counts``: its count of each label of a stored dictionary."""
+    places = F.collect_list("_place").alias("stored")
+    stored = _with_place(categories, dictionary).groupBy("id").agg(places)
     counts = F.transform(
-        name_list(names), lambda name: F.size("stored") - F.size(F.array_remove("stored", name))
+        F.array_repeat(F.lit(0), dictionary.count()),
+        lambda _, index: F.size("stored") - F.size(F.array_remove("stored", index + 1)),
     )
     return messages.join(stored, "id").select("id", "message", counts.alias("label_counts"))
 
 
+def _with_place(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    places = dictionary.select("category_name", F.col("id").cast("int").alias("_place"))
+    return lookup_join(rows, places, ["category_name"])
+
+
 def dictionary_drift(models: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Compare each model's ``category_names`` with today's stored dictionary, place by place."""
     longer = F.greatest(F.size("category_names"), F.lit(dictionary.count())).cast("long")

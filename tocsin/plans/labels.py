@@ -18,10 +18,11 @@ def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return data.messages, data.categories
 
 
-def _tables_and_names(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, list[str]]:
+def _tables_and_dictionary(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
     messages, categories = _tables(spark, data_dir)
     categories = materialize(categories)
-    return messages, categories, labels.collect_names(labels.distinct_labels(messages, categories))
+    dictionary = labels.label_dictionary(labels.distinct_labels(messages, categories))
+    return messages, categories, dictionary
 
 
 def _comma_list(numbers: Column) -> Column:
@@ -58,9 +59,9 @@ def label_display_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message and label with ``indicators``: a 0 or 1 for every label of the dictionary."""
-    messages, categories, names = _tables_and_names(spark, data_dir)
-    indicators = _comma_list(labels.one_hot(F.col("category_name"), names))
-    return labels.join_labels(messages, categories).withColumn("indicators", indicators)
+    messages, categories, dictionary = _tables_and_dictionary(spark, data_dir)
+    encoded = labels.one_hot(labels.join_labels(messages, categories), dictionary)
+    return encoded.withColumn("indicators", _comma_list(F.col("indicators")))
 
 
 def one_hot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,7 @@ def one_hot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_hot_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled message with how often each label of the dictionary is stored for it."""
-    matrix = labels.multi_hot(*_tables_and_names(spark, data_dir))
+    matrix = labels.multi_hot(*_tables_and_dictionary(spark, data_dir))
     return matrix.withColumn("label_counts", _comma_list(F.col("label_counts")))
 
 

@@ -1,5 +1,8 @@
 """Cleaning and storing the main export, step by step, and auditing what that loses."""
 
+from functools import partial, reduce
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,11 +10,14 @@ from tocsin.functions import labels as packed
 from tocsin.jobs import tables
 from tocsin.jobs.corrections import apply_corrections, labels_with_origin
 from tocsin.jobs.etl import load_export
+from tocsin.jobs.publishing import PUBLISHED, publish
 from tocsin.operators import audits, cleaning
 from tocsin.operators.corrections import label_changes
+from tocsin.operators.labels import distinct_labels, label_dictionary
 from tocsin.operators.ranking import number_rows
 from tocsin.plans.data_folder import DataFolder, scratch_store
 from tocsin.sources.inputs import read_input
+from tocsin.sources.scratch import scratch_path
 from tocsin.sources.store import Store
 
 MESSAGES_WITH_LABELS = """
@@ -146,3 +152,19 @@ def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label: how often corrections confirm, remove or add it, to show where annotators slip."""
     corrections = read_input(spark, data_dir, "label_corrections")
     return label_changes(_label_records(spark, data_dir), corrections)
+
+
+def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored tables, correct the labels, publish again and read them by name."""
+    data, namespace = DataFolder(spark, data_dir), f"tocsin_{uuid4().hex}"
+    store = data.stored()
+    names = distinct_labels(store.table(tables.MESSAGES), store.table(tables.CATEGORIES))
+    store = store.commit(replace={tables.DICTIONARY: label_dictionary(names)})
+    publish(store, namespace, location=scratch_path(spark, "namespace"))
+    publish(apply_corrections(store, data.read("label_corrections")), namespace)
+    published = [
+        spark.table(f"{namespace}.{name}").select(F.lit(name).alias("table_name"), "*")
+        for name in PUBLISHED
+    ]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), published)
+    return together.drop("display_name")

@@ -115,3 +115,17 @@ SELECT category_name, count(*) FILTER (was_on AND is_on) AS confirmed,
        count(*) FILTER (is_on IS NULL) AS removed, count(*) FILTER (was_on IS NULL) AS added
 FROM loaded FULL JOIN latest USING (id, category_name) GROUP BY category_name
 """
+
+PUBLISH_TABLES = f"""
+WITH kept AS ({CLEAN_MESSAGES}),
+     loaded AS ({NORMALIZE_CATEGORIES}),
+     corrected AS ({UPSERT_LABEL_CORRECTIONS})
+SELECT 'messages' AS table_name, id, message, source_text, genre, NULL::VARCHAR AS category_name
+FROM kept
+UNION ALL
+SELECT 'categories', id, NULL, NULL, NULL, category_name FROM corrected
+UNION ALL
+SELECT 'categories_labels', row_number() OVER (ORDER BY category_name), NULL, NULL, NULL,
+       category_name
+FROM (SELECT DISTINCT category_name FROM loaded SEMI JOIN kept USING (id))
+"""

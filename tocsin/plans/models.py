@@ -1,7 +1,6 @@
 """Training classifiers on the export, experimenting with them and applying them."""
 
-import logging
-import statistics
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +27,6 @@ from tocsin.plans.data_folder import DataFolder, scratch_store
 from tocsin.sources.scratch import materialize, scratch_path
 from tocsin.sources.store import Store
 
-log = logging.getLogger(__name__)
-
 
 def _with_label_strings(outcomes: DataFrame, *keep: str) -> DataFrame:
     return outcomes.select(
@@ -69,10 +66,26 @@ def multilabel_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each example's prediction by the model fitted on the other four folds."""
     data = DataFolder(spark, data_dir).training_set()
-    outcomes = selection.cross_validate(data.shuffled())
-    accuracies = [float(value) for value in selection.fold_accuracies(outcomes)[0]]
-    log.info("subset accuracy by fold %s, mean %.4f", accuracies, statistics.mean(accuracies))
-    return _with_label_strings(outcomes, "fold")
+    report = training.report_cross_validation(data, scratch_store(spark))
+    return _with_label_strings(report.table(tables.OUT_OF_FOLD), "fold")
+
+
+def train_feature_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from terms and from term pairs as two branches; predict with the reloaded model."""
+    train, test = DataFolder(spark, data_dir).training_set().split()
+    path = scratch_path(spark, "model")
+    features = replace(EVERY_TERM, branches=[(1, 1), (2, 2)])
+    Classifier.fit(train, ModelSettings(features)).save(path)
+    model = Classifier.load(spark, path)
+
+    def covered(part: TrainingSet) -> DataFrame:
+        examples = part.examples.select("id", F.col("labels").alias("truth"), "terms")
+        return model.vectorizer.coverage(examples.withColumn("is_test", F.lit(part is test)))
+
+    predicted = model.predict_terms(materialize(covered(test)))
+    outcomes = predicted.unionByName(covered(train).drop("terms"), allowMissingColumns=True)
+    known = {"known_terms": F.col("known")[0], "known_pairs": F.col("known")[1]}
+    return _with_label_strings(outcomes.withColumns(known), "is_test", *known)
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +128,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a trained model and read back, as a plain table, the terms and weights it keeps."""
     model = Store(spark, DataFolder(spark, data_dir).saved_model())
-    return model.table("vocabulary")
+    return model.table("vocabulary").drop("branch")
 
 
 def model_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,6 @@ from pyspark.sql.types import StructType
 
 from tocsin.sources.files import SharedPath
 
-# The streams remember every id they have seen, which outgrows the default on-heap state store.
-ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 # Inputs of this many stored bytes per core are worth spreading: less is too little work to share
 # out, and more gets enough tasks anyway.
 SPREAD_BYTES_PER_CORE = range(16 << 10, 2 << 20)
@@ -29,8 +26,6 @@ def build_session(app_name: str = "tocsin", web_ui: bool = False) -> SparkSessio
         .config("spark.ui.enabled", web_ui)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
-        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .getOrCreate()
     )
 

@@ -10,6 +10,7 @@ any point without damage. Nothing is overwritten or deleted::
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
+from copy import copy
 from functools import partial, reduce
 from uuid import uuid4
 
@@ -18,13 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tocsin.operators.dedup import last_per_key
-from tocsin.session import run_together
+from tocsin.session import run_together, small_table
 from tocsin.sources.files import SharedPath
 
 # This many folders of one generation are rewritten as one folder of the next, so that a table fed
 # by a stream has few folders and each row is rewritten only a logarithmic number of times.
 FOLDERS_PER_GENERATION = 16
 
+# The parts of a data file's path within the store.
+_FILE_DEPTH = 4
+
 
 class MissingTable(LookupError):
     """The store has no table of that name."""
@@ -44,6 +48,7 @@ class Store:
         state = json.loads(self._version_file(self.version).read_text()) if self.version else {}
         self._tables: dict[str, dict] = state.get("tables", {})
         self.notes: dict = state.get("notes", {})
+        self._pending_notes: dict = {}
 
     @property
     def names(self) -> list[str]:
@@ -57,6 +62,27 @@ class Store:
         """The newest version, with whatever other jobs have committed since this one was opened."""
         return Store(self.spark, self.path)
 
+    def noting(self, notes: Mapping[str, object]) -> "Store":
+        """The same version, but whichever job commits from it also publishes ``notes``."""
+        marked = copy(self)
+        marked._pending_notes = dict(notes)
+        return marked
+
+    def unused_files(self) -> DataFrame:
+        """The ``path`` and ``length`` of the data files that this version does not read.
+
+        Stores delete nothing themselves. Once no job is writing or reads another version, these
+        files can go.
+        """
+        used = [(folder["path"],) for table in self._tables.values() for folder in table["folders"]]
+        used = small_table(self.spark, used, "used string")
+        reader = self.spark.read.options(recursiveFileLookup=True)
+        files = reader.load(f"{self.path}/tables", "binaryFile").select("path", "length")
+        file = F.substring_index("path", "/", -_FILE_DEPTH)
+        for part in (file, F.substring_index(file, "/", _FILE_DEPTH - 1)):
+            files = files.join(used, part == F.col("used"), "left_anti")
+        return files
+
     def table(self, name: str) -> DataFrame:
         """Read a table. The frame keeps showing this version whatever is committed later."""
         if name not in self:
@@ -75,19 +101,25 @@ class Store:
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
         upsert: Mapping[str, tuple[DataFrame, Sequence[str]]] | None = None,
+        patch: Mapping[str, tuple[DataFrame, DataFrame]] | None = None,
         drop: Iterable[str] = (),
         notes: Mapping[str, object] | None = None,
     ) -> "Store":
         """Write the changes, publish them as one new version and return that version.
 
         ``upsert`` maps a table to rows and their key columns; each row takes the place of the
-        stored row with the same key. ``notes`` are JSON values published along with the tables.
+        stored row with the same key. ``patch`` maps a table to keys whose rows go and rows that
+        come; only files that hold such a key are rewritten. ``notes`` are JSON values published
+        along with the tables.
         """
         writes = {name: partial(self._write, name, rows) for name, rows in (replace or {}).items()}
         for name, rows in (append or {}).items():
             writes[name] = partial(self._extend, name, rows, [])
         for name, (rows, key) in (upsert or {}).items():
             writes[name] = partial(self._extend, name, rows, list(key))
+        for name, (keys, rows) in (patch or {}).items():
+            writes[name] = partial(self._patch, name, keys, rows)
+        notes = {**self._pending_notes, **(notes or {})}
         written = dict(zip(writes, run_together(self.spark, writes.values())))
 
         touched = {*written, *drop}
@@ -97,7 +129,7 @@ class Store:
                 if latest._tables.get(name) != self._tables.get(name):
                     raise ConcurrentChange(f"another job changed table {name!r} in {self.path}")
             kept = {name: table for name, table in latest._tables.items() if name not in touched}
-            state = {"tables": kept | written, "notes": {**latest.notes, **(notes or {})}}
+            state = {"tables": kept | written, "notes": latest.notes | notes}
             # If another job takes this number first, build on its version instead.
             if self._version_file(latest.version + 1).publish_text(json.dumps(state, indent=1)):
                 return Store(self.spark, self.path, latest.version + 1)
@@ -132,6 +164,24 @@ class Store:
             "folders": [{"path": path, "generation": generation}],
         }
 
+    def _patch(self, name: str, keys: DataFrame, rows: DataFrame) -> dict:
+        stored, table = self.table(name), self._tables[name]
+        if table["key"]:
+            raise ValueError(f"table {name!r} takes only upserts by {table['key']}")
+        file = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
+        marked = stored.select(*keys.columns, file).join(
+            keys.withColumn("_is_hit", F.lit(True)), keys.columns, "left"
+        )
+        touched, untouched = [], []
+        for path, is_hit in sorted(marked.groupBy("_file").agg(F.bool_or("_is_hit")).collect()):
+            entry = {"path": f"tables/{name}/{path}", "generation": None}
+            (touched if is_hit else untouched).append(entry)
+        if touched:
+            rest = self._read(table | {"folders": touched}).join(keys, keys.columns, "left_anti")
+            rows = rest.unionByName(rows)
+        written = self._write(name, rows.select(stored.columns))
+        return written | {"folders": untouched + written["folders"]}
+
     def _extend(self, name: str, rows: DataFrame, key: list[str]) -> dict:
         if name not in self:
             return self._write(name, rows) | {"key": key}

@@ -1,10 +1,16 @@
 """Loading CSV files into a store as they land."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tocsin.jobs import tables
 from tocsin.jobs.etl import delivery_rows
-from tocsin.sources.csv_files import CATEGORY_FILES, MESSAGE_FILES, batch_records, stream_files
+from tocsin.sources import csv_files
+from tocsin.sources.csv_files import CATEGORY_FILES, MESSAGE_FILES, CsvLayout
+from tocsin.sources.scratch import materialize
 from tocsin.sources.store import Store
 from tocsin.streaming.sink import CATCH_UP, Pace, write_to_store
 
@@ -17,10 +23,29 @@ def load_arriving_files(
     The ids seen so far are tables of the store rather than stream state, so the stream can take
     over a store that batch jobs filled, and hand it back.
     """
-    paths = {MESSAGE_FILES: messages_path, CATEGORY_FILES: categories_path}
+    paths = {MESSAGE_FILES: str(messages_path), CATEGORY_FILES: str(categories_path)}
 
     def merge(current: Store, batch: DataFrame) -> dict:
-        return {"append": delivery_rows(batch_records(batch, paths), known=current)}
+        due, delivery = materialize(_due_files(current, batch, paths)), {}
+        files = due.select("dataset", "path").collect()
+        for layout in paths:
+            own = [csv_files.literal_path(path) for kind, path in files if kind == layout.dataset]
+            delivery[layout] = materialize(csv_files.read_records(current.spark, own, layout))
+        return {"append": delivery_rows(delivery, known=current) | {tables.STREAMED_FILES: due}}
 
-    files = stream_files(store.spark, paths, pace.files_per_batch)
+    files = csv_files.stream_files(store.spark, paths, pace.files_per_batch)
     return write_to_store(files, store, checkpoint, merge, pace)
+
+
+def _due_files(store: Store, batch: DataFrame, paths: dict[CsvLayout, str]) -> DataFrame:
+    """The files not loaded yet, up to the batch's last one by name.
+
+    Spark announces files by their modification time, so one may overtake another with an earlier
+    name. That one is then loaded along with it, and passed over when its own turn comes.
+    """
+    listings = [csv_files.delivered_files(store.spark, path, kind) for kind, path in paths.items()]
+    last = batch.groupBy("dataset").agg(F.max("place").alias("last"))
+    due = reduce(DataFrame.union, listings).join(last, "dataset").where("place <= last")
+    if tables.STREAMED_FILES in store:
+        due = due.join(store.table(tables.STREAMED_FILES), ["dataset", "path"], "left_anti")
+    return due.select("dataset", "path")

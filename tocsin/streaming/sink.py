@@ -1,15 +1,22 @@
 """Writing a stream to a store exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tocsin.sources.scratch import materialize, scratch_scope
 from tocsin.sources.store import Store
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Turns the current store and a micro-batch into the arguments of ``Store.commit``.
 Changes = Callable[[Store, DataFrame], dict]
 
@@ -46,13 +53,25 @@ def write_to_store(
             store.commit(**changes(store, batch), notes={progress: batch_no})
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(commit)
-        .option("checkpointLocation", str(checkpoint))
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
+    with _state_on_disk(stream.sparkSession):
+        return writer.option("checkpointLocation", str(checkpoint)).start()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started here keep their state in RocksDB, unless the session has chosen a store.
+
+    They remember every id they have seen, which outgrows Spark's default store on the heap.
+    """
+    defaults = _ROCKSDB if spark.conf.get(_STATE_STORE, None) is None else {}
+    for setting, value in defaults.items():
+        spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        for setting in defaults:
+            spark.conf.unset(setting)
 
 
 def upsert_into(table: str, key: Sequence[str]) -> Changes:
