@@ -13,11 +13,10 @@ from tests.support import assert_matches_sql, assert_rows, write_parquet
 from tocsin.ml.classifier import Classifier
 from tocsin.plans import streams, streams_sql
 from tocsin.plans.data_folder import DataFolder
-from tocsin.session import ROCKSDB_STATE
 from tocsin.sources.inputs import SCHEMAS
 from tocsin.sources.store import Store
 from tocsin.streaming import corrections, dashboard, quality, requests
-from tocsin.streaming.sink import Pace
+from tocsin.streaming.sink import ROCKSDB_STATE, Pace
 
 
 @pytest.fixture

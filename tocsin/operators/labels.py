@@ -84,7 +84,8 @@ def one_hot(labelled: DataFrame, dictionary: DataFrame) -> DataFrame:
     place, zero = F.col("_place"), F.lit(0)
     after = F.array_repeat(zero, dictionary.count() - place)
     indicators = F.concat(F.array_repeat(zero, place - 1), F.array(F.lit(1)), after)
-    return _with_place(labelled, dictionary).withColumn("indicators", indicators).drop("_place")
+    placed = _with_place(labelled, dictionary)
+    return placed.select(*labelled.columns, indicators.alias("indicators"))
 
 
 def multi_hot(messages: DataFrame, categories: DataFrame, dictionary: DataFrame) -> DataFrame:
