@@ -1,6 +1,6 @@
 """A corpus as one stream of token ids, in Simple-8b files that a trainer can seek in.
 
-A dataset is a folder with ``shards/*.s8b`` and a Parquet table ``manifest``, which gives each shard's
+A dataset is a folder with ``shards/*.s8b`` and a Parquet table ``manifest`` with each shard's
 ``file``, its ``start`` in the stream, its ``n_tokens`` and its documents' ``ids``. Every attempt of
 a task writes under names of its own and Spark commits the manifest last, so the shards of a lost
 executor are never read. A shard holds, all little-endian:
@@ -18,11 +18,10 @@ import json
 import os
 import sys
 import zlib
-from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, pairwise
+from itertools import chain, count, pairwise
 from pathlib import Path
 from string import ascii_letters, punctuation, whitespace
 from uuid import uuid4
@@ -34,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tocsin.llm import simple8b
 from tocsin.llm.batches import bounded_ranges, offsets_of, raw_bytes
@@ -44,6 +44,7 @@ from tocsin.sources.files import SharedPath
 
 MAGIC = b"TOCSIN8B"
 IDS_AT_ONCE = 1 << 20
+WORDS_PER_RUN = 64
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,7 @@ def write_token_files(
         raise FileExistsError(path)
     texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
     order = ["id", F.xxhash64("text")]
-    write = partial(_write_shards, target.uri(), Path(tokenizer_path).read_text("utf-8"), settings)
+    write = partial(_write_shards, target.uri(), _Vocabulary.read(tokenizer_path), settings)
     schema = StructType.fromDDL("file string, number long, n_tokens long")
     shards = store(
         texts.repartitionByRange(*order)
@@ -124,11 +125,13 @@ def parse_shard(content: bytes) -> tuple[np.ndarray, simple8b.Packed]:
 
 def byte_level_cuts(definition: dict) -> np.ndarray:
     """The byte pairs at which a tokenizer always splits; none unless it is plainly byte-level."""
-    cuts = np.zeros((256, 256), bool)
+    cuts, model = np.zeros((256, 256), bool), definition["model"]
     splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     if (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
         and not (splitter["add_prefix_space"] or definition["normalizer"])
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
     ):
@@ -142,20 +145,56 @@ def byte_level_cuts(definition: dict) -> np.ndarray:
     return cuts
 
 
+@dataclass(frozen=True)
+class _Vocabulary:
+    """A tokenizer's definition, its cuts and, if it has any, the bytes that each id stands for."""
+
+    definition: str
+    cuts: np.ndarray
+    token_bytes: np.ndarray | None
+
+    @classmethod
+    def read(cls, path: str) -> "_Vocabulary":
+        """Read a ``tokenizers`` file."""
+        definition = Path(path).read_text("utf-8")
+        parsed = json.loads(definition)
+        cuts = byte_level_cuts(parsed)
+        if not cuts.any():
+            return cls(definition, cuts, None)
+        sizes = {number: len(token) for token, number in parsed["model"]["vocab"].items()}
+        sizes |= {token["id"]: len(token["content"].encode()) for token in parsed["added_tokens"]}
+        token_bytes = np.bincount(list(sizes), list(sizes.values()))
+        return cls(definition, cuts, token_bytes.astype(np.int32))
+
+    def encode(self, tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+        """Each word's 32-bit ids. A call costs more than a short word, so words go in runs."""
+        encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+        if self.token_bytes is None:
+            return [np.array(found.ids, np.uint32).tobytes() for found in encode(words)]
+        data, offsets = raw_bytes(pa.array(words, pa.large_string()))
+        may_follow = self.cuts[data[offsets[:-1] - 1], data[offsets[:-1]]]
+        may_follow[::WORDS_PER_RUN] = False
+        bounds = pairwise([*np.flatnonzero(~may_follow).tolist(), len(words)])
+        runs = encode(["".join(words[begin:end]) for begin, end in bounds])
+        ids = np.fromiter(chain.from_iterable(run.ids for run in runs), np.uint32)
+        places = np.searchsorted(offsets_of(self.token_bytes[ids]), offsets) * ids.itemsize
+        packed = ids.tobytes()
+        return [packed[begin:end] for begin, end in pairwise(places.tolist())]
+
+
 def _packed_slices(
-    definition: str, settings: TokenFormat, batches: Iterable[pa.RecordBatch]
+    vocabulary: _Vocabulary, settings: TokenFormat, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[tuple[pa.Array, np.ndarray, simple8b.Packed]]:
     """For each slice of documents: their ids, their lengths in tokens and the coded tokens."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer, cuts = Tokenizer.from_str(definition), byte_level_cuts(json.loads(definition))
+    tokenizer = Tokenizer.from_str(vocabulary.definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = settings.special_as_text
-    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
-    ids_of = Memo(lambda words: [array("I", found.ids).tobytes() for found in encode(words)])
+    ids_of = Memo(partial(vocabulary.encode, tokenizer))
     for batch in batches:
         for begin, end in bounded_ranges(raw_bytes(batch["text"])[1], SLICE_BYTES):
-            words = Words.split(batch["text"][begin:end], cuts)
+            words = Words.split(batch["text"][begin:end], vocabulary.cuts)
             tokens, offsets = words.join_ids(ids_of(words.distinct))
             tokens = np.insert(tokens, offsets[1:], settings.end_id)
             packed = simple8b.pack(tokens, settings.inline_bits)
@@ -163,10 +202,10 @@ def _packed_slices(
 
 
 def _write_shards(
-    uri: str, definition: str, settings: TokenFormat, batches: Iterable[pa.RecordBatch]
+    uri: str, vocabulary: _Vocabulary, settings: TokenFormat, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     files, folder = _file_system(uri)
-    slices = _packed_slices(definition, settings, batches)
+    slices = _packed_slices(vocabulary, settings, batches)
     for number in count():
         held, n_tokens = [], 0
         while n_tokens < settings.shard_ids and (part := next(slices, None)):
