@@ -7,7 +7,14 @@ from tocsin.plans.catalog import PLANS
 
 
 @pytest.mark.parametrize(
-    "name", ["dashboard_job", "label_set_counts", "triage_queue", "linear_classifier"]
+    "name",
+    [
+        "dashboard_job",
+        "label_set_counts",
+        "triage_queue",
+        "explain_predictions",
+        "linear_classifier",
+    ],
 )
 def test_plan_gives_no_rows(spark, no_rows, name):
     assert_rows(PLANS[name](spark, no_rows), [])

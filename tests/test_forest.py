@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import physical_plan
-from tocsin.ml.forest import ForestSettings, grow_forest, model, tasks, trunks
+from tocsin.ml.forest import ForestSettings, credits, grow_forest, model, tasks, trunks
 from tocsin.ml.forest.fitting import bootstrap_draws
 from tocsin.ml.forest.schedule import Schedule, shuffle_columns
 from tocsin.session import small_table
@@ -84,6 +84,15 @@ class PlainTree:
             return self.counts[1:] / self.counts[0]
         return self.children[vector.get(self.term, 0) > self.threshold].shares(vector)
 
+    def value(self):
+        return self.counts[1:] / self.counts[0]
+
+    def credit(self, vector, term):
+        if self.term is None:
+            return np.zeros(N_LABELS)
+        child = self.children[vector.get(self.term, 0) > self.threshold]
+        return (child.value() - self.value()) * (self.term == term) + child.credit(vector, term)
+
 
 @pytest.fixture(scope="module", params=[30, 7])
 def n_terms(request):
@@ -135,12 +144,29 @@ def assert_gains_like_plain_trees(forest, plain_trees):
     assert found == pytest.approx(dict(expected), abs=1e-6)
 
 
+def assert_credits_like_plain_trees(forest, unseen, plain_trees):
+    trees = [plain_trees[tree, 2] for tree in range(SETTINGS.trees)]
+    vectors = {row.id: dict(zip(row.terms, row.levels)) for row in unseen.collect()}
+    asked = F.slice(F.lit([2, 0, 1]), 1, (F.col("id") % 4).cast("int"))
+    credited = forest.credit(unseen.withColumn("labels", asked))
+    assert "Exchange" not in physical_plan(credited)
+    rows = credited.collect()
+    assert sorted(row.id for row in rows) == sorted(vectors)
+    for row in rows:
+        vector = vectors[row.id]
+        for label, base, found in zip(row.labels, row.bases, row.credits, strict=True):
+            by_term = [[tree.credit(vector, term)[label] for tree in trees] for term in vector]
+            assert found == pytest.approx(list(map(np.mean, by_term)), abs=1e-7)
+            assert base == pytest.approx(np.mean([tree.value()[label] for tree in trees]))
+
+
 def test_trees_that_fit_a_task_match_plain_trees(train, unseen, plain_trees, n_terms):
     forest = grow_forest(train, N_LABELS, n_terms, SETTINGS)
     assert forest.chains is None
     assert "Exchange" not in physical_plan(forest.score(unseen))
     assert_scores_like_plain_trees(forest, unseen, plain_trees)
     assert_gains_like_plain_trees(forest, plain_trees)
+    assert_credits_like_plain_trees(forest, unseen, plain_trees)
 
 
 def test_samples_that_fit_a_task_need_no_trunks(train, unseen, plain_trees, n_terms):
@@ -164,6 +190,9 @@ def test_forest_too_large_to_broadcast_scores_the_same(
     forest = grow_forest(train.repartition(3), N_LABELS, n_terms, SETTINGS)
     assert "Exchange" not in physical_plan(forest.score(unseen))
     assert_scores_like_plain_trees(forest, unseen, plain_trees)
+    monkeypatch.setattr(credits, "BLOCK_BYTES", 1)
+    monkeypatch.setattr(tasks, "_SLICE_LOAD", 32)
+    assert_credits_like_plain_trees(forest, unseen, plain_trees)
     monkeypatch.setattr(model, "STREAMED_BYTES", 0)
     assert "CoGroups" in physical_plan(replace(forest).score(unseen))
     assert_scores_like_plain_trees(replace(forest), unseen, plain_trees)
@@ -190,6 +219,7 @@ def test_nodes_too_large_for_a_task_give_the_same_trees(
     assert not forest.chains.where(F.size("split_terms") > 1).isEmpty()
     assert_scores_like_plain_trees(forest, unseen, plain_trees)
     assert_gains_like_plain_trees(forest, plain_trees)
+    assert_credits_like_plain_trees(forest, unseen, plain_trees)
     monkeypatch.setattr(model, "fits_broadcast", lambda chains: False)
     assert_scores_like_plain_trees(replace(forest), unseen, plain_trees)
 

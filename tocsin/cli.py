@@ -261,6 +261,13 @@ def _triage(spark: SparkSession, args: Namespace) -> None:
     Store(spark, args.output).commit(replace={tables.TRIAGE_QUEUES: queues})
 
 
+@_command("explain", "model requests output")
+def _explain(spark: SparkSession, args: Namespace) -> None:
+    """Store how much each term of a submitted text moved the score of every label it gets."""
+    explanations = scoring.explanations(args.model, _requests(spark, args))
+    Store(spark, args.output).commit(replace={tables.EXPLANATIONS: explanations})
+
+
 @_command("backfill", "store model")
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Label the stored messages that no annotator has seen."""

@@ -33,6 +33,12 @@ def classify(model_path: str, requests: DataFrame, output: Store) -> Store:
     return output.commit(replace={tables.PREDICTIONS: request_flags(classifier, requests)})
 
 
+def explanations(model_path: str, requests: DataFrame) -> DataFrame:
+    """For every label that the saved model gives a request, what each of its terms contributed."""
+    classifier = Classifier.load(requests.sparkSession, model_path)
+    return classifier.explain(distinct_requests(requests, "query_text"), "query_text")
+
+
 def triage_queues(model_path: str, requests: DataFrame, length: int = QUEUE_LENGTH) -> DataFrame:
     """Per label, the requests most likely to carry it; among equals, those waiting longest."""
     classifier = Classifier.load(requests.sparkSession, model_path)

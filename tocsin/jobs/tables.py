@@ -31,4 +31,5 @@ DELIVERY_REPORT = "delivery_report"
 CHARTS = "overview_charts"
 MESSAGE_LABELS = "message_labels"
 PREDICTIONS = "predictions"
+EXPLANATIONS = "explanations"
 TRIAGE_QUEUES = "triage_queues"

@@ -77,6 +77,38 @@ class Classifier:
         """Replace column ``text`` by ``predicted``: the names of the labels that are on."""
         return self._decide(self.score(texts, text))
 
+    def explain(self, texts: DataFrame, text: str) -> DataFrame:
+        """How far each term of a text moved the ``score`` of each label that the text gets.
+
+        A row per text, ``category_name`` and distinct ``term`` has that term's ``contribution``,
+        which is 0 if no split on the text's paths uses it. One more row, with a null term, stands
+        for all terms that the text lacks. Together they lead from ``base_score`` to ``score``.
+        A gram that several feature branches know has a row for each.
+        """
+        documents = self.vectorizer.name_grams(self.analyzer.analyze(texts, text))
+        vectors = self.vectorizer.transform(documents)
+        scored = self.forest.score(vectors.withColumn("_vector", F.struct("terms", "levels")))
+        on = F.transform("scores", lambda score, index: F.when(score > DECISION_THRESHOLD, index))
+        asked = scored.select("*", "_vector.*", F.array_compact(on).alias("labels"))
+        credited = self.forest.credit(asked.drop("_vector").where(F.size("labels") > 0))
+
+        kept, score = texts.drop(text).columns, F.get("scores", "_label")
+        held = F.aggregate("_credits", F.lit(0.0), lambda total, credit: total + credit)
+        terms = F.concat(F.array(F.lit(None)), "known_grams", "unknown_grams")
+        amounts = F.concat(F.array(score - F.col("base_score") - held), "_credits")
+        by_label = F.inline(F.arrays_zip("labels", "bases", "credits"))
+        return (
+            credited.select("*", by_label.alias("_label", "base_score", "_credits"))
+            .select(
+                *kept,
+                F.get(name_list(self.labels), "_label").alias("category_name"),
+                F.inline(F.arrays_zip(terms, amounts)).alias("term", "contribution"),
+                "base_score",
+                score.alias("score"),
+            )
+            .fillna(0.0, "contribution")
+        )
+
     def outcomes(self, data: TrainingSet, variants: Sequence[Variant] | None = None) -> DataFrame:
         """``id``, ``truth`` and ``predicted`` of analyzed examples, ready for evaluation.
 

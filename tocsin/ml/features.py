@@ -92,6 +92,22 @@ class Vectorizer:
         known = F.array(*map(F.size, branches)).cast("array<bigint>")
         return documents.withColumn("known", known).drop(*branches)
 
+    def name_grams(self, documents: DataFrame) -> DataFrame:
+        """Add ``known_grams``, in the order of the transformed indices, and ``unknown_grams``."""
+
+        def numbered(gram: Column, found: Column) -> Column:
+            return F.when(found.isNotNull(), F.struct(found["term_index"], gram.alias("gram")))
+
+        branches = [F.array_distinct(grams) for grams in _branch_grams(self.settings)]
+        names = [f"_branch_{number}" for number in range(len(branches))]
+        for name, grams, lookup in zip(names, branches, self._lookups):
+            documents = lookup.rewrite(documents.withColumn(name, grams), name, numbered)
+        return (
+            documents.withColumn("known_grams", F.sort_array(F.concat(*names))["gram"])
+            .withColumn("unknown_grams", F.array_except(F.concat(*branches), "known_grams"))
+            .drop(*names)
+        )
+
     def _with_entries(self, documents: DataFrame) -> tuple[DataFrame, list[str]]:
         """Add a column per branch with the ``index`` and unscaled ``value`` of each known gram."""
 

@@ -36,6 +36,17 @@ class Branches(NamedTuple):
     low: np.ndarray  # per node: its first child; a leaf points to itself
     ballots: np.ndarray  # per leaf and minimum split size: index of its row of ``votes``
     votes: np.ndarray  # distinct rows, flattened: a whole vote, then each label's part of it
+    draws: np.ndarray | None = None  # per leaf: its training draws, which only explaining needs
+
+    def is_leaf(self) -> np.ndarray:
+        """Per node, whether it has no children."""
+        return self.low == np.arange(len(self.low))
+
+    def entrances(self, row: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each ``row`` whose ``wanted`` branch is among these, and that branch's top node."""
+        held = self.tops ^ self.trees
+        found = np.isin(wanted, held)
+        return row[found], held.searchsorted(wanted[found])
 
     def leaves(self, vectors: pa.Table, row: np.ndarray, node: np.ndarray) -> np.ndarray:
         """Walk each ``row`` of ``vectors`` down from its ``node``; return the leaf numbers."""
@@ -51,6 +62,24 @@ class Branches(NamedTuple):
             walking, offset, node = walking[inner], offset[inner], node[inner]
         return reached
 
+    def steps_on_held_terms(
+        self, vectors: pa.Table, row: np.ndarray, node: np.ndarray
+    ) -> np.ndarray:
+        """Walk as :meth:`leaves` does; list row, node and child wherever the row holds the term."""
+        levels, column_of = self._dense(vectors)
+        steps, offset = [np.empty((3, 0), np.int64)], row * levels.shape[1]
+        while offset.size:
+            for _ in range(_STRIDE):
+                level = levels.take(offset + column_of.take(self.feature.take(node)))
+                child = self.low.take(node) + (level > self.threshold.take(node)).astype(np.int64)
+                held = np.flatnonzero(level)
+                steps.append(np.stack([offset[held] // levels.shape[1], node[held], child[held]]))
+                node = child
+            inner = self.low.take(node) != node
+            offset, node = offset[inner], node[inner]
+        taken = np.hstack(steps)
+        return taken[:, taken[1] != taken[2]]
+
     def _dense(self, vectors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The rows' levels as a matrix, and the column of each of ``terms`` in it.
 

@@ -89,6 +89,7 @@ class BranchGrower:
             low=self.low[nodes],
             ballots=ballots.ravel(),
             votes=votes.ravel(),
+            draws=self.totals[nodes[is_leaf], 0],
         )
 
     def _node_of(self, member: np.ndarray) -> np.ndarray:

@@ -1,6 +1,6 @@
 """A grown forest, kept as tables, and scoring with it where the rows lie."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from threading import Lock
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tocsin.functions.arrays import let
 from tocsin.ml.forest.branches import Branches
+from tocsin.ml.forest.credits import credit_in_place
 from tocsin.ml.forest.settings import ROOT, bundle_of, root_groups
 from tocsin.ml.forest.tasks import Crown, Reading, read_bundles, vote_in_bundle, vote_in_place
 from tocsin.ml.forest.trunks import descend_trunks, with_children
@@ -91,6 +92,21 @@ class Forest:
         voted = vote(vectors, readings)
         return voted.select("*", F.posexplode(scores).alias("variant", "scores")).drop("votes")
 
+    def credit(self, vectors: DataFrame) -> DataFrame:
+        """Replace ``terms`` and ``levels`` by what explains the scores of each row's ``labels``.
+
+        For each of those label indices, ``bases`` has the mean value of the roots and ``credits``
+        the mean change in value at the splits on each of ``terms``. The rows stay where they lie,
+        so this needs a forest that tasks can read.
+        """
+        if "draws" not in self.bundles.columns:
+            raise ValueError("this forest was saved without the sizes of its leaves; fit it again")
+        if not self._shared_copy:
+            raise ValueError("only a forest that tasks can read in place can be explained")
+        min_split = self.layout.min_splits.index(min(self.layout.min_splits))
+        added = {"bases": "array<double>", "credits": "array<array<double>>"}
+        return self._in_place(vectors, credit_in_place, min_split, added)
+
     def gains(self) -> DataFrame:
         """Per ``term_index``: the weighted Gini impurity that its splits remove."""
         parts = self.bundles.select("terms", "gains")
@@ -123,15 +139,21 @@ class Forest:
             return self.bundles.sparkSession.sparkContext.broadcast(parts)
 
     def _vote_in_place(self, vectors: DataFrame, readings: list[Reading]) -> DataFrame:
+        return self._in_place(vectors, vote_in_place, readings, {"votes": "array<bigint>"})
+
+    def _in_place(
+        self, vectors: DataFrame, task: Callable, option: object, added: dict[str, str]
+    ) -> DataFrame:
+        """Run a task that reads the whole forest and replaces the vectors by ``added`` columns."""
         copy = self._shared_copy
 
-        def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             splits, exits, votes, held = copy.value
             bundles = partial(read_bundles, held) if isinstance(held, list) else lambda: [held]
-            return vote_in_place(Crown(Branches(*splits), exits, votes), bundles, readings, batches)
+            return task(Crown(Branches(*splits), exits, votes), bundles, option, batches)
 
-        voted = vectors.drop(*_VECTOR).withColumn("votes", F.lit(None).cast("array<bigint>"))
-        return vectors.mapInArrow(vote, voted.schema)
+        empty = {name: F.lit(None).cast(kind) for name, kind in added.items()}
+        return vectors.mapInArrow(run, vectors.drop(*_VECTOR).withColumns(empty).schema)
 
     def _vote_by_shuffle(self, vectors: DataFrame, readings: list[Reading]) -> DataFrame:
         """Take each row down the trunks, if any, and on to its branches; add up all its votes."""

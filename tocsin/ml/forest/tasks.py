@@ -22,7 +22,14 @@ for module in (Branches.__module__, BranchGrower.__module__, Schedule.__module__
     cloudpickle.register_pickle_by_value(sys.modules[module])
 
 # Spark never looks inside the per-node arrays, and moves them far faster as bytes than as lists.
-_PACKED = {"feature": "<i4", "threshold": "<i2", "low": "<i4", "ballots": "<i4", "votes": "<i4"}
+_PACKED = {
+    "feature": "<i4",
+    "threshold": "<i2",
+    "low": "<i4",
+    "ballots": "<i4",
+    "votes": "<i4",
+    "draws": "<i4",
+}
 _LISTED = {"trees": pa.int32(), "tops": pa.int64(), "terms": pa.int32(), "gains": pa.float64()}
 _BUNDLE_COLUMNS = pa.schema(
     {"bundle": pa.int32(), "n_bytes": pa.int64()}
@@ -38,7 +45,7 @@ GROUP_MEMBERS = 100_000
 _SLICE_LOAD = 65_536
 _SLICE_ROW_LOAD = 16
 # The rows that wait while the bundles pass by take at most about this much memory.
-_BLOCK_BYTES = 256 << 20
+BLOCK_BYTES = 256 << 20
 
 # A number of leading trees, and the index of a minimum split size.
 Reading = tuple[int, int]
@@ -78,16 +85,18 @@ def _as_record(grown: Branches) -> dict:
     return size | arrays | {name: values.tobytes() for name, values in packed.items()}
 
 
-def _read_branches(table: pa.Table) -> Iterator[Branches]:
+def read_branches(table: pa.Table) -> Iterator[Branches]:
+    """The branches in each row of a bundle table."""
+    packed = {name: kind for name, kind in _PACKED.items() if name in table.column_names}
     for n in range(len(table)):
         yield Branches(
             **{name: table[name][n].values.to_numpy() for name in _LISTED},
-            **{name: np.frombuffer(table[name][n].as_py(), kind) for name, kind in _PACKED.items()},
+            **{name: np.frombuffer(table[name][n].as_py(), kind) for name, kind in packed.items()},
         )
 
 
 class Crown(NamedTuple):
-    """The trunks of all trees as ``splits``. A leaf is an exit, to a node or with a vote."""
+    """The trunks of all trees as ``splits``. A leaf is an exit, to a branch or with a vote."""
 
     splits: Branches
     exits: np.ndarray
@@ -108,18 +117,28 @@ class Crown(NamedTuple):
                 nodes.append((*split, len(pending), node))
                 pending += (tree, node, at + 1), (tree, chain["children"][at], 0)
                 continue
-            nodes.append((-1, np.iinfo(np.int16).max, number, node))
+            nodes.append((-1, np.iinfo(np.int16).max, number, node ^ tree))
             if chain:
-                leaves[number] = chain["votes"]
+                leaves[number] = chain
         term, threshold, low, exits = np.array(nodes).T.copy()
         terms, feature = np.unique(term, return_inverse=True)
         votes = np.zeros((len(nodes), 1 + n_labels), np.int32)
-        for number, vote in leaves.items():
-            votes[number] = vote
-        trees = np.arange(n_trees)
-        splits = Branches(trees, None, terms, None, feature, threshold, low, None, None)
+        draws = np.zeros(len(nodes), np.int64)
+        for number, chain in leaves.items():
+            votes[number], draws[number] = chain["votes"], chain.get("draws", 0)
+        trees, draws = np.arange(n_trees), draws[low == np.arange(len(low))]
+        splits = Branches(trees, None, terms, None, feature, threshold, low, None, None, draws)
         return cls(splits, exits, votes)
 
+    def has_trunks(self) -> bool:
+        """Whether any tree splits above its branches."""
+        return len(self.exits) > len(self.splits.trees)
+
+    def descend(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every pair of a row and a tree, and the leaf at which the row leaves that trunk."""
+        row, tree = np.indices((len(rows), len(self.splits.trees))).reshape(2, -1)
+        return row, tree, self.splits.leaves(rows, row, tree) if self.has_trunks() else tree
+
 
 def read_bundles(uris: list[str]) -> Iterator[pa.Table]:
     """The rows of a stored bundle table, one at a time."""
@@ -144,12 +163,12 @@ def vote_in_place(
     A bounded block of rows stays in memory with its running votes while the bundles pass by.
     """
     n_trees, width = len(crown.splits.trees), crown.votes.shape[1]
-    slices = (rows for batch in batches for rows in _slices(pa.table(batch)))
+    slices = (rows for batch in batches for rows in row_slices(pa.table(batch)))
     slice_bytes = 8 * (3 * n_trees + len(readings) * width) * _SLICE_LOAD // _SLICE_ROW_LOAD
-    for block in batched(slices, max(_BLOCK_BYTES // slice_bytes, 1)):
+    for block in batched(slices, max(BLOCK_BYTES // slice_bytes, 1)):
         walkers = [_descend(crown, rows, readings) for rows in block]
         for table in bundles():
-            for grown in _read_branches(table):
+            for grown in read_branches(table):
                 for walking in walkers:
                     _add_branch_votes(grown, readings, *walking)
         for rows, votes, _, _ in walkers:
@@ -160,8 +179,8 @@ def vote_in_bundle(
     readings: list[Reading], n_labels: int, walkers: pa.Table, bundles: pa.Table
 ) -> pa.Table:
     """Replace each row's vector by the votes from under its ``node`` in its ``trees``."""
-    bundle, results = list(_read_branches(bundles)), []
-    for rows in _slices(walkers):
+    bundle, results = list(read_branches(bundles)), []
+    for rows in row_slices(walkers):
         votes = np.zeros((len(rows), len(readings), 1 + n_labels), np.int64)
         row, tree = unpack(rows["trees"])
         wanted = rows["node"].to_numpy()[row] ^ tree
@@ -173,15 +192,13 @@ def vote_in_bundle(
 
 def _descend(crown: Crown, rows: pa.Table, readings: list[Reading]) -> tuple:
     """The rows, their votes from trunk leaves, and the branch each row wants in each tree."""
-    shape = len(rows), len(crown.splits.trees)
-    row, tree = np.indices(shape).reshape(2, -1)
-    leaf = crown.splits.leaves(rows, row, tree) if len(crown.exits) > shape[1] else tree
+    row, tree, leaf = crown.descend(rows)
     votes = np.zeros((len(rows), len(readings), crown.votes.shape[1]), np.int64)
     ended = np.flatnonzero(crown.votes[leaf, 0])
     for reading, (n_trees, _) in enumerate(readings):
         counted = ended[tree[ended] < n_trees]
         np.add.at(votes[:, reading], row[counted], crown.votes[leaf[counted]])
-    return rows, votes, row, crown.exits[leaf] ^ tree
+    return rows, votes, row, crown.exits[leaf]
 
 
 def _add_branch_votes(
@@ -192,12 +209,11 @@ def _add_branch_votes(
     row: np.ndarray,
     wanted: np.ndarray,
 ) -> None:
-    held = grown.tops ^ grown.trees
-    found = np.isin(wanted, held)
-    _add_votes(votes, grown, rows, row[found], held.searchsorted(wanted[found]), readings)
+    _add_votes(votes, grown, rows, *grown.entrances(row, wanted), readings)
 
 
-def _slices(rows: pa.Table) -> Iterator[pa.Table]:
+def row_slices(rows: pa.Table) -> Iterator[pa.Table]:
+    """Cut vectors into slices that are small enough to walk at once."""
     sizes = rows["terms"].combine_chunks().value_lengths().to_numpy()
     slice_no = np.cumsum(sizes + _SLICE_ROW_LOAD) // _SLICE_LOAD
     starts = [0, *(np.flatnonzero(np.diff(slice_no)) + 1), len(rows)]

@@ -27,6 +27,7 @@ STEPS_PER_DRAFT = 256
 TIERS_PER_STAGE = 8
 
 _EXAMPLE = ["id", "labels", "terms", "levels"]
+_CHAIN = ["split_terms", "thresholds", "gains", "votes", "draws"]
 _DRAFT = ["split_blocks", "split_terms", "thresholds"]
 
 
@@ -64,7 +65,7 @@ def grow_trunks(
             stored.release()
         stored, members = moved, moved.rows.select(*_EXAMPLE, F.inline("seats"))
         tier = F.lit(len(tiers)).alias("tier")
-        tiers.append(chains.select(tier, *NODE, "split_terms", "thresholds", "gains", "votes"))
+        tiers.append(chains.select(tier, *NODE, *_CHAIN))
     return Trunks(
         materialize(reduce(DataFrame.union, tiers).repartition("tier", "tree")),
         len(tiers),
@@ -196,6 +197,7 @@ def _settle(steps: DataFrame, drafts: DataFrame, settings: ForestSettings) -> Da
         F.col("final.threshold").alias("thresholds"),
         F.col("final.gain").alias("gains"),
         F.when(~F.col("top.is_open"), votes).alias("votes"),
+        weight.alias("draws"),
         F.array_append("final.is_large", F.col("end.is_large")).alias("child_is_large"),
         F.transform(blocks, lambda block: F.col("cycle_start") + block + 1).alias("child_steps"),
         F.filter("splits", lambda at: at["block"] > F.col("end.block")).alias("draft"),

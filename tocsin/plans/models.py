@@ -152,6 +152,12 @@ def triage_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.triage_queues(data.saved_model(), data.read("classify_requests"))
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each term of a submitted text moved the score of every label that it gets."""
+    data = DataFolder(spark, data_dir)
+    return scoring.explanations(data.saved_model(), data.read("classify_requests"))
+
+
 def backfill_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels of every stored message, predicted where no annotator has seen it."""
     data = DataFolder(spark, data_dir)
