@@ -54,10 +54,17 @@ class Classifier:
     def fit(cls, data: TrainingSet, settings: ModelSettings = DEFAULT_SETTINGS) -> Self:
         """Fit the vocabulary, its weights and the forest on the examples of ``data`` alone."""
         vectorizer = Vectorizer.fit(data.examples, settings.features)
+        return cls.fit_forest(data, vectorizer, settings.forest)
+
+    @classmethod
+    def fit_forest(
+        cls, data: TrainingSet, vectorizer: Vectorizer, settings: ForestSettings
+    ) -> Self:
+        """Fit the forest on the features of a vectorizer that is already fitted."""
         n_terms = vectorizer.vocabulary.count()
         indices = label_indices(F.col("labels"), data.labels).alias("labels")
         vectors = ScratchTable(vectorizer.transform(data.examples.select("id", indices, "terms")))
-        forest = grow_forest(vectors.rows, len(data.labels), n_terms, settings.forest)
+        forest = grow_forest(vectors.rows, len(data.labels), n_terms, settings)
         vectors.release()
         return cls(data.labels, data.analyzer, vectorizer, forest)
 

@@ -12,7 +12,9 @@ from tocsin.functions.arrays import let, tally
 from tocsin.functions.metrics import smoothed_idf
 from tocsin.functions.text import ngrams_up_to
 from tocsin.operators.joins import ArrayLookup
+from tocsin.operators.ranking import running_totals
 from tocsin.operators.tfidf import doc_freqs, prune_vocabulary
+from tocsin.sources.scratch import materialize_alone
 
 FINEST_LEVELS = 32_767
 
@@ -73,6 +75,41 @@ class Vectorizer:
             parts.append(numbered.withColumn("branch", F.lit(branch)))
         return cls(settings, reduce(DataFrame.union, parts))
 
+    @classmethod
+    def fit_each(
+        cls, documents: DataFrame, subsets: Sequence[Column], settings: FeatureSettings
+    ) -> list[Self]:
+        """What :meth:`fit` learns from each of several subsets, with the terms counted just once.
+
+        One table holds every term's frequency in each subset. A running count of the terms that a
+        subset keeps numbers them, so all vocabularies also share one sort.
+        """
+        if settings.max_terms is not None:
+            return [cls.fit(documents.where(subset), settings) for subset in subsets]
+        sizes = documents.agg(*map(F.count_if, subsets)).first()
+        freqs = [f"doc_freq_{n}" for n in range(len(subsets))]
+        is_kept = {f"kept_{freq}": F.col(freq) >= max(settings.min_doc_freq, 1) for freq in freqs}
+        branches = F.posexplode(F.array(*map(F.array_distinct, _branch_grams(settings))))
+        counts = (
+            documents.withColumns(dict(zip(freqs, subsets)))
+            .select(*freqs, branches.alias("branch", "grams"))
+            .withColumn("term", F.explode("grams"))
+            .groupBy("branch", "term")
+            .agg(*[F.count_if(freq).alias(freq) for freq in freqs])
+            .where(F.array_contains(F.array(*is_kept.values()), True))
+        )
+        ones = {name: kept.cast("int") for name, kept in is_kept.items()}
+        table = materialize_alone(
+            documents.sparkSession, lambda: running_totals(counts, [], ["branch", "term"], ones)
+        )
+
+        def vocabulary(freq: str, number: str, size: int) -> DataFrame:
+            index = (F.col(number) - 1).cast("int").alias("term_index")
+            idf = smoothed_idf(F.col(freq), size).alias("idf")
+            return table.where(is_kept[number]).select("term", index, idf, "branch")
+
+        return [cls(settings, vocabulary(*own)) for own in zip(freqs, is_kept, sizes)]
+
     def transform(self, documents: DataFrame) -> DataFrame:
         """Turn ``terms`` into ascending indices and add the ``levels`` of their TF-IDF weights.
 

@@ -5,9 +5,9 @@ loss of any executor and later steps still get column pruning and true sizes.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,3 +68,10 @@ class ScratchTable:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage."""
     return ScratchTable(rows).rows
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Compute the rows that ``build`` returns, and free every scratch table it made on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(materialize, build())
