@@ -23,7 +23,7 @@ ITEMS = [
 
 
 @pytest.mark.parametrize("broadcast_hashes", [1_000, 5])
-def test_odd_rows(spark, broadcast_hashes):
+def test_odd_rows(spark, broadcast_hashes, either_join):
     texts = [
         *plain.ODD_TEXTS,
         QUESTION.replace(" ", " ,\n_").replace("river", "RIVER"),

@@ -69,7 +69,7 @@ def test_a_chain_links_only_its_neighbours(spark):
     assert_rows(found, [(n, 1 if n in (0, 11) else 2, 0, n == 0) for n in range(12)])
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, either_join):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0, 0.0], 1)]

@@ -63,7 +63,7 @@ def test_a_passage_in_most_texts_is_cut_finer_and_stays_exact(spark, many_partit
     assert spans == dict(enumerate(plain.repeated_spans(texts, 30)))
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, either_join):
     exact, short, twice = (plain.prose(n, 60)[:size] for n, size in enumerate((200, 199, 250)))
     halves, long = plain.prose(5, 60), plain.prose(6, 50_000)
     texts = [f"1{exact}2", f"3{exact}4", f"1{short}2", f"3{short}4", f"{twice}-{twice}", "z" * 201]

@@ -59,7 +59,7 @@ def test_crowded_buckets_lose_no_link(spark, many_partitions):
     assert_rows(found, zip(map(signed, values), expected))
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, either_join):
     long = plain.prose(1, 70_000)
     rows = [*enumerate(plain.ODD_TEXTS), (50, long), (51, long.upper() + " more"), (52, "twice")]
     rows += [(52, "twice"), (None, "one"), (None, "nameless"), (52, "same id but other words")]
