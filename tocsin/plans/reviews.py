@@ -1,6 +1,6 @@
 """The quality of earlier models, from the log of spot checks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tocsin.functions.metrics import f1_score
@@ -11,6 +11,8 @@ from tocsin.sources.scratch import materialize
 
 _MODEL = ["model_id"]
 _LABEL = ["model_id", "label"]
+# A label that is put on every review, so that they are counted in the same pass as the real labels.
+_ANY_REVIEW = -1
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -42,11 +44,16 @@ def subset_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and label: the four counts, precision, recall, F1 and support."""
-    outcomes = _outcomes(spark, data_dir)
+    outcomes = _outcomes(spark, data_dir).withColumn("truth", F.array_append("truth", _ANY_REVIEW))
+    models = read_input(spark, data_dir, "past_models").select(_MODEL)
+    labels = _labels(spark, data_dir).unionByName(
+        models.withColumn("label", F.lit(_ANY_REVIEW)), allowMissingColumns=True
+    )
+    judged = F.max("support").over(Window.partitionBy(_MODEL))
     report = (
-        evaluation.label_report(outcomes, _labels(spark, data_dir), _MODEL)
-        .join(outcomes.groupBy(_MODEL).count(), _MODEL, "left")
-        .withColumn("tn", F.zeroifnull("count") - F.col("support") - F.col("fp"))
+        evaluation.label_report(outcomes, labels, _MODEL)
+        .withColumn("tn", judged - F.col("support") - F.col("fp"))
+        .where(F.col("label") != _ANY_REVIEW)
     )
     return _by_label_no(report, "tp", "fp", "fn", "tn", "precision", "recall", "f1", "support")
 
