@@ -10,6 +10,8 @@ from tests.support import assert_matches_sql, assert_rows, physical_plan
 from tocsin.operators import joins, ranking
 from tocsin.operators.dedup import first_per_key, last_per_key
 from tocsin.plans import features, features_sql, reviews, reviews_sql, text, text_sql
+from tocsin.session import small_table
+from tocsin.sources.scratch import materialize, scratch_scope
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -50,6 +52,11 @@ def test_salting_spreads_a_hot_key_over_all_tasks(spark, skewed, nothing_is_smal
     assert max(sizes) < 0.2 * sum(sizes)
 
 
+def test_salting_matches_keys_of_different_widths(spark, skewed, nothing_is_small):
+    table = spark.range(50).select(F.col("id").cast("int").alias("key"))
+    assert joins.lookup_join(skewed, table, ["key"]).count() == skewed.dropna().count()
+
+
 def test_a_small_table_is_broadcast(spark, skewed):
     plan = physical_plan(joins.lookup_join(skewed, spark.range(50).toDF("key"), ["key"]))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
@@ -62,6 +69,23 @@ def test_null_is_a_known_key_like_any_other(spark):
     assert_rows(joins.without_known_keys(rows, known.dropna(), ["id"]), [(None, "b"), (3, "c")])
 
 
+def test_known_ids_are_read_only_around_the_new_ones(spark):
+    known = materialize(spark.range(10_000))
+    rows = small_table(spark, [(100,), (9_999,), (10_005,)], "id bigint")
+    unseen = joins.without_known_keys(rows, known, ["id"])
+    assert_rows(unseen, [(10_005,)])
+    assert "GreaterThanOrEqual(id,100)" in physical_plan(unseen)
+    assert_rows(known.where(joins.near_values(rows, "id")), [(100,), (9_999,)])
+
+
+def test_a_few_ranges_cover_ids_of_any_size(spark, monkeypatch):
+    monkeypatch.setattr(joins, "VALUE_RANGES", 3)
+    ids = [None, 0, -(2**63), 2**63 - 1, *[(-3) ** power for power in range(39)]]
+    rows = small_table(spark, zip(ids), "id bigint")
+    assert_rows(rows.where(joins.near_values(rows, "id")), zip(ids))
+    assert_rows(joins.without_known_keys(rows.limit(0), rows, ["id"]), [])
+
+
 @pytest.mark.parametrize(("long_key", "is_inline"), [("k", True), ("k" * 5_000, False)])
 @pytest.mark.parametrize("limit", [1 << 20, -1])
 def test_array_lookups_keep_order_and_repeats(spark, monkeypatch, limit, long_key, is_inline):
@@ -78,6 +102,13 @@ def test_array_lookups_keep_order_and_repeats(spark, monkeypatch, limit, long_ke
     assert_rows(rewritten, [(1, ["b", "x", "y", "x", "z", "w"]), (2, []), (None, []), (None, [])])
 
 
+def test_a_large_array_lookup_outlives_the_scope_of_its_first_use(spark, nothing_is_small):
+    with scratch_scope(spark):
+        lookup = joins.ArrayLookup(small_table(spark, [("a", "x")], "key string, value string"))
+    rows = small_table(spark, [(["b", "a"],)], "items array<string>")
+    assert_rows(lookup.rewrite(rows, "items", lambda _, value: value), [(["x"],)])
+
+
 @pytest.mark.parametrize(
     ("plan", "statement"),
     [

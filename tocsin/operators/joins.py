@@ -1,13 +1,17 @@
 """Joins against lookup tables that stay balanced when a few keys hold most of the rows."""
 
+import operator
 import zlib
 from collections.abc import Callable, Sequence
+from functools import reduce
+from heapq import nlargest
+from itertools import batched, chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType
+from pyspark.sql.types import ArrayType, IntegralType, MapType, StringType
 
 from tocsin.functions.arrays import constant
 from tocsin.sources.scratch import materialize
@@ -21,6 +25,9 @@ HOT_KEYS = 10_000
 INLINE_ROWS = 20_000
 INLINE_ROW_BYTES = 1_024
 
+# The most ranges in a filter that lets a scan skip the parts of a table far from some keys.
+VALUE_RANGES = 16
+
 
 def _row_bytes() -> Column:
     return F.octet_length(F.to_json(F.struct("*")))
@@ -46,7 +53,7 @@ def lookup_join(
 
 def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that spreads each hot key over tasks in proportion to its rows."""
-    key_hash = F.xxhash64(*key).alias("_key")
+    key_hash = F.xxhash64(*[_comparable(name, rows, table) for name in key]).alias("_key")
     counts = materialize(rows.groupBy(key_hash).count().orderBy(F.desc("count")).limit(HOT_KEYS))
     rows_per_salt = (counts.agg(F.sum("count")).first()[0] or 0) // HOT_KEYS + 1
     hot = F.broadcast(counts.select("_key", F.ceil(F.col("count") / rows_per_salt).alias("_salts")))
@@ -63,12 +70,37 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str)
     return spread.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
+def _comparable(name: str, rows: DataFrame, table: DataFrame) -> Column:
+    """A key in the type that both sides widen to, since equal numbers of two types hash apart."""
+    if rows.select(name).dtypes == table.select(name).dtypes:
+        return F.col(name)
+    return F.col(name).cast(rows.select(name).union(table.select(name)).schema[0].dataType)
+
+
+def near_values(rows: DataFrame, column: str) -> Column:
+    """A scan filter that passes null and a few tight ranges around an integer column's values.
+
+    Values within about a tenth of each other share a band, so under a thousand bands are collected
+    however many rows there are. The widest gaps between the bands are left out.
+    """
+    value = F.col(column)
+    band = F.floor(10 * F.signum(value) * F.log1p(F.abs(value.cast("double"))))
+    bands = rows.where(value.isNotNull()).groupBy(band).agg(F.min(value), F.max(value)).collect()
+    edges = sorted(edge for _, *ends in bands for edge in ends)
+    gaps = nlargest(VALUE_RANGES - 1, batched(edges[1:-1], 2), key=lambda gap: gap[1] - gap[0])
+    ranges = batched(sorted([*edges[:1], *chain(*gaps), *edges[-1:]]), 2)
+    return reduce(operator.or_, [value.between(*ends) for ends in ranges], value.isNull())
+
+
 def without_known_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``known``, a table that is usually far larger.
 
     ``known`` is first narrowed to the keys of ``rows``. When those are few, Spark broadcasts them
-    and only scans the large table, where a direct anti-join would have to shuffle it.
+    and only scans the large table, where a direct anti-join would have to shuffle it. Where integer
+    keys rise with time, Parquet's statistics also let that scan skip the older part of the table.
     """
+    if isinstance(known.schema[key[0]].dataType, IntegralType):
+        known = known.where(near_values(rows, key[0]))
     wanted = rows.select(F.struct(*key).alias("_key")).distinct()
     matches = known.select(F.struct(*key).alias("_key")).join(wanted, "_key", "left_semi")
     return rows.join(matches, F.struct(*key) == F.col("_key"), "left_anti")
@@ -79,7 +111,8 @@ class ArrayLookup:
 
     Keys are distinct strings. A small table is read once and becomes a literal hash table, which
     makes the rewrite a plain projection. One that still measures small enough to broadcast is
-    searched in Arrow batches, and only a larger one is joined to the exploded elements.
+    searched in Arrow batches, and only a larger one is joined to the exploded elements. A
+    lookup keeps no scratch table of its own, so it can be used for as long as ``table`` can.
     """
 
     def __init__(self, table: DataFrame):
@@ -87,8 +120,8 @@ class ArrayLookup:
         entries = [row[0] for row in table.select(entry).limit(INLINE_ROWS + 1).collect()]
         self.is_inline = len(entries) <= INLINE_ROWS and None not in entries
         if not self.is_inline:
-            self._table = materialize(table)
-            self._search = _broadcast_search(self._table) if fits_broadcast(self._table) else None
+            self._table = table
+            self._search = _broadcast_search(table) if fits_broadcast(table) else None
             return
         # Spark searches a map literal from end to end, so use an array of tiny maps instead.
         buckets = [{} for _ in range(len(entries) // 4 + 1)]
