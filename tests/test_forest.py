@@ -63,7 +63,7 @@ class PlainTree:
 
         best = max(cuts, key=lambda cut: purity(sides(cut)[0]) + purity(sides(cut)[1]))
         self.term, self.threshold = best
-        self.children = [PlainTree(side, schedule, tree, min_split, step) for side in sides(best)]
+        self.children = [type(self)(side, schedule, tree, min_split, step) for side in sides(best)]
         self.gains[self.term] = self.impurity() - sum(c.impurity() for c in self.children)
         for child in self.children:
             self.gains.update(child.gains)
@@ -94,6 +94,14 @@ class PlainTree:
         return (child.value() - self.value()) * (self.term == term) + child.credit(vector, term)
 
 
+class FreelyDrawnTree(PlainTree):
+    """Draws the candidates of every node anew, by a function in place of the schedule."""
+
+    @staticmethod
+    def candidates(draw, tree, step):
+        return draw()
+
+
 @pytest.fixture(scope="module", params=[30, 7])
 def n_terms(request):
     return request.param
@@ -224,6 +232,28 @@ def test_nodes_too_large_for_a_task_give_the_same_trees(
     assert_scores_like_plain_trees(replace(forest), unseen, plain_trees)
 
 
+def test_the_forest_votes_like_trees_with_samples_and_term_draws_of_their_own(spark):
+    rng, n_terms, n_trees = random.Random(5), 30, 200
+    train, unseen = (random_vectors(seed, 40)[n_terms] for seed in (1, 2))
+
+    def grow() -> PlainTree:
+        sample = []
+        for row, draws in Counter(rng.choices(range(len(train)), k=len(train))).items():
+            _, labels, terms, levels = train[row]
+            counts = draws * np.array([1, *[n in labels for n in range(N_LABELS)]])
+            sample.append((dict(zip(terms, levels)), counts))
+        return FreelyDrawnTree(sample, lambda: rng.sample(range(n_terms), 5), None, 2)
+
+    trees = [grow() for _ in range(n_trees)]
+    vectors = [dict(zip(terms, levels)) for *_, terms, levels in unseen]
+    expected = np.mean([[tree.shares(vector) for vector in vectors] for tree in trees], axis=0)
+    settings = ForestSettings(trees=n_trees)
+    forest = grow_forest(small_table(spark, train, SCHEMA), N_LABELS, n_terms, settings)
+    scored = forest.score(small_table(spark, unseen, SCHEMA).drop("labels")).collect()
+    # By chance, two means of 200 votes differ by 0.04 on average at most.
+    assert np.abs([row.scores for row in sorted(scored)] - expected).mean() < 0.04
+
+
 def test_counts_beyond_sixteen_bits_do_not_overflow(spark):
     is_odd = F.col("id") % 2 == 1
     vectors = spark.range(150_000).select(

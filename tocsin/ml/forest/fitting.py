@@ -13,7 +13,7 @@ from tocsin.ml.forest.model import Forest, Layout
 from tocsin.ml.forest.schedule import Schedule
 from tocsin.ml.forest.settings import ROOT, ForestSettings, bundle_of, root_groups, row_load
 from tocsin.ml.forest.tasks import BUNDLE_SCHEMA, grow_bundle
-from tocsin.ml.forest.trunks import grow_trunks
+from tocsin.ml.forest.trunks import grow_trunks, members_of
 from tocsin.sources.scratch import materialize
 
 _QUANTILES = 1_024
@@ -46,6 +46,9 @@ def grow_forest(
     def draws(tree: Column) -> Column:
         return bootstrap_draws(settings.seed, tree, settings.sample_rate)
 
+    def seat(tree: Column) -> Column:
+        return F.struct(tree.alias("tree"), "node", "step", draws(tree).alias("draws"))
+
     schedule = Schedule.for_vocabulary(n_terms, settings.seed)
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     roots = vectors.select("id", "labels", "terms", "levels").withColumns(
@@ -59,14 +62,12 @@ def grow_forest(
         members = members.withColumn("draws", F.transform("trees", draws))
     else:
         n_bundles = settings.trees
-        members = (
-            roots.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(settings.trees - 1))))
-            .withColumn("draws", draws(F.col("tree")))
-            .where(F.col("draws") > 0)
-        )
+        seats = F.transform(F.sequence(F.lit(0), F.lit(settings.trees - 1)), seat)
+        seated = roots.withColumn("seats", F.filter(seats, lambda each: each.draws > 0))
+        members = members_of(seated)
         share_drawn = 1 - math.exp(-settings.sample_rate)
         if load * share_drawn > 1:
-            chains, tiers, members = grow_trunks(members, n_labels, schedule, settings)
+            chains, tiers, members = grow_trunks(seated, n_labels, schedule, settings)
             # Branches are dealt by hash, so leave each task room for an unlucky deal.
             n_bundles = max(math.ceil(2 * load_in_tasks(members)), cores)
         members = members.withColumns({"trees": F.array("tree"), "draws": F.array("draws")})

@@ -26,7 +26,9 @@ STEPS_PER_DRAFT = 256
 # Rows that descend the trunks are stored after this many joins, which keeps the plans short.
 TIERS_PER_STAGE = 8
 
-_EXAMPLE = ["id", "labels", "terms", "levels"]
+_VECTOR = ["labels", "terms", "levels"]
+_SEAT = [*NODE, "step", "draws"]
+_REACH = ["scale", "shift", "first_block", "reach"]
 _CHAIN = ["split_terms", "thresholds", "gains", "votes", "draws"]
 _DRAFT = ["split_blocks", "split_terms", "thresholds"]
 
@@ -40,36 +42,61 @@ class Trunks(NamedTuple):
 
 
 def grow_trunks(
-    members: DataFrame, n_labels: int, schedule: Schedule, settings: ForestSettings
+    examples: DataFrame, n_labels: int, schedule: Schedule, settings: ForestSettings
 ) -> Trunks:
     """Split until every open node fits a task.
 
-    ``members`` has a row per tree and drawn example: ``tree``, ``node``, ``step`` and ``draws``
-    beside the example's columns. Those rows exist only inside tasks. What is stored after each
-    pass is one row per example, which lists its *seat* in every tree.
+    Each example lists its ``seats``: the ``tree``, ``node``, ``step`` and ``draws`` for every tree
+    that drew it. Rows per seat exist only inside tasks, and a pass sorts, shuffles and stores each
+    vector once however many trees there are.
     """
-    columns, no_draft = members.columns, F.array().cast("array<int>")
+    members, no_draft = members_of(examples), F.array().cast("array<int>")
     roots = members.select(*NODE, "step").distinct().withColumns(dict.fromkeys(_DRAFT, no_draft))
     drafts = _with_blocks(materialize(roots), schedule)
     members = _with_reach(members, drafts)
-    seats = F.collect_list(F.struct(*members.drop(*_EXAMPLE).columns)).alias("seats")
     tiers, stored = [], None
     while not drafts.isEmpty():
         in_large_nodes = members.where(F.col("reach").isNotNull())
         steps = best_splits(in_large_nodes, n_labels, schedule, min(settings.min_splits))
         chains = materialize(_settle(steps, drafts, settings))
         drafts = _with_blocks(_large_children(chains), schedule)
-        routed = _with_reach(_route(members.select(columns), chains), drafts)
-        moved = ScratchTable(routed.groupBy(_EXAMPLE).agg(seats))
+        routed = _with_reach(_route(members.drop(*_REACH), chains), drafts)
+        moved = ScratchTable(_by_example(routed))
         if stored:
             stored.release()
-        stored, members = moved, moved.rows.select(*_EXAMPLE, F.inline("seats"))
+        stored, members = moved, members_of(moved.rows)
         tier = F.lit(len(tiers)).alias("tier")
         tiers.append(chains.select(tier, *NODE, *_CHAIN))
     return Trunks(
         materialize(reduce(DataFrame.union, tiers).repartition("tier", "tree")),
         len(tiers),
-        members.select(columns),
+        members.select(*_VECTOR, *_SEAT),
+    )
+
+
+def members_of(examples: DataFrame) -> DataFrame:
+    """A row for each seat of each example, with a key ``example`` that its seats share."""
+    key = F.struct("id", F.xxhash64(*_VECTOR).alias("hash")).alias("example")
+    return (
+        examples.select(key, *_VECTOR, "seats")
+        .select("example", *_VECTOR, F.posexplode("seats").alias("seat_no", "seat"))
+        .select("example", *_VECTOR, "seat_no", "seat.*")
+    )
+
+
+def _by_example(members: DataFrame) -> DataFrame:
+    """Undo :func:`members_of`, leaving out the seats without a node.
+
+    Spark sorts the rows that it gathers into lists, so only the first seat brings the vector along.
+    """
+    vector = F.when(F.col("seat_no") == 0, F.struct(*_VECTOR)).alias("vector")
+    seat = F.when(F.col("node").isNotNull(), F.struct(*_SEAT, *_REACH)).alias("seat")
+    return (
+        members.select("example", vector, seat)
+        .groupBy("example")
+        .agg(F.first("vector", True).alias("vector"), F.collect_list("seat").alias("seats"))
+        .where(F.size("seats") > 0)
+        .select("example.id", "vector.*", "seats")
     )
 
 
@@ -205,12 +232,13 @@ def _settle(steps: DataFrame, drafts: DataFrame, settings: ForestSettings) -> Da
 
 
 def _route(members: DataFrame, chains: DataFrame) -> DataFrame:
-    """Move the members of chains to their children; those of leaves are done, and others stay."""
+    """Move the members of chains to their children; those of leaves lose their node."""
     exits = chains.select(*NODE, "split_terms", "thresholds", "child_steps", "votes")
-    node = F.when(F.col("child_steps").isNull(), F.col("node")).otherwise(_child(F.col("exit")))
+    node = F.when(F.col("child_steps").isNull(), F.col("node")).when(
+        F.col("votes").isNull(), _child(F.col("exit"))
+    )
     return (
         lookup_join(members, exits, NODE, "left")
-        .where(F.col("votes").isNull())
         .withColumn("exit", _exit())
         .withColumns({"node": node, "step": F.coalesce(F.get("child_steps", "exit"), "step")})
         .select(members.columns)
