@@ -5,8 +5,13 @@ import pytest
 
 from tests.support import sql_rows
 from tocsin.ml import linear
+from tocsin.ml.training_set import TrainingSet
+from tocsin.operators.analyzer import Analyzer
+from tocsin.operators.tfidf import idf_weights
 from tocsin.plans import features_sql, labels_sql, models
 from tocsin.plans.common_sql import STORED
+from tocsin.session import small_table
+from tocsin.sources.scratch import materialize
 
 
 def dense(ids: list[int], terms: dict[str, int], weights: list[tuple]) -> np.ndarray:
@@ -61,3 +66,22 @@ def test_probabilities_are_those_of_the_exact_minimiser(
     rows = models.linear_classifier(spark, data_dir).collect()
     assert len(rows) == len(expected)
     assert {row[:2]: row.probability for row in rows} == pytest.approx(expected, rel=0.01, abs=0)
+
+
+def test_the_many_rare_terms_of_a_long_report_add_up(spark):
+    # Made up: each term of the report weighs next to nothing, but together they move it by 7%.
+    texts = [["water"], ["fire"], [f"word{n}" for n in range(9_000)]]
+    kinds = np.append(np.arange(11_000) % 2, 2)
+    y = (np.arange(len(kinds)) % 7 == 0) | (kinds == 2)
+    rows = [(n, ["urgent"] if y[n] else [], texts[kind]) for n, kind in enumerate(kinds)]
+    schema = "id bigint, labels array<string>, terms array<string>"
+    examples = materialize(small_table(spark, rows, schema))
+    corpus = examples.drop("labels")
+
+    data = TrainingSet(examples, ["urgent"], Analyzer())
+    model = linear.LinearClassifier.fit(data, materialize(idf_weights(corpus)))
+    # The three texts share no term, so their vectors are orthonormal.
+    vectors = np.column_stack([np.eye(len(texts)), np.ones(len(texts))])
+    expected = exact_probabilities(vectors[kinds], y.astype(float), vectors)[-1]
+    found = model.probabilities(corpus.where(f"id = {len(rows) - 1}")).first()
+    assert found.probability == pytest.approx(expected, rel=0.01)
