@@ -1,6 +1,8 @@
 """Saving, replacing and promoting models, and resuming a refresh. The messages are made up."""
 
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,6 +22,7 @@ from tocsin.operators.analyzer import Analyzer
 from tocsin.operators.labels import training_examples
 from tocsin.session import small_table
 from tocsin.sources.inputs import SCHEMAS
+from tocsin.sources.scratch import scratch_path
 from tocsin.sources.store import Store
 
 SMALL = ModelSettings(forest=ForestSettings(trees=9))
@@ -110,14 +113,19 @@ def test_a_worse_candidate_does_not_go_live(spark, store, tmp_path):
     assert Classifier.load(spark, store.path).labels == ["fire", "related", "water"]
 
 
-def test_a_refresh_resumes_where_it_stopped(spark, plain_delivery, texts, tmp_path, monkeypatch):
+def test_a_refresh_leaves_no_scratch_and_resumes_where_it_stopped(
+    spark, plain_delivery, texts, tmp_path, monkeypatch
+):
     def run(run_id: str) -> Store:
         store, model = Store(spark, tmp_path / "store"), tmp_path / "model"
         return refresh.full_refresh(*plain_delivery, texts, store, model, Analyzer(), run_id, SMALL)
 
+    scratch_folder = Path(urlparse(scratch_path(spark, "unused")).path).parent
+    scratch_before = set(scratch_folder.iterdir())
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
         patch.setattr(refresh, "refresh_charts", fail)
         run("monday")
+    assert set(scratch_folder.iterdir()) == scratch_before
     assert Store(spark, tmp_path / "store").version == 2
     monkeypatch.setattr(refresh, "load_files", fail)
     monkeypatch.setattr(refresh, "train", fail)

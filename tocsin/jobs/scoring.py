@@ -9,7 +9,7 @@ from tocsin.ml.classifier import Classifier
 from tocsin.operators.dedup import drop_copies
 from tocsin.operators.labels import label_lists
 from tocsin.operators.ranking import top_per_group
-from tocsin.sources.scratch import materialize
+from tocsin.sources.scratch import materialize, scratch_scope
 from tocsin.sources.store import Store
 
 QUEUE_LENGTH = 100
@@ -30,7 +30,8 @@ def request_flags(classifier: Classifier, requests: DataFrame) -> DataFrame:
 def classify(model_path: str, requests: DataFrame, output: Store) -> Store:
     """Score ``requests`` with the model saved at ``model_path`` and replace the predictions."""
     classifier = Classifier.load(output.spark, model_path)
-    return output.commit(replace={tables.PREDICTIONS: request_flags(classifier, requests)})
+    with scratch_scope(output.spark):
+        return output.commit(replace={tables.PREDICTIONS: request_flags(classifier, requests)})
 
 
 def explanations(model_path: str, requests: DataFrame) -> DataFrame:
@@ -55,7 +56,12 @@ def backfill_labels(store: Store, model_path: str) -> Store:
     Only rows that are new or have changed are written, so a rerun adds none. A replacing load
     discards the table, so it never keeps a message that is gone.
     """
-    classifier = Classifier.load(store.spark, model_path)
+    with scratch_scope(store.spark):
+        rows = _changed_labels(store, Classifier.load(store.spark, model_path))
+        return store.commit(upsert={tables.MESSAGE_LABELS: (rows, ["id"])})
+
+
+def _changed_labels(store: Store, classifier: Classifier) -> DataFrame:
     messages = store.table(tables.MESSAGES).where(F.col("id").isNotNull())
     ids, seen = messages.select("id"), store.table(tables.CATEGORY_IDS)
 
@@ -70,4 +76,4 @@ def backfill_labels(store: Store, model_path: str) -> Store:
     rows = marked(annotated, "annotator", "labels").union(marked(predicted, "model", "predicted"))
     if tables.MESSAGE_LABELS in store:
         rows = rows.join(store.table(tables.MESSAGE_LABELS), rows.columns, "left_anti")
-    return store.commit(upsert={tables.MESSAGE_LABELS: (rows, ["id"])})
+    return rows
