@@ -3,14 +3,18 @@
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 from tests.support import physical_plan
-from tocsin.ml.forest import ForestSettings, credits, grow_forest, model, tasks, trunks
+from tocsin.ml.forest import ForestSettings, credits, grow_forest, model, parcels, tasks, trunks
 from tocsin.ml.forest.fitting import bootstrap_draws
+from tocsin.ml.forest.routing import Router, Vectors
 from tocsin.ml.forest.schedule import Schedule, shuffle_columns
 from tocsin.session import small_table
 from tocsin.sources.scratch import ScratchTable
@@ -232,6 +236,38 @@ def test_nodes_too_large_for_a_task_give_the_same_trees(
     assert_scores_like_plain_trees(replace(forest), unseen, plain_trees)
 
 
+def test_trees_grown_in_waves_are_the_same_and_leave_no_members_on_disk(spark, monkeypatch):
+    rng = random.Random(7)
+    terms = [sorted(rng.sample(range(100), 40)) for _ in range(2_000)]
+    rows = [(n, [own[0] % 3], own, rng.sample(range(1, 30_000), 40)) for n, own in enumerate(terms)]
+    vectors, settings = small_table(spark, rows, SCHEMA).coalesce(1), ForestSettings(trees=2)
+
+    def large_shuffles() -> set[Path]:
+        local = Path(SparkFiles.getRootDirectory()).parents[1]
+        files = local.glob("blockmgr-*/*/shuffle_*.data")
+        return {file for file in files if file.exists() and file.stat().st_size > 100_000}
+
+    whole = grow_forest(vectors, N_LABELS, 100, settings)
+    monkeypatch.setattr(parcels, "wave_tasks", lambda spark: 1)
+    before = large_shuffles()
+    forest = grow_forest(vectors, N_LABELS, 100, replace(settings, task_load=40_000))
+    assert large_shuffles() <= before
+    assert forest.chains is not None
+    assert forest.score(vectors).collect() == whole.score(vectors).collect()
+
+
+def test_a_row_crosses_a_long_chain_in_one_hop():
+    depth = 20_000
+    chain = {"tree": 0, "node": 0, "votes": None, "children": range(1, depth + 3)}
+    chain |= {"split_terms": [*range(depth), 7], "thresholds": [5] * depth + [2]}
+    crown = tasks.Crown.of([chain], 1, 1)
+    rows = pa.table({"terms": [[7], [7], [7], [7, 9], []], "levels": [[6], [5], [2], [3, 6], []]})
+    walk = Vectors.of(rows), np.arange(5), np.zeros(5, int)
+    router = Router(crown.splits)
+    assert crown.exits[router.leaves(*walk)].tolist() == [8, depth + 1, depth + 2, 10, depth + 2]
+    assert len(list(router.steps_on_held_terms(*walk))) == 1
+
+
 def test_the_forest_votes_like_trees_with_samples_and_term_draws_of_their_own(spark):
     rng, n_terms, n_trees = random.Random(5), 30, 200
     train, unseen = (random_vectors(seed, 40)[n_terms] for seed in (1, 2))

@@ -1,9 +1,9 @@
 """A random forest whose fully grown trees predict all labels together.
 
 MLlib's forest predicts one label, stops at depth 30 and stores every example densely, none of which
-suits sparse text with many labels. Here Spark aggregates split the large nodes (``trunks`` and
-``histograms``), tasks finish the small ones (``grower`` and ``branches``), and the forest stays a
-pair of tables (``model``). ``fitting`` ties these together.
+suits sparse text with many labels. Here Spark shuffles a few terms at a time to split the large
+nodes (``trunks`` and ``histograms``), tasks finish the small ones (``parcels`` and ``grower``), and
+the forest stays a pair of tables (``model``). ``fitting`` ties these together.
 """
 
 from tocsin.ml.forest.fitting import grow_forest

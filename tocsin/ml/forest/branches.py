@@ -1,4 +1,4 @@
-"""Grown branches as flat arrays, and walking rows down them inside a task.
+"""Grown branches as flat arrays.
 
 A *branch* is the subtree under a node whose examples fit one task. Many branches share their
 arrays, so that every numpy call covers many nodes.
@@ -13,9 +13,6 @@ import pyarrow as pa
 # the least common multiple of 1 to 22, which makes the shares of small leaves exact too.
 VOTE_UNIT = 232_792_560
 
-# Walkers take this many steps between two checks for those that have reached a leaf.
-_STRIDE = 8
-
 
 def unpack(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """A list column as two flat arrays: the row of each element, and the element."""
@@ -24,6 +21,11 @@ def unpack(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(lists)), lengths), lists.flatten().to_numpy()
 
 
+def spans(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The ``size`` consecutive indices from each ``first`` on, as one array."""
+    return np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+
+
 class Branches(NamedTuple):
     """Branches as flat arrays. Node ``n`` is the top of branch ``n``; children come later."""
 
@@ -41,55 +43,3 @@ class Branches(NamedTuple):
     def is_leaf(self) -> np.ndarray:
         """Per node, whether it has no children."""
         return self.low == np.arange(len(self.low))
-
-    def entrances(self, row: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each ``row`` whose ``wanted`` branch is among these, and that branch's top node."""
-        held = self.tops ^ self.trees
-        found = np.isin(wanted, held)
-        return row[found], held.searchsorted(wanted[found])
-
-    def leaves(self, vectors: pa.Table, row: np.ndarray, node: np.ndarray) -> np.ndarray:
-        """Walk each ``row`` of ``vectors`` down from its ``node``; return the leaf numbers."""
-        levels, column_of = self._dense(vectors)
-        reached = np.empty(len(row), np.int64)
-        walking, offset = np.arange(len(row)), row * levels.shape[1]
-        while walking.size:
-            for _ in range(_STRIDE):
-                level = levels.take(offset + column_of.take(self.feature.take(node)))
-                node = self.low.take(node) + (level > self.threshold.take(node)).astype(np.int64)
-            reached[walking] = node
-            inner = self.low.take(node) != node
-            walking, offset, node = walking[inner], offset[inner], node[inner]
-        return reached
-
-    def steps_on_held_terms(
-        self, vectors: pa.Table, row: np.ndarray, node: np.ndarray
-    ) -> np.ndarray:
-        """Walk as :meth:`leaves` does; list row, node and child wherever the row holds the term."""
-        levels, column_of = self._dense(vectors)
-        steps, offset = [np.empty((3, 0), np.int64)], row * levels.shape[1]
-        while offset.size:
-            for _ in range(_STRIDE):
-                level = levels.take(offset + column_of.take(self.feature.take(node)))
-                child = self.low.take(node) + (level > self.threshold.take(node)).astype(np.int64)
-                held = np.flatnonzero(level)
-                steps.append(np.stack([offset[held] // levels.shape[1], node[held], child[held]]))
-                node = child
-            inner = self.low.take(node) != node
-            offset, node = offset[inner], node[inner]
-        taken = np.hstack(steps)
-        return taken[:, taken[1] != taken[2]]
-
-    def _dense(self, vectors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The rows' levels as a matrix, and the column of each of ``terms`` in it.
-
-        Terms that no row holds share column 0, which is all zeros.
-        """
-        entry_row, term = unpack(vectors["terms"])
-        used = np.isin(term, self.terms)
-        present, column = np.unique(np.searchsorted(self.terms, term[used]), return_inverse=True)
-        column_of = np.zeros(len(self.terms) + 1, np.int64)
-        column_of[present] = np.arange(1, len(present) + 1)
-        levels = np.zeros((len(vectors), len(present) + 1), np.int16)
-        levels[entry_row[used], column + 1] = unpack(vectors["levels"])[1][used]
-        return levels, column_of

@@ -5,17 +5,17 @@ votes and draws of its leaves, so the values of the inner nodes are summed up fr
 whole numbers of vote units, which makes every credit independent of the order of the trees.
 """
 
-import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+import pyarrow.compute as pc
 
-from tocsin.ml.forest.branches import VOTE_UNIT, Branches, unpack
-from tocsin.ml.forest.tasks import BLOCK_BYTES, Crown, read_branches, row_slices
+from tocsin.ml.forest.branches import VOTE_UNIT, Branches, spans, unpack
+from tocsin.ml.forest.routing import Arrivals, Router, Vectors
+from tocsin.ml.forest.tasks import BLOCK_BYTES, Crown, carry_code, read_branches, row_blocks
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+carry_code(__name__)
 
 
 def credit_in_place(
@@ -30,47 +30,58 @@ def credit_in_place(
     The trunks come last, because their values are the sums of the branches below them.
     """
     ends = np.flatnonzero(crown.splits.is_leaf())
-    for block in _blocks(crown, batches):
+    exits = Arrivals(ends, crown.exits[ends])
+
+    def working_bytes(rows: pa.Table) -> int:
+        labels, terms = (pc.list_value_length(rows[c]).to_numpy() for c in ("labels", "terms"))
+        return 8 * (6 * len(crown.splits.trees) * len(rows) + labels.astype(np.int64) @ terms)
+
+    for rows in row_blocks(batches, working_bytes, BLOCK_BYTES):
+        ledger = _Ledger(rows)
+        row, tree, leaf = crown.descend(ledger.vectors)
+        arrivals = Arrivals(row, crown.exits[leaf])
         trunk_totals = _leaf_totals(crown.splits, crown.votes[ends])
         for grown in (grown for table in bundles() for grown in read_branches(table)):
             ballots = grown.ballots.reshape(len(grown.low), -1)[grown.is_leaf(), min_split]
             votes = grown.votes.reshape(-1, crown.votes.shape[1])[ballots]
             totals = _sum_upwards(grown, _leaf_totals(grown, votes))
-            end, top = grown.entrances(ends, crown.exits[ends])
+            end, top = exits.at(grown)
             trunk_totals[end] = totals[top]
-            for ledger in block:
-                ledger.credit(grown, totals, *grown.entrances(ledger.walker_row, ledger.wanted))
+            ledger.credit(grown, totals, *arrivals.at(grown))
         _sum_upwards(crown.splits, trunk_totals)
         roots = trunk_totals[crown.splits.trees]
         root_votes = _value(roots, roots[:, :1]).sum(axis=0)
-        for ledger in block:
-            if crown.has_trunks():
-                ledger.credit(crown.splits, trunk_totals, ledger.walker_row, ledger.walker_tree)
-            yield from ledger.settle(root_votes).to_batches()
+        if crown.has_trunks():
+            ledger.credit(crown.splits, trunk_totals, row, tree)
+        yield from ledger.settle(root_votes).to_batches()
 
 
 class _Ledger:
     """The running credits of some rows. An *account* is one row's label, with a cell per term."""
 
-    def __init__(self, crown: Crown, rows: pa.Table):
-        self.rows = rows
-        self.walker_row, self.walker_tree, leaf = crown.descend(rows)
-        self.wanted = crown.exits[leaf]
-        entry_row, term = unpack(rows["terms"])
-        self.entries = entry_row << 32 | term
+    def __init__(self, rows: pa.Table):
+        self.rows, self.vectors = rows, Vectors.of(rows)
         account_row, self.label = unpack(rows["labels"])
         self.first_account = _offsets(np.bincount(account_row, minlength=len(rows)))
-        self.first_cell = _offsets(np.bincount(entry_row, minlength=len(rows))[account_row])
+        self.first_cell = _offsets(self.vectors.size[account_row])
         self.cells = np.zeros(self.first_cell[-1], np.int64)
 
     def credit(self, nodes: Branches, totals: np.ndarray, row: np.ndarray, top: np.ndarray) -> None:
         """Walk each ``row`` down from its ``top`` and book the steps on terms that it holds."""
-        row, node, child = nodes.steps_on_held_terms(self.rows, row, top)
-        entry = self.entries.searchsorted(row << 32 | nodes.terms[nodes.feature[node]])
-        place = entry - self.entries.searchsorted(row << 32)
-        n_accounts = np.diff(self.first_account)[row]
+        for steps in Router(nodes).steps_on_held_terms(self.vectors, row, top):
+            self._book(totals, *steps)
+
+    def _book(
+        self,
+        totals: np.ndarray,
+        row: np.ndarray,
+        place: np.ndarray,
+        node: np.ndarray,
+        child: np.ndarray,
+    ) -> None:
+        n_accounts = self.first_account[row + 1] - self.first_account[row]
         step = np.repeat(np.arange(len(row)), n_accounts)
-        account = np.arange(len(step)) + (self.first_account[row] - _offsets(n_accounts)[:-1])[step]
+        account = spans(self.first_account[row], n_accounts)
         column = 1 + self.label[account]
         before, after = (_value(totals[n, column], totals[n, 0]) for n in (node[step], child[step]))
         np.add.at(self.cells, self.first_cell[account] + place[step], after - before)
@@ -87,19 +98,6 @@ class _Ledger:
         )
 
 
-def _blocks(crown: Crown, batches: Iterator[pa.RecordBatch]) -> Iterator[list[_Ledger]]:
-    block, size = [], 0
-    for rows in (rows for batch in batches for rows in row_slices(pa.table(batch))):
-        block.append(_Ledger(crown, rows))
-        size += sum(part.nbytes for part in vars(block[-1]).values())
-        if size >= BLOCK_BYTES:
-            yield block
-            block.clear()
-            size = 0
-    if block:
-        yield block
-
-
 def _leaf_totals(nodes: Branches, votes: np.ndarray) -> np.ndarray:
     """Per node the draws, and then the draws with each label; zero for all but the leaves."""
     totals = np.zeros((len(nodes.low), votes.shape[1]), np.int64)

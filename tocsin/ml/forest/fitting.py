@@ -3,20 +3,23 @@
 import math
 from bisect import bisect
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions.arrays import constant
+from tocsin.ml.forest import parcels
+from tocsin.ml.forest.histograms import Rules
 from tocsin.ml.forest.model import Forest, Layout
 from tocsin.ml.forest.schedule import Schedule
 from tocsin.ml.forest.settings import ROOT, ForestSettings, bundle_of, root_groups, row_load
 from tocsin.ml.forest.tasks import BUNDLE_SCHEMA, grow_bundle
-from tocsin.ml.forest.trunks import grow_trunks, members_of
+from tocsin.ml.forest.trunks import grow_trunks
 from tocsin.sources.scratch import materialize
 
 _QUANTILES = 1_024
+_EXAMPLE = ["labels", "terms", "levels"]
 
 
 def bootstrap_draws(seed: int, tree: Column, rate: float = 1.0) -> Column:
@@ -39,46 +42,47 @@ def grow_forest(
     ``vectors`` is read more than once. It has ``id``, ``labels`` (indices of the labels that are
     on), ``terms`` (ascending indices) and ``levels`` (their weights, as positive 16-bit integers).
     """
+    spark, min_splits = vectors.sparkSession, list(settings.min_splits)
+    cores, wave = spark.sparkContext.defaultParallelism, parcels.wave_tasks(spark)
+    schedule = Schedule.for_vocabulary(n_terms, settings.seed)
+    grow = partial(grow_bundle, n_labels, schedule, min_splits)
+    load = vectors.agg(F.sum(row_load(n_labels))).first()[0] or 0
 
-    def load_in_tasks(rows: DataFrame) -> float:
-        return (rows.agg(F.sum(row_load(n_labels))).first()[0] or 0) / settings.task_load
-
-    def draws(tree: Column) -> Column:
-        return bootstrap_draws(settings.seed, tree, settings.sample_rate)
+    def draws(trees: Column) -> Column:
+        seed, rate = settings.seed, settings.sample_rate
+        return F.transform(trees, lambda tree: bootstrap_draws(seed, tree, rate)).alias("draws")
 
-    def seat(tree: Column) -> Column:
-        return F.struct(tree.alias("tree"), "node", "step", draws(tree).alias("draws"))
+    def sample(trees: list[int]) -> DataFrame:
+        return vectors.select(*_EXAMPLE, draws(constant(trees, "array<int>")))
 
-    schedule = Schedule.for_vocabulary(n_terms, settings.seed)
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    roots = vectors.select("id", "labels", "terms", "levels").withColumns(
-        {"node": F.lit(ROOT).cast("long"), "step": F.lit(0).cast("long")}
-    )
-    chains, tiers, load = None, 0, load_in_tasks(roots)
-    if load <= 1 and cores < settings.trees:
+    if load <= settings.task_load and cores < settings.trees:
         # Each tree is a single branch, and the trees of a bundle share one copy of the examples.
-        n_bundles = cores
-        members = roots.withColumn("trees", root_groups(settings.trees, n_bundles))
-        members = members.withColumn("draws", F.transform("trees", draws))
-    else:
-        n_bundles = settings.trees
-        seats = F.transform(F.sequence(F.lit(0), F.lit(settings.trees - 1)), seat)
-        seated = roots.withColumn("seats", F.filter(seats, lambda each: each.draws > 0))
-        members = members_of(seated)
-        share_drawn = 1 - math.exp(-settings.sample_rate)
-        if load * share_drawn > 1:
-            chains, tiers, members = grow_trunks(seated, n_labels, schedule, settings)
-            # Branches are dealt by hash, so leave each task room for an unlucky deal.
-            n_bundles = max(math.ceil(2 * load_in_tasks(members)), cores)
-        members = members.withColumns({"trees": F.array("tree"), "draws": F.array("draws")})
-
-    bundle = bundle_of(F.col("trees")[0], F.col("node"), n_bundles).alias("bundle")
-    task = partial(grow_bundle, n_labels, schedule, list(settings.min_splits))
-    bundles = (
-        members.select(bundle, "trees", "draws", "node", "step", "labels", "terms", "levels")
-        .repartitionById(n_bundles, "bundle")
-        .groupBy("bundle")
-        .applyInArrow(lambda rows: task(rows), BUNDLE_SCHEMA)
-    )
-    layout = Layout(n_labels, settings.trees, list(settings.min_splits), n_bundles, tiers)
-    return Forest(layout, materialize(bundles), chains)
+        trees, node = F.col("trees"), F.lit(ROOT).cast("long").alias("node")
+        bundles = (
+            vectors.withColumn("trees", root_groups(settings.trees, cores))
+            .select(*_EXAMPLE, trees, draws(trees), node, F.lit(0).cast("long").alias("step"))
+            .withColumn("bundle", bundle_of(trees[0], F.col("node"), cores))
+            .repartitionById(cores, "bundle")
+            .groupBy("bundle")
+            .applyInArrow(lambda rows: grow(rows), BUNDLE_SCHEMA)
+        )
+        layout = Layout(n_labels, settings.trees, min_splits, cores, 0)
+        return Forest(layout, materialize(bundles), None)
+
+    tree_load = max(load * (1 - math.exp(-settings.sample_rate)), 1)
+    rules = Rules(n_labels, schedule, settings.min_splits, settings.task_load)
+    chains, tiers, crown, steps = grow_trunks(sample, settings.trees, tree_load, rules, wave)
+    tree_tasks = tree_load / settings.task_load
+    wave_trees = min(math.ceil(wave / tree_tasks), settings.trees)
+    # Branches are dealt by hash, so leave each task room for an unlucky deal.
+    dealt = max(math.ceil(2 * wave_trees * tree_tasks), cores)
+    n_bundles = settings.trees if chains is None else dealt
+
+    def members(trees: list[int]) -> DataFrame:
+        deal = partial(parcels.deal_to_bundles, crown, steps, n_bundles, trees)
+        return sample(trees).mapInArrow(deal, parcels.PARCEL_SCHEMA)
+
+    waves = map(members, map(list, batched(range(settings.trees), wave_trees)))
+    grow_dealt = partial(parcels.grow_dealt, grow)
+    bundles = parcels.deliver(waves, n_bundles, grow_dealt, BUNDLE_SCHEMA)
+    return Forest(Layout(n_labels, settings.trees, min_splits, n_bundles, tiers), bundles, chains)

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from tocsin.ml.forest.branches import VOTE_UNIT, Branches, unpack
 from tocsin.ml.forest.schedule import Schedule
 
-_TOP_LEVEL = np.iinfo(np.int16).max
+TOP_LEVEL = np.iinfo(np.int16).max
 
 
 class BranchGrower:
@@ -29,7 +29,7 @@ class BranchGrower:
         capacity = 2 * len(branch)
         self.low, self.parent = np.arange(capacity), np.arange(capacity)
         self.term, self.gain = np.full(capacity, -1), np.zeros(capacity)
-        self.threshold = np.full(capacity, _TOP_LEVEL)
+        self.threshold = np.full(capacity, TOP_LEVEL)
         self.size, self.is_open = np.zeros(capacity, np.int64), np.zeros(capacity, bool)
         self.totals = np.zeros((capacity, self.counts.shape[1]), lane)
         # Members are filed under the last high child they entered, and ``tip`` says how far down
@@ -63,8 +63,8 @@ class BranchGrower:
 
             # A node that sits through a whole cycle unsplit holds copies of one vector.
             first_new = 0 if first_block.any() else self.n_nodes
-            rank = place << 16 | _TOP_LEVEL - level
-            for offered in _group_indices(block, schedule.steps):
+            rank = place << 16 | TOP_LEVEL - level
+            for offered in group_indices(block, schedule.steps):
                 self._split(member.take(offered), term.take(offered), rank.take(offered))
             node = self._node_of(live)
             live = live[self.is_open[node] & (node >= first_new)]
@@ -123,15 +123,15 @@ class BranchGrower:
 
         node, first = key[last] >> 32, run_first[last]
         high = self._sum_counts(member, first, last)
-        purity = _purity(high) + _purity(self.totals.take(node, axis=0) - high)
-        best = _first_maximum(purity, node)
+        purities = purity(high) + purity(self.totals.take(node, axis=0) - high)
+        best = _first_maximum(purities, node)
         node, first, last = node[best], first[best], last[best]
 
         following = np.minimum(last + 1, len(key) - 1)
-        level, next_level = (_TOP_LEVEL - (key[at] & _TOP_LEVEL) for at in (last, following))
+        level, next_level = (TOP_LEVEL - (key[at] & TOP_LEVEL) for at in (last, following))
         next_level[(following == last) | (run_first[following] != first)] = 0
         self.term[node], self.threshold[node] = term[order[last]], (level + next_level) // 2
-        self.gain[node] = purity[best] - _purity(self.totals[node])
+        self.gain[node] = purities[best] - purity(self.totals[node])
         n_high = last - first + 1
         going_high = np.arange(n_high.sum()) + np.repeat(last + 1 - np.cumsum(n_high), n_high)
         self._add_children(node, high[best], n_high, member[going_high])
@@ -176,10 +176,10 @@ class BranchGrower:
         return kind.reshape(voters.shape), distinct * VOTE_UNIT // distinct[:, :1]
 
 
-def _group_indices(group: np.ndarray, n_groups: int) -> list[np.ndarray]:
+def group_indices(group: np.ndarray, n_groups: int) -> list[np.ndarray]:
     """For each number below ``n_groups``, the indices at which ``group`` holds it."""
     order = np.argsort(group.astype(np.min_scalar_type(n_groups)), kind="stable")
-    return np.split(order, np.cumsum(np.bincount(group)))[:n_groups]
+    return np.split(order, np.cumsum(np.bincount(group, minlength=n_groups)))[:n_groups]
 
 
 def _run_starts(ordered: np.ndarray) -> np.ndarray:
@@ -199,7 +199,7 @@ def _first_maximum(values: np.ndarray, group: np.ndarray) -> np.ndarray:
     return largest[_run_starts(group[largest])]
 
 
-def _purity(counts: np.ndarray) -> np.ndarray:
+def purity(counts: np.ndarray) -> np.ndarray:
     """Squared counts over the weight; the more in both children, the less their Gini impurity."""
     counts = counts.astype(np.float64)
     return np.einsum("ij,ij->i", counts, counts) / counts[:, 0]

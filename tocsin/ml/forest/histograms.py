@@ -1,89 +1,190 @@
-"""Finding the best splits of large nodes from label counts that Spark sums over the cluster."""
+"""Finding the splits of large nodes from the label counts of a few terms, inside tasks.
 
-import operator
-from functools import reduce
-from itertools import batched
+A node's next steps can only split on the terms in their blocks, which make up its *draft*. So a
+task needs just those weights. Members that hold none of them stay on the low side, and count only
+towards the node's *totals*: its size, its load, its draws and its draws with each label.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from collections.abc import Iterator
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from tocsin.ml.forest.branches import VOTE_UNIT, unpack
+from tocsin.ml.forest.grower import TOP_LEVEL, group_indices, purity
+from tocsin.ml.forest.parcels import open_parcels, pack, seat_members
 from tocsin.ml.forest.schedule import Schedule
-from tocsin.ml.forest.settings import NODE, row_load
-from tocsin.sources.scratch import materialize
+from tocsin.ml.forest.tasks import Crown, carry_code
+
+carry_code(__name__)
+
+_SIZE, _LOAD, _DRAWS = range(3)
+_DRAFT_COLUMNS = pa.schema(
+    {"task": pa.int32(), "parcel": pa.binary()}
+    | dict.fromkeys(["totals", "vector_hashes"], pa.list_(pa.int64()))
+)
+_CHAIN_COLUMNS = pa.schema(
+    {
+        "tree": pa.int32(),
+        "node": pa.int64(),
+        "split_terms": pa.list_(pa.int32()),
+        "thresholds": pa.list_(pa.int32()),
+        "gains": pa.list_(pa.float64()),
+        "votes": pa.list_(pa.int64()),
+        "draws": pa.int64(),
+        "child_steps": pa.list_(pa.int64()),
+        "child_loads": pa.list_(pa.int64()),
+    }
+)
+DRAFT_SCHEMA, CHAIN_SCHEMA = map(from_arrow_schema, (_DRAFT_COLUMNS, _CHAIN_COLUMNS))
+
+
+class Draft(NamedTuple):
+    """A large node, and the ``length`` steps from its ``step`` on that one pass may settle."""
+
+    tree: int
+    node: int
+    step: int
+    length: int
+
+    def locate(self, term: np.ndarray, schedule: Schedule) -> tuple[np.ndarray, np.ndarray]:
+        """Each term's block, counted from the first of the draft, and its place in that block."""
+        cycle, first_block = divmod(self.step, schedule.steps)
+        block, place = schedule.locate(term.astype(np.int64), *schedule.shuffle(self.tree, cycle))
+        return block - first_block, place
+
+
+class Rules(NamedTuple):
+    """What tasks need to know of the forest's settings."""
+
+    n_labels: int
+    schedule: Schedule
+    min_splits: tuple[int, ...]
+    task_load: int
+
+    def is_large(self, totals: np.ndarray) -> bool:
+        """Whether a node is more than a task may hold."""
+        # Only a branch can vote differently under different minimum split sizes.
+        is_disputed = min(self.min_splits) <= totals[_SIZE] < max(self.min_splits)
+        return totals[_LOAD] > self.task_load and not is_disputed
 
+    def is_open(self, totals: np.ndarray) -> bool:
+        """Whether a node has mixed labels and enough members to be split."""
+        counts = totals[_DRAWS:]
+        return totals[_SIZE] >= min(self.min_splits) and ((counts > 0) & (counts < counts[0])).any()
 
-def best_splits(members: DataFrame, n_labels: int, schedule: Schedule, min_split: int) -> DataFrame:
-    """Per node and ``block``: the members that reach that step, and the best ``cut`` among them.
 
-    A member takes part in the steps from its node's ``first_block`` to its own ``reach``, and has
-    its node's ``scale`` and ``shift``. ``cut`` is null where the block separates nothing.
+def deal_to_drafts(
+    crown: Crown,
+    rules: Rules,
+    drafts: dict[int, Draft],
+    trees: list[int],
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """For each draft, by its task: the totals of the node's members, and the weights it covers."""
+    task_of = {draft.node ^ draft.tree: task for task, draft in drafts.items()}
+    task_at = np.array([task_of.get(key, -1) for key in crown.exits.tolist()])
+    for rows, row, _, draws, leaf in seat_members(crown, trees, batches):
+        records, tasks = [], task_at[leaf]
+        for task in np.unique(tasks[tasks >= 0]).tolist():
+            own = np.flatnonzero(tasks == task)
+            members = rows.drop_columns("draws").take(row[own])
+            members = members.append_column("draws", pa.array(draws[own]))
+            hashes = members["vector_hash"].to_numpy()
+            records.append(
+                {
+                    "task": task,
+                    "parcel": pack(_covered(members, drafts[task], rules.schedule)),
+                    "totals": _totals(members, np.zeros(len(own), np.int64), rules.n_labels)[0],
+                    "vector_hashes": [hashes.min(), hashes.max()],
+                }
+            )
+        yield pa.RecordBatch.from_pylist(records, _DRAFT_COLUMNS)
+
+
+def settle_draft(rules: Rules, drafts: list[Draft], parcels: pa.Table) -> pa.Table:
+    """Split a node down its low side until that is small or the draft ends; give the chain.
+
+    ``child_loads`` is null for the children that fit a task.
     """
-    draws = F.col("draws").cast("long")
-    counts = {"weight": draws} | {
-        f"label_{n}": F.when(F.array_contains("labels", n), draws).otherwise(0)
-        for n in range(n_labels)
-    }
-    amounts = {"size": F.lit(1), "load": row_load(n_labels)} | counts
-    members = members.withColumns(amounts)
-
-    is_mixed = F.exists(F.array(*counts), lambda n: (n > 0) & (n < F.col("weight")))
-    is_open = is_mixed & (F.col("size") >= min_split) & F.col("is_varied")
-    steps = materialize(_step_totals(members, list(amounts)).withColumn("is_open", is_open))
-
-    totals, high = [F.col(name) for name in counts], [F.col(f"high_{name}") for name in counts]
-    purity = _purity(high) + _purity([total - part for total, part in zip(totals, high)])
-    preference = [purity.alias("purity"), -F.col("place"), "level"]
-    best = (
-        _cut_totals(members, list(amounts), schedule)
-        .join(steps, [*NODE, "block"])
-        .where(F.col("is_open") & (F.col("high_size") < F.col("size")))
-        .withColumn("cut", F.struct(*preference, "next_level", "term", "high_size", "high_load"))
-        .groupBy(*NODE, "block")
-        .agg(F.max("cut").alias("cut"))
-    )
-    gain = F.greatest(F.col("cut.purity") - _purity(totals), F.lit(0.0))
-    return steps.join(best, [*NODE, "block"], "left").withColumns(
-        {"gain": gain, "counts": F.array(*counts)}
-    )
+    draft, members = drafts[parcels["task"][0].as_py()], open_parcels(parcels)
+    totals = unpack(parcels["totals"])[1].reshape(len(parcels), -1).sum(axis=0)
+    chain = {"tree": draft.tree, "node": draft.node, "draws": totals[_DRAWS]}
+    chain |= {"split_terms": [], "thresholds": [], "gains": []}
+    is_varied = len(np.unique(unpack(parcels["vector_hashes"])[1])) > 1
+    if not (is_varied and rules.is_open(totals)):
+        counts = totals[_DRAWS:].tolist()
+        chain["votes"] = [count * VOTE_UNIT // counts[0] for count in counts]
+        return pa.Table.from_pylist([chain], _CHAIN_COLUMNS)
 
+    (owner, term), level = unpack(members["terms"]), unpack(members["levels"])[1]
+    block, place = draft.locate(term, rules.schedule)
+    members, is_low = members.drop_columns(["terms", "levels"]), np.ones(len(members), bool)
+    step, children = draft.step, []
+    for offered in group_indices(block, draft.length):
+        if not (rules.is_large(totals) and rules.is_open(totals)):
+            break
+        step, offered = step + 1, offered[is_low[owner[offered]]]
+        rank = place[offered] << 16 | TOP_LEVEL - level[offered]
+        if cut := _best_cut(members.take(owner[offered]), rank, totals):
+            at, threshold, gain, high = cut
+            split_term = term[offered[at]]
+            goes_high = (term[offered] == split_term) & (level[offered] > threshold)
+            is_low[owner[offered[goes_high]]], totals = False, totals - high
+            chain["split_terms"].append(split_term)
+            chain["thresholds"].append(threshold)
+            chain["gains"].append(gain)
+            children.append((step, high))
+    children.append((step, totals))
+    chain["child_steps"] = [step for step, _ in children]
+    chain["child_loads"] = [sums[_LOAD] if rules.is_large(sums) else None for _, sums in children]
+    return pa.Table.from_pylist([chain], _CHAIN_COLUMNS)
 
-def _step_totals(members: DataFrame, amounts: list[str]) -> DataFrame:
-    """The amounts that reach each step, and whether they come from more than one vector."""
-    sums, vector = [F.sum(name).alias(name) for name in amounts], F.xxhash64("terms", "levels")
+
+def _covered(members: pa.Table, draft: Draft, schedule: Schedule) -> pa.Table:
+    """The members that hold terms of the draft, with those terms alone."""
+    (owner, term), level = unpack(members["terms"]), unpack(members["levels"])[1]
+    block = draft.locate(term, schedule)[0]
+    kept = np.flatnonzero((block >= 0) & (block < draft.length))
+    sizes = np.bincount(owner[kept])
+    holders = np.flatnonzero(sizes)
+    offsets = np.append(0, np.cumsum(sizes[holders]))
     return (
-        members.groupBy(*NODE, "first_block", "reach")
-        .agg(*sums, F.min(vector).alias("lowest"), F.max(vector).alias("highest"))
-        .withColumn("block", F.explode(F.sequence("first_block", "reach")))
-        .groupBy(*NODE, "block")
-        .agg(*sums, (F.min("lowest") != F.max("highest")).alias("is_varied"))
+        members.select(["labels", "load", "draws"])
+        .take(holders)
+        .append_column("terms", pa.ListArray.from_arrays(offsets, term[kept]))
+        .append_column("levels", pa.ListArray.from_arrays(offsets, level[kept]))
     )
 
 
-def _cut_totals(members: DataFrame, amounts: list[str], schedule: Schedule) -> DataFrame:
-    """The amounts that each cut, just below a ``level`` of a ``term``, would send high."""
-    place = (F.col("scale") * F.col("term") + F.col("shift")) % schedule.prime
-    cell = [*NODE, "block", "place", "term", "level"]
-    histogram = (
-        members.select("*", F.inline(F.arrays_zip("terms", "levels")).alias("term", "level"))
-        .withColumns({"place": place, "block": F.floor(place / schedule.width).cast("int")})
-        .where(F.col("block").between(F.col("first_block"), F.col("reach")))
-        .groupBy(*cell)
-        .agg(*[F.sum(name).alias(name) for name in amounts])
-    )
-    # A term has at most one row per level, so these windows are small however large the node is.
-    downward = Window.partitionBy(*NODE, "term").orderBy(F.desc("level"))
-    at_or_above = downward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return histogram.select(
-        *cell,
-        F.lead("level", default=0).over(downward).alias("next_level"),
-        *[F.sum(name).over(at_or_above).alias(f"high_{name}") for name in amounts],
-    )
+def _totals(members: pa.Table, cell: np.ndarray, n_labels: int) -> np.ndarray:
+    """The totals of the members in each ``cell``."""
+    draws, (owner, label) = members["draws"].to_numpy(), unpack(members["labels"])
+    sums = [np.bincount(cell, amount) for amount in (None, members["load"].to_numpy(), draws)]
+    n_cells = len(sums[_SIZE])
+    labelled = np.bincount(cell[owner] * n_labels + label, draws[owner], n_cells * n_labels)
+    return np.column_stack([*sums, labelled.reshape(n_cells, n_labels)]).astype(np.int64)
 
 
-def _purity(counts: list[Column]) -> Column:
-    """Squared counts over the weight; the more in both children, the less their Gini impurity."""
-    # Added in pairs, since one long sum over many labels would overflow Catalyst's stack.
-    squares = [count.cast("double") * count for count in counts]
-    while len(squares) > 1:
-        squares = [reduce(operator.add, pair) for pair in batched(squares, 2)]
-    return F.try_divide(squares[0], counts[0])
+def _best_cut(members: pa.Table, rank: np.ndarray, totals: np.ndarray) -> tuple | None:
+    """The cut with the least Gini impurity among one block's weights, if any separates the node.
+
+    ``rank`` orders the weights by term and falling level. The cut is given as the index of a weight
+    of its term, its threshold, its gain and the totals that go high.
+    """
+    if not rank.size:
+        return None
+    cells, cell = np.unique(rank, return_inverse=True)
+    histogram = _totals(members, cell, len(totals) - _DRAWS - 1)
+    running, first = np.cumsum(histogram, axis=0), cells.searchsorted(cells >> 16 << 16)
+    high = running - (running - histogram)[first]
+    cuts = np.flatnonzero(high[:, _SIZE] < totals[_SIZE])
+    if not cuts.size:
+        return None
+    purities = purity(high[cuts, _DRAWS:]) + purity(totals[_DRAWS:] - high[cuts, _DRAWS:])
+    best = cuts[purities.argmax()]
+    levels = np.append(TOP_LEVEL - (cells[best:][first[best:] == first[best]] & TOP_LEVEL), 0)
+    gain = max(purities.max() - purity(totals[None, _DRAWS:])[0], 0.0)
+    return np.argmax(cell == best), (levels[0] + levels[1]) // 2, gain, high[best].copy()

@@ -2,7 +2,6 @@
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -14,12 +13,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tocsin.ml.forest.branches import Branches, unpack
 from tocsin.ml.forest.grower import BranchGrower
+from tocsin.ml.forest.routing import Arrivals, Router, Vectors, cut_by_load
 from tocsin.ml.forest.schedule import Schedule
 from tocsin.ml.forest.settings import ROOT
 
-# Tasks carry this code with them, so executors need not have the package installed.
-for module in (Branches.__module__, BranchGrower.__module__, Schedule.__module__, __name__):
-    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+def carry_code(*modules: str) -> None:
+    """Make tasks carry these modules with them, so executors need not have the package."""
+    for module in modules:
+        cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
+carry_code(__name__, *(each.__module__ for each in (Branches, BranchGrower, Router, Schedule)))
 
 # Spark never looks inside the per-node arrays, and moves them far faster as bytes than as lists.
 _PACKED = {
@@ -41,7 +46,7 @@ BUNDLE_SCHEMA = from_arrow_schema(_BUNDLE_COLUMNS)
 # Branches are grown in groups of about this many members, which bounds the working arrays.
 GROUP_MEMBERS = 100_000
 
-# Rows are walked in slices whose dense form, rows by distinct terms, stays a few megabytes.
+# Rows are taken in slices of about this many weights; a row counts as some more than it holds.
 _SLICE_LOAD = 65_536
 _SLICE_ROW_LOAD = 16
 # The rows that wait while the bundles pass by take at most about this much memory.
@@ -134,10 +139,10 @@ class Crown(NamedTuple):
         """Whether any tree splits above its branches."""
         return len(self.exits) > len(self.splits.trees)
 
-    def descend(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def descend(self, vectors: Vectors) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every pair of a row and a tree, and the leaf at which the row leaves that trunk."""
-        row, tree = np.indices((len(rows), len(self.splits.trees))).reshape(2, -1)
-        return row, tree, self.splits.leaves(rows, row, tree) if self.has_trunks() else tree
+        row, tree = np.indices((len(vectors.size), len(self.splits.trees))).reshape(2, -1)
+        return row, tree, Router(self.splits).leaves(vectors, row, tree)
 
 
 def read_bundles(uris: list[str]) -> Iterator[pa.Table]:
@@ -163,79 +168,78 @@ def vote_in_place(
     A bounded block of rows stays in memory with its running votes while the bundles pass by.
     """
     n_trees, width = len(crown.splits.trees), crown.votes.shape[1]
-    slices = (rows for batch in batches for rows in row_slices(pa.table(batch)))
-    slice_bytes = 8 * (3 * n_trees + len(readings) * width) * _SLICE_LOAD // _SLICE_ROW_LOAD
-    for block in batched(slices, max(BLOCK_BYTES // slice_bytes, 1)):
-        walkers = [_descend(crown, rows, readings) for rows in block]
+    row_bytes = 8 * (6 * n_trees + len(readings) * width)
+    for rows in row_blocks(batches, lambda rows: row_bytes * len(rows), BLOCK_BYTES):
+        vectors = Vectors.of(rows)
+        votes, arrivals = _descend(crown, vectors, readings)
         for table in bundles():
             for grown in read_branches(table):
-                for walking in walkers:
-                    _add_branch_votes(grown, readings, *walking)
-        for rows, votes, _, _ in walkers:
-            yield from _with_votes(rows, votes).to_batches()
+                _add_votes(votes, grown, vectors, arrivals, readings)
+        yield from _with_votes(rows, votes).to_batches()
 
 
 def vote_in_bundle(
     readings: list[Reading], n_labels: int, walkers: pa.Table, bundles: pa.Table
 ) -> pa.Table:
     """Replace each row's vector by the votes from under its ``node`` in its ``trees``."""
-    bundle, results = list(read_branches(bundles)), []
-    for rows in row_slices(walkers):
-        votes = np.zeros((len(rows), len(readings), 1 + n_labels), np.int64)
-        row, tree = unpack(rows["trees"])
-        wanted = rows["node"].to_numpy()[row] ^ tree
-        for grown in bundle:
-            _add_branch_votes(grown, readings, rows, votes, row, wanted)
-        results.append(_with_votes(rows, votes))
-    return pa.concat_tables(results).drop_columns(["trees", "node", "bundle", "shard"])
-
-
-def _descend(crown: Crown, rows: pa.Table, readings: list[Reading]) -> tuple:
-    """The rows, their votes from trunk leaves, and the branch each row wants in each tree."""
-    row, tree, leaf = crown.descend(rows)
-    votes = np.zeros((len(rows), len(readings), crown.votes.shape[1]), np.int64)
+    votes = np.zeros((len(walkers), len(readings), 1 + n_labels), np.int64)
+    row, tree = unpack(walkers["trees"])
+    vectors, arrivals = Vectors.of(walkers), Arrivals(row, walkers["node"].to_numpy()[row] ^ tree)
+    for grown in read_branches(bundles):
+        _add_votes(votes, grown, vectors, arrivals, readings)
+    return _with_votes(walkers, votes).drop_columns(["trees", "node", "bundle", "shard"])
+
+
+def _descend(crown: Crown, vectors: Vectors, readings: list[Reading]) -> tuple:
+    """The rows' votes from trunk leaves, and the branch that each row wants in each tree."""
+    row, tree, leaf = crown.descend(vectors)
+    votes = np.zeros((len(vectors.size), len(readings), crown.votes.shape[1]), np.int64)
     ended = np.flatnonzero(crown.votes[leaf, 0])
     for reading, (n_trees, _) in enumerate(readings):
         counted = ended[tree[ended] < n_trees]
         np.add.at(votes[:, reading], row[counted], crown.votes[leaf[counted]])
-    return rows, votes, row, crown.exits[leaf]
+    return votes, Arrivals(row, crown.exits[leaf])
 
 
-def _add_branch_votes(
-    grown: Branches,
-    readings: list[Reading],
-    rows: pa.Table,
-    votes: np.ndarray,
-    row: np.ndarray,
-    wanted: np.ndarray,
-) -> None:
-    _add_votes(votes, grown, rows, *grown.entrances(row, wanted), readings)
+def row_slices(rows: pa.Table, load: int) -> Iterator[pa.Table]:
+    """Cut vectors into slices of about ``load`` weights."""
+    sizes = rows["terms"].combine_chunks().value_lengths().to_numpy() + _SLICE_ROW_LOAD
+    return (rows.slice(start, end - start) for start, end in cut_by_load(sizes, load))
 
 
-def row_slices(rows: pa.Table) -> Iterator[pa.Table]:
-    """Cut vectors into slices that are small enough to walk at once."""
-    sizes = rows["terms"].combine_chunks().value_lengths().to_numpy()
-    slice_no = np.cumsum(sizes + _SLICE_ROW_LOAD) // _SLICE_LOAD
-    starts = [0, *(np.flatnonzero(np.diff(slice_no)) + 1), len(rows)]
-    return (rows.slice(start, end - start) for start, end in zip(starts, starts[1:]))
+def row_blocks(
+    batches: Iterator[pa.RecordBatch], working_bytes: Callable[[pa.Table], int], limit: int
+) -> Iterator[pa.Table]:
+    """Gather vectors into tables that take about ``limit`` bytes, their working arrays included."""
+    block, size = [], 0
+    for rows in (rows for batch in batches for rows in row_slices(pa.table(batch), _SLICE_LOAD)):
+        block.append(rows)
+        size += rows.nbytes + working_bytes(rows)
+        if size >= limit:
+            yield pa.concat_tables(block)
+            block, size = [], 0
+    if block:
+        yield pa.concat_tables(block)
 
 
 def _add_votes(
     votes: np.ndarray,
     grown: Branches,
-    rows: pa.Table,
-    row: np.ndarray,
-    branch: np.ndarray,
+    vectors: Vectors,
+    arrivals: Arrivals,
     readings: list[Reading],
 ) -> None:
-    ballots = grown.ballots.reshape(len(grown.low), -1)[grown.leaves(rows, row, branch)]
-    choices = grown.votes.reshape(-1, votes.shape[2]).astype(np.int64)
-    for reading, (n_trees, min_split) in enumerate(readings):
-        counted = grown.trees[branch] < n_trees
-        if counted.any():
-            voters, starts = np.unique(row[counted], return_index=True)
-            cast = choices.take(ballots[counted, min_split], axis=0)
-            votes[voters, reading] += np.add.reduceat(cast, starts)
+    row, top = arrivals.at(grown)
+    if not row.size:
+        return
+    ballots = grown.ballots.reshape(len(grown.low), -1)[Router(grown).leaves(vectors, row, top)]
+    choices = grown.votes.reshape(-1, votes.shape[2])
+    trees, starts = np.unique(grown.trees[top], return_index=True)
+    # A row is in a tree only once, so its votes can be added by plain indexing.
+    for tree, voters, cast in zip(trees, np.split(row, starts[1:]), np.split(ballots, starts[1:])):
+        for reading, (n_trees, min_split) in enumerate(readings):
+            if tree < n_trees:
+                votes[voters, reading] += choices.take(cast[:, min_split], axis=0)
 
 
 def _with_votes(rows: pa.Table, votes: np.ndarray) -> pa.Table:

@@ -2,102 +2,91 @@
 
 On text, a split peels off the few examples that hold a term and leaves the rest together, so large
 nodes form long *chains* down the low side. One pass over the data per level would take hundreds of
-passes. Instead each pass works on a whole chain: it routes the examples along a *draft* of the
-chain, sums the label counts that every step would then see, and picks the best split of every
-step. Up to and including the first step that disagrees with the draft, those counts were the true
-ones and the splits are final. The later ones become the next draft.
+passes. Instead each pass works on a *draft* of every large node: as many of its next steps as have
+a task's worth of weights in their blocks. Only those weights are shuffled, and a task settles the
+steps one after the other. The examples are never rewritten: each pass routes them anew through the
+chains that are known so far.
 """
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
+from itertools import batched
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.ml.forest.branches import VOTE_UNIT
-from tocsin.ml.forest.histograms import best_splits
-from tocsin.ml.forest.schedule import Schedule, shuffle_columns
-from tocsin.ml.forest.settings import NODE, ForestSettings
+from tocsin.ml.forest import histograms
+from tocsin.ml.forest.histograms import Draft, Rules
+from tocsin.ml.forest.parcels import deliver
+from tocsin.ml.forest.settings import NODE, ROOT, row_load
+from tocsin.ml.forest.tasks import Crown
 from tocsin.operators.joins import fits_broadcast, lookup_join
 from tocsin.sources.scratch import ScratchTable, materialize
 
-STEPS_PER_DRAFT = 256
+STEPS_PER_DRAFT = 8_192
 
 # Rows that descend the trunks are stored after this many joins, which keeps the plans short.
 TIERS_PER_STAGE = 8
 
-_VECTOR = ["labels", "terms", "levels"]
-_SEAT = [*NODE, "step", "draws"]
-_REACH = ["scale", "shift", "first_block", "reach"]
 _CHAIN = ["split_terms", "thresholds", "gains", "votes", "draws"]
-_DRAFT = ["split_blocks", "split_terms", "thresholds"]
+
+# Gives the examples with a list of their ``draws`` by each of some trees.
+Sampler = Callable[[list[int]], DataFrame]
 
 
 class Trunks(NamedTuple):
-    """The chains made in ``tiers`` passes, and the examples of the small nodes they lead to."""
+    """The chains made in ``tiers`` passes, also as a ``crown`` with the step of each exit."""
 
-    chains: DataFrame
+    chains: DataFrame | None
     tiers: int
-    members: DataFrame
-
-
-def grow_trunks(
-    examples: DataFrame, n_labels: int, schedule: Schedule, settings: ForestSettings
-) -> Trunks:
-    """Split until every open node fits a task.
-
-    Each example lists its ``seats``: the ``tree``, ``node``, ``step`` and ``draws`` for every tree
-    that drew it. Rows per seat exist only inside tasks, and a pass sorts, shuffles and stores each
-    vector once however many trees there are.
-    """
-    members, no_draft = members_of(examples), F.array().cast("array<int>")
-    roots = members.select(*NODE, "step").distinct().withColumns(dict.fromkeys(_DRAFT, no_draft))
-    drafts = _with_blocks(materialize(roots), schedule)
-    members = _with_reach(members, drafts)
-    tiers, stored = [], None
-    while not drafts.isEmpty():
-        in_large_nodes = members.where(F.col("reach").isNotNull())
-        steps = best_splits(in_large_nodes, n_labels, schedule, min(settings.min_splits))
-        chains = materialize(_settle(steps, drafts, settings))
-        drafts = _with_blocks(_large_children(chains), schedule)
-        routed = _with_reach(_route(members.drop(*_REACH), chains), drafts)
-        moved = ScratchTable(_by_example(routed))
-        if stored:
-            stored.release()
-        stored, members = moved, members_of(moved.rows)
-        tier = F.lit(len(tiers)).alias("tier")
-        tiers.append(chains.select(tier, *NODE, *_CHAIN))
-    return Trunks(
-        materialize(reduce(DataFrame.union, tiers).repartition("tier", "tree")),
-        len(tiers),
-        members.select(*_VECTOR, *_SEAT),
-    )
-
-
-def members_of(examples: DataFrame) -> DataFrame:
-    """A row for each seat of each example, with a key ``example`` that its seats share."""
-    key = F.struct("id", F.xxhash64(*_VECTOR).alias("hash")).alias("example")
-    return (
-        examples.select(key, *_VECTOR, "seats")
-        .select("example", *_VECTOR, F.posexplode("seats").alias("seat_no", "seat"))
-        .select("example", *_VECTOR, "seat_no", "seat.*")
-    )
-
-
-def _by_example(members: DataFrame) -> DataFrame:
-    """Undo :func:`members_of`, leaving out the seats without a node.
-
-    Spark sorts the rows that it gathers into lists, so only the first seat brings the vector along.
-    """
-    vector = F.when(F.col("seat_no") == 0, F.struct(*_VECTOR)).alias("vector")
-    seat = F.when(F.col("node").isNotNull(), F.struct(*_SEAT, *_REACH)).alias("seat")
-    return (
-        members.select("example", vector, seat)
-        .groupBy("example")
-        .agg(F.first("vector", True).alias("vector"), F.collect_list("seat").alias("seats"))
-        .where(F.size("seats") > 0)
-        .select("example.id", "vector.*", "seats")
-    )
+    crown: Crown
+    steps: np.ndarray
+
+
+def grow_trunks(sample: Sampler, n_trees: int, load: float, rules: Rules, wave: int) -> Trunks:
+    """Split trees of about ``load`` each, ``wave`` nodes at a time, until all nodes fit a task."""
+    roots = range(n_trees) if load > rules.task_load else []
+    drafts = [_draft(tree, ROOT, 0, load, rules) for tree in roots]
+    tiers, listed, steps, crown = [], [], {}, Crown.of([], n_trees, rules.n_labels)
+    while drafts:
+        chains = ScratchTable(_settle(sample, crown, sorted(drafts), rules, wave)).rows
+        tiers.append(chains.select(F.lit(len(tiers)).alias("tier"), *NODE, *_CHAIN))
+        settled, drafts = with_children(chains).drop("gains").toArrow().to_pylist(), []
+        for chain in (chain for chain in settled if not chain["votes"]):
+            children = zip(chain["children"], chain["child_steps"], chain["child_loads"])
+            for node, step, child_load in children:
+                steps[node ^ chain["tree"]] = step
+                if child_load:
+                    drafts.append(_draft(chain["tree"], node, step, child_load, rules))
+        listed += settled
+        crown = Crown.of(listed, n_trees, rules.n_labels)
+    chains = materialize(reduce(DataFrame.union, tiers).repartition("tier")) if tiers else None
+    return Trunks(chains, len(tiers), crown, np.array([steps.get(key, 0) for key in crown.exits]))
+
+
+def _draft(tree: int, node: int, step: int, load: float, rules: Rules) -> Draft:
+    """The steps, all of one cycle, whose blocks hold about a task's worth of a node's weights."""
+    steps = rules.schedule.steps
+    length = max(int(steps * rules.task_load / load), 1)
+    return Draft(tree, node, step, min(length, STEPS_PER_DRAFT, steps - step % steps))
+
+
+def _settle(
+    sample: Sampler, crown: Crown, drafts: list[Draft], rules: Rules, wave: int
+) -> DataFrame:
+    """The chain of each draft."""
+    facts = {"load": row_load(rules.n_labels), "vector_hash": F.xxhash64("terms", "levels")}
+
+    def parcels(own: dict[int, Draft]) -> DataFrame:
+        trees = sorted({draft.tree for draft in own.values()})
+        deal = partial(histograms.deal_to_drafts, crown, rules, own, trees)
+        return sample(trees).withColumns(facts).mapInArrow(deal, histograms.DRAFT_SCHEMA)
+
+    waves = map(parcels, map(dict, batched(enumerate(drafts), wave)))
+    settle = partial(histograms.settle_draft, rules, drafts)
+    return deliver(waves, min(wave, len(drafts)), settle, histograms.CHAIN_SCHEMA)
 
 
 def with_children(chains: DataFrame) -> DataFrame:
@@ -144,121 +133,3 @@ def _exit() -> Column:
 
 def _child(exit_index: Column) -> Column:
     return F.xxhash64("node", exit_index)
-
-
-def _with_blocks(nodes: DataFrame, schedule: Schedule) -> DataFrame:
-    """Add each node's shuffle and the blocks of the current cycle that its draft may cover."""
-    steps = F.lit(schedule.steps)
-    cycle, first_block = F.floor(F.col("step") / steps), F.col("step") % steps
-    scale, shift = shuffle_columns(schedule.seed, F.col("tree"), cycle, F.lit(schedule.prime))
-    return nodes.withColumns(
-        {
-            "scale": scale,
-            "shift": shift,
-            "first_block": first_block.cast("int"),
-            "last_block": (F.least(first_block + STEPS_PER_DRAFT, steps) - 1).cast("int"),
-        }
-    )
-
-
-def _with_reach(members: DataFrame, drafts: DataFrame) -> DataFrame:
-    """Add ``reach``: the block at which a member would leave its node's draft, if that has one."""
-    reach = F.coalesce(F.get("split_blocks", _exit()), "last_block").alias("reach")
-    placed = lookup_join(members, drafts.drop("step"), NODE, "left")
-    return placed.select(*members.columns, "scale", "shift", "first_block", reach)
-
-
-def _is_large(size: Column, load: Column, settings: ForestSettings) -> Column:
-    # Only a branch can vote differently under different minimum split sizes.
-    is_disputed = size.between(min(settings.min_splits), max(settings.min_splits) - 1)
-    return (load > settings.task_load) & ~is_disputed
-
-
-def _chain_end(settings: ForestSettings) -> Column:
-    """Null at a step that the chain may pass; else its ``block`` and whether the rest is large."""
-    size, load, block = F.col("size"), F.col("load"), F.col("block")
-    drafted = (F.array_position("split_blocks", block) - 1).cast("int")
-    same_term = F.get("split_terms", drafted).eqNullSafe(F.col("cut.term"))
-    same_cut = F.get("thresholds", drafted).between(F.col("cut.next_level"), F.col("cut.level") - 1)
-    low_is_large = _is_large(
-        size - F.zeroifnull("cut.high_size"), load - F.zeroifnull("cut.high_load"), settings
-    )
-    as_drafted = same_term & F.coalesce(same_cut, F.lit(True))
-    goes_on = as_drafted & low_is_large & (block < F.col("last_block"))
-    # A root may turn out small; its chain then ends before it starts.
-    is_small_root = (block == F.col("first_block")) & ~_is_large(size, load, settings)
-    return F.when(
-        is_small_root, F.struct((block - 1).alias("block"), F.lit(False).alias("is_large"))
-    ).when(~goes_on, F.struct(block, low_is_large.alias("is_large")))
-
-
-def _settle(steps: DataFrame, drafts: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Per node: the splits that are now final, the children they make, and the next draft."""
-    midway = F.floor((F.col("cut.level").cast("int") + F.col("cut.next_level")) / 2)
-    split = F.struct(
-        "block",
-        "cut.term",
-        midway.cast("int").alias("threshold"),
-        "gain",
-        _is_large(F.col("cut.high_size"), F.col("cut.high_load"), settings).alias("is_large"),
-    )
-    chains = (
-        steps.join(drafts, NODE)
-        .groupBy(*NODE, (F.col("step") - F.col("first_block")).alias("cycle_start"))
-        .agg(
-            F.min(_chain_end(settings)).alias("end"),
-            F.sort_array(F.collect_list(F.when(F.col("cut").isNotNull(), split))).alias("splits"),
-            F.min_by(F.struct("counts", "is_open"), "block").alias("top"),
-        )
-        .withColumn("final", F.filter("splits", lambda at: at["block"] <= F.col("end.block")))
-    )
-
-    weight = F.col("top.counts")[0]
-    votes = F.transform(
-        "top.counts", lambda n: F.call_function("div", n.cast("decimal(20,0)") * VOTE_UNIT, weight)
-    )
-    blocks = F.array_append("final.block", F.col("end.block"))
-    return chains.select(
-        *NODE,
-        F.col("final.term").alias("split_terms"),
-        F.col("final.threshold").alias("thresholds"),
-        F.col("final.gain").alias("gains"),
-        F.when(~F.col("top.is_open"), votes).alias("votes"),
-        weight.alias("draws"),
-        F.array_append("final.is_large", F.col("end.is_large")).alias("child_is_large"),
-        F.transform(blocks, lambda block: F.col("cycle_start") + block + 1).alias("child_steps"),
-        F.filter("splits", lambda at: at["block"] > F.col("end.block")).alias("draft"),
-    )
-
-
-def _route(members: DataFrame, chains: DataFrame) -> DataFrame:
-    """Move the members of chains to their children; those of leaves lose their node."""
-    exits = chains.select(*NODE, "split_terms", "thresholds", "child_steps", "votes")
-    node = F.when(F.col("child_steps").isNull(), F.col("node")).when(
-        F.col("votes").isNull(), _child(F.col("exit"))
-    )
-    return (
-        lookup_join(members, exits, NODE, "left")
-        .withColumn("exit", _exit())
-        .withColumns({"node": node, "step": F.coalesce(F.get("child_steps", "exit"), "step")})
-        .select(members.columns)
-    )
-
-
-def _large_children(chains: DataFrame) -> DataFrame:
-    """The nodes of the next pass. The end of a chain inherits the rest of its draft."""
-    is_end = F.col("exit") == F.size("split_terms")
-    return (
-        chains.where(F.col("votes").isNull())
-        .select("*", F.posexplode("child_is_large").alias("exit", "is_large"))
-        .where("is_large")
-        .withColumn("draft", F.filter("draft", lambda _: is_end))
-        .select(
-            "tree",
-            _child(F.col("exit")).alias("node"),
-            F.get("child_steps", "exit").alias("step"),
-            F.col("draft.block").alias("split_blocks"),
-            F.col("draft.term").alias("split_terms"),
-            F.col("draft.threshold").alias("thresholds"),
-        )
-    )
