@@ -1,6 +1,7 @@
 """The forest against a plain recursive implementation, on every way of growing and scoring it."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from dataclasses import replace
 from pathlib import Path
@@ -331,3 +332,20 @@ def test_spark_and_python_shuffle_the_terms_alike(spark):
 def test_senseless_settings_are_refused():
     with pytest.raises(ValueError):
         ForestSettings(min_splits=(1,))
+
+
+def test_growing_takes_few_bytes_for_each_weight():
+    n, width, rng = 20_000, 100, np.random.default_rng(0)
+    offsets = np.arange(n + 1) * width
+    terms = np.tile(np.arange(width, dtype=np.int32), n)
+    levels = rng.integers(1, 3, n).astype(np.int16)
+    columns = {"trees": [[0]] * n, "draws": [[1]] * n, "labels": (levels[:, None] - 1).tolist()}
+    columns |= dict.fromkeys(["bundle", "node", "step"], [0] * n)
+    columns["terms"] = pa.ListArray.from_arrays(offsets, terms)
+    columns["levels"] = pa.ListArray.from_arrays(offsets, levels.repeat(width))
+    tracemalloc.start()
+    try:
+        tasks.grow_bundle(2, Schedule.for_vocabulary(10_000, 0), [2], pa.table(columns))
+        assert tracemalloc.get_traced_memory()[1] < 30 * n * width
+    finally:
+        tracemalloc.stop()
