@@ -85,3 +85,30 @@ def test_the_many_rare_terms_of_a_long_report_add_up(spark):
     expected = exact_probabilities(vectors[kinds], y.astype(float), vectors)[-1]
     found = model.probabilities(corpus.where(f"id = {len(rows) - 1}")).first()
     assert found.probability == pytest.approx(expected, rel=0.01)
+
+
+def test_the_driver_gets_no_gradients_of_rare_terms_even_beside_a_constant_label(
+    spark, monkeypatch
+):
+    # Made up: four reports with 10,000 words of their own among short messages.
+    texts = [["water"], ["fire"], *([f"word{k}_{n}" for n in range(10_000)] for k in range(4))]
+    kinds = np.append(np.arange(11_000) % 2, [2, 3, 4, 5])
+    y = (np.arange(len(kinds)) % 7 == 0) | (kinds > 1)
+    rows = [(n, ["seen"] + ["urgent"] * int(y[n]), texts[kind]) for n, kind in enumerate(kinds)]
+    schema = "id bigint, labels array<string>, terms array<string>"
+    examples = materialize(small_table(spark, rows, schema).coalesce(2))
+    corpus, collected, log_loss = examples.drop("labels"), [], linear._log_loss
+
+    def counted(*arguments):
+        loss, gradient = log_loss(*arguments)
+        collected.append(len(gradient))
+        return loss, gradient
+
+    monkeypatch.setattr(linear, "_log_loss", counted)
+    data = TrainingSet(examples, ["seen", "urgent"], Analyzer())
+    model = linear.LinearClassifier.fit(data, materialize(idf_weights(corpus)))
+    assert max(collected) < 40_000
+    vectors = np.column_stack([np.eye(len(texts)), np.ones(len(texts))])
+    expected = exact_probabilities(vectors[kinds], y.astype(float), vectors)[-1]
+    found = model.probabilities(corpus.where(f"id = {len(rows) - 1}")).drop("id").collect()
+    assert dict(found) == pytest.approx({"seen": 1, "urgent": expected}, rel=0.01)

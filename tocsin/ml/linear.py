@@ -7,7 +7,7 @@ Every term is fitted. The coefficients of the weightiest ones are broadcast for
 vocabulary has more, theirs stay in a table, and the two sets are improved in turn until they agree.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
@@ -15,7 +15,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.ml.forest.branches import unpack
@@ -26,12 +26,13 @@ from tocsin.operators.labels import label_indices, name_list
 from tocsin.operators.ranking import number_rows
 from tocsin.operators.tfidf import vectorize
 from tocsin.session import small_table
-from tocsin.sources.scratch import materialize
+from tocsin.sources.scratch import ScratchTable, materialize
 
 PENALTY = 0.0005
 
-# The most coefficients of one label that are broadcast. This changes the plan, not the optimum.
-SHARED_FEATURES = 1 << 20
+# The most coefficients of one label that are broadcast, and whose gradients the driver collects in
+# every pass. This changes the plan, not the optimum.
+SHARED_FEATURES = 1 << 15
 
 # Labels are fitted in groups whose coefficients stay within this size, since they are broadcast.
 GROUP_BYTES = 32 << 20
@@ -64,12 +65,15 @@ class LinearClassifier:
         n_shared = min(n_features, SHARED_FEATURES)
         targets = examples.select("id", label_indices(F.col("labels"), data.labels).alias("labels"))
         design = _design(examples.select("id"), weights, features)
+        entry, is_shared = F.struct("feature", "weight"), F.col("feature") < n_shared
         rows = materialize(
-            design.where(F.col("feature") < n_shared)
-            .groupBy("id")
-            .agg(F.collect_list(F.struct("feature", "weight")).alias("entries"))
+            design.groupBy("id")
+            .agg(
+                F.collect_list(F.when(is_shared, entry)).alias("entries"),
+                F.collect_list(F.when(~is_shared, entry)).alias("rare"),
+            )
             .join(targets, "id")
-            .select("id", "labels", "entries.feature", "entries.weight")
+            .select("id", "labels", "entries.feature", "entries.weight", "rare")
         )
         supports = dict(rows.select(F.explode("labels")).groupBy("col").count().collect())
 
@@ -78,7 +82,7 @@ class LinearClassifier:
             shares = np.array([supports.get(label, 0) / max(n, 1) for label in group])
             problem = _Problem(rows, n, n_shared, np.array(group), shares, penalty)
             if n_shared < n_features:
-                parts.append(_fit_in_turns(problem, materialize(design)))
+                parts.append(_fit_in_turns(problem))
             else:
                 parts.append(_store_coefficients(spark, _fit_shared(problem), group[0]))
         return cls(data.labels, vocabulary, features, reduce(DataFrame.union, parts))
@@ -95,7 +99,7 @@ class LinearClassifier:
 
 
 class _Problem(NamedTuple):
-    """``n`` examples as ``rows`` of their shared features, and the group of labels to fit."""
+    """``n`` examples as ``rows`` of shared and ``rare`` features, and the labels to fit."""
 
     rows: DataFrame
     n: int
@@ -120,39 +124,58 @@ def _probability() -> Column:
     return 1 / (1 + F.exp(-F.col("margin")))
 
 
-def _fit_in_turns(problem: _Problem, design: DataFrame) -> DataFrame:
+def _fit_in_turns(problem: _Problem) -> DataFrame:
     """Solve for the shared coefficients, step those in the table, and repeat until nothing moves.
 
     A step divides the gradient by an upper bound on the curvature, so it cannot overshoot. For rare
     terms the penalty is nearly all of that curvature, and few turns are needed.
     """
-    spark, n, ridge = design.sparkSession, problem.n, 2 * problem.penalty
-    rare, weight = design.where(F.col("feature") >= problem.n_shared), F.col("weight")
-    bends = rare.withColumn("bend", weight * F.sum(weight).over(Window.partitionBy("id")) / 4)
-    residual = _probability() - F.array_contains("labels", F.col("label")).cast("int")
-    table, current, shared = small_table(spark, [], _COEFFICIENTS), problem, None
+    spark, n, ridge = problem.rows.sparkSession, problem.n, 2 * problem.penalty
+    first_label, places = int(problem.labels[0]), range(len(problem.labels))
+    weight, has_rare = F.col("weight"), F.size("rare") > 0
+    holders, others = problem.rows.where(has_rare), problem.rows.where(~has_rare)
+    rare_mass = F.aggregate("rare.weight", F.lit(0.0), lambda total, each: total + each)
+    values = [F.zeroifnull(F.get("values", at)) for at in places]
+    gradients = [F.col("pulls")[at] / n + ridge * values[at] for at in places]
+    curvature = F.col("bend") / n + ridge
+
+    def weighted_sums(name: str) -> Column:
+        return F.array(*[F.sum(weight * F.col(name)[at]) for at in places])
+
+    table, current, shared, stored = small_table(spark, [], _COEFFICIENTS), problem, None, None
     for _ in range(MAX_PASSES):
         shared = _fit_shared(current, shared)
-        fitted = _store_coefficients(spark, shared, int(problem.labels[0])).union(table)
-        value = F.zeroifnull(F.get("values", 0))
-        gradient = F.col("pull") / n + ridge * value
         stepped = materialize(
-            _margins(design, fitted)
-            .join(problem.rows.select("id", "labels"), "id")
-            .join(bends, "id")
-            .groupBy("feature", F.col("label").cast("long").alias("first_label"))
-            .agg(F.sum(weight * residual).alias("pull"), F.sum("bend").alias("bend"))
-            .join(table, ["feature", "first_label"], "left")
-            .withColumn("distance", gradient / ridge)
-            .withColumn("values", F.array(value - gradient / (F.col("bend") / n + ridge)))
+            _residuals(current.rows.where(has_rare), problem.labels, shared)
+            .withColumn("mass", rare_mass)
+            .select("residuals", "mass", F.inline("rare"))
+            .groupBy("feature")
+            .agg(
+                weighted_sums("residuals").alias("pulls"),
+                F.sum(weight * F.col("mass") / 4).alias("bend"),
+            )
+            .join(table, "feature", "left")
+            .select(
+                "feature",
+                F.lit(first_label).cast("long").alias("first_label"),
+                F.array(*[values[at] - gradients[at] / curvature for at in places]).alias("values"),
+                F.array(*gradients).cast("array<float>").alias("gradients"),
+            )
         )
-        squares = stepped.groupBy("first_label").agg(F.sum(F.col("distance") ** 2).alias("sum"))
-        if squares.where(F.col("sum") > TOLERANCE**2).isEmpty():
-            return fitted
+        squares = stepped.agg(*[F.sum(F.col("gradients")[at] ** 2) for at in places]).first()
+        if max(squares) <= (TOLERANCE * ridge) ** 2:
+            return _store_coefficients(spark, shared, first_label).union(table)
         table = stepped.select(table.columns)
-        by_label = F.sort_array(F.collect_list(F.struct("label", "margin")))["margin"]
-        offsets = _margins(rare, table).groupBy("id").agg(by_label.alias("offsets"))
-        current = problem._replace(rows=materialize(problem.rows.join(offsets, "id", "left")))
+        offsets = (
+            lookup_join(holders.select("id", F.inline("rare")), table, ["feature"])
+            .groupBy("id")
+            .agg(weighted_sums("values").alias("offsets"))
+        )
+        moved = holders.join(offsets, "id").unionByName(others, allowMissingColumns=True)
+        if stored:
+            stored.release()
+        stored = ScratchTable(moved)
+        current = problem._replace(rows=stored.rows)
     raise RuntimeError(f"the linear model did not converge in {MAX_PASSES} turns")
 
 
@@ -185,9 +208,10 @@ def _fit_shared(problem: _Problem, start: np.ndarray | None = None) -> np.ndarra
         ridge[_INTERCEPT] = 0
         curvature = ridge + np.zeros(varies.sum())
         curvature[_INTERCEPT] = (shares * (1 - shares))[varies] / 4
+        rows = rows.drop("id", "rare")
 
         def objective(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            loss, gradient = _log_loss(rows, labels[varies], point)
+            loss, gradient = _log_loss(rows, labels, varies, point)
             return loss / n + (ridge * point**2).sum(axis=0) / 2, gradient / n + ridge * point
 
         start = values if start is None else start
@@ -195,27 +219,58 @@ def _fit_shared(problem: _Problem, start: np.ndarray | None = None) -> np.ndarra
     return values
 
 
+def _residuals(rows: DataFrame, labels: np.ndarray, point: np.ndarray) -> DataFrame:
+    """Each example's ``rare`` entries, and for each label its probability less its target."""
+    by_label = _label_reader(labels, np.ones(len(labels), bool))
+
+    def with_residuals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            residuals = [
+                np.exp(-np.logaddexp(0, -margin)) - target
+                for margin, target, *_ in by_label(pa.table(batch), point)
+            ]
+            offsets = np.arange(len(batch) + 1) * len(labels)
+            lists = pa.ListArray.from_arrays(offsets, np.column_stack(residuals).ravel())
+            yield batch.select(["rare"]).append_column("residuals", lists)
+
+    schema = rows.select("rare", F.lit(None).cast("array<double>").alias("residuals")).schema
+    return rows.mapInArrow(with_residuals, schema)
+
+
+def _label_reader(labels: np.ndarray, is_wanted: np.ndarray) -> Callable:
+    """A task's function from examples and a point to each wanted label's margins and targets.
+
+    Those come with the row, feature and weight of every entry.
+    """
+
+    def by_label(table: pa.Table, point: np.ndarray) -> Iterator[tuple]:
+        (row, feature), weight = unpack(table["feature"]), unpack(table["weight"])[1]
+        labelled_row, label = unpack(table["labels"])
+        offsets = np.zeros((len(labels), len(table)))
+        if "offsets" in table.column_names:
+            offset_row, offset = unpack(table["offsets"].fill_null([]))
+            offsets[np.arange(len(offset)) % len(labels), offset_row] = offset
+        for values, wanted, offset in zip(point.T.copy(), labels[is_wanted], offsets[is_wanted]):
+            margin = np.bincount(row, values[feature] * weight) + offset
+            target = np.bincount(labelled_row[label == wanted], minlength=len(table))
+            yield margin, target, row, feature, weight
+
+    return by_label
+
+
 def _log_loss(
-    rows: DataFrame, labels: np.ndarray, point: np.ndarray
+    rows: DataFrame, group: np.ndarray, varies: np.ndarray, point: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """One pass over the examples: each label's summed loss and its gradient at ``point``."""
+    """One pass over the examples: each varying label's summed loss and gradient at ``point``."""
     shared = rows.sparkSession.sparkContext.broadcast(point)
+    labels, by_label = group[varies], _label_reader(group, varies)
     names = [f"label_{label}" for label in labels]
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coefficients = np.ascontiguousarray(shared.value.T)
-        sums = np.zeros((len(labels), coefficients.shape[1] + 1))
+        sums = np.zeros((len(labels), len(shared.value) + 1))
         for batch in batches:
-            table = pa.table(batch)
-            (row, feature), weight = unpack(table["feature"]), unpack(table["weight"])[1]
-            labelled_row, label = unpack(table["labels"])
-            offsets = np.zeros((len(table), len(labels)))
-            if "offsets" in table.column_names:
-                offset_row, offset = unpack(table["offsets"].fill_null([]))
-                offsets[offset_row, np.arange(len(offset)) % len(labels)] = offset
-            for total, values, wanted, offset in zip(sums, coefficients, labels, offsets.T):
-                margin = np.bincount(row, values[feature] * weight) + offset
-                target = np.bincount(labelled_row[label == wanted], minlength=len(table))
+            read = by_label(pa.table(batch), shared.value)
+            for total, (margin, target, row, feature, weight) in zip(sums, read):
                 softplus = np.logaddexp(0, margin)
                 np.add.at(total, feature, (np.exp(margin - softplus) - target)[row] * weight)
                 total[-1] += (softplus - target * margin).sum()
