@@ -349,3 +349,32 @@ def test_growing_takes_few_bytes_for_each_weight():
         assert tracemalloc.get_traced_memory()[1] < 30 * n * width
     finally:
         tracemalloc.stop()
+
+
+def noisy_examples(n: int, n_labels: int) -> pa.Table:
+    """One tree's examples with random labels. All hold term 0, and one of 99 other terms."""
+    rng, offsets = np.random.default_rng(0), np.arange(n + 1) * 2
+    terms = np.column_stack([np.zeros(n), rng.integers(1, 100, n)]).astype(np.int32)
+    columns = {"trees": [[0]] * n, "draws": [[1]] * n}
+    columns |= dict.fromkeys(["bundle", "node", "step"], [0] * n)
+    columns["labels"] = rng.integers(n_labels, size=(n, 1)).tolist()
+    columns["terms"] = pa.ListArray.from_arrays(offsets, terms.ravel())
+    columns["levels"] = pa.ListArray.from_arrays(offsets, rng.integers(1, 32_000, 2 * n, np.int16))
+    return pa.table(columns)
+
+
+def test_a_stored_tree_takes_few_bytes_for_each_node():
+    bundle = tasks.grow_bundle(3, Schedule.for_vocabulary(100, 0), [2], noisy_examples(3_000, 3))
+    (grown,) = tasks.read_branches(bundle)
+    assert bundle.nbytes < 4 * len(grown.low)
+
+
+def test_forests_saved_with_plain_arrays_score_the_same(spark, train, unseen, plain_trees, n_terms):
+    forest = grow_forest(train, N_LABELS, n_terms, SETTINGS)
+    table = forest.bundles.toArrow()
+    plain = table.select(["bundle", "n_bytes", "trees", "tops", "terms", "gains"])
+    for name in ("feature", "threshold", "low", "ballots", "votes", "draws"):
+        arrays = [getattr(grown, name).tobytes() for grown in tasks.read_branches(table)]
+        plain = plain.append_column(name, pa.array(arrays))
+    earlier = replace(forest, bundles=spark.createDataFrame(plain))
+    assert_scores_like_plain_trees(earlier, unseen, plain_trees)

@@ -43,3 +43,10 @@ class Branches(NamedTuple):
     def is_leaf(self) -> np.ndarray:
         """Per node, whether it has no children."""
         return self.low == np.arange(len(self.low))
+
+    def breadth_first(self) -> np.ndarray:
+        """The nodes by depth: the tops, and then the two children of each split so far listed."""
+        is_split, depths = ~self.is_leaf(), [np.arange(len(self.trees))]
+        while (splits := depths[-1][is_split[depths[-1]]]).size:
+            depths.append((self.low[splits, None] + [0, 1]).ravel())
+        return np.concatenate(depths)

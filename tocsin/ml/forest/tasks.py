@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tocsin.ml.forest.branches import Branches, unpack
-from tocsin.ml.forest.grower import BranchGrower
+from tocsin.ml.forest.grower import TOP_LEVEL, BranchGrower
 from tocsin.ml.forest.routing import Arrivals, Router, Vectors, cut_by_load
 from tocsin.ml.forest.schedule import Schedule
 from tocsin.ml.forest.settings import ROOT
@@ -28,9 +28,9 @@ carry_code(__name__, *(each.__module__ for each in (Branches, BranchGrower, Rout
 
 # Spark never looks inside the per-node arrays, and moves them far faster as bytes than as lists.
 _PACKED = {
+    "is_split": "?",
     "feature": "<i4",
     "threshold": "<i2",
-    "low": "<i4",
     "ballots": "<i4",
     "votes": "<i4",
     "draws": "<i4",
@@ -84,20 +84,67 @@ def grow_bundle(
 
 
 def _as_record(grown: Branches) -> dict:
-    arrays = grown._asdict()
-    packed = {name: arrays[name].astype(element) for name, element in _PACKED.items()}
-    size = {"n_bytes": sum(values.nbytes for values in (arrays | packed).values())}
-    return size | arrays | {name: values.tobytes() for name, values in packed.items()}
+    """Branches as a table row; ``n_bytes`` is what they take once a task has opened them.
+
+    Nodes are stored breadth first, which tells where the children are without any pointers. Splits
+    keep only their cut and leaves only their votes, and each array is compressed.
+    """
+    order, is_leaf = grown.breadth_first(), grown.is_leaf()
+    is_split = ~is_leaf[order]
+    splits, leaves = order[is_split], order[~is_split]
+    arrays = {
+        "is_split": is_split,
+        "feature": grown.feature[splits],
+        "threshold": grown.threshold[splits],
+        "ballots": grown.ballots.reshape(len(order), -1)[leaves],
+        "votes": grown.votes,
+        "draws": grown.draws[np.cumsum(is_leaf)[leaves] - 1],
+    }
+    size = sum(
+        values.nbytes if name in _LISTED else values.size * (2 if name == "threshold" else 4)
+        for name, values in grown._asdict().items()
+    )
+    packed = {name: _compress(arrays[name].astype(kind)) for name, kind in _PACKED.items()}
+    return {"n_bytes": size} | {name: getattr(grown, name) for name in _LISTED} | packed
+
+
+def _compress(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def _decompress(packed: bytes) -> bytes:
+    return pa.CompressedInputStream(pa.BufferReader(packed), "zstd").read()
 
 
 def read_branches(table: pa.Table) -> Iterator[Branches]:
     """The branches in each row of a bundle table."""
-    packed = {name: kind for name, kind in _PACKED.items() if name in table.column_names}
+    # Models saved by earlier versions hold every array as it is, the pointers included.
+    is_plain, kinds = "low" in table.column_names, _PACKED | {"low": "<i4"}
+    packed = {name: kind for name, kind in kinds.items() if name in table.column_names}
     for n in range(len(table)):
-        yield Branches(
-            **{name: table[name][n].values.to_numpy() for name in _LISTED},
-            **{name: np.frombuffer(table[name][n].as_py(), kind) for name, kind in packed.items()},
-        )
+        arrays = {name: table[name][n].values.to_numpy() for name in _LISTED}
+        for name, kind in packed.items():
+            stored = table[name][n].as_py()
+            arrays[name] = np.frombuffer(stored if is_plain else _decompress(stored), kind)
+        yield Branches(**arrays) if is_plain else _linked(**arrays)
+
+
+def _linked(is_split: np.ndarray, **arrays: np.ndarray) -> Branches:
+    """Branches from the arrays of their splits and leaves in breadth-first order."""
+    splits, leaves = np.flatnonzero(is_split), np.flatnonzero(~is_split)
+
+    def per_node(nodes: np.ndarray, values: np.ndarray, other: int) -> np.ndarray:
+        filled = np.full((len(is_split), *values.shape[1:]), other, values.dtype)
+        filled[nodes] = values
+        return filled.ravel()
+
+    low = np.arange(len(is_split), dtype=np.int32)
+    low[splits] = len(arrays["trees"]) + 2 * np.arange(len(splits))
+    return Branches(low=low, **arrays)._replace(
+        feature=per_node(splits, arrays["feature"], 0),
+        threshold=per_node(splits, arrays["threshold"], TOP_LEVEL),
+        ballots=per_node(leaves, arrays["ballots"].reshape(len(leaves), -1), 0),
+    )
 
 
 class Crown(NamedTuple):
