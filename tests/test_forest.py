@@ -378,3 +378,19 @@ def test_forests_saved_with_plain_arrays_score_the_same(spark, train, unseen, pl
         plain = plain.append_column(name, pa.array(arrays))
     earlier = replace(forest, bundles=spark.createDataFrame(plain))
     assert_scores_like_plain_trees(earlier, unseen, plain_trees)
+
+
+def test_a_wave_carries_few_samples_once_every_core_has_a_task(spark, monkeypatch):
+    cores, deliver, n_waves = spark.sparkContext.defaultParallelism, parcels.deliver, []
+
+    def counted(waves, *others):
+        waves = list(waves)
+        n_waves.append(len(waves))
+        return deliver(waves, *others)
+
+    monkeypatch.setattr(parcels, "deliver", counted)
+    vectors = small_table(spark, [(n, [n % 2], [n % 2], [1]) for n in range(100)], SCHEMA)
+    # The sample of each tree just fills a task.
+    forest = grow_forest(vectors.coalesce(1), 2, 2, ForestSettings(trees=12 + cores, task_load=317))
+    assert n_waves[0] >= (12 + cores) / (max(cores, parcels.WAVE_SAMPLES) + 1)
+    assert {tuple(row.scores) for row in forest.score(vectors).collect()} == {(1, 0), (0, 1)}

@@ -43,7 +43,7 @@ def grow_forest(
     on), ``terms`` (ascending indices) and ``levels`` (their weights, as positive 16-bit integers).
     """
     spark, min_splits = vectors.sparkSession, list(settings.min_splits)
-    cores, wave = spark.sparkContext.defaultParallelism, parcels.wave_tasks(spark)
+    cores = spark.sparkContext.defaultParallelism
     schedule = Schedule.for_vocabulary(n_terms, settings.seed)
     grow = partial(grow_bundle, n_labels, schedule, min_splits)
     load = vectors.agg(F.sum(row_load(n_labels))).first()[0] or 0
@@ -70,9 +70,10 @@ def grow_forest(
         return Forest(layout, materialize(bundles), None)
 
     tree_load = max(load * (1 - math.exp(-settings.sample_rate)), 1)
+    tree_tasks = tree_load / settings.task_load
+    wave = parcels.wave_size(spark, tree_tasks)
     rules = Rules(n_labels, schedule, settings.min_splits, settings.task_load)
     chains, tiers, crown, steps = grow_trunks(sample, settings.trees, tree_load, rules, wave)
-    tree_tasks = tree_load / settings.task_load
     wave_trees = min(math.ceil(wave / tree_tasks), settings.trees)
     # Branches are dealt by hash, so leave each task room for an unlucky deal.
     dealt = max(math.ceil(2 * wave_trees * tree_tasks), cores)

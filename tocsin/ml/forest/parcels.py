@@ -23,18 +23,26 @@ carry_code(__name__)
 
 PARCEL_SCHEMA = "task int, parcel binary"
 WAVE_TASKS_PER_CORE = 2
+# Once every core has a task, a wave carries the samples of no more than this many trees.
+WAVE_SAMPLES = 3
 
-# A few waves overlap to keep the cores busy, but no more when forests are fitted side by side.
-_UNDER_WAY = Semaphore(3)
+# One wave is dealt while another is worked on, and no more when forests are fitted side by side.
+_UNDER_WAY = Semaphore(2)
 # Rows are dealt in slices whose members hold about this many weights.
 _DEAL_LOAD = 4_000_000
 
 
 def wave_tasks(spark: SparkSession) -> int:
-    """How many full tasks make a wave."""
+    """The most full tasks in a wave."""
     return WAVE_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
 
 
+def wave_size(spark: SparkSession, tree_tasks: float) -> int:
+    """How many full tasks make a wave, if the sample of one tree fills ``tree_tasks``."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(max(int(WAVE_SAMPLES * tree_tasks), cores), wave_tasks(spark))
+
+
 def deliver(
     waves: Iterable[DataFrame],
     n_tasks: int,
