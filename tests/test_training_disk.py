@@ -1,11 +1,16 @@
 """What training keeps on disk, and for how long."""
 
+import time
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
+from pyspark import SparkFiles
 
 from tests import awkward
 from tocsin.ml.classifier import Classifier
+from tocsin.ml.training_set import TrainingSet
+from tocsin.operators.analyzer import Analyzer
 from tocsin.plans.data_folder import DataFolder
 from tocsin.sources import scratch
 
@@ -36,3 +41,39 @@ def test_only_the_saved_model_outlasts_its_training(spark, folder, shared):
     assert not scratch_tables(shared)
     answers = model.predict(folder.messages.where("id < 2").select("id", "message"), "message")
     assert dict(answers.collect()) == {0: ["water"], 1: ["fire"]}
+
+
+def test_preparing_the_examples_leaves_no_shuffled_texts(spark):
+    local = Path(SparkFiles.getRootDirectory()).parents[1]
+    before = set(local.glob("blockmgr-*/*/shuffle_*.data"))
+
+    def shuffled_bytes() -> int:
+        total = 0
+        for file in set(local.glob("blockmgr-*/*/shuffle_*.data")) - before:
+            with suppress(FileNotFoundError):
+                total += file.stat().st_size
+        return total
+
+    columns = "id", "sha2(string(id), 256) AS message", "array('a') AS labels"
+    texts = spark.range(20_000).selectExpr(*columns)
+    train, test = TrainingSet.of(texts.repartition("id"), Analyzer()).split()
+    # Executors remove the files in the background.
+    deadline = time.monotonic() + 10
+    while shuffled_bytes() > 100_000 and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffled_bytes() <= 100_000
+    assert (train.size, test.size) == (16_000, 4_000)
+
+
+def test_freeing_shuffles_leaves_the_session_as_it_was(spark):
+    setting = scratch.SHUFFLE_CLEANUP_SETTING
+    session = spark.newSession()
+    with scratch.freed_shuffles(session):
+        with scratch.freed_shuffles(session):
+            pass
+        assert session.conf.get(setting) == "true"
+    assert session.conf.get(setting, None) is None
+    session.conf.set(setting, "false")
+    with scratch.freed_shuffles(session):
+        assert session.conf.get(setting) == "false"
+    assert session.conf.get(setting, None) == "false"

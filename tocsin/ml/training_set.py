@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tocsin.operators.analyzer import Analyzer
 from tocsin.operators.labels import collect_names, labelled_messages
 from tocsin.operators.sampling import DEFAULT_SEED, hold_out, shuffle
-from tocsin.sources.scratch import materialize
+from tocsin.sources.scratch import freed_shuffles, materialize
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,8 @@ class TrainingSet:
         A label that occurs only on messages without text is in ``labels`` all the same.
         """
         marked = labelled.withColumn("has_text", F.col("message").isNotNull())
-        analyzed = materialize(analyzer.analyze(marked, "message"))
+        with freed_shuffles(labelled.sparkSession):
+            analyzed = materialize(analyzer.analyze(marked, "message"))
         names = analyzed.select(F.explode("labels").alias("category_name")).distinct()
         return cls(analyzed.where("has_text").drop("has_text"), collect_names(names), analyzer)
 

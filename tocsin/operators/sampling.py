@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.operators.ranking import number_rows
+from tocsin.sources.scratch import freed_shuffles
 
 DEFAULT_SEED = 42
 TEST_SHARE = Fraction(1, 5)
@@ -19,7 +20,8 @@ FOLDS = 5
 
 def shuffle(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``place``, which numbers rows with distinct ids from 0 in random order."""
-    return number_rows(rows, [F.xxhash64(F.lit(f"shuffle {seed}"), "id"), "id"], "place")
+    with freed_shuffles(rows.sparkSession):
+        return number_rows(rows, [F.xxhash64(F.lit(f"shuffle {seed}"), "id"), "id"], "place")
 
 
 def hold_out(

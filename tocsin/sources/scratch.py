@@ -5,9 +5,11 @@ loss of any executor and later steps still get column pruning and true sizes.
 """
 
 import tempfile
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tocsin.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _OWN_FOLDER = f"tocsin-{uuid4().hex}"
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_freeing: Counter[SparkSession] = Counter()
+_SWITCHING = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,6 +56,28 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         SharedPath(spark, folder).remove()
 
 
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries inside the block free their shuffle files as they end, unless the session has chosen.
+
+    Spark otherwise keeps those files until the driver happens to collect garbage. The setting holds
+    for the whole session while any such block is open, so keep it to queries that store their rows.
+    """
+    with _SWITCHING:
+        if is_ours := spark in _freeing or spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+            _freeing[spark] += 1
+    try:
+        yield
+    finally:
+        with _SWITCHING:
+            if is_ours:
+                _freeing[spark] -= 1
+                if not _freeing[spark]:
+                    del _freeing[spark]
+                    spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
 class ScratchTable:
     """Rows computed once and read back from shared storage."""
 
