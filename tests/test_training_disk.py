@@ -8,12 +8,16 @@ import pytest
 from pyspark import SparkFiles
 
 from tests import awkward
-from tocsin.ml.classifier import Classifier
+from tocsin.ml import selection, training_set
+from tocsin.ml.classifier import Classifier, ModelSettings
+from tocsin.ml.forest import ForestSettings
 from tocsin.ml.training_set import TrainingSet
 from tocsin.operators.analyzer import Analyzer
 from tocsin.plans.data_folder import DataFolder
 from tocsin.sources import scratch
 
+FEW_TREES = ModelSettings(forest=ForestSettings(trees=3))
+
 
 @pytest.fixture
 def shared(tmp_path, monkeypatch) -> Path:
@@ -77,3 +81,24 @@ def test_freeing_shuffles_leaves_the_session_as_it_was(spark):
     with scratch.freed_shuffles(session):
         assert session.conf.get(setting) == "false"
     assert session.conf.get(setting, None) == "false"
+
+
+@pytest.fixture
+def open_scopes(shared, monkeypatch) -> list[int]:
+    """How many scratch scopes exist after each fit, with every training set counted as large."""
+    fit_forest, counts = Classifier.fit_forest, []
+
+    def counted(*arguments):
+        model = fit_forest(*arguments)
+        counts.append(len(list(shared.glob("*/scope-*"))))
+        return model
+
+    monkeypatch.setattr(training_set, "LARGE_TERMS_PER_CORE", 0, raising=False)
+    monkeypatch.setattr(Classifier, "fit_forest", counted)
+    return counts
+
+
+def test_large_folds_take_turns_on_disk(folder, open_scopes):
+    outcomes = selection.cross_validate(folder.training_set().shuffled(), FEW_TREES)
+    assert len(open_scopes) == 5 and max(open_scopes) <= 2
+    assert outcomes.where("truth = predicted").count() == 40
