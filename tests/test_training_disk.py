@@ -8,7 +8,7 @@ import pytest
 from pyspark import SparkFiles
 
 from tests import awkward
-from tocsin.ml import selection, training_set
+from tocsin.ml import experiments, selection, training_set
 from tocsin.ml.classifier import Classifier, ModelSettings
 from tocsin.ml.forest import ForestSettings
 from tocsin.ml.training_set import TrainingSet
@@ -29,8 +29,8 @@ def shared(tmp_path, monkeypatch) -> Path:
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory) -> DataFolder:
     """40 messages made up for these tests: even ids ask for water, odd ones report a fire."""
-    names, genres = ("water", "fire"), ("sms", "news")
-    messages = [(n, n, f"{names[n % 2]} here", None, genres[n // 20]) for n in range(40)]
+    names, genres = ("water", "fire"), ("sms", "news", "social", "hotline")
+    messages = [(n, n, f"{names[n % 2]} here", None, genres[n // 10]) for n in range(40)]
     categories = [(n, n, f"{names[n % 2]}-1") for n in range(40)]
     rows = {"raw_messages": messages, "raw_categories": categories}
     return DataFolder(spark, awkward.write_folder(tmp_path_factory.mktemp("export"), rows))
@@ -102,3 +102,9 @@ def test_large_folds_take_turns_on_disk(folder, open_scopes):
     outcomes = selection.cross_validate(folder.training_set().shuffled(), FEW_TREES)
     assert len(open_scopes) == 5 and max(open_scopes) <= 2
     assert outcomes.where("truth = predicted").count() == 40
+
+
+def test_large_genre_holdouts_take_turns_on_disk(folder, open_scopes):
+    report = experiments.genre_holdout(folder.training_set(), settings=FEW_TREES)
+    assert len(open_scopes) == 4 and max(open_scopes) <= 2
+    assert [row.micro_f1 for row in report.collect()] == [1] * 4
