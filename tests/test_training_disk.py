@@ -8,6 +8,7 @@ import pytest
 from pyspark import SparkFiles
 
 from tests import awkward
+from tocsin.jobs import training
 from tocsin.ml import experiments, selection, training_set
 from tocsin.ml.classifier import Classifier, ModelSettings
 from tocsin.ml.forest import ForestSettings
@@ -108,3 +109,20 @@ def test_large_genre_holdouts_take_turns_on_disk(folder, open_scopes):
     report = experiments.genre_holdout(folder.training_set(), settings=FEW_TREES)
     assert len(open_scopes) == 4 and max(open_scopes) <= 2
     assert [row.micro_f1 for row in report.collect()] == [1] * 4
+
+
+def test_the_refit_takes_turns_with_large_folds(folder, tmp_path, monkeypatch):
+    fit_forest, under_way, counts = Classifier.fit_forest, [], []
+
+    def counted(*arguments):
+        under_way.append(None)
+        counts.append(len(under_way))
+        model = fit_forest(*arguments)
+        under_way.pop()
+        return model
+
+    monkeypatch.setattr(training_set, "LARGE_TERMS_PER_CORE", 0, raising=False)
+    monkeypatch.setattr(Classifier, "fit_forest", counted)
+    run = training.train(folder.stored(), str(tmp_path), folder.analyzer, settings=FEW_TREES)
+    assert len(counts) == 6 and max(counts) <= 2
+    assert run.examples.where("truth = predicted").count() == 8
