@@ -4,6 +4,7 @@ import time
 from contextlib import suppress
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import SparkFiles
 
@@ -126,3 +127,18 @@ def test_the_refit_takes_turns_with_large_folds(folder, tmp_path, monkeypatch):
     run = training.train(folder.stored(), str(tmp_path), folder.analyzer, settings=FEW_TREES)
     assert len(counts) == 6 and max(counts) <= 2
     assert run.examples.where("truth = predicted").count() == 8
+
+
+def test_a_saved_contender_keeps_no_second_copy_of_its_forest(folder, shared, monkeypatch):
+    put_live, forests = training._put_live, []
+
+    def watched(*arguments):
+        files = shared.glob("**/table-*/*.parquet")
+        forests.append([file for file in files if "ballots" in pq.read_schema(file).names])
+        return put_live(*arguments)
+
+    monkeypatch.setattr(training, "_put_live", watched)
+    path = str(shared / "models")
+    report = training.retrain_and_promote(folder.stored(), path, folder.analyzer, FEW_TREES)
+    assert forests == [[]]
+    assert report.where("is_live").first().model == "candidate"
