@@ -15,6 +15,7 @@ from tocsin.ml.classifier import Classifier, ModelSettings
 from tocsin.ml.forest import ForestSettings
 from tocsin.ml.training_set import TrainingSet
 from tocsin.operators.analyzer import Analyzer
+from tocsin.plans import models
 from tocsin.plans.data_folder import DataFolder
 from tocsin.sources import scratch
 
@@ -142,3 +143,15 @@ def test_a_saved_contender_keeps_no_second_copy_of_its_forest(folder, shared, mo
     report = training.retrain_and_promote(folder.stored(), path, folder.analyzer, FEW_TREES)
     assert forests == [[]]
     assert report.where("is_live").first().model == "candidate"
+
+
+def test_the_export_is_not_stored_beside_the_working_tables_of_training(
+    spark, folder, shared, monkeypatch
+):
+    def stop(_):
+        raise InterruptedError
+
+    monkeypatch.setattr(DataFolder, "saved_model", stop)
+    with pytest.raises(InterruptedError):
+        models.backfill_labels(spark, folder.path)
+    assert not list(shared.rglob("*.parquet"))

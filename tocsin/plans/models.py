@@ -161,8 +161,10 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels of every stored message, predicted where no annotator has seen it."""
     data = DataFolder(spark, data_dir)
+    # Training comes first, so its working tables are gone before the export takes up space.
+    model = data.saved_model()
     store = load_export(scratch_store(spark), *data.export())
-    return scoring.backfill_labels(store, data.saved_model()).table(tables.MESSAGE_LABELS)
+    return scoring.backfill_labels(store, model).table(tables.MESSAGE_LABELS)
 
 
 def linear_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
