@@ -159,3 +159,17 @@ def test_top_rows_per_group(groups, grouped, limit):
     firsts = {name: sorted(values)[:limit] for name, values in groups.items()}
     assert_rows(top, [(name, v, n) for name in firsts for n, v in enumerate(firsts[name], start=1)])
     assert "Window " not in physical_plan(top) or ", Partial" in physical_plan(top)
+
+
+def test_a_lookup_that_fits_as_arrow_needs_no_shuffle(spark, monkeypatch):
+    table = spark.range(1_000).selectExpr(
+        "string(id) AS key", "named_struct('term_index', int(id), 'idf', id / 7) AS value"
+    )
+    monkeypatch.setattr(joins, "INLINE_ROWS", 0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", table.toArrow().nbytes - 1)
+    assert not joins.ArrayLookup(table).is_broadcast
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 25_000)
+    rows = small_table(spark, [(["14", "x", "7", "14"],), (["x"],), ([],)], "items array<string>")
+    rewritten = joins.ArrayLookup(table).rewrite(rows, "items", lambda _, value: value["idf"])
+    assert "Exchange" not in physical_plan(rewritten) and "Join" not in physical_plan(rewritten)
+    assert_rows(rewritten, [([2.0, 1.0, 2.0],), ([],), ([],)])
