@@ -394,3 +394,18 @@ def test_a_wave_carries_few_samples_once_every_core_has_a_task(spark, monkeypatc
     forest = grow_forest(vectors.coalesce(1), 2, 2, ForestSettings(trees=12 + cores, task_load=317))
     assert n_waves[0] >= (12 + cores) / (max(cores, parcels.WAVE_SAMPLES) + 1)
     assert {tuple(row.scores) for row in forest.score(vectors).collect()} == {(1, 0), (0, 1)}
+
+
+def test_a_longer_schedule_grows_branches_in_fewer_groups(monkeypatch):
+    monkeypatch.setattr(tasks, "GROUP_MEMBERS", 100)
+    rows = noisy_examples(800, 3).drop_columns("node")
+    rows = rows.append_column("node", pa.array(np.arange(800) // 50))
+    short, long = (Schedule.for_vocabulary(steps**2, 0) for steps in (128, 512))
+    assert [len(tasks.grow_bundle(3, each, [2], rows)) for each in (short, long)] == [8, 2]
+
+
+def test_cuts_rated_in_parts_give_the_same_tree(monkeypatch):
+    arguments = 3, Schedule.for_vocabulary(100, 0), [2], noisy_examples(500, 3)
+    whole = tasks.grow_bundle(*arguments)
+    monkeypatch.setattr("tocsin.ml.forest.grower._RATED_COUNTS", 24)
+    assert tasks.grow_bundle(*arguments) == whole
