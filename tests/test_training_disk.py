@@ -1,7 +1,8 @@
 """What training keeps on disk, and for how long."""
 
 import time
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from tests import awkward
 from tocsin.jobs import training
 from tocsin.ml import experiments, selection, training_set
 from tocsin.ml.classifier import Classifier, ModelSettings
+from tocsin.ml.features import FeatureSettings, Vectorizer
 from tocsin.ml.forest import ForestSettings
 from tocsin.ml.training_set import TrainingSet
 from tocsin.operators.analyzer import Analyzer
@@ -50,7 +52,8 @@ def test_only_the_saved_model_outlasts_its_training(spark, folder, shared):
     assert dict(answers.collect()) == {0: ["water"], 1: ["fire"]}
 
 
-def test_preparing_the_examples_leaves_no_shuffled_texts(spark):
+@contextmanager
+def leaves_no_shuffle_files() -> Iterator[None]:
     local = Path(SparkFiles.getRootDirectory()).parents[1]
     before = set(local.glob("blockmgr-*/*/shuffle_*.data"))
 
@@ -61,14 +64,19 @@ def test_preparing_the_examples_leaves_no_shuffled_texts(spark):
                 total += file.stat().st_size
         return total
 
-    columns = "id", "sha2(string(id), 256) AS message", "array('a') AS labels"
-    texts = spark.range(20_000).selectExpr(*columns)
-    train, test = TrainingSet.of(texts.repartition("id"), Analyzer()).split()
+    yield
     # Executors remove the files in the background.
     deadline = time.monotonic() + 10
     while shuffled_bytes() > 100_000 and time.monotonic() < deadline:
         time.sleep(0.1)
     assert shuffled_bytes() <= 100_000
+
+
+def test_preparing_the_examples_leaves_no_shuffled_texts(spark):
+    columns = "id", "sha2(string(id), 256) AS message", "array('a') AS labels"
+    texts = spark.range(20_000).selectExpr(*columns)
+    with leaves_no_shuffle_files():
+        train, test = TrainingSet.of(texts.repartition("id"), Analyzer()).split()
     assert (train.size, test.size) == (16_000, 4_000)
 
 
@@ -155,3 +163,14 @@ def test_the_export_is_not_stored_beside_the_working_tables_of_training(
     with pytest.raises(InterruptedError):
         models.backfill_labels(spark, folder.path)
     assert not list(shared.rglob("*.parquet"))
+
+
+def test_a_small_share_of_a_learning_curve_leaves_no_shuffled_vectors(spark):
+    words = "array_join(transform(sequence(50, 150), n -> string(n * 200 + id % n)), ' ')"
+    texts = spark.range(1_000).selectExpr("id", f"{words} AS message", "array('a') AS labels")
+    train, test = TrainingSet.of(texts, Analyzer()).split()
+    forest = ForestSettings(trees=spark.sparkContext.defaultParallelism + 1)
+    vectorizer = Vectorizer.fit(train.examples, FeatureSettings())
+    with leaves_no_shuffle_files():
+        model = Classifier.fit_forest(train, vectorizer, forest)
+    assert model.outcomes(test).where("truth = predicted").count() == test.size
