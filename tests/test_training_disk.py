@@ -174,3 +174,9 @@ def test_a_small_share_of_a_learning_curve_leaves_no_shuffled_vectors(spark):
     with leaves_no_shuffle_files():
         model = Classifier.fit_forest(train, vectorizer, forest)
     assert model.outcomes(test).where("truth = predicted").count() == test.size
+
+
+def test_large_folds_take_turns_in_the_search_for_doubtful_labels(folder, open_scopes):
+    doubtful = experiments.doubtful_labels(folder.training_set().shuffled(), settings=FEW_TREES)
+    assert len(open_scopes) == 5 and max(open_scopes) <= 2
+    assert doubtful.isEmpty()
