@@ -180,3 +180,21 @@ def test_large_folds_take_turns_in_the_search_for_doubtful_labels(folder, open_s
     doubtful = experiments.doubtful_labels(folder.training_set().shuffled(), settings=FEW_TREES)
     assert len(open_scopes) == 5 and max(open_scopes) <= 2
     assert doubtful.isEmpty()
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        models.triage_queue,
+    ],
+)
+def test_scoring_starts_without_the_working_tables_of_training(
+    spark, folder, shared, monkeypatch, plan
+):
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(Classifier, "load", stop)
+    with pytest.raises(InterruptedError):
+        plan(spark, folder.path)
+    assert not scratch_tables(shared)
