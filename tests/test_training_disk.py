@@ -187,6 +187,7 @@ def test_large_folds_take_turns_in_the_search_for_doubtful_labels(folder, open_s
     [
         models.triage_queue,
         models.explain_predictions,
+        models.model_load,
     ],
 )
 def test_scoring_starts_without_the_working_tables_of_training(
