@@ -17,7 +17,7 @@ from tocsin.ml.features import FeatureSettings, Vectorizer
 from tocsin.ml.forest import ForestSettings
 from tocsin.ml.training_set import TrainingSet
 from tocsin.operators.analyzer import Analyzer
-from tocsin.plans import models
+from tocsin.plans import models, streams
 from tocsin.plans.data_folder import DataFolder
 from tocsin.sources import scratch
 
@@ -188,6 +188,7 @@ def test_large_folds_take_turns_in_the_search_for_doubtful_labels(folder, open_s
         models.triage_queue,
         models.explain_predictions,
         models.model_load,
+        streams.stream_label_trends,
     ],
 )
 def test_scoring_starts_without_the_working_tables_of_training(
