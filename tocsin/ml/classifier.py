@@ -61,10 +61,10 @@ class Classifier:
         cls, data: TrainingSet, vectorizer: Vectorizer, settings: ForestSettings
     ) -> Self:
         """Fit the forest on the features of a vectorizer that is already fitted."""
-        n_terms = vectorizer.vocabulary.count()
+        n_labels, n_terms = len(data.labels), vectorizer.vocabulary.count()
         indices = label_indices(F.col("labels"), data.labels).alias("labels")
         vectors = ScratchTable(vectorizer.transform(data.examples.select("id", indices, "terms")))
-        forest = grow_forest(vectors.rows, len(data.labels), n_terms, settings)
+        forest = grow_forest(vectors.rows, n_labels, n_terms, settings, vectorizer.vocabulary)
         vectors.release()
         return cls(data.labels, data.analyzer, vectorizer, forest)
 

@@ -12,6 +12,7 @@ from tocsin.functions.arrays import constant
 from tocsin.ml.forest import parcels
 from tocsin.ml.forest.histograms import Rules
 from tocsin.ml.forest.model import Forest, Layout
+from tocsin.ml.forest.packing import Packer, packer_for
 from tocsin.ml.forest.schedule import Schedule
 from tocsin.ml.forest.settings import ROOT, ForestSettings, bundle_of, root_groups, row_load
 from tocsin.ml.forest.tasks import BUNDLE_SCHEMA, grow_bundle
@@ -35,13 +36,26 @@ def bootstrap_draws(seed: int, tree: Column, rate: float = 1.0) -> Column:
 
 
 def grow_forest(
-    vectors: DataFrame, n_labels: int, n_terms: int, settings: ForestSettings
+    vectors: DataFrame,
+    n_labels: int,
+    n_terms: int,
+    settings: ForestSettings,
+    vocabulary: DataFrame | None = None,
 ) -> Forest:
     """Grow a forest over a vocabulary of ``n_terms`` terms.
 
     ``vectors`` is read more than once. It has ``id``, ``labels`` (indices of the labels that are
     on), ``terms`` (ascending indices) and ``levels`` (their weights, as positive 16-bit integers).
+    A ``vocabulary`` with the ``idf`` of each ``term_index`` makes the shuffles of TF-IDF vectors
+    much smaller, and never changes the trees.
     """
+    with packer_for(vocabulary, n_terms) as packer:
+        return _grow(vectors, n_labels, n_terms, settings, packer)
+
+
+def _grow(
+    vectors: DataFrame, n_labels: int, n_terms: int, settings: ForestSettings, packer: Packer
+) -> Forest:
     spark, min_splits = vectors.sparkSession, list(settings.min_splits)
     cores = spark.sparkContext.defaultParallelism
     schedule = Schedule.for_vocabulary(n_terms, settings.seed)
@@ -73,7 +87,7 @@ def grow_forest(
     tree_load = max(load * (1 - math.exp(-settings.sample_rate)), 1)
     tree_tasks = tree_load / settings.task_load
     wave = parcels.wave_size(spark, tree_tasks)
-    rules = Rules(n_labels, schedule, settings.min_splits, settings.task_load)
+    rules = Rules(n_labels, schedule, settings.min_splits, settings.task_load, packer)
     chains, tiers, crown, steps = grow_trunks(sample, settings.trees, tree_load, rules, wave)
     wave_trees = min(math.ceil(wave / tree_tasks), settings.trees)
     # Branches are dealt by hash, so leave each task room for an unlucky deal.
@@ -81,10 +95,10 @@ def grow_forest(
     n_bundles = settings.trees if chains is None else dealt
 
     def members(trees: list[int]) -> DataFrame:
-        deal = partial(parcels.deal_to_bundles, crown, steps, n_bundles, trees)
+        deal = partial(parcels.deal_to_bundles, packer, crown, steps, n_bundles, trees)
         return sample(trees).mapInArrow(deal, parcels.PARCEL_SCHEMA)
 
     waves = map(members, map(list, batched(range(settings.trees), wave_trees)))
-    grow_dealt = partial(parcels.grow_dealt, grow)
+    grow_dealt = partial(parcels.grow_dealt, packer, grow)
     bundles = parcels.deliver(waves, n_bundles, grow_dealt, BUNDLE_SCHEMA)
     return Forest(Layout(n_labels, settings.trees, min_splits, n_bundles, tiers), bundles, chains)

@@ -14,7 +14,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tocsin.ml.forest.branches import VOTE_UNIT, unpack
 from tocsin.ml.forest.grower import TOP_LEVEL, group_indices, purity
-from tocsin.ml.forest.parcels import open_parcels, pack, seat_members
+from tocsin.ml.forest.packing import Packer
+from tocsin.ml.forest.parcels import seat_members
 from tocsin.ml.forest.schedule import Schedule
 from tocsin.ml.forest.tasks import Crown, carry_code
 
@@ -63,6 +64,7 @@ class Rules(NamedTuple):
     schedule: Schedule
     min_splits: tuple[int, ...]
     task_load: int
+    packer: Packer
 
     def is_large(self, totals: np.ndarray) -> bool:
         """Whether a node is more than a task may hold."""
@@ -96,7 +98,7 @@ def deal_to_drafts(
             records.append(
                 {
                     "task": task,
-                    "parcel": pack(_covered(members, drafts[task], rules.schedule)),
+                    "parcel": rules.packer.pack(_covered(members, drafts[task], rules.schedule)),
                     "totals": _totals(members, np.zeros(len(own), np.int64), rules.n_labels)[0],
                     "vector_hashes": [hashes.min(), hashes.max()],
                 }
@@ -109,7 +111,7 @@ def settle_draft(rules: Rules, drafts: list[Draft], parcels: pa.Table) -> pa.Tab
 
     ``child_loads`` is null for the children that fit a task.
     """
-    draft, members = drafts[parcels["task"][0].as_py()], open_parcels(parcels)
+    draft, members = drafts[parcels["task"][0].as_py()], rules.packer.open(parcels)
     totals = unpack(parcels["totals"])[1].reshape(len(parcels), -1).sum(axis=0)
     chain = {"tree": draft.tree, "node": draft.node, "draws": totals[_DRAWS]}
     chain |= {"split_terms": [], "thresholds": [], "gains": []}

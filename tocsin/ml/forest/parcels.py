@@ -1,6 +1,6 @@
 """Bringing the examples of nodes to the tasks that split them, on a bounded amount of disk.
 
-A *member* is one example in one tree. Members travel in *parcels*, compressed Arrow tables that
+A *member* is one example in one tree. Members travel in *parcels*, tightly packed tables that
 take a fraction of the bytes of as many Spark rows. They are shuffled in *waves* of a few tasks per
 core, and a wave's shuffle files are freed as soon as its result is stored.
 """
@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tocsin.ml.forest.packing import Packer
 from tocsin.ml.forest.routing import Router, Vectors
-from tocsin.ml.forest.tasks import Crown, carry_code, row_slices
+from tocsin.ml.forest.tasks import Crown, carry_code, row_blocks, row_slices
 from tocsin.session import run_together
 from tocsin.sources.scratch import materialize
 
@@ -30,6 +31,8 @@ WAVE_SAMPLES = 3
 _UNDER_WAY = Semaphore(2)
 # Rows are dealt in slices whose members hold about this many weights.
 _DEAL_LOAD = 4_000_000
+# Batches are first gathered to about this size, because every parcel has a fixed cost.
+_DEAL_BYTES = 8 << 20
 
 
 def wave_tasks(spark: SparkSession) -> int:
@@ -74,8 +77,8 @@ def seat_members(
     Each row lists its ``draws`` for each of ``trees``.
     """
     router = Router(crown.splits)
-    for batch in batches:
-        for rows in row_slices(pa.table(batch), _DEAL_LOAD // len(trees)):
+    for block in _gathered(batches):
+        for rows in row_slices(block, _DEAL_LOAD // len(trees)):
             draws = rows["draws"].combine_chunks().flatten().to_numpy().reshape(-1, len(trees))
             place, row = np.nonzero(draws.T)
             tree = np.array(trees)[place]
@@ -83,6 +86,7 @@ def seat_members(
 
 
 def deal_to_bundles(
+    packer: Packer,
     crown: Crown,
     steps: np.ndarray,
     n_bundles: int,
@@ -100,30 +104,19 @@ def deal_to_bundles(
         for name, values in (seats | {"step": steps[leaf], "bundle": bundles[leaf]}).items():
             members = members.append_column(name, pa.array(values))
         task, first, size = np.unique(bundles[leaf], return_index=True, return_counts=True)
-        packed = [pack(members.slice(*stretch)) for stretch in zip(first, size)]
+        packed = [packer.pack(members.slice(*stretch)) for stretch in zip(first, size)]
         columns = [pa.array(task, pa.int32()), pa.array(packed, pa.binary())]
         yield pa.record_batch(columns, names=["task", "parcel"])
 
 
-def grow_dealt(grow: Callable[[pa.Table], pa.Table], parcels: pa.Table) -> pa.Table:
+def grow_dealt(packer: Packer, grow: Callable[[pa.Table], pa.Table], parcels: pa.Table) -> pa.Table:
     """Grow a bundle from the members dealt to it, as rows that each belong to a single tree."""
-    members = open_parcels(parcels)
+    members = packer.open(parcels)
     for name in ("trees", "draws"):
         lists = pa.ListArray.from_arrays(np.arange(len(members) + 1), members[name].chunk(0))
         members = members.drop_columns(name).append_column(name, lists)
     return grow(members)
 
 
-def pack(members: pa.Table) -> bytes:
-    """A table as a parcel."""
-    sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, members.schema, options=options) as stream:
-        stream.write_table(members)
-    return sink.getvalue().to_pybytes()
-
-
-def open_parcels(parcels: pa.Table) -> pa.Table:
-    """The contents of column ``parcel`` as one table."""
-    tables = [pa.ipc.open_stream(parcel.as_py()).read_all() for parcel in parcels["parcel"]]
-    return pa.concat_tables(tables).combine_chunks()
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    return (rows.combine_chunks() for rows in row_blocks(batches, lambda _: 0, _DEAL_BYTES))
