@@ -71,3 +71,11 @@ def test_large_trees_shuffle_few_bytes_for_each_weight(spark, data, vectorizer,
     monkeypatch.setattr(packing, "BROADCAST_TERMS", 0)
     plain = Classifier.fit_forest(data, vectorizer, settings)
     assert model.label_scores(data).collect() == plain.label_scores(data).collect()
+
+
+def test_trees_that_share_their_examples_shuffle_few_bytes_for_each_weight(spark, data, vectorizer):
+    weights, cores = count_weights(data), spark.sparkContext.defaultParallelism
+    before = shuffled_bytes(spark)
+    model = Classifier.fit_forest(data, vectorizer, ForestSettings(trees=cores + 1))
+    assert model.forest.layout.n_bundles == cores
+    assert shuffled_bytes(spark) - before < 2 * weights * cores

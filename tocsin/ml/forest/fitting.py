@@ -76,9 +76,10 @@ def _grow(
             vectors.withColumn("trees", root_groups(settings.trees, cores))
             .select(*_EXAMPLE, trees, draws(trees), node, F.lit(0).cast("long").alias("step"))
             .withColumn("bundle", bundle_of(trees[0], F.col("node"), cores))
-            .repartitionById(cores, "bundle")
-            .groupBy("bundle")
-            .applyInArrow(lambda rows: grow(rows), BUNDLE_SCHEMA)
+            .mapInArrow(partial(parcels.deal_rows, packer), parcels.PARCEL_SCHEMA)
+            .repartitionById(cores, "task")
+            .groupBy("task")
+            .applyInArrow(lambda rows: grow(packer.open(rows)), BUNDLE_SCHEMA)
         )
         layout = Layout(n_labels, settings.trees, min_splits, cores, 0)
         with freed_shuffles(spark):

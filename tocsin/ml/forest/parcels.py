@@ -105,8 +105,15 @@ def deal_to_bundles(
             members = members.append_column(name, pa.array(values))
         task, first, size = np.unique(bundles[leaf], return_index=True, return_counts=True)
         packed = [packer.pack(members.slice(*stretch)) for stretch in zip(first, size)]
-        columns = [pa.array(task, pa.int32()), pa.array(packed, pa.binary())]
-        yield pa.record_batch(columns, names=["task", "parcel"])
+        yield _addressed(task, packed)
+
+
+def deal_rows(packer: Packer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack rows that already name their ``bundle``."""
+    for rows in _gathered(batches):
+        bundle = rows["bundle"].to_numpy()
+        task = np.unique(bundle)
+        yield _addressed(task, [packer.pack(rows.filter(bundle == own)) for own in task])
 
 
 def grow_dealt(packer: Packer, grow: Callable[[pa.Table], pa.Table], parcels: pa.Table) -> pa.Table:
@@ -120,3 +127,8 @@ def grow_dealt(packer: Packer, grow: Callable[[pa.Table], pa.Table], parcels: pa
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     return (rows.combine_chunks() for rows in row_blocks(batches, lambda _: 0, _DEAL_BYTES))
+
+
+def _addressed(task: np.ndarray, packed: list[bytes]) -> pa.RecordBatch:
+    columns = [pa.array(task, pa.int32()), pa.array(packed, pa.binary())]
+    return pa.record_batch(columns, names=["task", "parcel"])
