@@ -10,12 +10,14 @@ import pytest
 from pyspark import SparkFiles
 
 from tests import awkward
+from tests.support import assert_rows
 from tocsin.jobs import training
 from tocsin.ml import experiments, selection, training_set
 from tocsin.ml.classifier import Classifier, ModelSettings
 from tocsin.ml.features import FeatureSettings, Vectorizer
 from tocsin.ml.forest import ForestSettings
 from tocsin.ml.training_set import TrainingSet
+from tocsin.operators import sampling
 from tocsin.operators.analyzer import Analyzer
 from tocsin.plans import models, streams
 from tocsin.plans.data_folder import DataFolder
@@ -201,3 +203,34 @@ def test_scoring_starts_without_the_working_tables_of_training(
     with pytest.raises(InterruptedError):
         plan(spark, folder.path)
     assert not scratch_tables(shared)
+
+
+def tables_with(shared: Path, column: str) -> set[Path]:
+    files = shared.glob("**/table-*/*.parquet")
+    return {file.parent for file in files if column in pq.read_schema(file).names}
+
+
+def test_a_large_set_is_sorted_in_passes_to_the_same_places(spark, monkeypatch):
+    texts = spark.range(400).selectExpr("id", "string(id) AS message", "array('a') AS labels")
+    whole = TrainingSet.of(texts, Analyzer()).split()
+    number_rows, sizes = sampling.number_rows, []
+
+    def counted(rows, *others):
+        sizes.append(rows.count())
+        return number_rows(rows, *others)
+
+    monkeypatch.setattr(training_set, "LARGE_TERMS_PER_CORE", 0)
+    monkeypatch.setattr(sampling, "number_rows", counted)
+    for side, expected in zip(TrainingSet.of(texts, Analyzer()).split(), whole):
+        assert_rows(side.examples, expected.examples.collect())
+    assert sum(sizes) == 400 and max(sizes) < 150
+
+
+def test_a_forest_grows_beside_one_copy_of_the_examples(folder, shared, monkeypatch):
+    def stop(*_):
+        assert len(tables_with(shared, "genre")) == 1
+        raise InterruptedError
+
+    monkeypatch.setattr(Classifier, "fit", stop)
+    with pytest.raises(InterruptedError):
+        folder.saved_model()
