@@ -234,3 +234,20 @@ def test_a_forest_grows_beside_one_copy_of_the_examples(folder, shared, monkeypa
     monkeypatch.setattr(Classifier, "fit", stop)
     with pytest.raises(InterruptedError):
         folder.saved_model()
+
+
+def test_the_examples_are_gone_when_the_forest_is_copied(spark, folder, shared, monkeypatch):
+    def stop(*_):
+        assert tables_with(shared, "ballots") and not tables_with(shared, "genre")
+        raise InterruptedError
+
+    monkeypatch.setattr(Classifier, "save", stop)
+    with pytest.raises(InterruptedError):
+        models.explain_predictions(spark, folder.path)
+
+
+def test_fitting_a_vocabulary_leaves_no_shuffled_terms(spark):
+    documents = spark.range(20_000).selectExpr("array(sha2(string(id % 10000), 256)) AS terms")
+    with leaves_no_shuffle_files():
+        vectorizer = Vectorizer.fit(documents, FeatureSettings())
+    assert vectorizer.vocabulary.count() == 10_000
