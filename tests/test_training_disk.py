@@ -15,7 +15,7 @@ from tocsin.jobs import training
 from tocsin.ml import experiments, selection, training_set
 from tocsin.ml.classifier import Classifier, ModelSettings
 from tocsin.ml.features import FeatureSettings, Vectorizer
-from tocsin.ml.forest import ForestSettings
+from tocsin.ml.forest import Forest, ForestSettings
 from tocsin.ml.training_set import TrainingSet
 from tocsin.operators import sampling
 from tocsin.operators.analyzer import Analyzer
@@ -251,3 +251,35 @@ def test_fitting_a_vocabulary_leaves_no_shuffled_terms(spark):
     with leaves_no_shuffle_files():
         vectorizer = Vectorizer.fit(documents, FeatureSettings())
     assert vectorizer.vocabulary.count() == 10_000
+
+
+def test_folds_grow_beside_one_copy_of_the_examples(spark, folder, shared, monkeypatch):
+    def stop(*_):
+        assert len(tables_with(shared, "genre")) == 1
+        raise InterruptedError
+
+    monkeypatch.setattr(experiments, "out_of_fold", stop)
+    with pytest.raises(InterruptedError):
+        models.doubtful_labels(spark, folder.path)
+
+
+def test_the_vocabularies_of_folds_leave_no_shuffled_terms(spark):
+    documents = spark.range(20_000).selectExpr("id", "array(sha2(string(id div 4), 256)) AS terms")
+    halves = [documents.id % 2 == half for half in range(2)]
+    with leaves_no_shuffle_files():
+        vectorizers = Vectorizer.fit_each(documents, halves, FeatureSettings())
+    assert [each.vocabulary.count() for each in vectorizers] == [5_000, 5_000]
+
+
+def test_a_scored_fold_leaves_no_broadcast_forest(folder, monkeypatch):
+    score, copies = Forest.score, []
+
+    def watched(forest, vectors):
+        copies.append(forest._shared_copy)
+        return score(forest, vectors)
+
+    monkeypatch.setattr(Forest, "score", watched)
+    data = folder.training_set().shuffled()
+    scores = selection.out_of_fold(data, Classifier.label_scores, FEW_TREES, folds=2)
+    assert [Path(copy._path).exists() for copy in copies] == [False, False]
+    assert scores.where("actual = predicted").count() == 80
