@@ -3,6 +3,7 @@
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from hashlib import sha256
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from pyspark import SparkFiles
 
 from tests import awkward
 from tests.support import assert_rows
-from tocsin.jobs import training
+from tocsin.jobs import acceptance, etl, tables, training
 from tocsin.ml import experiments, selection, training_set
 from tocsin.ml.classifier import Classifier, ModelSettings
 from tocsin.ml.features import FeatureSettings, Vectorizer
@@ -20,7 +21,7 @@ from tocsin.ml.training_set import TrainingSet
 from tocsin.operators import sampling
 from tocsin.operators.analyzer import Analyzer
 from tocsin.plans import models, streams
-from tocsin.plans.data_folder import DataFolder
+from tocsin.plans.data_folder import DataFolder, scratch_store
 from tocsin.sources import scratch
 
 FEW_TREES = ModelSettings(forest=ForestSettings(trees=3))
@@ -283,3 +284,32 @@ def test_a_scored_fold_leaves_no_broadcast_forest(folder, monkeypatch):
     scores = selection.out_of_fold(data, Classifier.label_scores, FEW_TREES, folds=2)
     assert [Path(copy._path).exists() for copy in copies] == [False, False]
     assert scores.where("actual = predicted").count() == 80
+
+
+def test_loading_an_export_leaves_no_shuffled_texts(spark):
+    columns = "id AS record_no", "id", "sha2(string(id), 256) AS message"
+    records = spark.range(20_000).selectExpr(*columns).repartition(2)
+    with leaves_no_shuffle_files():
+        store = etl.load_export(scratch_store(spark), records)
+    assert store.table(tables.MESSAGES).count() == 20_000
+
+
+def test_a_delivery_is_scored_beside_one_copy_of_its_texts(spark, folder, shared, monkeypatch):
+    model, store = folder.saved_model(), etl.load_export(scratch_store(spark), *folder.export())
+    # Made up for the test: calls for water, each padded with a digest that does not compress.
+    ids, paths = range(100, 3_100), (shared / "messages.csv", shared / "categories.csv")
+    texts = [f"{n},water here {sha256(bytes(n)).hexdigest()}" for n in ids]
+    paths[0].write_text("\n".join(["id,message", *texts]))
+    paths[1].write_text("\n".join(["id,categories", *[f"{n},water-1" for n in ids]]))
+    predict, copies = Classifier.predict, []
+
+    def counted(*arguments):
+        copies.append(len(tables_with(shared, "message")))
+        return predict(*arguments)
+
+    monkeypatch.setattr(Classifier, "predict", counted)
+    with leaves_no_shuffle_files():
+        output = acceptance.evaluate_delivery(model, store, *paths, scratch_store(spark))
+    assert copies == [1]
+    report = output.table(tables.DELIVERY_REPORT).select("category_name", "tp", "fp", "fn")
+    assert_rows(report, [("fire", 0, 0, 0), ("water", 3_000, 0, 0)])

@@ -1,5 +1,6 @@
 """Testing a saved model on labelled messages that arrived after it was trained."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.jobs import tables
@@ -8,7 +9,7 @@ from tocsin.ml.classifier import Classifier
 from tocsin.operators.evaluation import label_report, overall_quality
 from tocsin.operators.joins import without_known_keys
 from tocsin.operators.labels import training_examples
-from tocsin.sources.scratch import materialize, scratch_scope
+from tocsin.sources.scratch import freed_shuffles, materialize, materialize_alone, scratch_scope
 from tocsin.sources.store import Store
 
 
@@ -21,13 +22,19 @@ def evaluate_delivery(
     and neither the model nor the stored messages and labels change.
     """
     spark = store.spark
-    with scratch_scope(spark):
-        classifier = Classifier.load(spark, model_path)
+
+    def delivered_examples() -> DataFrame:
         delivered = delivery_rows(read_delivery(spark, messages_path, categories_path))
-        examples = training_examples(delivered[tables.MESSAGES], delivered[tables.CATEGORIES])
-        unseen = without_known_keys(materialize(examples), store.table(tables.MESSAGE_IDS), ["id"])
+        messages = delivered[tables.MESSAGES].select("id", "message")
+        return training_examples(messages, delivered[tables.CATEGORIES])
+
+    with scratch_scope(spark), freed_shuffles(spark):
+        classifier = Classifier.load(spark, model_path)
+        examples = materialize_alone(spark, delivered_examples)
+        unseen = without_known_keys(examples, store.table(tables.MESSAGE_IDS), ["id"])
         texts = unseen.select(F.col("labels").alias("truth"), "message")
         outcomes = materialize(classifier.predict(texts, "message"))
+        classifier.forest.release()
 
         labels = (
             classifier.dictionary()
