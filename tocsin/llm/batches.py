@@ -1,5 +1,7 @@
 """Arrow batches inside tasks: bounded slices, raw bytes and whole groups."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -55,6 +57,17 @@ def text_slices(batches: Iterable[pa.Array], max_bytes: int) -> Iterator[pa.Arra
             yield texts[begin:end]
 
 
+def release_memory() -> None:
+    """Hand the memory that this process has freed back to the system.
+
+    Spark reuses its Python workers, and their allocators keep what a task has freed. An executor
+    would otherwise carry the peak of its hungriest step through all the steps after it.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], key: str, rows: int
 ) -> Iterator[pa.RecordBatch]:

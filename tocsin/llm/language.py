@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.llm.batches import text_slices
-from tocsin.llm.frames import free_name, map_texts, text_of
+from tocsin.llm.frames import free_name, map_texts, text_of, use_small_batches
 from tocsin.llm.scripts import SCRIPTS, Letters, script_table
 from tocsin.llm.switching import best_spans
 
@@ -88,6 +88,7 @@ def fit_languages(
         raise ValueError(f"{language_column} has over {most} values, more than there are languages")
     bits = max(n for n in BUCKET_BITS if len(names) << n <= MODEL_WEIGHTS)
 
+    use_small_batches(docs.sparkSession)
     count = partial(_count_features, names, bits, script_table())
     totals = rows.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n")).toArrow()
     counts = np.zeros((len(names), SCRIPTS + (1 << bits)))
